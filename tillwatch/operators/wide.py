@@ -1,0 +1,69 @@
+"""Tables that hold all containers of a machine side by side, one column per container and measure.
+
+A machine's twelve series share their dates, so windows run on these wide rows: a twelfth as many
+rows are shuffled, sorted and buffered as in long form. A calculation is written once, as a SQL
+template such as ``{level} - {previous_level}``, and ``spread`` repeats it for each container.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tillwatch.fleet import CONTAINERS, READING_KEY, Container, Kind
+from tillwatch.operators.rows import with_sql
+
+
+class _Placeholders(dict):
+    """A container's constants; any other name stands for its column of that measure."""
+
+    def __init__(self, container: Container):
+        super().__init__(
+            level_raw=container.name,
+            capacity=f"{float(container.capacity)}D",
+            exhausted_at=f"{float(container.exhausted_at)}D",
+            reserve=f"{float(container.reserve)}D",
+            is_vault=str(container.kind is Kind.VAULT).lower(),
+        )
+        self.container = container
+
+    def __missing__(self, measure: str) -> str:
+        return f"{self.container.name}__{measure}"
+
+
+def spread(containers: Sequence[Container], **templates: str) -> dict[str, str]:
+    """Each measure's template for each container, as a map from column name to SQL."""
+    return {
+        placeholders[measure]: template.format_map(placeholders)
+        for placeholders in map(_Placeholders, containers)
+        for measure, template in templates.items()
+    }
+
+
+def with_measures(wide: DataFrame, containers: Sequence[Container], **templates: str) -> DataFrame:
+    """Add or replace measures of every container."""
+    return with_sql(wide, spread(containers, **templates))
+
+
+def unpivot_containers(
+    wide: DataFrame,
+    measures: Sequence[str] = ("level_raw",),
+    containers: Sequence[Container] = CONTAINERS,
+    keep: Sequence[str] = READING_KEY,
+) -> DataFrame:
+    """One row per input row and container, nulls included: ``keep``, ``container``, ``measures``.
+
+    Unlike ``DataFrame.unpivot`` this keeps the partitioning, and Spark prunes the measures that
+    are not used afterwards, together with the windows that would have computed them.
+    """
+    packed = [
+        f"array({', '.join(_Placeholders(c)[measure] for c in containers)}) AS {measure}"
+        for measure in measures
+    ]
+    labels = ", ".join(f"'{container.name}'" for container in containers)
+    return (
+        wide.selectExpr(*keep, *packed)
+        .selectExpr("*", f"posexplode(array({labels})) AS (_slot, container)")
+        .selectExpr(*keep, "container", *(f"{measure}[_slot] AS {measure}" for measure in measures))
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import operator
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -10,7 +10,9 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,13 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillwatch.schemas import INPUT_TABLES
 from tillwatch.session import literal_table
 
-DUCKDB_TYPES = {
-    "string": "VARCHAR",
-    "int": "INTEGER",
-    "timestamp_ntz": "TIMESTAMP",
-    "array<string>": "VARCHAR[]",
-}
-
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -81,40 +76,58 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
 
 
-def run_sql(folder: str, statement: str):
-    """A DuckDB relation for a statement over the input tables in a folder."""
+def run_sql(folder: str, statement: str) -> pa.Table:
+    """The result of a DuckDB statement over the input tables in a folder."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-    return connection.sql(statement)
-
-
-def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that float noise can't reorder rows that differ in anything else."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    numbers = [f"{round(value, 6) + 0.0:.8g}" for value in row if isinstance(value, float)]
-    return exact, numbers
-
-
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        both_nan = math.isnan(left) and math.isnan(right)
-        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return left == right
+    return pa.table(connection.sql(statement))
+
+
+def _in_canonical_order(table: pa.Table) -> pa.Table:
+    """Exact columns lead, so that float noise can't reorder rows that differ in anything else."""
+    exact = [c for c in table.columns if c.type != pa.float64() and not pa.types.is_nested(c.type)]
+    rounded = [pc.round(c, 6) for c in table.columns if c.type == pa.float64()]
+    keys = pa.table({str(place): column for place, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Columns, types and rows are the same, in any row order, with numbers equal to nine digits."""
+    assert actual.column_names == expected.column_names, f"columns {actual.column_names}"
+    assert actual.schema.types == expected.schema.types, f"types {actual.schema.types}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    actual, expected = _in_canonical_order(actual), _in_canonical_order(expected)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        if got.type == pa.float64():
+            same = np.isclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, equal_nan=True)
+            same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        elif got.equals(wanted):
+            continue
+        else:
+            same = np.array(list(map(operator.eq, got.to_pylist(), wanted.to_pylist())))
+        if not same.all():
+            row = [int(same.argmin())]
+            found = f"{actual.take(row).to_pylist()} != {expected.take(row).to_pylist()}"
+            raise AssertionError(f"{name} differs in {(~same).sum()} row(s): {found}")
+
+
+def assert_same(actual: DataFrame, expected: DataFrame) -> None:
+    assert_same_table(actual.toArrow(), expected.toArrow())
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
-    """The rows are the same, in any order, with numbers equal to nine digits."""
-    got, wanted = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
-    for left, right in zip(got, wanted, strict=False):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+    table = actual.toArrow()
+    records = [dict(zip(table.column_names, row, strict=True)) for row in expected]
+    assert_same_table(table, pa.Table.from_pylist(records, table.schema))
 
 
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
-    """Column names, types and rows are those of a DuckDB statement."""
-    expected = run_sql(folder, statement)
-    found = [(name, DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
-    wanted = list(zip(expected.columns, map(str, expected.types), strict=True))
-    assert found == wanted, f"{found} != {wanted}"
-    assert_rows(actual, expected.fetchall())
+    table = actual.toArrow()
+    # DuckDB doesn't say whether list elements can be null.
+    loosened = [
+        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
+        for field in table.schema
+    ]
+    assert_same_table(table.cast(pa.schema(loosened)), run_sql(folder, statement))

@@ -53,6 +53,11 @@ def week_of_year(day: Column | str) -> Column:
     return ((F.dayofyear(day) + 6) / 7).cast("int")
 
 
+def week_start(day: Column | str) -> Column:
+    """The first day of that seven-day block."""
+    return F.date_sub(day, F.pmod(F.dayofyear(day) - 1, F.lit(7)))
+
+
 def week_index(day: Column | str) -> Column:
     """A week number that runs on across year ends without a gap."""
     return F.year(day) * 53 + week_of_year(day)

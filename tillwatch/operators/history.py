@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,6 @@ def merge_history(history: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(feed_readings: DataFrame) -> DataFrame:
-    """Each key's reading from its earliest file date, which becomes ``loaded_from``."""
-    first = dedup_keep_first(feed_readings, READING_KEY, ["file_date"])
-    return first.withColumnRenamed("file_date", "loaded_from")
-
-
 def on_dates_of(stored: DataFrame, batch: DataFrame, column: str = "reading_date") -> DataFrame:
     """Narrow a large table to the dates in ``batch``, with a filter that reaches its scan."""
     return stored.where(date_filter(batch, column))
@@ -74,10 +70,10 @@ def date_filter(batch: DataFrame, column: str = "reading_date") -> Column:
     return F.expr(f"{column} IS NULL OR {column} IN ({listed or 'NULL'})")
 
 
-def new_readings(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored. Only the batch's dates are looked up."""
+def new_readings(batch: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row of each key in ``batch`` that isn't stored. Only its dates are looked up."""
     known = on_dates_of(stored, batch).select(*READING_KEY)
-    return join_null_safe(batch, known, READING_KEY, "left_anti")
+    return join_null_safe(dedup_keep_first(batch, READING_KEY, order), known, READING_KEY, "anti")
 
 
 def corrections(sent: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.fleet import CUTOFF_HOUR
 from tillwatch.models.day_balance import rebalance_days
-from tillwatch.operators import audits, schedule, service_review
+from tillwatch.models.schedule_design import design_schedule
+from tillwatch.operators import audits, machines, schedule, service_review
 from tillwatch.plans import DEFAULT_RUN_TIME
 from tillwatch.plans.series import burn_rates, stored_series
 from tillwatch.sources.inputs import read_table
@@ -59,3 +59,13 @@ def schedule_adherence(spark: SparkSession, input_dir: str) -> DataFrame:
 def rebalance_service_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """A service day for each weekly station that evens out the crews' load."""
     return rebalance_days(read_table(spark, input_dir, "device_schedule"))
+
+
+def service_schedule_design(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A new cadence and service day for every machine that cuts run-outs without added visits."""
+    latest = machines.latest_readings(read_table(spark, input_dir, "level_history"))
+    return design_schedule(
+        burn_rates(spark, input_dir),
+        latest.select("device", "station"),
+        *_schedule_and_calendar(spark, input_dir),
+    )

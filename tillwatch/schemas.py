@@ -96,3 +96,6 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+
+# Reading it back: an empty cell is null too, whether it is quoted or not.
+CSV_READ_DIALECT = {**CSV_DIALECT, "emptyValue": CSV_DIALECT["nullValue"], "multiLine": True}

@@ -68,6 +68,10 @@ class StoredTable:
             rows = join_null_safe(rows, newest, self.keys, "left_anti").unionByName(newest)
         return rows.drop("_load")
 
+    def written_by(self, number: int) -> DataFrame:
+        """The rows of one load."""
+        return self._scan([load for load in self.loads() if load.number == number]).drop("_load")
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows whose keys the table doesn't hold."""
         self._write(rows, APPEND, number)

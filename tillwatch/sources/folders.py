@@ -13,7 +13,7 @@ from tillwatch.fleet import CASH_FILES, RECEIPT_FILES, STACKER_FILES, WORK_ORDER
 from tillwatch.functions.dates import period_labels
 from tillwatch.operators.rows import conform_columns
 from tillwatch.schemas import (
-    CSV_DIALECT,
+    CSV_READ_DIALECT,
     INPUT_TABLES,
     STATUS_TABLE,
     STATUS_TABLE_HEADERS,
@@ -85,7 +85,7 @@ def scan_status_table(spark: SparkSession, path: str, multiline: bool = True) ->
     Without ``multiline`` no cell may hold a line break, and a large file is read in parallel.
     """
     headed = schema(**{STATUS_TABLE_HEADERS.get(f.name, f.name): f.dataType for f in STATUS_TABLE})
-    options = {**CSV_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**CSV_READ_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
     if not multiline:
         del options["lineSep"]
     return spark.read.csv(literal_path(path), headed, **options).toDF(*STATUS_TABLE.names)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.filesystem import literal_path
+from tillwatch.filesystem import list_files, literal_path
 from tillwatch.fleet import CASH_FILES, STACKER_FILES, STATION_ALIASES
 from tillwatch.functions.dates import date_from_filename, period_labels
 from tillwatch.operators import feeds
@@ -23,6 +23,7 @@ from tillwatch.sources import folders
 
 # The headers of the hand-kept CSV lists.
 DIMENSION_HEADERS = {
+    "station_aliases": {"alias_name": "Alias", "station": "Station"},
     "location_map": {"location_name": "Location", "station": "Station"},
     "device_schedule": {"device": "Device", "station": "Station", "service_day": "Service_Day"},
     "service_calendar": {
@@ -129,6 +130,7 @@ class FileInputs(Inputs):
 
     The folder holds ``inbox/`` with the cash and stock files, ``receipts/`` and ``work_orders/``
     with the exports, ``level_history.csv``, and one ``<name>.csv`` for each hand-kept list.
+    Without ``station_aliases.csv`` the built-in aliases apply.
     """
 
     def _read(self, name: str) -> DataFrame:
@@ -148,7 +150,8 @@ class FileInputs(Inputs):
         return folders.scan_stacker_files(self.spark, f"{self.folder}/inbox", days)
 
     def aliases(self) -> feeds.Aliases:
-        return STATION_ALIASES
+        listed = list_files(self.spark, self.folder, "station_aliases.csv")
+        return self.table("station_aliases") if listed else STATION_ALIASES
 
     def feed_days(self) -> list[date]:
         days = set()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import operator
 import os
 from collections.abc import Iterable, Iterator
@@ -17,9 +19,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwatch.schemas import INPUT_TABLES
+from tillwatch.schemas import INPUT_TABLES, STOCK_CELLS
 from tillwatch.session import literal_table
 
+CASH_HEADER = (
+    "Station Name,Device,Coins in Hopper,,,,,,CV Amount ($),,,,,,,,BNV Amount ($),Bills in BNV,,,,,,"
+)
+CASH_SUBHEADER = ",,5c,,25c,,$1,,,,,,,,,,,$1,$2,$5,$10,$20,$50,$100"
+
 
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -34,6 +41,45 @@ def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     return literal_table(spark, rows, columns)
 
 
+def reading(device: str | None, offset: int | None, station: str | None = "Quay", **values) -> dict:
+    """A history row, dated relative to the default run date."""
+    reading_date = None if offset is None else day(offset)
+    return {"device": device, "reading_date": reading_date, "station": station, **values}
+
+
+def csv_line(*cells: object) -> str:
+    text = io.StringIO()
+    csv.writer(text).writerow(cells)
+    return text.getvalue().removesuffix("\r\n")
+
+
+def cash_line(station: str | None, device: str | None, nickle: object) -> str:
+    """A line under ``CASH_HEADER`` whose counted notes are 66, of 77 in all, worth $1,392."""
+    coins = [nickle, "", "1,000", "", 640, "", "$120.50", *[""] * 7]
+    return csv_line(station, device, *coins, "$1,392.00", 10, 1, 6, 5, 50, 4, 1)
+
+
+def cash_file(name: str, *lines: str) -> list[dict]:
+    """The rows of ``cash_lines`` for a file with the usual headers."""
+    return [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for number, text in enumerate([CASH_HEADER, CASH_SUBHEADER, *lines], start=1)
+    ]
+
+
+def stock_row(file_name: str, line_no: int, *cells: str | None) -> dict:
+    """A row of ``stacker_rows`` from station, device, last contact and one count for all slots."""
+    station, device, contact, count = cells
+    return {
+        "file_name": file_name,
+        "line_no": line_no,
+        "locality": station,
+        "dev_id": device,
+        "synchronization": contact,
+        **dict.fromkeys(STOCK_CELLS.values(), count),
+    }
+
+
 def _arrow_input(name: str, rows: Iterable[dict]) -> pa.Table:
     if name == "level_history":
         rows = ({"row_id": number, **row} for number, row in enumerate(rows, start=1))

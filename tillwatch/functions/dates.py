@@ -23,7 +23,7 @@ MONTH_NAMES = (
 
 def _rewritten(text: Column | str, pattern: str, iso_form: str) -> Column:
     """The match of ``pattern`` in ISO notation, which casts alike under every session setting."""
-    return F.regexp_replace(F.regexp_substr(text, F.lit(pattern)), pattern, iso_form)
+    return F.regexp_replace(F.regexp_extract(text, pattern, 0), pattern, iso_form)
 
 
 def parse_us_date(text: Column | str, year_digits: int = 4) -> Column:

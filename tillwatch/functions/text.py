@@ -16,16 +16,17 @@ WHOLE_CELL_NUMBER = r"\A *-?[0-9]+(?:[.][0-9]+)? *\z"
 
 # One RFC 4180 cell. Possessive quantifiers keep matching linear on cells of any length.
 CSV_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+CSV_CELL_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
 
 
 def parse_number(cell: Column | str) -> Column:
     """The first number in a text, without grouping commas: ``$1,234.50`` gives 1234.5."""
-    return F.replace(F.regexp_substr(cell, F.lit(FIRST_NUMBER)), F.lit(",")).cast("double")
+    return F.replace(F.regexp_extract(cell, FIRST_NUMBER, 0), F.lit(",")).try_cast("double")
 
 
 def parse_count(cell: Column | str) -> Column:
     """The value of a cell that holds one plain number and nothing else but outer spaces."""
-    return F.regexp_substr(cell, F.lit(WHOLE_CELL_NUMBER)).cast("double")
+    return F.regexp_extract(cell, WHOLE_CELL_NUMBER, 0).try_cast("double")
 
 
 def note_count(counts: Iterable[Column]) -> Column:
@@ -58,18 +59,13 @@ def is_csv_record(line: Column | str) -> Column:
 
 
 def csv_cells(line: Column | str) -> Column:
-    """The cells of a correctly quoted CSV record, each still in its quotes if it has them."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({CSV_CELL}),"), 1)
-
-
-def unquote(cell: str) -> Column:
-    """The text in the named column of raw CSV cells; an empty cell is null."""
-    return F.expr(
-        f"""CASE WHEN {cell} IN ('', '""') THEN NULL
-                 WHEN startswith({cell}, '"')
-                 THEN replace(substring({cell}, 2, length({cell}) - 2), '""', '"')
-                 ELSE {cell} END"""
-    )
+    """The cells of a correctly quoted CSV record, for ``cell_at`` to read."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_CELL_CONTENT), 1)
+
+
+def cell_at(cells: str, index: str) -> Column:
+    """The text in the named column of ``csv_cells`` at a named index; null if empty or absent."""
+    return F.expr(f"""replace(nullif(get({cells}, {index}), ''), '""', '"')""")
 
 
 def ascii_lower(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ from tillwatch.fleet import OUTLIER_DEVIATIONS, OUTLIER_MIN_DEVIATION, SERIES_KE
 from tillwatch.models import kernels
 from tillwatch.operators.groups import find_crowded, route
 from tillwatch.operators.rows import broadcast_if_small, named_sql
-from tillwatch.operators.series import LevelSeries, daily_use, level_rows
+from tillwatch.operators.series import LevelSeries, daily_use
 from tillwatch.session import checkpoint
 
 # The kernels travel with each task, so executors need numpy but not this package.
@@ -63,7 +63,7 @@ def robust_trend(weekly: DataFrame) -> DataFrame:
 def converged_clipping(series: LevelSeries) -> DataFrame:
     """Apply the outlier rule to each series' drops again and again, until it removes nothing."""
     drops = (
-        level_rows(series.tracks(masks=False), ["level_diff"], series.containers)
+        series.changes()
         .where("device IS NOT NULL AND level_diff < 0")
         .groupBy(*SERIES_KEY, F.abs("level_diff").alias("size"))
         .agg(F.count("*").alias("copies"))

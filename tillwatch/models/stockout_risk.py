@@ -7,15 +7,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY, Kind
+from tillwatch.fleet import SERIES_KEY, Kind
 from tillwatch.functions.containers import capacity, exhausted_at, is_kind
 from tillwatch.operators.history import dated_readings
-from tillwatch.operators.rows import named_sql, with_sql
-from tillwatch.operators.series import LevelSeries, level_rows, with_levels
-from tillwatch.operators.wide import spread, with_measures
+from tillwatch.operators.rows import named_sql
+from tillwatch.operators.series import LevelSeries
 from tillwatch.session import checkpoint
 
 HORIZON_DAYS = 3
+RATE_DAYS = 14
 
 # A series without recent use is taken to use this share of its capacity a day.
 DEFAULT_DAILY_SHARE = 0.04
@@ -31,6 +31,31 @@ FEATURES = (
 )
 
 
+def _days_in_context(changes: DataFrame, horizon_days: int) -> DataFrame:
+    """Each series' days with their recent use and what followed. The calendar bounds each window."""
+    one_day = "datediff(reading_date, previous_date) = 1"
+    plausible_use = f"{one_day} AND level_diff < 0 AND level_diff > -capacity / 2"
+    per_day = {
+        "level": "min(level)",
+        "used": f"max(IF({plausible_use}, -level_diff, NULL))",
+        "refilled": "bool_or(level_diff > 0)",
+    }
+    over = "OVER (PARTITION BY device, container ORDER BY reading_date RANGE {})".format
+    # Every cadence repeats within a fortnight, so these days foretell the next two.
+    fortnight_ago = over("BETWEEN 13 PRECEDING AND 12 PRECEDING")
+    return (
+        dated_readings(changes)
+        .groupBy(*SERIES_KEY, "reading_date")
+        .agg(*named_sql(per_day))
+        .selectExpr(
+            "*",
+            f"avg(used) {over(f'{RATE_DAYS - 1} PRECEDING')} AS rate",
+            f"int(bool_or(refilled) {fortnight_ago} IS TRUE) AS visit_due",
+            f"min(level) {over(f'BETWEEN 1 FOLLOWING AND {horizon_days} FOLLOWING')} AS lowest_ahead",
+        )
+    )
+
+
 def risk_cases(series: LevelSeries, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per series and day that isn't exhausted, with the model's inputs and ``ran_out``.
 
@@ -38,33 +63,10 @@ def risk_cases(series: LevelSeries, horizon_days: int = HORIZON_DAYS) -> DataFra
     backwards, so they don't use the outlier masks, which depend on later readings.
     """
     containers = series.containers
-    by_day = "PARTITION BY device ORDER BY reading_date"
-    earlier = f"OVER ({by_day} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    recent = f"OVER ({by_day} RANGE {BURN_RATE_DAYS} PRECEDING)"
-    ahead = f"OVER ({by_day} RANGE BETWEEN 1 FOLLOWING AND {horizon_days} FOLLOWING)"
-    # Every cadence repeats within a fortnight, so these days foretell the next two.
-    fortnight_ago = f"OVER ({by_day} RANGE BETWEEN 13 PRECEDING AND 12 PRECEDING)"
-
-    days = (
-        dated_readings(series.per_machine(lambda rows, _: with_levels(rows, containers)))
-        .groupBy("device", "reading_date")
-        .agg(*named_sql(spread(containers, level="min({level})")))
-    )
-    gap = {"gap": f"datediff(reading_date, last(reading_date) {earlier})"}
-    days = with_sql(days, gap | spread(containers, fall=f"last({{level}}) {earlier} - {{level}}"))
-    visited = " OR ".join(spread(containers, rose="{fall} < 0").values())
-    days = with_sql(days, {"visit_due": f"int(bool_or({visited}) {fortnight_ago} IS TRUE)"})
-    days = with_measures(
-        days,
-        containers,
-        rate=f"avg(IF(gap = 1 AND {{fall}} > 0 AND 2 * {{fall}} < {{capacity}}, {{fall}}, NULL)) {recent}",
-        lowest_ahead=f"min({{level}}) {ahead}",
-    )
     usable = F.col("level") - exhausted_at(containers)
     days_left = usable / F.coalesce("rate", DEFAULT_DAILY_SHARE * capacity(containers))
-    keep = ["device", "reading_date", "visit_due"]
     return (
-        level_rows(days, ["level", "rate", "lowest_ahead"], containers, keep)
+        series.apply(lambda changes, _: _days_in_context(changes, horizon_days))
         .where(usable > 0)
         .select(
             *SERIES_KEY,

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.fleet import CASH, SERIES_KEY, names
 from tillwatch.functions.containers import is_finite
+from tillwatch.operators.levels import unpivot_containers
 from tillwatch.operators.rows import dedup_keep_first, named_sql
 from tillwatch.operators.schedule import unpivot_calendar
-from tillwatch.operators.series import LevelSeries
-from tillwatch.operators.wide import unpivot_containers, with_measures
 
 
 def profile_history(history: DataFrame) -> DataFrame:
@@ -48,10 +47,11 @@ def profile_history(history: DataFrame) -> DataFrame:
     )
 
 
-def miscalibrated_containers(series: LevelSeries) -> DataFrame:
+def miscalibrated_containers(readings: DataFrame) -> DataFrame:
     """The series with readings that the capacity filter throws away, and how far off they are."""
-    excess = "IF({is_vault}, -{level_raw}, {level_raw} - {capacity})"
-    wide = series.per_machine(lambda rows, _: with_measures(rows, series.containers, excess=excess))
+    known = readings.where("device IS NOT NULL")
+    # With a machine's rows together, their twelvefold expansion sums up before it is shuffled.
+    together = known.hint("rebalance", "device")
     summary = {
         "readings": "count(*)",
         "bad_readings": "count_if(excess > 0)",
@@ -60,7 +60,8 @@ def miscalibrated_containers(series: LevelSeries) -> DataFrame:
         "last_bad_date": "max(IF(excess > 0, reading_date, NULL))",
     }
     return (
-        unpivot_containers(wide.where("device IS NOT NULL"), ["excess"], series.containers)
+        unpivot_containers(together)
+        .selectExpr("*", "IF(is_vault, -level_raw, level_raw - capacity) AS excess")
         .where(is_finite("excess"))
         .groupBy(*SERIES_KEY)
         .agg(*named_sql(summary))

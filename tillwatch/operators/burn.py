@@ -2,27 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY, Container
-from tillwatch.functions.containers import exhausted_at
+from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY
 from tillwatch.operators.groups import Groups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import named_sql
-from tillwatch.operators.series import LevelSeries, level_rows
-from tillwatch.operators.wide import spread, unpivot_containers, with_measures
-
-# A day counts as use if its change in percent is known and is no refill.
-IS_USE = "{pct_diff_clean} <= 0"
+from tillwatch.operators.series import LevelSeries
 
+# The changes are never positive here, so the mean of their sizes is the size of their mean.
 RATE_STATISTICS = {
-    "daily_mean_pct": "avg({recent_pct})",
-    "daily_sd_pct": "stddev_samp({recent_pct})",
-    "daily_mean_level": "avg({recent_units})",
-    "daily_sd_level": "stddev_samp({recent_units})",
+    "daily_mean_pct": "avg(recent_pct)",
+    "daily_sd_pct": "stddev_samp(recent_pct)",
+    "daily_mean_level": "avg(recent_units)",
+    "daily_sd_level": "stddev_samp(recent_units)",
 }
 
 
@@ -31,85 +25,75 @@ def is_recent(anchor: Column, days: int = BURN_RATE_DAYS) -> Column:
     return F.col("reading_date") >= F.date_sub(anchor, days)
 
 
+def _with_recent_use(changes: DataFrame, anchor: Column, days: int) -> DataFrame:
+    """A row counts towards the rates if it is recent and its change in percent is no refill."""
+    counts = is_recent(anchor, days) & F.expr("pct_diff_clean <= 0")
+    return changes.withColumns(
+        {
+            "recent_pct": F.when(counts, F.abs("pct_diff_clean")),
+            "recent_units": F.when(counts, F.abs("level_diff_clean")),
+        }
+    )
+
+
 def burn_rates(changes: DataFrame, anchor: Column, days: int = BURN_RATE_DAYS) -> DataFrame:
     """Mean and sample deviation of each series' recent daily use, in percent and in units.
 
-    ``changes`` must cover the whole history, since the masks depend on all of it.
+    ``changes`` must come from the whole history, since the masks depend on all of it.
     """
-    use = {"recent_pct": "abs(pct_diff_clean)", "recent_units": "abs(level_diff_clean)"}
-    statistics = {name: sql.format(**use) for name, sql in RATE_STATISTICS.items()}
-    recent = changes.where(is_recent(anchor, days)).where("pct_diff_clean <= 0")
-    return recent.groupBy(*SERIES_KEY).agg(*named_sql(statistics))
+    use = (
+        changes.where(is_recent(anchor, days))
+        .where("pct_diff_clean <= 0")
+        .selectExpr(*SERIES_KEY, "abs(pct_diff_clean) recent_pct", "abs(level_diff_clean) recent_units")
+    )
+    return use.groupBy(*SERIES_KEY).agg(*named_sql(RATE_STATISTICS))
 
 
 def attach_burn_rates(
-    wide: DataFrame,
-    machines: Groups,
-    series: LevelSeries,
-    statistics: Sequence[str] = tuple(RATE_STATISTICS),
+    changes: DataFrame, series: Groups, anchor: Column, days: int = BURN_RATE_DAYS
 ) -> DataFrame:
-    """Put each series' current burn rates on all its wide rows, without a join or a shuffle."""
-    wide = with_measures(
-        wide.withColumn("recent", is_recent(series.latest_date)),
-        series.containers,
-        recent_pct=f"IF(recent AND {IS_USE}, abs({{pct_diff_clean}}), NULL)",
-        recent_units=f"IF(recent AND {IS_USE}, abs({{level_diff_clean}}), NULL)",
-    )
-    wanted = {name: RATE_STATISTICS[name] for name in statistics}
-    return machines.totals(wide, spread(series.containers, **wanted))
+    """Put each series' current burn rates on all its rows, without a join or a shuffle."""
+    return series.totals(_with_recent_use(changes, anchor, days), RATE_STATISTICS)
 
 
-def rolling_rates(series: LevelSeries, days: int = BURN_RATE_DAYS) -> DataFrame:
-    """Wide rows per machine and date: the lowest ``level``, and the burn rate as of that date.
+def with_rolling_rates(changes: DataFrame, days: int = BURN_RATE_DAYS) -> DataFrame:
+    """Per series and date: the lowest ``level``, whether it is ``exhausted``, and the rate so far.
 
-    Readings are summed per date first, so the calendar bounds each machine's window.
+    Rows are summed per date first, so the calendar bounds each series' window.
     """
-    use = f"IF({IS_USE}, {{level_diff_clean}}, NULL)"
-    per_day = spread(
-        series.containers, level="min({level})", day_use=f"sum({use})", day_samples=f"count({use})"
-    )
-    daily = dated_readings(series.tracks()).groupBy("device", "reading_date").agg(*named_sql(per_day))
-    over = f"OVER (PARTITION BY device ORDER BY reading_date RANGE {days} PRECEDING)"
-    summed = with_measures(
-        daily,
-        series.containers,
-        samples=f"sum({{day_samples}}) {over}",
-        total_use=f"sum({{day_use}}) {over}",
+    use = "IF(pct_diff_clean <= 0, level_diff_clean, NULL)"
+    state = {"level": "min(level)", "exhausted": "bool_or(level <= exhausted_at)"}
+    per_day = {**state, "use": f"sum({use})", "samples": f"count({use})"}
+    over = f"OVER (PARTITION BY device, container ORDER BY reading_date RANGE {days} PRECEDING)"
+    day_key = [*SERIES_KEY, "reading_date"]
+    return (
+        dated_readings(changes)
+        .groupBy(*day_key)
+        .agg(*named_sql(per_day))
+        .selectExpr(*day_key, *state, f"sum(samples) {over} AS samples", f"sum(use) {over} AS use")
+        .selectExpr(*day_key, *state, "samples", "try_divide(abs(use), samples) daily_mean_level")
     )
-    rate = "IF({samples} > 0, abs({total_use}) / {samples}, NULL)"
-    return with_measures(summed, series.containers, daily_mean_level=rate)
 
 
 def rolling_burn_rates(series: LevelSeries, days: int = BURN_RATE_DAYS) -> DataFrame:
     """Each series' burn rate as of every date on which it has a level."""
-    wide = rolling_rates(series, days)
-    measures = ["samples", "daily_mean_level"]
-    rows = level_rows(wide, measures, series.containers, keep=["device", "reading_date"])
-    return rows.select(*SERIES_KEY, "reading_date", *measures)
+    rates = series.apply(lambda changes, _: with_rolling_rates(changes, days))
+    return rates.drop("level", "exhausted")
 
 
-def days_until_exhausted(series: LevelSeries) -> DataFrame:
+def days_until_exhausted(series: LevelSeries, days: int = BURN_RATE_DAYS) -> DataFrame:
     """Each series' latest level, what is usable of it, and the days that will last."""
-
-    def with_outlook(wide: DataFrame, machines: Groups) -> DataFrame:
-        last_date = spread(series.containers, last_date="max(IF({level} IS NULL, NULL, reading_date))")
-        wide = attach_burn_rates(wide, machines, series, ["daily_mean_level"])
-        return machines.totals(wide, last_date)
-
-    wide = dated_readings(series.tracks(then=with_outlook))
-    measures = ["level", "daily_mean_level", "previous_date", "last_date"]
-    # Of several rows on the last date, the first in series order is the one that counts.
-    latest = level_rows(wide, measures, series.containers).where(
-        "reading_date = last_date AND NOT previous_date <=> reading_date"
-    )
-    return latest.withColumn(
-        "usable", F.greatest(F.col("level") - exhausted_at(series.containers), F.lit(0.0))
-    ).selectExpr(
-        *SERIES_KEY,
-        "station",
-        "reading_date",
-        "level",
-        "usable",
-        "daily_mean_level",
-        "IF(usable = 0, 0D, try_divide(usable, daily_mean_level)) AS days_left",
+    latest_first = "(-unix_date(reading_date), station IS NULL, station)"
+    reading = "struct(station, reading_date, level, greatest(level - exhausted_at, 0) AS usable)"
+    summary = {
+        "latest": f"min_by({reading}, {latest_first})",
+        "daily_mean_level": RATE_STATISTICS["daily_mean_level"],
+    }
+    changes = series.apply(lambda rows, _: dated_readings(rows))
+    return (
+        _with_recent_use(changes, series.latest_date, days)
+        .groupBy(*SERIES_KEY)
+        .agg(*named_sql(summary))
+        .select(*SERIES_KEY, "latest.*", "daily_mean_level")
+        .selectExpr("*", "IF(usable = 0, 0D, try_divide(usable, daily_mean_level)) AS days_left")
     )

@@ -8,49 +8,37 @@ from tillwatch.fleet import READING_KEY, SERIES_KEY
 from tillwatch.operators.groups import Groups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import named_sql
-from tillwatch.operators.series import LevelSeries, level_rows
-from tillwatch.operators.wide import spread, with_measures
+from tillwatch.operators.series import LevelSeries
+
+
+def _refills(changes: DataFrame, series: Groups) -> DataFrame:
+    rises = dated_readings(changes).where("level_diff > 0")
+    return series.previous(rises, {"last_refill": "reading_date"}).selectExpr(
+        *READING_KEY,
+        "container",
+        "previous_date",
+        "previous_level AS level_before",
+        "level AS level_after",
+        "level_diff AS amount",
+        "datediff(reading_date, last_refill) AS days_since_refill",
+    )
 
 
 def refill_events(series: LevelSeries) -> DataFrame:
     """Every rise of a level, with its size and the days since the series' previous rise."""
+    return series.apply(_refills)
 
-    def with_last_refill(wide: DataFrame, machines: Groups) -> DataFrame:
-        refill_date = "IF({level} > {previous_level}, reading_date, NULL)"
-        return machines.previous(wide, spread(series.containers, last_refill=refill_date))
 
-    wide = dated_readings(series.tracks(then=with_last_refill, masks=False))
-    measures = ["level", "previous_level", "previous_date", "last_refill"]
-    return (
-        level_rows(wide, measures, series.containers)
-        .where("level > previous_level")
+def _spells(changes: DataFrame, series: Groups) -> DataFrame:
+    involved = (
+        dated_readings(changes)
         .selectExpr(
-            *READING_KEY,
-            "container",
-            "previous_date",
-            "previous_level AS level_before",
-            "level AS level_after",
-            "level - previous_level AS amount",
-            "datediff(reading_date, last_refill) AS days_since_refill",
+            "*",
+            "level <= exhausted_at AS exhausted",
+            "(previous_level <= exhausted_at) IS TRUE AS was_exhausted",
         )
+        .where("exhausted OR was_exhausted")
     )
-
-
-def exhausted_spells(series: LevelSeries) -> DataFrame:
-    """Each longest run of exhausted readings, numbered in its series, and the date it ended."""
-    containers = series.containers
-
-    def with_spell_numbers(wide: DataFrame, machines: Groups) -> DataFrame:
-        wide = with_measures(
-            wide,
-            containers,
-            exhausted="({level} <= {exhausted_at}) IS TRUE",
-            was_exhausted="({previous_level} <= {exhausted_at}) IS TRUE",
-        )
-        starts = spread(containers, spell_no="int({exhausted} AND NOT {was_exhausted})")
-        return machines.running_sum(wide, starts)
-
-    wide = dated_readings(series.tracks(then=with_spell_numbers, masks=False))
     # The reading that ends a spell still carries its number, and so joins its group.
     summary = {
         "first_date": "min(reading_date)",
@@ -59,9 +47,13 @@ def exhausted_spells(series: LevelSeries) -> DataFrame:
         "restored_on": "max(IF(exhausted, NULL, reading_date))",
     }
     return (
-        level_rows(wide, ["exhausted", "was_exhausted", "spell_no"], containers)
-        .where("exhausted OR was_exhausted")
+        series.running_sum(involved, {"spell_no": "int(NOT was_exhausted)"})
         .groupBy(*SERIES_KEY, "spell_no")
         .agg(*named_sql(summary))
         .selectExpr(*SERIES_KEY, "int(spell_no) AS spell_no", *summary)
     )
+
+
+def exhausted_spells(series: LevelSeries) -> DataFrame:
+    """Each longest run of exhausted readings, numbered in its series, and the date it ended."""
+    return series.apply(_spells)

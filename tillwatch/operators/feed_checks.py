@@ -18,17 +18,17 @@ from tillwatch.fleet import (
 )
 from tillwatch.functions.dates import date_from_filename, parse_us_date
 from tillwatch.functions.text import (
+    cell_at,
     csv_cells,
     is_csv_record,
     note_count,
     parse_count,
     parse_number,
-    unquote,
 )
-from tillwatch.operators.feeds import HEADER_SENTINELS, bills
+from tillwatch.operators.feeds import HEADER_SENTINELS, bills, cash_amounts
+from tillwatch.operators.layouts import CASH_LAYOUT, column_positions
 from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.schemas import STACKER_CELLS, STOCK_CELLS
-from tillwatch.operators.layouts import CASH_LAYOUT, column_positions
 
 FINDING_COLUMNS = ("feed", *FILE_ORDER, "reason", "dropped", "raw_content")
 HALF_A_CENT = 0.005
@@ -42,8 +42,7 @@ def bad_cash_lines(lines: DataFrame) -> DataFrame:
     cells = (
         lines.withColumn("cells", csv_cells("line_text"))
         .join(broadcast_if_small(positions), "file_name", "left")
-        .withColumns({name: F.get("cells", F.col(f"{name}_at")) for name in HEADER_SENTINELS})
-        .withColumns({name: unquote(name) for name in HEADER_SENTINELS})
+        .withColumns({name: cell_at("cells", f"{name}_at") for name in HEADER_SENTINELS})
     )
     repeated_header = " OR ".join(f"{name} = '{text}'" for name, text in HEADER_SENTINELS.items())
     reason = (
@@ -123,7 +122,7 @@ def audit_note_counts(cells: DataFrame) -> DataFrame:
     """Per cash line: the published and the full note count, and whether the amount agrees."""
     counts = {value: bills(value) for value in DENOMINATIONS}
     return (
-        cells.where(parse_number("nickle").isNotNull())
+        cash_amounts(cells)
         .select(
             *FILE_ORDER,
             "file_date",
@@ -131,7 +130,7 @@ def audit_note_counts(cells: DataFrame) -> DataFrame:
             note_count(counts[value] for value in COUNTED_DENOMINATIONS).alias("notes"),
             note_count(counts.values()).alias("all_notes"),
             note_count(count * value for value, count in counts.items()).alias("counted_value"),
-            parse_number("bnv").alias("bnv"),
+            "bnv",
         )
         .withColumn("mismatch", F.abs(F.col("bnv") - F.col("counted_value")) > HALF_A_CENT)
     )

@@ -16,17 +16,20 @@ from tillwatch.fleet import (
     STACKER_FILES,
     STATION_ALIASES,
     STOCK_CONTAINERS,
+    Container,
     names,
 )
 from tillwatch.functions.dates import date_from_filename, parse_us_date
 from tillwatch.functions.text import note_count, parse_count, parse_number, recode_values
-from tillwatch.operators.rows import dedup_keep_first, join_null_safe
-from tillwatch.schemas import STOCK_CELLS
 from tillwatch.operators.layouts import CASH_LAYOUT, read_layout
+from tillwatch.operators.rows import named_sql, with_sql
+from tillwatch.schemas import STOCK_CELLS
 
 Aliases = DataFrame | Mapping[str, str]
 
 FEED_KEY = ("file_date", *READING_KEY)
+FIRST_SENT = {"cash": "min(cash)", "stock": "min(stock)"}
+LAST_SENT = {"cash": "max(cash)", "stock": "max(stock)"}
 
 # The cells by which the two cash header rows are known when they recur among the data.
 HEADER_SENTINELS = {"station": "Station Name", "nickle": "5c"}
@@ -60,9 +63,21 @@ def cash_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+def cash_amounts(cells: DataFrame) -> DataFrame:
+    """Read the numbers in ``cash_cells``. Lines without a first hopper count are dropped."""
+    numeric = [name for name in CASH_LAYOUT.columns if name not in READING_KEY]
+    # Looping over the cells keeps the generated code short enough for the JVM to compile.
+    return (
+        cells.where(parse_number("nickle").isNotNull())
+        .withColumn("numbers", F.transform(F.array(*numeric), parse_number))
+        .transform(with_sql, {name: f"numbers[{at}]" for at, name in enumerate(numeric)})
+        .drop("numbers")
+    )
+
+
 def bills(denomination: int) -> Column:
-    """The count of one kind of note in a row of ``cash_cells``."""
-    return parse_number(f"bills_{denomination}")
+    """The count of one kind of note in a row of ``cash_amounts``."""
+    return F.col(f"bills_{denomination}")
 
 
 def clean_cash(
@@ -70,17 +85,14 @@ def clean_cash(
     aliases: Aliases = STATION_ALIASES,
     denominations: Sequence[int] = COUNTED_DENOMINATIONS,
 ) -> DataFrame:
-    """Typed cash readings. Lines without a first hopper count, such as footers, are dropped."""
-    amounts = [parse_number(name).alias(name) for name in names(CASH_CONTAINERS) if name != "notes"]
-    typed = cells.select(
-        *FILE_ORDER,
-        "station",
-        F.col("file_date").alias("reading_date"),
-        "device",
-        *amounts,
-        note_count(map(bills, denominations)).alias("notes"),
+    """Typed cash readings, dated by their file, with the notes of ``denominations`` counted."""
+    typed = (
+        cash_amounts(cells)
+        .withColumn("notes", note_count(map(bills, denominations)))
+        .withColumnRenamed("file_date", "reading_date")
+        .select(*FILE_ORDER, *READING_KEY, *names(CASH_CONTAINERS))
     )
-    return standardise_stations(typed.where("nickle IS NOT NULL"), aliases)
+    return standardise_stations(typed, aliases)
 
 
 def clean_stock(rows: DataFrame, aliases: Aliases = STATION_ALIASES) -> DataFrame:
@@ -96,25 +108,34 @@ def clean_stock(rows: DataFrame, aliases: Aliases = STATION_ALIASES) -> DataFram
     return standardise_stations(typed.where("file_date IS NOT NULL"), aliases)
 
 
-def _stock_with_cash(
-    cash: DataFrame, stock: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Reduce each feed to one row per key before the join, so that repeats can't multiply."""
-    cash = dedup_keep_first(cash, keys, order).select(*keys, *names(CASH_CONTAINERS))
-    stock = dedup_keep_first(stock, keys, order).select(*keys, *names(STOCK_CONTAINERS))
-    return join_null_safe(stock, cash, keys, "left").select(*keys, *names())
+def stack_feeds(cash: DataFrame, stock: DataFrame) -> DataFrame:
+    """The typed rows of both feeds by ``FEED_KEY``, each as a struct that sorts in file order."""
+
+    def sent(containers: Sequence[Container]) -> str:
+        return f"struct({', '.join([*FILE_ORDER, *names(containers)])})"
+
+    return stock.selectExpr(*FEED_KEY, f"{sent(STOCK_CONTAINERS)} AS stock").unionByName(
+        cash.selectExpr("reading_date AS file_date", *READING_KEY, f"{sent(CASH_CONTAINERS)} AS cash"),
+        allowMissingColumns=True,
+    )
+
+
+def led_by_stock(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Readings from one ``stock`` and one ``cash`` struct per key; cash alone gives no reading."""
+    return pairs.where("stock IS NOT NULL").select(*keys, "cash.*", "stock.*").drop(*FILE_ORDER)
 
 
 def join_feeds(cash: DataFrame, stock: DataFrame) -> DataFrame:
     """One reading per file date and key of the stock feed; the first row sent of each feed counts.
 
-    Cash rows are dated by their file, so a machine whose last contact is older gets no cash values,
-    and a cash row without a stock row is lost.
+    Cash rows are dated by their file, so a machine whose last contact is older gets no cash values.
+    One aggregation stands in for two deduplications and an outer join, and repeats can't multiply.
     """
-    dated_cash = cash.withColumn("file_date", F.col("reading_date"))
-    return _stock_with_cash(dated_cash, stock, FEED_KEY, FILE_ORDER)
+    pairs = stack_feeds(cash, stock).groupBy(*FEED_KEY).agg(*named_sql(FIRST_SENT))
+    return led_by_stock(pairs, FEED_KEY)
 
 
 def last_sent(cash: DataFrame, stock: DataFrame) -> DataFrame:
     """One reading per key of the stock feed, from the last row sent of each feed on any day."""
-    return _stock_with_cash(cash, stock, READING_KEY, [F.desc(name) for name in FILE_ORDER])
+    pairs = stack_feeds(cash, stock).groupBy(*READING_KEY).agg(*named_sql(LAST_SENT))
+    return led_by_stock(pairs, READING_KEY)

@@ -19,7 +19,7 @@ from tillwatch.functions.dates import days_to_service
 from tillwatch.operators.burn import attach_burn_rates, is_recent
 from tillwatch.operators.groups import Groups, find_crowded, over_groups
 from tillwatch.operators.schedule import attach_next_service, attach_schedule
-from tillwatch.operators.series import LevelSeries, level_rows
+from tillwatch.operators.series import LevelSeries
 from tillwatch.session import checkpoint
 
 PICK_LIST_KEY = ("device_class", "container")
@@ -27,17 +27,16 @@ PICK_LIST_KEY = ("device_class", "container")
 
 def service_outlook(series: LevelSeries, schedule: DataFrame, next_dates: DataFrame) -> DataFrame:
     """Every level on the fleet's newest date, with its next visit and the level it needs."""
+    anchor = series.latest_date
 
-    def with_rates(wide: DataFrame, machines: Groups) -> DataFrame:
-        recent = wide.where(is_recent(series.latest_date))
-        return attach_burn_rates(recent, machines, series, ["daily_mean_level"])
+    def latest_with_rates(changes: DataFrame, groups: Groups) -> DataFrame:
+        recent = attach_burn_rates(changes.where(is_recent(anchor)), groups, anchor)
+        return recent.where(F.col("reading_date") == anchor)
 
-    latest = series.tracks(then=with_rates).where(F.col("reading_date") == series.latest_date)
-    planned = attach_next_service(attach_schedule(latest, schedule), next_dates)
-    keep = ["station", "device", "reading_date", "service_day", "next_service_date"]
+    latest = attach_schedule(series.apply(latest_with_rates), schedule)
     days = days_to_service("next_service_date", "reading_date")
     threshold = service_threshold(days, F.col("daily_mean_level"), series.containers)
-    return level_rows(planned, ["level", "daily_mean_level"], series.containers, keep).select(
+    return attach_next_service(latest, next_dates).select(
         "station",
         *SERIES_KEY,
         "reading_date",

@@ -18,18 +18,15 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.rows import (
-    broadcast_if_small,
-    dedup_keep_first,
-    join_null_safe,
-    named_sql,
-    with_sql,
-)
+from tillwatch.operators.rows import broadcast_if_small, join_null_safe, named_sql, with_sql
 from tillwatch.session import MAX_GROUP_ROWS, checkpoint
 
 SLICE = "_slice"
 POSITION = "_position"
 
+# Slices are kept short, so that there are enough of them to spread evenly over the tasks.
+SLICE_ROWS = 2048
+
 # With more crowded groups than this, all groups take the sliced route.
 MAX_LISTED_GROUPS = 1000
 
@@ -54,17 +51,16 @@ class WholeGroups(Groups):
     keys: Sequence[str]
     order: Sequence[str]
 
-    def over(self, frame: str = "") -> str:
-        """The SQL window clause for the ordered groups."""
+    def _over(self, frame: str) -> str:
         order = ", ".join(f"{name} NULLS LAST" for name in self.order)
         return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order} {frame})"
 
     def previous(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        over = self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        over = self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
         return with_sql(df, {name: f"last({sql}, true) {over}" for name, sql in columns.items()})
 
     def running_sum(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        over = self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+        over = self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
         return with_sql(df, {name: f"sum({sql}) {over}" for name, sql in columns.items()})
 
     def totals(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -165,40 +161,25 @@ def over_groups(
     order: Sequence[str],
     step: GroupStep,
     crowded: Column | None,
-    first_by: str | None = None,
-    by_range: bool = False,
 ) -> DataFrame:
     """Run ``step`` on the groups of ``df``, each ordered by ``order``, ascending, nulls last.
 
-    ``crowded`` comes from ``find_crowded``. Rows that tie in the order are cut down to the one
-    with the lowest ``first_by``, if that is given. With ``by_range`` ordinary groups are spread by
-    key range instead of by hash, so that a later sort that starts with the keys needs no shuffle.
+    ``crowded`` comes from ``find_crowded``.
     """
 
-    def whole(rows: DataFrame) -> DataFrame:
-        if by_range:
-            rows = rows.repartitionByRange(*map(F.asc_nulls_last, keys))
-        if first_by:
-            # Comparing neighbours shares the shuffle and the sort with the windows of the step.
-            place = f"struct({', '.join(order)})"
-            repeat = f"{place} <=> lag({place}) {WholeGroups(keys, [*order, first_by]).over()}"
-            rows = with_sql(rows, {"_repeat": repeat}).where("NOT _repeat").drop("_repeat")
-        return step(rows, WholeGroups(keys, order))
-
     def sliced(rows: DataFrame) -> DataFrame:
-        if first_by:
-            rows = dedup_keep_first(rows, [*keys, *order], [F.asc_nulls_last(first_by)])
-        slices = _cut_into_slices(rows, [*keys, *order])
+        slices = cut_into_slices(rows, [*keys, *order])
         return step(slices, SlicedGroups(keys)).drop(SLICE, POSITION)
 
-    return route(df, crowded, whole, sliced)
+    return route(df, crowded, lambda rows: step(rows, WholeGroups(keys, order)), sliced)
 
 
-def _cut_into_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def cut_into_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort in parallel and mark runs of adjacent rows.
 
     Range boundaries differ between evaluations, so the checkpoint fixes the positions.
     """
     in_order = df.orderBy(*map(F.asc_nulls_last, order))
     numbered = checkpoint(in_order.withColumn(POSITION, F.monotonically_increasing_id()))
-    return with_sql(numbered, {SLICE: f"{POSITION} DIV {MAX_GROUP_ROWS.get(df.sparkSession)}"})
+    rows = min(SLICE_ROWS, MAX_GROUP_ROWS.get(df.sparkSession))
+    return with_sql(numbered, {SLICE: f"{POSITION} DIV {rows}"})

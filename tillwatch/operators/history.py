@@ -39,6 +39,8 @@ def latest_date(readings: DataFrame) -> Column:
 
 def fill_missing_notes(readings: DataFrame, prefix: str = CASH.prefix) -> DataFrame:
     """A cash machine without a note count holds no notes; for others the count does not apply."""
+    if "notes" not in readings.columns:
+        return readings
     notes = f"IF(notes IS NULL AND startswith(device, '{prefix}'), 0D, notes)"
     return with_sql(readings, {"notes": notes})
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import FILE_ORDER
-from tillwatch.functions.text import csv_cells, is_csv_record, unquote
+from tillwatch.functions.text import cell_at, csv_cells, is_csv_record
 from tillwatch.operators.rows import MissingColumnError, broadcast_within_limit, total_bytes
+from tillwatch.session import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -103,13 +104,15 @@ def _index_of(header: str | Blank) -> str:
 
 
 def column_positions(lines: DataFrame, layout: Layout) -> DataFrame:
-    """One row per file with a first line: where each column stands, and whether all are there."""
+    """One row per file with a first line: where each column stands, and whether all are there.
+
+    The checkpoint keeps later filters from dragging the header parsing down to every line.
+    """
     cells = F.when(is_csv_record("line_text"), csv_cells("line_text"))
     places = {f"{name}_at": _index_of(header) for name, header in layout.columns.items()}
-    return (
+    return checkpoint(
         lines.where("line_no = 1")
-        .select("file_name", cells.alias("cells"))
-        .selectExpr("file_name", """transform(cells, c -> regexp_replace(c, '^"|"$', '')) headers""")
+        .select("file_name", cells.alias("headers"))
         .selectExpr("*", "array_compact(transform(headers, (h, i) -> IF(h = '', i, NULL))) blanks")
         .selectExpr("file_name", *(f"{index} AS {place}" for place, index in places.items()))
         .selectExpr("*", f"{' + '.join(places)} IS NOT NULL AS complete")
@@ -137,6 +140,6 @@ def read_layout(lines: DataFrame, layout: Layout, skip_incomplete: bool = False)
         .where(is_csv_record("line_text"))
         .select(*FILE_ORDER, csv_cells("line_text").alias("cells"))
         .join(broadcast_within_limit(positions.where("complete"), size), "file_name")
-        .selectExpr(*FILE_ORDER, *(f"get(cells, {name}_at) AS {name}" for name in layout.columns))
-        .withColumns({name: unquote(name) for name in layout.columns})
+        .withColumns({name: cell_at("cells", f"{name}_at") for name in layout.columns})
+        .select(*FILE_ORDER, *layout.columns)
     )

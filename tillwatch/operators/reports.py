@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import CONTAINERS, READING_KEY, Container, DeviceClass, names
 from tillwatch.functions.dates import period_labels
 from tillwatch.operators.burn import RATE_STATISTICS, attach_burn_rates
-from tillwatch.operators.groups import Groups
 from tillwatch.operators.issues import RECEIPT_ISSUE, WORK_ORDER_ISSUE
+from tillwatch.operators.levels import LEVEL_COLUMNS
 from tillwatch.operators.rows import named_sql, with_sql
 from tillwatch.operators.schedule import attach_schedule
-from tillwatch.operators.series import LEVEL_MEASURES, LevelSeries, level_rows, sort_series
+from tillwatch.operators.series import LevelSeries, sort_series
 
 
 def filter_month(readings: DataFrame, day: date) -> DataFrame:
@@ -93,16 +94,12 @@ def append_issues(levels: DataFrame, issues: DataFrame) -> DataFrame:
 def dashboard_extract(series: LevelSeries, schedule: DataFrame, issues: DataFrame) -> DataFrame:
     """Every cleaned level with its series' burn rates, in series order, followed by the issues.
 
-    This table is twelve times as long as the history. Rates and service days are therefore added
-    to the wide rows, and machines are spread by range, which the final sort can build on.
+    This table is twelve times as long as the history. Machines are spread by range from the start,
+    so that while the schedule is small enough to broadcast, the long rows are never shuffled.
     """
-
-    def with_rates(wide: DataFrame, machines: Groups) -> DataFrame:
-        return attach_burn_rates(wide, machines, series)
-
-    wide = attach_schedule(series.tracks(then=with_rates, by_range=True), schedule)
-    measures = [*LEVEL_MEASURES, "level_diff_clean", "pct_diff_clean", *RATE_STATISTICS]
-    levels = level_rows(wide, measures, series.containers, keep=[*READING_KEY, "service_day"])
+    with_rates = partial(attach_burn_rates, anchor=series.latest_date)
+    columns = [*LEVEL_COLUMNS, "level_diff_clean", "pct_diff_clean", *RATE_STATISTICS]
+    levels = attach_schedule(series.apply(with_rates, by_range=True).select(*columns), schedule)
     return append_issues(sort_series(levels), attach_schedule(issues, schedule)).select(
-        *READING_KEY, "container", *measures, "issue", "description", "date_service", "service_day"
+        *columns, "issue", "description", "date_service", "service_day"
     )

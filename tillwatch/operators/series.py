@@ -1,7 +1,6 @@
 """From raw readings to cleaned series: levels, changes, and masks for stalls and glitches.
 
-A series is one container of one machine, ordered by date and then station. The steps work on wide
-rows (see ``wide``); ``LevelSeries`` chains them behind a single shuffle by machine.
+A series is one container of one machine, ordered by date and then station, nulls last.
 """
 
 from __future__ import annotations
@@ -12,130 +11,41 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import (
-    CONTAINERS,
-    OUTLIER_DEVIATIONS,
-    OUTLIER_MIN_DEVIATION,
-    READING_KEY,
-    Container,
-    names,
+from tillwatch.fleet import CONTAINERS, READING_KEY, SERIES_KEY, Container, names
+from tillwatch.operators import segments
+from tillwatch.operators.groups import (
+    POSITION,
+    SLICE,
+    GroupStep,
+    SlicedGroups,
+    WholeGroups,
+    cut_into_slices,
+    find_crowded,
+    route,
 )
-from tillwatch.operators.groups import Groups, GroupStep, find_crowded, over_groups
-from tillwatch.operators.history import fill_missing_notes, latest_date
-from tillwatch.operators.wide import spread, unpivot_containers, with_measures
+from tillwatch.operators.history import fill_missing_notes, first_readings, latest_date
+from tillwatch.operators.levels import LEVEL_COLUMNS
 
-LEVEL_MEASURES = ("level_raw", "level", "pct_remaining")
-CHANGE_MEASURES = ("previous_date", "level_diff", "level_diff_clean", "pct_diff_clean")
-
-# Stands for a missing date where null already means "this container was not read".
-UNDATED = 2**31 - 1
-
-LEVEL_DIFF = "({level} - {previous_level})"
-PCT_DIFF = "(100 * {level} / {capacity} - 100 * {previous_level} / {capacity})"
-
-# Measures that no window needs. They are computed last, which keeps the buffered rows narrow.
-DERIVED_MEASURES = {
-    "pct_remaining": "100 * {level} / {capacity}",
-    "level_diff": LEVEL_DIFF,
-    "previous_date": f"date_from_unix_date(nullif({{previous_day}}, {UNDATED}))",
-}
-
-
-def remaining_capacity(readings: DataFrame, containers: Sequence[Container]) -> DataFrame:
-    """Add ``level``: the raw value, or the room left in a vault, so that use always lowers it."""
-    level = "IF({is_vault}, {capacity} - {level_raw}, {level_raw})"
-    return with_measures(readings, containers, level=level)
-
-
-def filter_over_capacity(wide: DataFrame, containers: Sequence[Container]) -> DataFrame:
-    """Treat levels that are above capacity or not finite as unread; negative levels stay."""
-    possible = "{level} <= {capacity} AND {level} > double('-inf')"
-    return with_measures(wide, containers, level=f"IF({possible}, {{level}}, NULL)")
-
-
-def with_levels(readings: DataFrame, containers: Sequence[Container] = CONTAINERS) -> DataFrame:
-    """Add each container's checked ``level`` to raw readings."""
-    if "notes" in names(containers):
-        readings = fill_missing_notes(readings)
-    return filter_over_capacity(remaining_capacity(readings, containers), containers)
-
-
-def with_previous_levels(
-    wide: DataFrame, machines: Groups, containers: Sequence[Container]
-) -> DataFrame:
-    """Add each series' previous valid level and its day number, whatever the gap."""
-    day = f"IF({{level}} IS NULL, NULL, coalesce(unix_date(reading_date), {UNDATED}))"
-    return machines.previous(wide, spread(containers, previous_level="{level}", previous_day=day))
-
-
-def mask_stalled(wide: DataFrame, containers: Sequence[Container]) -> DataFrame:
-    """Start the cleaned differences: a hopper or slot stuck at empty says nothing about demand.
-
-    Only the difference in units is masked. The one in percent keeps such days as zero use.
-    """
-    stalled = "NOT {is_vault} AND {level} <=> {exhausted_at} AND {previous_level} <=> {level}"
-    return with_measures(
-        wide,
-        containers,
-        level_diff_clean=f"IF({stalled}, NULL, {LEVEL_DIFF})",
-        pct_diff_clean=PCT_DIFF,
-    )
-
-
-def mask_low_outliers(
-    df: DataFrame,
-    groups: Groups,
-    columns: Sequence[str],
-    min_deviation: float = OUTLIER_MIN_DEVIATION,
-    deviations: float = OUTLIER_DEVIATIONS,
-) -> DataFrame:
-    """Null each column's values that lie far below the mean of their whole group, in one pass.
-
-    Groups whose sample deviation is at most ``min_deviation`` are steady and are left alone.
-    """
-    statistics, masked = {}, {}
-    for name in columns:
-        mean, deviation = f"{name}_mean", f"{name}_deviation"
-        statistics |= {mean: f"avg({name})", deviation: f"stddev_samp({name})"}
-        glitch = f"{deviation} > {min_deviation}D AND {name} < {mean} - {deviations}D * {deviation}"
-        masked[name] = F.expr(f"IF({glitch}, NULL, {name})")
-    return groups.totals(df, statistics).withColumns(masked).drop(*statistics)
-
-
-def level_rows(
-    wide: DataFrame,
-    measures: Sequence[str],
-    containers: Sequence[Container] = CONTAINERS,
-    keep: Sequence[str] = READING_KEY,
-) -> DataFrame:
-    """The long form of wide rows: one row per container that has a valid level."""
-    derived = {name: sql for name, sql in DERIVED_MEASURES.items() if name in measures}
-    if derived:
-        wide = with_measures(wide, containers, **derived)
-    rows = unpivot_containers(wide, list(dict.fromkeys([*measures, "level"])), containers, keep)
-    return rows.where("level IS NOT NULL").select(*keep, "container", *measures)
-
-
-def container_levels(
-    readings: DataFrame, containers: Sequence[Container] = CONTAINERS
-) -> DataFrame:
-    """One row per reading and container with a possible level."""
-    return level_rows(with_levels(readings, containers), LEVEL_MEASURES, containers)
+CHANGE_COLUMNS = ("previous_date", "level_diff", "level_diff_clean", "pct_diff_clean")
 
 
 class LevelSeries:
-    """The series of a history of readings.
+    """The series of a history of readings, behind a single shuffle of the wide rows by machine.
 
     ``history`` has the reading key and the container columns. If it has a ``row_id`` too, it may
-    repeat keys, and the lowest ``row_id`` counts. Machines are counted once, on first use, to find
-    those with too many rows for one task.
+    repeat keys, and the lowest ``row_id`` counts.
     """
 
-    def __init__(self, history: DataFrame, containers: Sequence[Container] = CONTAINERS):
+    def __init__(
+        self,
+        history: DataFrame,
+        containers: Sequence[Container] = CONTAINERS,
+        outlier_rule: segments.OutlierRule | None = None,
+    ):
         self.containers = tuple(containers)
-        self._first_by = "row_id" if "row_id" in history.columns else None
-        precedence = [self._first_by] if self._first_by else []
-        self.history = history.select(*READING_KEY, *precedence, *names(containers))
+        self.outlier_rule = outlier_rule or segments.OutlierRule()
+        row_id = "row_id" if "row_id" in history.columns else "0L AS row_id"
+        self.history = history.selectExpr(row_id, *READING_KEY, *names(containers))
 
     @cached_property
     def crowded(self) -> Column | None:
@@ -147,35 +57,34 @@ class LevelSeries:
         """The fleet's newest reading date, whatever that reading's values."""
         return latest_date(self.history)
 
-    def per_machine(self, step: GroupStep, by_range: bool = False) -> DataFrame:
-        """Run ``step`` on each machine's raw readings, one per key, in series order."""
-        order = ["reading_date", "station"]
-        return over_groups(
-            self.history, ["device"], order, step, self.crowded, self._first_by, by_range
-        )
+    def changes(self) -> DataFrame:
+        """One row per possible level, with its change since the previous one, whatever the gap."""
+        return self.apply(lambda rows, _: rows.select(*LEVEL_COLUMNS, *CHANGE_COLUMNS))
 
-    def tracks(
-        self, then: GroupStep | None = None, masks: bool = True, by_range: bool = False
-    ) -> DataFrame:
-        """Wide rows with each level and the one before, and with ``masks`` the cleaned changes.
+    def apply(self, step: GroupStep, by_range: bool = False) -> DataFrame:
+        """Run ``step`` on the changes and their series, where each machine's rows already lie.
 
-        ``then`` adds further steps that share the shuffle and the sort.
+        The step also sees ``previous_level``, ``capacity`` and ``exhausted_at``. With ``by_range``
+        machines are spread by id range, so that a later sort by machine needs no shuffle.
         """
 
-        def step(readings: DataFrame, machines: Groups) -> DataFrame:
-            wide = with_levels(readings, self.containers)
-            wide = with_previous_levels(wide, machines, self.containers)
-            if masks:
-                cleaned = spread(self.containers, level_diff_clean="", pct_diff_clean="")
-                wide = mask_stalled(wide, self.containers)
-                wide = mask_low_outliers(wide, machines, list(cleaned))
-            return then(wide, machines) if then else wide
-
-        return self.per_machine(step, by_range)
-
-    def changes(self) -> DataFrame:
-        """One row per valid level, with its change since the series' previous one."""
-        return level_rows(self.tracks(), [*LEVEL_MEASURES, *CHANGE_MEASURES], self.containers)
+        def whole(readings: DataFrame) -> DataFrame:
+            if by_range:
+                readings = readings.repartitionByRange(F.asc_nulls_last("device"))
+            else:
+                readings = readings.repartition("device")
+            packed = segments.pack(readings.withColumn(SLICE, F.lit(0)), self.containers)
+            rows = segments.unpack(segments.as_whole_series(packed), self.outlier_rule)
+            return step(rows, WholeGroups(SERIES_KEY, [POSITION])).drop(SLICE, POSITION)
+
+        def sliced(readings: DataFrame) -> DataFrame:
+            order = ["device", "reading_date", "station"]
+            slices = cut_into_slices(first_readings(readings), order).repartition(SLICE)
+            packed = segments.pack(slices, self.containers)
+            rows = segments.unpack(segments.link(packed), self.outlier_rule)
+            return step(rows, SlicedGroups(SERIES_KEY)).drop(SLICE, POSITION)
+
+        return route(fill_missing_notes(self.history), self.crowded, whole, sliced)
 
 
 def filter_consumption(changes: DataFrame) -> DataFrame:

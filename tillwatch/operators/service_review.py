@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import containers_named
 from tillwatch.functions.containers import container_constant, falls_short, service_threshold
 from tillwatch.functions.dates import days_to_service
-from tillwatch.operators.burn import rolling_rates
+from tillwatch.operators.burn import with_rolling_rates
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.operators.schedule import machine_labels, visit_gaps, visits
-from tillwatch.operators.series import LevelSeries, level_rows
-from tillwatch.operators.wide import with_measures
+from tillwatch.operators.series import LevelSeries
 from tillwatch.session import checkpoint
 
 
@@ -38,7 +37,7 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
     calendar day, which turns a range join into two lookups that multiply no row.
     """
     dates = checkpoint(visits(calendar))
-    plans = checkpoint(
+    plans = broadcast_if_small(
         machine_labels(schedule)
         .join(F.broadcast(dates), "service_day", "left_semi")
         .groupBy("device")
@@ -64,28 +63,26 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
     )
 
 
-def backtest(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per container: how often the service rule foresaw or missed a run-out before a visit."""
-    containers = series.containers
+def _days_with_hindsight(changes: DataFrame) -> DataFrame:
+    """Each series' days with their rolling rate, next reading and next exhausted reading."""
     # Running backwards through time turns "all later days" into a cheap growing frame.
     later = (
-        "OVER (PARTITION BY device ORDER BY reading_date DESC"
+        "OVER (PARTITION BY device, container ORDER BY reading_date DESC"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    days = with_measures(
-        rolling_rates(series),
-        containers,
-        next_read=f"min(IF({{level}} IS NOT NULL, reading_date, NULL)) {later}",
-        next_exhausted=f"min(IF({{level}} <= {{exhausted_at}}, reading_date, NULL)) {later}",
+    return with_rolling_rates(changes).selectExpr(
+        "*",
+        f"min(reading_date) {later} AS next_read",
+        f"min(IF(exhausted, reading_date, NULL)) {later} AS next_exhausted",
     )
-    cases = level_rows(
-        attach_next_visit(days, schedule, calendar),
-        ["level", "daily_mean_level", "next_read", "next_exhausted"],
-        containers,
-        keep=["reading_date", "next_visit"],
-    ).where("next_read <= next_visit")
+
+
+def backtest(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per container: how often the service rule foresaw or missed a run-out before a visit."""
+    days = series.apply(lambda changes, _: _days_with_hindsight(changes))
+    cases = attach_next_visit(days, schedule, calendar).where("next_read <= next_visit")
     wait = days_to_service("next_visit", "reading_date")
-    threshold = service_threshold(wait, F.col("daily_mean_level"), containers)
+    threshold = service_threshold(wait, F.col("daily_mean_level"), series.containers)
     outcomes = {
         "cases": "count(*)",
         "hits": "count_if(flagged AND ran_out)",
@@ -106,10 +103,8 @@ def adherence(history: DataFrame, schedule: DataFrame, calendar: DataFrame) -> D
 
     The intervals between a machine's successive dates cover each of its planned visits once.
     """
-    series = LevelSeries(history, containers_named("bnv"))
-    wide = dated_readings(series.tracks(masks=False))
     covered_days = (
-        level_rows(wide, ["previous_date", "level_diff"], series.containers)
+        dated_readings(LevelSeries(history, containers_named("bnv")).changes())
         .groupBy("device", "reading_date")
         .agg(F.min("previous_date").alias("since"), F.expr("bool_or(level_diff > 0) AS emptied"))
         .where("since < reading_date")

@@ -9,9 +9,9 @@ from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY, STOCK_CONTAINERS
 from tillwatch.functions.containers import device_class
 from tillwatch.functions.dates import iso_weekday
 from tillwatch.operators.history import dated_readings
+from tillwatch.operators.levels import unpivot_containers
 from tillwatch.operators.machines import OTHER_CLASS
 from tillwatch.operators.series import daily_use, filter_consumption
-from tillwatch.operators.wide import unpivot_containers, with_measures
 
 # Quantiles are off by at most one part in this many of the rows, by rank.
 QUANTILE_ACCURACY = 1000
@@ -82,14 +82,11 @@ def low_stock_machines(history: DataFrame, days: int = BURN_RATE_DAYS) -> DataFr
     Each day has one HyperLogLog sketch per container, and the trailing count merges sketches.
     """
     any_low = " OR ".join(f"{slot.name} < {slot.reserve}" for slot in STOCK_CONTAINERS)
-    wide = with_measures(
-        dated_readings(history).where(any_low), STOCK_CONTAINERS, low="{level_raw} < {reserve}"
-    )
     # Sketches ignore empty text, so ids are hashed first.
     machines = F.hll_sketch_agg(F.xxhash64("device"), SKETCH_BITS)
     return (
-        unpivot_containers(wide, ["low"], STOCK_CONTAINERS)
-        .where("low")
+        unpivot_containers(dated_readings(history).where(any_low), STOCK_CONTAINERS)
+        .where("level_raw < reserve")
         .groupBy("container", "reading_date")
         .agg(F.count("*").alias("low_rows"), machines.alias("machines"))
         .selectExpr("*", f"explode(sequence(0, {days})) AS age")

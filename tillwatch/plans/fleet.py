@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.fleet import MONEY_VAULTS
 from tillwatch.operators import audits, machines, station_names, stations, usage
 from tillwatch.operators.events import refill_events
+from tillwatch.operators.history import first_readings
 from tillwatch.plans.series import burn_rates, level_changes, stored_series
 from tillwatch.sources.inputs import read_table
 
@@ -42,7 +43,7 @@ def history_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def over_capacity_devices(spark: SparkSession, input_dir: str) -> DataFrame:
     """The containers whose counters are set wrongly, as impossible readings show."""
-    return audits.miscalibrated_containers(stored_series(spark, input_dir))
+    return audits.miscalibrated_containers(first_readings(_history(spark, input_dir)))
 
 
 def station_name_groups(spark: SparkSession, input_dir: str) -> DataFrame:

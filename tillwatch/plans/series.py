@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.fleet import CONTAINERS, SERIES_KEY, STOCK_CONTAINERS, Container
 from tillwatch.models import series_fits
-from tillwatch.operators import burn, events, growth, series
+from tillwatch.operators import burn, events, growth, levels
 from tillwatch.operators.history import first_readings
+from tillwatch.operators.series import LevelSeries
 from tillwatch.sources.inputs import read_table
 
 
 def stored_series(
     spark: SparkSession, input_dir: str, containers: Sequence[Container] = CONTAINERS
-) -> series.LevelSeries:
+) -> LevelSeries:
     """The series of the stored history, without any feed merged."""
-    return series.LevelSeries(read_table(spark, input_dir, "level_history"), containers)
+    return LevelSeries(read_table(spark, input_dir, "level_history"), containers)
 
 
 def container_levels(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per reading and container, with vaults as room left and impossible values gone."""
-    return series.container_levels(first_readings(read_table(spark, input_dir, "level_history")))
+    return levels.container_levels(first_readings(read_table(spark, input_dir, "level_history")))
 
 
 def level_changes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def level_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def burn_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """How fast each container has run down over the last three weeks."""
-    levels = stored_series(spark, input_dir)
-    return burn.burn_rates(levels.changes(), levels.latest_date)
+    series = stored_series(spark, input_dir)
+    return burn.burn_rates(series.changes(), series.latest_date)
 
 
 def rolling_burn_rates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -37,8 +37,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, and wide rows come close to that length.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Reports share most of their stages, and so can share the code that is compiled for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan much slower.

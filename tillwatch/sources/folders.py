@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 from tillwatch.filesystem import FileInfo, list_files, literal_path
 from tillwatch.fleet import CASH_FILES, RECEIPT_FILES, STACKER_FILES, WORK_ORDER_FILES
 from tillwatch.functions.dates import period_labels
+from tillwatch.operators.layouts import (
+    RECEIPT_LAYOUT,
+    STACKER_LAYOUT,
+    WORK_ORDER_LAYOUT,
+    Layout,
+    read_layout,
+)
 from tillwatch.operators.rows import conform_columns
 from tillwatch.schemas import (
     CSV_READ_DIALECT,
@@ -19,13 +26,6 @@ from tillwatch.schemas import (
     STATUS_TABLE_HEADERS,
     schema,
 )
-from tillwatch.operators.layouts import (
-    RECEIPT_LAYOUT,
-    STACKER_LAYOUT,
-    WORK_ORDER_LAYOUT,
-    Layout,
-    read_layout,
-)
 from tillwatch.sources.text_files import scan_lines, scan_records
 
 

@@ -14,11 +14,20 @@ from tillwatch.fleet import (
     STOCK_CONTAINERS,
     names,
 )
-from tillwatch.functions.containers import capacity, container_constant
-from tillwatch.operators.feeds import FEED_KEY, Aliases, cash_cells, clean_cash, clean_stock
+from tillwatch.functions.containers import container_constant
+from tillwatch.operators.feeds import (
+    FEED_KEY,
+    FIRST_SENT,
+    Aliases,
+    cash_cells,
+    clean_cash,
+    clean_stock,
+    led_by_stock,
+    stack_feeds,
+)
 from tillwatch.operators.history import dated_readings, new_readings
+from tillwatch.operators.levels import unpivot_containers
 from tillwatch.operators.rows import dedup_keep_first
-from tillwatch.operators.wide import unpivot_containers
 from tillwatch.schemas import DATE, DOUBLE, KEY_COLUMNS, LONG, STOCK_COLUMNS, TEXT, schema
 from tillwatch.session import checkpoint
 from tillwatch.streaming.job import StreamJob, fold_into
@@ -82,21 +91,13 @@ class FeedJoin(StreamJob):
         )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        cash = clean_cash(cash_cells(batch.where("is_cash")), self.aliases).select(
-            F.col("reading_date").alias("file_date"),
-            *READING_KEY,
-            F.struct(*FILE_ORDER, *CASH_COLUMNS).alias("cash"),
-        )
-        stock = clean_stock(batch.where("NOT is_cash"), self.aliases).select(
-            *FEED_KEY, F.struct(*FILE_ORDER, *STOCK_COLUMNS).alias("stock")
-        )
-        rows = checkpoint(cash.unionByName(stock, allowMissingColumns=True))
-        first_sent = {"cash": "min(cash)", "stock": "min(stock)"}
-        fold_into(self.readings, batch_id, rows, first_sent, dated_by="file_date")
+        cash = clean_cash(cash_cells(batch.where("is_cash")), self.aliases)
+        stock = clean_stock(batch.where("NOT is_cash"), self.aliases)
+        rows = checkpoint(stack_feeds(cash, stock))
+        fold_into(self.readings, batch_id, rows, FIRST_SENT, dated_by="file_date")
 
     def result(self) -> DataFrame:
-        led_by_stock = self.readings.read().where("stock IS NOT NULL")
-        return led_by_stock.select(*FEED_KEY, "cash.*", "stock.*").drop(*FILE_ORDER)
+        return led_by_stock(self.readings.read(), FEED_KEY)
 
 
 class LatestStock(StreamJob):
@@ -158,8 +159,8 @@ class LowStockAlerts(StreamJob):
     def prepare(self, rows: DataFrame) -> DataFrame:
         readings = dated_readings(clean_stock(rows, self.aliases))
         keep = [*READING_KEY, *FILE_ORDER]
-        values = unpivot_containers(readings, ["level_raw"], STOCK_CONTAINERS, keep)
-        return values.withColumnRenamed("level_raw", "level").where(F.col("level") <= capacity())
+        values = unpivot_containers(readings, STOCK_CONTAINERS, keep)
+        return values.withColumnRenamed("level_raw", "level").where("level <= capacity")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Only the first value of a date can be accepted, which bounds a slot's window by the calendar.

@@ -10,18 +10,10 @@ from tillwatch.functions.containers import container_constant
 from tillwatch.functions.dates import week_of_year, week_start
 from tillwatch.operators.burn import RATE_STATISTICS, burn_rates
 from tillwatch.operators.history import latest_date, new_readings
+from tillwatch.operators.levels import container_levels
 from tillwatch.operators.rows import broadcast_if_small, join_null_safe
-from tillwatch.operators.series import LevelSeries, container_levels
-from tillwatch.schemas import (
-    DATE,
-    DOUBLE,
-    KEY_COLUMNS,
-    LONG,
-    READINGS,
-    STOCK_COLUMNS,
-    TEXT,
-    schema,
-)
+from tillwatch.operators.series import LevelSeries
+from tillwatch.schemas import DATE, DOUBLE, KEY_COLUMNS, LONG, READINGS, STOCK_COLUMNS, TEXT, schema
 from tillwatch.streaming.job import StreamJob, fold_into
 
 

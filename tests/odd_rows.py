@@ -14,9 +14,13 @@ from tillwatch.fleet import names
 from tillwatch.schemas import INPUT_TABLES
 
 # The last two sort differently by code point than by UTF-16 unit.
-STATIONS = [None, "", " ", "NA", 'Quay "A", East', "Two\nlines", "back\\slash", "￮", "\U0001f689"]
+STATIONS = [
+    None, "", " ", "NA", 'Quay "A", East', "Two\nlines", "back\\slash", "\uffee", "\U0001f689"
+]
 DEVICES = [None, "", "221", "2219 ", "2229", "999", "221é"]
-VALUES = [None, float("nan"), float("inf"), float("-inf"), -7.0, 0.0, 0.0, 10.0, 10.0, 39.5, 99999.0]
+VALUES = [
+    None, float("nan"), float("inf"), float("-inf"), -7.0, 0.0, 0.0, 10.0, 10.0, 39.5, 99999.0
+]
 
 
 def _history(draw: random.Random) -> Iterator[dict]:
@@ -36,7 +40,9 @@ def _history(draw: random.Random) -> Iterator[dict]:
 def _cash(draw: random.Random) -> Iterator[dict]:
     cells = ["", "n/a", "-.5x", "1,,2.5.7", "$0", " 12 ", "5c", "a-7"]
     lines = [cash_line(s, d, draw.choice(cells)) for s in STATIONS[:5] for d in DEVICES]
-    lines += ['"open,221', 'mid"quote,221,5', '"a"b,221,5', ",", '""', " ", "Cut,2219 ,4", CASH_HEADER]
+    lines += [
+        '"open,221', 'mid"quote,221,5', '"a"b,221,5', ",", '""', " ", "Cut,2219 ,4", CASH_HEADER
+    ]
     yield from cash_file("cash-on-hand.220207 late.csv", *lines)
     yield from cash_file("cash-on-hand.220206.csv", *lines[::3])
     yield from cash_file("Cash-on-hand.220207.csv", lines[0])
@@ -92,9 +98,15 @@ def with_odd_rows(source: str, target: Path) -> str:
     tables["stacker_rows"] += _stock(draw)
     tables["receipt_events"] += _receipts(draw)
     tables["work_orders"] += _orders(draw, newest_orders)
-    tables["location_map"] += [{"location_name": "Twice", "station": s} for s in (None, "b", "B", "B")]
+    tables["location_map"] += [
+        {"location_name": "Twice", "station": s} for s in (None, "b", "B", "B")
+    ]
     tables["device_schedule"] += [
-        {"device": device, "station": station, "service_day": draw.choice([None, "", "Once", "Wed"])}
+        {
+            "device": device,
+            "station": station,
+            "service_day": draw.choice([None, "", "Once", "Wed"]),
+        }
         for device in DEVICES
         for station in draw.choices(STATIONS, k=5)
     ]

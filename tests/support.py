@@ -23,7 +23,8 @@ from tillwatch.schemas import INPUT_TABLES, STOCK_CELLS
 from tillwatch.session import literal_table
 
 CASH_HEADER = (
-    "Station Name,Device,Coins in Hopper,,,,,,CV Amount ($),,,,,,,,BNV Amount ($),Bills in BNV,,,,,,"
+    "Station Name,Device,Coins in Hopper,,,,,,CV Amount ($),,,,,,,,"
+    "BNV Amount ($),Bills in BNV,,,,,,"
 )
 CASH_SUBHEADER = ",,5c,,25c,,$1,,,,,,,,,,,$1,$2,$5,$10,$20,$50,$100"
 
@@ -172,8 +173,6 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
     table = actual.toArrow()
     # DuckDB doesn't say whether list elements can be null.
-    loosened = [
-        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
-        for field in table.schema
-    ]
+    types = [pa.list_(t.value_type) if pa.types.is_list(t) else t for t in table.schema.types]
+    loosened = list(zip(table.column_names, types, strict=True))
     assert_same_table(table.cast(pa.schema(loosened)), run_sql(folder, statement))

@@ -73,7 +73,9 @@ def test_a_stopped_run_and_a_repeated_run_end_like_a_single_one(spark, small_fle
     ("table", "column"),
     [("work_orders", "symptom_code"), ("service_calendar", "biweekly"), ("stacker_rows", "dev_id")],
 )
-def test_a_missing_column_stops_the_run_before_any_write(spark, small_fleet, tmp_path, table, column):
+def test_a_missing_column_stops_the_run_before_any_write(
+    spark, small_fleet, tmp_path, table, column
+):
     path = f"{small_fleet}/{table}.parquet"
     pq.write_table(pq.read_table(path).drop_columns(column), path)
     with pytest.raises(MissingColumnError, match=column):
@@ -139,7 +141,9 @@ def test_the_command_line_runs_a_day_from_raw_files(spark, tmp_path, monkeypatch
     folders = ["--raw-files", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
 
     cli.main(["daily", "--run-time", "2022-02-07T08:00", *folders])
-    report = spark.read.parquet(f"{tmp_path}/out/daily_report/run_date=2022-02-07/device_class=cash")
+    report = spark.read.parquet(
+        f"{tmp_path}/out/daily_report/run_date=2022-02-07/device_class=cash"
+    )
     flags = ["nickle_needs_service", "lum9_needs_service", "lum10_needs_service"]
     expected = [("Wed", 200, "RR", "Crew 2/8 coin jam", True, True, False)]
     assert_rows(report.select("service_day", "nickle", "rr", "wo", *flags), expected)
@@ -148,7 +152,9 @@ def test_the_command_line_runs_a_day_from_raw_files(spark, tmp_path, monkeypatch
     assert "1 day(s)" in capsys.readouterr().out
 
 
-def test_the_command_line_lists_and_runs_single_jobs(spark, small_fleet, tmp_path, monkeypatch, capsys):
+def test_the_command_line_lists_and_runs_single_jobs(
+    spark, small_fleet, tmp_path, monkeypatch, capsys
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["list"])
     assert "service_forecast" in capsys.readouterr().out

@@ -13,7 +13,8 @@ from tillwatch.plans import fleet, fleet_sql, series_sql
 
 def test_quantiles_are_within_half_a_percent_by_rank(spark, odd_fleet):
     month = "date_trunc('month', reading_date)::DATE AS month_start"
-    uses = run_sql(odd_fleet, f"SELECT container, {month}, used FROM ({series_sql.USES})").to_pandas()
+    statement = f"SELECT container, {month}, used FROM ({series_sql.USES})"
+    uses = run_sql(odd_fleet, statement).to_pandas()
     exact = {key: np.sort(rows.used) for key, rows in uses.groupby(["container", "month_start"])}
     exact |= {(key, None): np.sort(rows.used) for key, rows in uses.groupby("container")}
     estimates = fleet.approx_usage_quantiles(spark, odd_fleet).collect()
@@ -29,8 +30,9 @@ def test_quantiles_are_within_half_a_percent_by_rank(spark, odd_fleet):
 
 def test_low_stock_counts_are_close_to_exact(spark, odd_fleet):
     key = ["container", "reading_date"]
-    estimates = fleet.approx_low_stock_devices(spark, odd_fleet).toPandas().set_index(key).sort_index()
-    exact = run_sql(odd_fleet, fleet_sql.EXACT_LOW_STOCK_DEVICES).to_pandas().set_index(key).sort_index()
+    estimates = fleet.approx_low_stock_devices(spark, odd_fleet).toPandas()
+    exact = run_sql(odd_fleet, fleet_sql.EXACT_LOW_STOCK_DEVICES).to_pandas()
+    estimates, exact = (counts.set_index(key).sort_index() for counts in (estimates, exact))
     assert estimates.low_rows.equals(exact.low_rows)
     assert ((estimates - exact).abs() <= np.maximum(1, 0.05 * exact)).all(axis=None)
 

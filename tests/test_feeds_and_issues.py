@@ -24,7 +24,9 @@ def export(spark, table: str, file_name: str, *rows: dict):
 
 
 def test_cash_lines_become_typed_readings(spark):
-    cells = cash_cells(spark, cash_line("Community ", "2211", 350), cash_line("Hynes", "2212", "n/a"))
+    cells = cash_cells(
+        spark, cash_line("Community ", "2211", 350), cash_line("Hynes", "2212", "n/a")
+    )
     cash = feeds.clean_cash(cells).drop("file_name")
     assert_rows(cash, [(3, "Community College", day(0), "2211", 350, 1000, 640, 120.5, 1392, 66)])
     assert_rows(feeds.clean_cash(cells, denominations=DENOMINATIONS).select("notes"), [(77,)])

@@ -20,14 +20,17 @@ from tests.support import (
     csv_line,
     day,
     frame,
+    input_frame,
+    reading,
     rows_of,
     settings,
 )
 from tillwatch.fleet import names
-from tillwatch.operators.layouts import STACKER_LAYOUT, WORK_ORDER_LAYOUT
+from tillwatch.operators.layouts import LIST_LAYOUTS, STACKER_LAYOUT, WORK_ORDER_LAYOUT
 from tillwatch.operators.rows import MissingColumnError
 from tillwatch.plans.feeds import inbox_readings
 from tillwatch.plans.issues import newest_receipt_export, newest_work_order_export
+from tillwatch.schemas import STATUS_TABLE_HEADERS
 from tillwatch.session import MAX_WHOLE_FILE_BYTES
 from tillwatch.sinks.reports import CsvReport
 from tillwatch.sources import folders
@@ -35,7 +38,9 @@ from tillwatch.sources.inputs import read_table
 
 STOCK_HEADER = csv_line(*STACKER_LAYOUT.columns.values())
 ORDER_HEADER = csv_line(*WORK_ORDER_LAYOUT.columns.values())
-AWKWARD_TEXTS = [" a ", "a,b", '"', '""x', "\\", '\\"', "a\nb", "a\r\n\r\nb", "a\r", "\n", "点検 ⚠", "#a"]
+AWKWARD_TEXTS = [
+    " a ", "a,b", '"', '""x', "\\", '\\"', "a\nb", "a\r\n\r\nb", "a\r", "\n", "点検 ⚠", "#a"
+]
 
 # Files are read in splits of two kibibytes, none of which may depend on another.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 2048, MAX_WHOLE_FILE_BYTES.key: 0}
@@ -56,7 +61,7 @@ def test_free_text_comes_back_unchanged_and_in_order(spark, tmp_path, splitting)
     records[70][4] = 'log "line"\r\n' * 700
     lines = [csv_line(*cells) for cells in records]
     name = "wm_order [1] 5%+{a}.csv"
-    write(tmp_path / name, "﻿" + ORDER_HEADER, *lines[:9], "", *lines[9:], "")
+    write(tmp_path / name, "\ufeff" + ORDER_HEADER, *lines[:9], "", *lines[9:], "")
     with settings(spark, splitting):
         scanned = newest_work_order_export(spark, str(tmp_path))
         assert_rows(scanned, [(name, at, *cells) for at, cells in enumerate(records, start=1)])
@@ -66,12 +71,16 @@ def test_free_text_comes_back_unchanged_and_in_order(spark, tmp_path, splitting)
 def test_the_first_row_of_a_key_wins_in_large_files(spark, tmp_path, splitting):
     machines = [f"221{number}" for number in range(5)] * 40
     cash = [cash_line("Quay", machine, at) for at, machine in enumerate(machines)]
-    stock = [csv_line("Quay", machine, "2/7/2022", *[at] * 6) for at, machine in enumerate(machines)]
+    stock = [
+        csv_line("Quay", machine, "2/7/2022", *[at] * 6) for at, machine in enumerate(machines)
+    ]
     write(tmp_path / "cash-on-hand.220207.csv", CASH_HEADER, CASH_SUBHEADER, '"cut', *cash)
     write(tmp_path / "stacker.220207 b.csv", STOCK_HEADER, *stock, newline="\n")
     write(tmp_path / "stacker.220207!a.csv", STOCK_HEADER, *reversed(stock))
     stray = csv_line("Quay", "stray", "2/7/2022", *[1] * 6)
-    for name in ("stacker.220206.csv", "stacker.220207.csv.tmp", "stacker.220207.csv/stacker.220207.csv"):
+    for name in (
+        "stacker.220206.csv", "stacker.220207.csv.tmp", "stacker.220207.csv/stacker.220207.csv"
+    ):
         write(tmp_path / name, STOCK_HEADER, stray)
     with settings(spark, splitting):
         readings = inbox_readings(spark, str(tmp_path), day(0)).select("device", "nickle", "lum14")
@@ -116,8 +125,9 @@ def test_published_csv_reads_back_unchanged(spark, tmp_path):
 
 
 def test_csv_has_its_header_and_na_for_null(spark, tmp_path):
-    rows = frame(spark, "station string, cv double", (None, 1.5), ("", None), ("NA", 2.0)).coalesce(1)
-    read_back = CsvReport(str(tmp_path / "report"), {"station": "Station"}).publish(rows)
+    rows = frame(spark, "station string, cv double", (None, 1.5), ("", None), ("NA", 2.0))
+    report = CsvReport(str(tmp_path / "report"), {"station": "Station"})
+    read_back = report.publish(rows.coalesce(1))
     (part,) = (tmp_path / "report").glob("*.csv")
     assert part.read_text() == 'Station,cv\nNA,1.5\n"",NA\nNA,2.0\n'
     assert_rows(read_back, [(None, 1.5), (None, None), (None, 2)])
@@ -129,14 +139,24 @@ def test_a_history_csv_keeps_its_row_order_across_splits(spark, tmp_path):
     write(tmp_path / "history.csv", header, *lines)
     with settings(spark, SMALL_SPLITS):
         history = folders.scan_history(spark, str(tmp_path / "history.csv"))
-        in_order = sorted(rows_of(history.select("row_id", "device", "nickle", "lum14")))
-    assert [row[1:] for row in in_order] == [("0221", at, None) for at in range(300)]
+        in_order = rows_of(history.orderBy("row_id").select("device", "nickle", "lum14"))
+    assert in_order == [("0221", at, None) for at in range(300)]
+
+
+def test_an_exported_history_can_be_imported_again(spark, tmp_path):
+    rows = [reading(text, at, text, cv=at / 3) for at, text in enumerate([None, *AWKWARD_TEXTS])]
+    exported = input_frame(spark, "level_history", rows).drop("row_id")
+    CsvReport(str(tmp_path / "export"), STATUS_TABLE_HEADERS).publish(exported)
+    assert_same(folders.scan_history(spark, str(tmp_path / "export")).drop("row_id"), exported)
 
 
-def test_a_list_without_a_needed_header_is_an_error(spark, tmp_path):
+def test_a_list_must_exist_and_have_its_headers(spark, tmp_path):
+    layout = LIST_LAYOUTS["device_schedule"]
+    with pytest.raises(FileNotFoundError):
+        folders.scan_dimension(spark, str(tmp_path), "list.csv", layout)
     write(tmp_path / "list.csv", "Device,Day", "1,Mon")
-    with pytest.raises(MissingColumnError, match="Station"):
-        folders.scan_dimension(spark, str(tmp_path / "list.csv"), {"station": "Station"})
+    with pytest.raises(MissingColumnError, match="list.csv"):
+        folders.scan_dimension(spark, str(tmp_path), "list.csv", layout)
 
 
 def test_numeric_machine_ids_become_text(spark, tmp_path):

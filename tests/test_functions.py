@@ -46,7 +46,11 @@ def test_csv_cells_undo_a_csv_writer(spark, records):
 
 def test_ill_quoted_lines_are_told_apart_at_any_length(spark):
     good = dict.fromkeys(["", ",", '"",""""', '"' + 'a""' * 50_000 + '"', "," * 50_000], True)
-    check(spark, text.is_csv_record("value"), good | dict.fromkeys(['"a', 'a"b', '"a"b', ' "a"'], False))
+    check(
+        spark,
+        text.is_csv_record("value"),
+        good | dict.fromkeys(['"a', 'a"b', '"a"b', ' "a"'], False),
+    )
 
 
 def test_parse_us_date_reads_only_the_start(spark):
@@ -62,11 +66,15 @@ def test_two_digit_years_are_exactly_two_digits(spark):
 
 def test_parse_us_time_ignores_the_time_zone(spark):
     bad = dict.fromkeys(["3/13/2022 24:00", "3/13/2022 2:3", "3/13/2022 2:30 ", "3/13/2022"])
-    check(spark, dates.parse_us_time("value"), {"3/13/2022 2:30": datetime(2022, 3, 13, 2, 30)} | bad)
+    check(
+        spark, dates.parse_us_time("value"), {"3/13/2022 2:30": datetime(2022, 3, 13, 2, 30)} | bad
+    )
 
 
 def test_date_from_filename(spark):
-    bad = ["stacker.220231.csv", "stacker.220207.csv.tmp", "Stacker.220207.csv", "stackerx220207.csv"]
+    bad = [
+        "stacker.220231.csv", "stacker.220207.csv.tmp", "Stacker.220207.csv", "stackerx220207.csv"
+    ]
     cases = {"stacker.220207-a.csv": date(2022, 2, 7)} | dict.fromkeys(bad)
     check(spark, dates.date_from_filename("value", "stacker"), cases)
 

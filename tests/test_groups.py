@@ -21,7 +21,9 @@ from tillwatch.session import MAX_GROUP_ROWS
 @pytest.fixture(autouse=True)
 def tiny_groups(spark):
     """Groups of more than seven rows count as crowded, and their slices span partitions."""
-    with settings(spark, {MAX_GROUP_ROWS.key: 7, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(
+        spark, {MAX_GROUP_ROWS.key: 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    ):
         yield
 
 
@@ -74,9 +76,13 @@ def test_the_median_of_a_crowded_station_is_exact(spark):
     draw = random.Random(5)
     sizes = {"even": 40, "odd": 21, "small": 2}
     rates = {name: [float(draw.randrange(30)) for _ in range(size)] for name, size in sizes.items()}
-    machines = [(f"{name}{at}", name, rate) for name in rates for at, rate in enumerate(rates[name])]
+    machines = [
+        (f"{name}{at}", name, rate) for name in rates for at, rate in enumerate(rates[name])
+    ]
     df = frame(spark, "device string, station string, daily_mean_level double", *machines)
-    compared = compare_with_peers(df.selectExpr("*", "'cv' container"), df.select("device", "station"))
+    compared = compare_with_peers(
+        df.selectExpr("*", "'cv' container"), df.select("device", "station")
+    )
     expected = [(name, sizes[name], median(rates[name])) for name in rates]
     assert_rows(compared.select("station", "peers", "station_median").distinct(), expected)
 
@@ -103,7 +109,9 @@ def test_clipping_a_crowded_series_matches_a_loop(spark):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"c{at:03d}", f"c{at + 1:03d}") for at in range(150)]
     star = [("s", f"s{at}") for at in range(40)]
-    edges = frame(spark, "a string, b string", *chain, *star, ("p1", "p2"), ("p2", "p1"), ("x", "x"))
+    edges = frame(
+        spark, "a string, b string", *chain, *star, ("p1", "p2"), ("p2", "p1"), ("x", "x")
+    )
     labels = connected_components(edges).selectExpr("left(node, 1) AS family", "component")
     sizes = labels.groupBy("family", "component").count().drop("component")
     assert_rows(sizes, [("c", 151), ("s", 41), ("p", 2)])

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import datetime
+from itertools import combinations
+from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -28,6 +31,7 @@ from tests.support import (
 )
 from tillwatch.fleet import CONTAINERS, WEEKLY_LABELS
 from tillwatch.models.day_balance import deal_out, rebalance_days
+from tillwatch.models.kernels import median_slope
 from tillwatch.models.stockout_risk import risk_cases
 from tillwatch.models.usage_clusters import cluster_profiles
 from tillwatch.operators.series import LevelSeries
@@ -49,7 +53,8 @@ def test_usage_forecast_beats_the_plain_mean(spark, fleet):
 
     def error(table) -> float:
         rows = table.to_pandas()
-        return ((rows.used - rows.predicted).abs() / rows.container.map(CAPACITIES)).sum(skipna=False)
+        misses = (rows.used - rows.predicted).abs()
+        return (misses / rows.container.map(CAPACITIES)).sum(skipna=False)
 
     assert error(scored) <= 0.8 * error(expected)
 
@@ -63,7 +68,9 @@ def test_usage_forecast_ignores_held_out_values_and_covers_unseen_series(spark,
     ]
     folder = write_inputs(tmp_path, level_history=steady + held_out)
     scored = learning.usage_forecast_model(spark, folder).drop("reading_date")
-    expected = [(device, *row) for device in ("a", "unseen") for row in [("qtr", 3, 10), ("dollar", 1, 0)]]
+    expected = [
+        (device, *row) for device in ("a", "unseen") for row in [("qtr", 3, 10), ("dollar", 1, 0)]
+    ]
     assert_rows(scored, expected)
 
 
@@ -72,7 +79,8 @@ def test_stockout_risk_ranks_the_run_outs_high(spark, fleet):
     assert_same_table(scored.drop_columns("risk"), run_sql(fleet, learning_sql.HELD_OUT_RISK_CASES))
     cases = scored.to_pandas()
     positives = cases.ran_out.sum()
-    area = (cases.risk.rank()[cases.ran_out].mean() - (positives + 1) / 2) / (len(cases) - positives)
+    mean_rank = cases.risk.rank()[cases.ran_out].mean()
+    area = (mean_rank - (positives + 1) / 2) / (len(cases) - positives)
     assert cases.risk.between(0, 1).all()
     assert area >= 0.9
     assert cases.risk.mean() == pytest.approx(cases.ran_out.mean(), rel=0.25)
@@ -120,7 +128,9 @@ def test_rare_profiles_get_clusters_of_their_own(spark, distinct):
 def test_symptom_codes_of_open_orders_are_mostly_recognised(spark):
     folder = data_folder("sf0.1")
     coded = learning.symptom_classifier(spark, folder).toArrow()
-    assert_same_table(coded.drop_columns("predicted_code"), run_sql(folder, learning_sql.ORDERS_TO_CODE))
+    assert_same_table(
+        coded.drop_columns("predicted_code"), run_sql(folder, learning_sql.ORDERS_TO_CODE)
+    )
     orders = coded.to_pandas()
     checked = orders.dropna(subset="symptom_code")
     assert orders.predicted_code.notna().all()
@@ -140,6 +150,19 @@ def test_only_closed_orders_teach_symptom_codes(spark, tmp_path, closed_code, ex
     assert_rows(coded.select("symptom_code", "held_out", "predicted_code"), expected)
 
 
+@examples(database=None, deadline=None)
+@given(
+    st.lists(st.dictionaries(st.integers(0, 40), st.integers(0, 5), min_size=1), min_size=1),
+    st.sampled_from([1, 30, 10_000]),
+)
+def test_the_median_slope_is_exact_in_any_amount_of_memory(series, in_memory):
+    series = [sorted(points.items()) for points in series]
+    slopes = [[(b - a) / (j - i) for (i, a), (j, b) in combinations(each, 2)] for each in series]
+    lists = pa.array([[{"x": x, "y": y} for x, y in points] for points in series])
+    fitted = median_slope(lists, in_memory).field("median_slope").to_pylist()
+    assert fitted == [pytest.approx(median(each)) if each else None for each in slopes]
+
+
 @examples(database=None, deadline=None)
 @given(st.lists(st.integers(0, 60), min_size=1, max_size=5), st.integers(1, 9), st.integers(1, 40))
 def test_dealing_at_once_equals_dealing_one_by_one(loads, size, stations):
@@ -157,7 +180,10 @@ def test_no_single_move_improves_the_rebalanced_days(spark):
         for station, size in sizes.items()
         for machine in [*range(size), 0]
     ]
-    rows += [{"station": "hub", "service_day": "Mon"}, {"station": "x", "device": "1", "service_day": "mon"}]
+    rows += [
+        {"station": "hub", "service_day": "Mon"},
+        {"station": "x", "device": "1", "service_day": "mon"},
+    ]
     plan = rebalance_days(input_frame(spark, "device_schedule", rows))
     loads = Counter()
     for _, machines, label, _ in rows_of(plan):
@@ -171,12 +197,15 @@ def test_no_single_move_improves_the_rebalanced_days(spark):
 
 def test_the_designed_schedule_cuts_run_outs_without_more_visits(spark, fleet):
     design = scheduling.service_schedule_design(spark, fleet).toPandas()
-    machines = run_sql(fleet, "SELECT device FROM level_history UNION SELECT device FROM device_schedule")
+    machines = run_sql(
+        fleet, "SELECT device FROM level_history UNION SELECT device FROM device_schedule"
+    )
     assert sorted(design.device) == sorted(machines["device"].drop_null().to_pylist())
     assert design.new_service_day.notna().all()
     assert design.new_visits_per_week.sum() <= design.current_visits_per_week.sum() + 1e-6
     known = design.dropna(subset="current_exhausted_days_per_week")
-    assert known.new_exhausted_days_per_week.sum() < 0.6 * known.current_exhausted_days_per_week.sum()
+    totals = known.sum(numeric_only=True)
+    assert totals.new_exhausted_days_per_week < 0.6 * totals.current_exhausted_days_per_week
 
 
 def test_visits_move_from_idle_machines_to_a_busy_one(spark, tmp_path):
@@ -192,8 +221,12 @@ def test_visits_move_from_idle_machines_to_a_busy_one(spark, tmp_path):
     use = {"busy": 250, "idle": 1, "unused": 0}
     folder = write_inputs(
         tmp_path,
-        level_history=[reading(d, at - 3, qtr=1000.0 - at * use[d]) for d in use for at in range(4)],
-        device_schedule=[{"device": d, "service_day": "Mon"} for d in [*use, "silent", "idle", None]],
+        level_history=[
+            reading(d, at - 3, qtr=1000.0 - at * use[d]) for d in use for at in range(4)
+        ],
+        device_schedule=[
+            {"device": d, "service_day": "Mon"} for d in [*use, "silent", "idle", None]
+        ],
         service_calendar=calendar,
     )
     design = scheduling.service_schedule_design(spark, folder).select("device", "new_service_day")
@@ -212,6 +245,8 @@ def test_visits_move_from_idle_machines_to_a_busy_one(spark, tmp_path):
     ids=lambda job: job.__name__,
 )
 def test_models_cope_with_odd_rows_and_with_none(spark, odd_fleet, tmp_path, job):
-    numbers = [cell for row in rows_of(job(spark, odd_fleet)) for cell in row if isinstance(cell, float)]
+    numbers = [
+        cell for row in rows_of(job(spark, odd_fleet)) for cell in row if isinstance(cell, float)
+    ]
     assert np.isfinite(numbers).all()
     assert job(spark, write_inputs(tmp_path)).isEmpty()

@@ -110,7 +110,9 @@ def test_stock_needs_no_rate_or_visit_but_a_current_reading(spark):
 
 def test_growth_skips_missing_weeks_and_the_slope_does_not(spark):
     weekly = frame(spark, WEEKLY, ("9", "cv", 1, 10.0), ("9", "cv", 2, 12.0), ("9", "cv", 4, 17.0))
-    assert_rows(growth.period_growth(weekly).select("wow_growth_pct"), [(None,), (20,), (500 / 12,)])
+    assert_rows(
+        growth.period_growth(weekly).select("wow_growth_pct"), [(None,), (20,), (500 / 12,)]
+    )
     assert_rows(growth.trend_slope(weekly), [("9", "cv", 4, 3, 33 / 14)])
 
 

@@ -19,15 +19,15 @@ from tillwatch.streaming.readings import BurnRates, WeeklyStockLevels
 from tillwatch.streaming.receipts import ReceiptErrorCounts
 
 STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
-    "history_ingest": lambda inputs, folder: HistoryIngest(
-        inputs.spark, folder, inputs.table("level_history"), inputs.aliases()
+    "history_ingest": lambda inputs, path: HistoryIngest(
+        inputs.spark, path, inputs.table("level_history"), inputs.aliases()
     ),
-    "feed_join": lambda inputs, folder: FeedJoin(inputs.spark, folder, inputs.aliases()),
-    "latest_stock": lambda inputs, folder: LatestStock(inputs.spark, folder, inputs.aliases()),
-    "low_stock_alerts": lambda inputs, folder: LowStockAlerts(inputs.spark, folder, inputs.aliases()),
-    "receipt_error_counts": lambda inputs, folder: ReceiptErrorCounts(inputs.spark, folder),
-    "burn_rates": lambda inputs, folder: BurnRates(inputs.spark, folder),
-    "weekly_stock_levels": lambda inputs, folder: WeeklyStockLevels(inputs.spark, folder),
+    "feed_join": lambda inputs, path: FeedJoin(inputs.spark, path, inputs.aliases()),
+    "latest_stock": lambda inputs, path: LatestStock(inputs.spark, path, inputs.aliases()),
+    "low_stock_alerts": lambda inputs, path: LowStockAlerts(inputs.spark, path, inputs.aliases()),
+    "receipt_error_counts": lambda inputs, path: ReceiptErrorCounts(inputs.spark, path),
+    "burn_rates": lambda inputs, path: BurnRates(inputs.spark, path),
+    "weekly_stock_levels": lambda inputs, path: WeeklyStockLevels(inputs.spark, path),
 }
 
 

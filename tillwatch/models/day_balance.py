@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.fleet import WEEKLY_LABELS
 from tillwatch.operators.groups import find_crowded, over_groups
+from tillwatch.operators.rows import broadcast_if_small
 from tillwatch.session import checkpoint, literal_table
 
 
@@ -61,7 +62,7 @@ def rebalance_days(schedule: DataFrame, labels: Sequence[str] = WEEKLY_LABELS) -
         find_crowded(stations, ["devices"]),
     )
     return (
-        numbered.join(F.broadcast(plan), "devices")
+        numbered.join(broadcast_if_small(plan), "devices")
         .where("place BETWEEN first AND last")
         .select("station", "devices", "new_service_day", "day_load")
     )

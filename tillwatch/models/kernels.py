@@ -6,6 +6,8 @@ series. Spark groups and shuffles the series; callers make sure that each list i
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -75,19 +77,43 @@ def clip_until_stable(
     )
 
 
-def median_slope(series: pa.ListArray, slopes_in_memory: int) -> pa.StructArray:
-    """The Theil-Sen slope of ``y`` on distinct ``x``; null for a single point."""
+def _slopes_by_lag(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    for lag in range(1, x.shape[-1]):
+        yield (y[..., lag:] - y[..., :-lag]) / (x[..., lag:] - x[..., :-lag])
+
+
+def _slope_of_rank(x: np.ndarray, y: np.ndarray, rank: int) -> float:
+    """Quickselect among one series' slopes, counted from 0, in memory linear in its length."""
+    low, high = -np.inf, np.inf
+    while True:
+        left = (slopes[(low < slopes) & (slopes < high)] for slopes in _slopes_by_lag(x, y))
+        pivots = sorted(slopes[len(slopes) // 2] for slopes in left if len(slopes))
+        pivot = pivots[len(pivots) // 2]
+        below = through = 0
+        for slopes in _slopes_by_lag(x, y):
+            below += (slopes < pivot).sum()
+            through += (slopes <= pivot).sum()
+        if below <= rank < through:
+            return pivot
+        low, high = (low, pivot) if rank < below else (pivot, high)
+
+
+def median_slope(series: pa.ListArray, in_memory: int) -> pa.StructArray:
+    """The Theil-Sen slope of ``y`` on rising ``x``; null for a single point.
+
+    Series of equal length are done together, with at most ``in_memory`` slopes held at a time.
+    """
     lengths, starts, x, y = _unpack(series, "x", "y")
     medians = np.zeros(len(lengths))
     for length in np.unique(lengths[lengths > 1]):
-        alike = np.flatnonzero(lengths == length)
-        at_once = max(1, 2 * slopes_in_memory // length**2)
+        alike, pairs = np.flatnonzero(lengths == length), length * (length - 1) // 2
+        at_once = max(1, in_memory // pairs)
         for chunk in np.split(alike, range(at_once, len(alike), at_once)):
             points = starts[chunk, None] + np.arange(length)
             xs, ys = x[points], y[points]
-            slopes = [
-                (ys[:, lag:] - ys[:, :-lag]) / (xs[:, lag:] - xs[:, :-lag])
-                for lag in range(1, length)
-            ]
-            medians[chunk] = np.median(np.hstack(slopes), axis=1, overwrite_input=True)
+            if pairs <= in_memory:
+                medians[chunk] = np.median(np.hstack([*_slopes_by_lag(xs, ys)]), axis=1)
+            else:
+                middle = {(pairs - 1) // 2, pairs // 2}
+                medians[chunk] = np.mean([_slope_of_rank(xs, ys, rank) for rank in middle])
     return _pack(median_slope=pa.array(medians, mask=lengths < 2))

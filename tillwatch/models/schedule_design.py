@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import TOLERANCE
 from tillwatch.functions.containers import container_constant
 from tillwatch.operators.groups import find_crowded, over_groups
-from tillwatch.operators.rows import dedup_keep_first
+from tillwatch.operators.rows import broadcast_if_small, dedup_keep_first
 from tillwatch.operators.schedule import machine_labels, unpivot_calendar
 from tillwatch.session import checkpoint
 
@@ -27,10 +27,7 @@ DAYS_EXHAUSTED = """least(gap, coalesce(try_divide(
 
 
 def _label_visits(calendar: DataFrame) -> DataFrame:
-    """Each visit with its label's cadence and the ``gap`` since the label's previous visit.
-
-    This table and those summed from it are as small as the calendar, and are broadcast.
-    """
+    """Each visit with its label's cadence and the ``gap`` since the label's previous visit."""
     by_label = Window.partitionBy("service_day")
     return checkpoint(
         unpivot_calendar(calendar)
@@ -54,7 +51,7 @@ def _exhausted_days(rates: DataFrame, visits: DataFrame) -> DataFrame:
         .withColumn("scale", LOGISTIC_SCALE * F.sqrt("gap") * F.col("daily_sd_level"))
         .groupBy("device", "gap")
         .agg(F.expr(f"sum({DAYS_EXHAUSTED}) AS per_gap"))
-        .join(F.broadcast(gap_counts), "gap")
+        .join(broadcast_if_small(gap_counts), "gap")
         .groupBy("device", "service_day")
         .agg(F.expr("round(sum(count * per_gap), 6) AS exhausted"))
     )
@@ -62,13 +59,14 @@ def _exhausted_days(rates: DataFrame, visits: DataFrame) -> DataFrame:
 
 def _machines(stations: DataFrame, schedule: DataFrame, labels: DataFrame) -> DataFrame:
     """Every machine, its station, and the densest label that the schedule gives it now."""
+    listed = schedule.selectExpr("device", "station AS listed")
     everyone = (
-        stations.unionByName(schedule.selectExpr("device", "station listed"), allowMissingColumns=True)
+        stations.unionByName(listed, allowMissingColumns=True)
         .where("device IS NOT NULL")
         .groupBy("device")
         .agg(F.expr("coalesce(min(station), min(listed)) AS station"))
     )
-    known = machine_labels(schedule).join(F.broadcast(labels), "service_day")
+    known = machine_labels(schedule).join(broadcast_if_small(labels), "service_day")
     current = dedup_keep_first(known, ["device"], [F.desc("visits"), "service_day"]).selectExpr(
         "device", "service_day current_day", "cadence current_cadence", "visits current_visits"
     )
@@ -92,10 +90,11 @@ def _station_labels(machines: DataFrame, visits: DataFrame, labels: DataFrame) -
         dedup_keep_first(votes, ["site"], [F.desc("votes"), "current_day"])
         .withColumn("labels", labels.agg(F.collect_list(F.struct("*"))).scalar())
         .select("site", "current_day", F.inline("labels"))
-        .join(F.broadcast(shared), ["service_day", "current_day"], "left")
+        .join(broadcast_if_small(shared), ["service_day", "current_day"], "left")
     )
     best_first = [F.expr("shared / visits").desc(), F.xxhash64("site", "service_day")]
-    return dedup_keep_first(candidates, ["site", "cadence"], best_first).select("site", *labels.columns)
+    best = dedup_keep_first(candidates, ["site", "cadence"], best_first)
+    return best.select("site", *labels.columns)
 
 
 def _choose(options: DataFrame, budget: int) -> DataFrame:
@@ -136,14 +135,13 @@ def design_schedule(
     """
     visits = _label_visits(calendar)
     labels = visits.groupBy("service_day", "cadence").agg(F.count("*").alias("visits"))
-    # A label with a single visit has no gap to judge it by.
+    # A label with a single visit has no gap to rate it by.
     labels = labels.where("visits > 1")
     machines = checkpoint(
         _machines(stations, schedule, labels).withColumn("site", F.coalesce("station", "device"))
     )
-    outcomes = _exhausted_days(rates, visits).groupBy("device").agg(
-        F.expr("map_from_entries(collect_list((service_day, exhausted))) AS exhausted_by_label")
-    )
+    by_label = "map_from_entries(collect_list((service_day, exhausted))) AS exhausted_by_label"
+    outcomes = _exhausted_days(rates, visits).groupBy("device").agg(F.expr(by_label))
     options = (
         machines.join(_station_labels(machines, visits, labels), "site")
         .join(outcomes, "device", "left")

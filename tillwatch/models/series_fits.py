@@ -24,7 +24,7 @@ SLOPES_IN_MEMORY = 2_000_000
 
 
 def _fit(kernel: Callable[..., pa.Array], points: Column, fields: str, **settings) -> Column:
-    """Aggregate a series' ``points`` into a list and apply a kernel to it."""
+    """Apply a kernel to the aggregate ``points``, which lists a series, and name the result."""
 
     def apply(series: pa.Array) -> pa.Array:
         return kernel(series, **settings)
@@ -51,7 +51,7 @@ def smoothed_burn_rates(changes: DataFrame) -> DataFrame:
 def robust_trend(weekly: DataFrame) -> DataFrame:
     """The median slope between any two weeks of each series. A series gains 53 weeks a year."""
     weeks = F.expr("sort_array(collect_list((week_index AS x, weekly_pct_diff AS y)))")
-    fit = _fit(kernels.median_slope, weeks, "median_slope double", slopes_in_memory=SLOPES_IN_MEMORY)
+    fit = _fit(kernels.median_slope, weeks, "median_slope double", in_memory=SLOPES_IN_MEMORY)
     return (
         weekly.where("device IS NOT NULL")
         .groupBy(*SERIES_KEY)
@@ -65,12 +65,12 @@ def converged_clipping(series: LevelSeries) -> DataFrame:
     drops = (
         series.changes()
         .where("device IS NOT NULL AND level_diff < 0")
-        .groupBy(*SERIES_KEY, F.abs("level_diff").alias("size"))
-        .agg(F.count("*").alias("copies"))
+        .selectExpr(*SERIES_KEY, "-level_diff AS size", "1L AS copies")
     )
     if series.crowded is None:
         return _clip_in_task(drops)
-    drops = checkpoint(drops)
+    # Counted by size, the drops of most crowded machines fit one task after all.
+    drops = checkpoint(drops.groupBy(*SERIES_KEY, "size").agg(F.sum("copies").alias("copies")))
     return route(drops, find_crowded(drops, SERIES_KEY), _clip_in_task, _clip_across_tasks)
 
 
@@ -104,8 +104,8 @@ def _clip_across_tasks(drops: DataFrame) -> DataFrame:
         return drops.join(per_series, key).where("size <= ceiling")
 
     while True:
-        means = remaining(state).groupBy(*key, "drops", "rounds", "ceiling").agg(*named_sql(moments))
-        means = broadcast_if_small(means)
+        by_series = remaining(state).groupBy(*key, "drops", "rounds", "ceiling")
+        means = broadcast_if_small(by_series.agg(*named_sql(moments)))
         state = broadcast_if_small(
             remaining(means)
             .groupBy(*means.columns)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.fleet import SERIES_KEY, Kind
 from tillwatch.functions.containers import capacity, exhausted_at, is_kind
+from tillwatch.operators.groups import Groups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import named_sql
 from tillwatch.operators.series import LevelSeries
 from tillwatch.session import checkpoint
 
 HORIZON_DAYS = 3
-RATE_DAYS = 14
+LOOKBACK_DAYS = 13
 
 # A series without recent use is taken to use this share of its capacity a day.
 DEFAULT_DAILY_SHARE = 0.04
@@ -31,8 +32,8 @@ FEATURES = (
 )
 
 
-def _days_in_context(changes: DataFrame, horizon_days: int) -> DataFrame:
-    """Each series' days with their recent use and what followed. The calendar bounds each window."""
+def _days_in_context(changes: DataFrame) -> DataFrame:
+    """One row per series and day, with its recent use and what followed."""
     one_day = "datediff(reading_date, previous_date) = 1"
     plausible_use = f"{one_day} AND level_diff < 0 AND level_diff > -capacity / 2"
     per_day = {
@@ -41,32 +42,42 @@ def _days_in_context(changes: DataFrame, horizon_days: int) -> DataFrame:
         "refilled": "bool_or(level_diff > 0)",
     }
     over = "OVER (PARTITION BY device, container ORDER BY reading_date RANGE {})".format
+    recently = over(f"{LOOKBACK_DAYS} PRECEDING")
+    ahead = over(f"BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING")
     # Every cadence repeats within a fortnight, so these days foretell the next two.
-    fortnight_ago = over("BETWEEN 13 PRECEDING AND 12 PRECEDING")
+    fortnight_ago = over(f"BETWEEN {LOOKBACK_DAYS} PRECEDING AND {LOOKBACK_DAYS - 1} PRECEDING")
     return (
         dated_readings(changes)
         .groupBy(*SERIES_KEY, "reading_date")
         .agg(*named_sql(per_day))
         .selectExpr(
             "*",
-            f"avg(used) {over(f'{RATE_DAYS - 1} PRECEDING')} AS rate",
+            f"avg(used) {recently} AS rate",
             f"int(bool_or(refilled) {fortnight_ago} IS TRUE) AS visit_due",
-            f"min(level) {over(f'BETWEEN 1 FOLLOWING AND {horizon_days} FOLLOWING')} AS lowest_ahead",
+            f"min(level) {ahead} AS lowest_ahead",
         )
     )
 
 
-def risk_cases(series: LevelSeries, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def risk_cases(series: LevelSeries, after: Column | None = None) -> DataFrame:
     """One row per series and day that isn't exhausted, with the model's inputs and ``ran_out``.
 
     ``ran_out`` is null if the series has no reading within the horizon. The inputs look only
-    backwards, so they don't use the outlier masks, which depend on later readings.
+    backwards, so they don't use the outlier masks, which depend on later readings. With
+    ``after``, only the days after that date are worked out.
     """
+
+    def days(changes: DataFrame, _: Groups) -> DataFrame:
+        if after is None:
+            return _days_in_context(changes)
+        needed = changes.where(F.col("reading_date") > F.date_sub(after, LOOKBACK_DAYS))
+        return _days_in_context(needed).where(F.col("reading_date") > after)
+
     containers = series.containers
     usable = F.col("level") - exhausted_at(containers)
     days_left = usable / F.coalesce("rate", DEFAULT_DAILY_SHARE * capacity(containers))
     return (
-        series.apply(lambda changes, _: _days_in_context(changes, horizon_days))
+        series.apply(days)
         .where(usable > 0)
         .select(
             *SERIES_KEY,
@@ -105,4 +116,4 @@ def score_risk(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
     """Replace the model's inputs by ``risk``, the predicted probability of running out."""
     scored = model.transform(cases.withColumn("features", _features()))
     risk = vector_to_array(F.col("probability"))[1]
-    return scored.select(*(name for name in cases.columns if name not in INPUTS), risk.alias("risk"))
+    return scored.select(*cases.columns, risk.alias("risk")).drop(*INPUTS)

@@ -39,7 +39,7 @@ def _with_terms(orders: DataFrame) -> DataFrame:
         "detail": "detailed_description",
     }
     words = r"array_distinct(regexp_extract_all(lower(coalesce({}, '')), '\\p{{L}}+', 0))"
-    terms = (f"transform({words.format(text)}, w -> '{part}:' || w)" for part, text in parts.items())
+    terms = (f"transform({words.format(parts[part])}, w -> '{part}:' || w)" for part in parts)
     return orders.selectExpr("*", f"concat({', '.join(terms)}) AS terms")
 
 
@@ -50,7 +50,9 @@ def fit_symptoms(coded_orders: DataFrame) -> PipelineModel | None:
     ).fit(coded_orders)
     if not codes.labels:
         return None
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
+    )
     training = hashing.transform(_with_terms(codes.transform(coded_orders)))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
     return PipelineModel([hashing, NaiveBayes(smoothing=0.1).fit(training), naming])

@@ -38,11 +38,12 @@ def weekly_profiles(changes: DataFrame) -> DataFrame:
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add each profile's nearest ``cluster``, that ``centre``, and the squared ``distance``."""
-    literal = ", ".join(f"array({', '.join(f'{float(x)!r}D' for x in centre)})" for centre in centres)
     squares = " + ".join(f"pow(profile[{day}] - centre[{day}], 2)" for day in WEEKDAYS)
-    options = f"transform(array({literal}), (centre, at) -> ({squares} AS distance, at AS cluster))"
-    return profiles.selectExpr("*", f"inline(array(array_min({options})))").selectExpr(
-        "*", f"array({literal})[cluster] AS centre"
+    options = f"transform(centres, (centre, at) -> ({squares} AS distance, at AS cluster))"
+    return (
+        profiles.withColumn("centres", F.lit(np.asarray(centres).tolist()))
+        .selectExpr("*", f"array_min({options}) AS nearest")
+        .selectExpr(*profiles.columns, "nearest.*", "centres[nearest.cluster] AS centre")
     )
 
 

@@ -12,7 +12,7 @@ from tillwatch.filesystem import literal_path
 from tillwatch.fleet import SERIES_KEY
 from tillwatch.functions.containers import capacity, exhausted_at, is_finite
 from tillwatch.functions.dates import iso_weekday
-from tillwatch.operators.rows import named_sql
+from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.session import checkpoint, side_by_side
 
 # An observation's say in its series' rate halves every so many days.
@@ -30,7 +30,7 @@ class UsageModel:
     """Use is a series' ``rate`` times its machine's ``factor`` for the weekday.
 
     Series never seen get the fleet's ``typical`` use of that container and weekday. The parameters
-    grow with the fleet, so they are tables, and they are fitted and applied by grouping and joining.
+    grow with the fleet, so they are tables, fitted by grouping and applied by joining.
     """
 
     rates: DataFrame
@@ -53,7 +53,8 @@ class UsageModel:
             .groupBy(*SERIES_KEY, iso_weekday("reading_date").alias("weekday"))
             .agg(*named_sql(sums))
         )
-        series, machine_day = Window.partitionBy(*SERIES_KEY), Window.partitionBy("device", "weekday")
+        series = Window.partitionBy(*SERIES_KEY)
+        machine_day = Window.partitionBy("device", "weekday")
         normal_use = F.col("days") * F.sum("use").over(series) / F.sum("days").over(series)
         seen, normal = (
             RHYTHM_PRIOR + F.sum(F.col(name) / capacity()).over(machine_day)
@@ -85,11 +86,10 @@ class UsageModel:
         """Add ``predicted`` to rows that have a machine, a container and a ``reading_date``."""
         own = F.col("rate") * F.coalesce("factor", F.lit(1.0))
         estimates = (F.when(is_finite(estimate), estimate) for estimate in (own, F.col("typical")))
-        # The typical use has at most seven rows per kind of container.
         return (
             days.withColumn("weekday", iso_weekday("reading_date"))
             .join(self.rates, list(SERIES_KEY), "left")
             .join(self.rhythms, ["device", "weekday"], "left")
-            .join(F.broadcast(self.typical), ["container", "weekday"], "left")
+            .join(broadcast_if_small(self.typical), ["container", "weekday"], "left")
             .select(*days.columns, F.coalesce(*estimates, F.lit(0.0)).alias("predicted"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import CASH, SERIES_KEY, names
 from tillwatch.functions.containers import is_finite
 from tillwatch.operators.levels import unpivot_containers
-from tillwatch.operators.rows import dedup_keep_first, named_sql
+from tillwatch.operators.rows import broadcast_if_small, dedup_keep_first, named_sql
 from tillwatch.operators.schedule import unpivot_calendar
 
 
@@ -76,7 +76,7 @@ def audit_schedule(history: DataFrame, schedule: DataFrame, calendar: DataFrame)
     labels = unpivot_calendar(calendar).selectExpr("service_day", "true AS known").distinct()
     planned = (
         schedule.where("device IS NOT NULL")
-        .join(F.broadcast(labels), "service_day", "left")
+        .join(broadcast_if_small(labels), "service_day", "left")
         .selectExpr("device", "station", "true AS planned", "known IS NULL AS unknown_label")
     )
     findings = {

@@ -41,11 +41,7 @@ def burn_rates(changes: DataFrame, anchor: Column, days: int = BURN_RATE_DAYS) -
 
     ``changes`` must come from the whole history, since the masks depend on all of it.
     """
-    use = (
-        changes.where(is_recent(anchor, days))
-        .where("pct_diff_clean <= 0")
-        .selectExpr(*SERIES_KEY, "abs(pct_diff_clean) recent_pct", "abs(level_diff_clean) recent_units")
-    )
+    use = _with_recent_use(changes, anchor, days).where("recent_pct IS NOT NULL")
     return use.groupBy(*SERIES_KEY).agg(*named_sql(RATE_STATISTICS))
 
 

@@ -1,10 +1,12 @@
-"""Events within a series: refills, and the spells in which a container stayed exhausted."""
+"""Events within a series: refills, masked changes, and the spells of being exhausted."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.fleet import READING_KEY, SERIES_KEY
+from tillwatch.fleet import READING_KEY, SERIES_KEY, Kind
+from tillwatch.functions.containers import exhausted_at, is_kind
 from tillwatch.operators.groups import Groups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import named_sql
@@ -29,6 +31,27 @@ def refill_events(series: LevelSeries) -> DataFrame:
     return series.apply(_refills)
 
 
+def masked_changes(changes: DataFrame) -> DataFrame:
+    """The changes that the burn rates leave out, in units or in percent, and why.
+
+    A change of zero is a stall only at the empty level; any other masked change is a glitch.
+    """
+    stalled = (F.col("level_diff") == 0) & (F.col("level") == exhausted_at()) & ~is_kind(Kind.VAULT)
+    return (
+        changes.where("level_diff IS NOT NULL")
+        .select(
+            *READING_KEY,
+            "container",
+            "level",
+            "level_diff",
+            F.when(stalled, "stall").otherwise("glitch").alias("reason"),
+            F.isnull("level_diff_clean").alias("masked_in_units"),
+            F.isnull("pct_diff_clean").alias("masked_in_pct"),
+        )
+        .where("masked_in_units OR masked_in_pct")
+    )
+
+
 def _spells(changes: DataFrame, series: Groups) -> DataFrame:
     involved = (
         dated_readings(changes)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +61,15 @@ def bad_cash_lines(lines: DataFrame) -> DataFrame:
 
 def bad_stock_rows(rows: DataFrame) -> DataFrame:
     """The stock rows with a fault. Only those of wrongly named files are dropped."""
-    unreadable = (
-        ~F.col(cell).isin("", "NA") & parse_count(cell).isNull() for cell in STOCK_CELLS.values()
+    unreadable = F.exists(
+        F.array(*STOCK_CELLS.values()),
+        lambda cell: ~cell.isin("", "NA") & parse_count(cell).isNull(),
     )
     reason = (
         F.when(date_from_filename("file_name", STACKER_FILES).isNull(), "bad_name")
         .when(F.expr("dev_id IS NULL OR dev_id = ''"), "no_device")
         .when(parse_us_date("synchronization").isNull(), "no_date")
-        .when(reduce(operator.or_, unreadable), "bad_number")
+        .when(unreadable, "bad_number")
     )
     findings = {
         "feed": F.lit("stacker"),

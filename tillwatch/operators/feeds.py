@@ -114,9 +114,9 @@ def stack_feeds(cash: DataFrame, stock: DataFrame) -> DataFrame:
     def sent(containers: Sequence[Container]) -> str:
         return f"struct({', '.join([*FILE_ORDER, *names(containers)])})"
 
+    cash = cash.withColumn("file_date", F.col("reading_date"))
     return stock.selectExpr(*FEED_KEY, f"{sent(STOCK_CONTAINERS)} AS stock").unionByName(
-        cash.selectExpr("reading_date AS file_date", *READING_KEY, f"{sent(CASH_CONTAINERS)} AS cash"),
-        allowMissingColumns=True,
+        cash.selectExpr(*FEED_KEY, f"{sent(CASH_CONTAINERS)} AS cash"), allowMissingColumns=True
     )
 
 

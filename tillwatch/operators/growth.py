@@ -49,12 +49,11 @@ def weekly_usage(changes: DataFrame, containers: Sequence[Container] = CONTAINER
     return (
         drop_latest_period(weeks)
         .where("weekly_diff IS NOT NULL")
-        .selectExpr(*SERIES_KEY, "week_index", "int((week_index - 1) DIV 53) AS year", "weekly_diff")
         .select(
             *SERIES_KEY,
             "week_index",
-            "year",
-            F.expr("week_index - 53 * year AS week_num"),
+            F.expr("int((week_index - 1) DIV 53) AS year"),
+            F.expr("pmod(week_index - 1, 53) + 1 AS week_num"),
             "weekly_diff",
             pct_of_capacity(F.abs("weekly_diff"), containers).alias("weekly_pct_diff"),
         )

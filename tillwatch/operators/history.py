@@ -83,10 +83,11 @@ def corrections(sent: DataFrame, stored: DataFrame) -> DataFrame:
 
     A sent value replaces the stored one unless it is null. Other stored columns pass through.
     """
-    before = on_dates_of(stored, sent).withColumnsRenamed({name: f"_old_{name}" for name in names()})
-    paired = join_null_safe(sent, before.withColumn("_stored", F.lit(True)), READING_KEY, "left")
-    differs = " OR ".join(f"({name} IS NOT NULL AND NOT {name} <=> _old_{name})" for name in names())
-    merged = {name: f"coalesce({name}, _old_{name})" for name in names()}
+    old = {name: f"_old_{name}" for name in names()}
+    before = on_dates_of(stored, sent).withColumnsRenamed(old).withColumn("_stored", F.lit(True))
+    paired = join_null_safe(sent, before, READING_KEY, "left")
+    merged = {name: f"coalesce({name}, {old[name]})" for name in old}
+    differs = " OR ".join(f"NOT {merged[name]} <=> {old[name]}" for name in old)
     return with_sql(
         paired.where(f"_stored IS NULL OR {differs}"),
         {**merged, "outcome": "IF(_stored, 'updated', 'inserted')"},

@@ -61,5 +61,5 @@ def collapse_work_orders(orders: DataFrame, run_date: date, skip_nulls: bool = F
 
 
 def service_issues(errors: DataFrame, orders: DataFrame, run_date: date) -> DataFrame:
-    """One row per machine and kind of issue. The kinds can't overlap, so nothing is deduplicated."""
+    """One row per machine and kind of issue."""
     return collapse_work_orders(orders, run_date).unionByName(tag_receipt_errors(errors, run_date))

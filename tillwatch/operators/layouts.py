@@ -95,6 +95,25 @@ WORK_ORDER_LAYOUT = Layout(
     },
 )
 
+# The hand-kept lists, by the name of their table.
+LIST_LAYOUTS = {
+    "station_aliases": Layout("alias", {"alias_name": "Alias", "station": "Station"}),
+    "location_map": Layout("location", {"location_name": "Location", "station": "Station"}),
+    "device_schedule": Layout(
+        "schedule", {"device": "Device", "station": "Station", "service_day": "Service_Day"}
+    ),
+    "service_calendar": Layout(
+        "calendar",
+        {
+            "calendar_date": "Date",
+            "weekly": "Weekly",
+            "every_other": "Every_other",
+            "biweekly": "biweekly",
+            "triweekly": "triweekly",
+        },
+    ),
+}
+
 
 def _index_of(header: str | Blank) -> str:
     if isinstance(header, Blank):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import names
 from tillwatch.functions.containers import device_class
 from tillwatch.operators.history import dated_readings, latest_date, machine_days
-from tillwatch.operators.rows import dedup_keep_first, named_sql
+from tillwatch.operators.rows import broadcast_if_small, dedup_keep_first, named_sql
 
 OVER_DAYS = "OVER (PARTITION BY device ORDER BY reading_date)"
 OTHER_CLASS = "other"
@@ -102,7 +102,7 @@ def reporting_gaps(history: DataFrame) -> DataFrame:
     )
     return (
         days.distinct()
-        .join(F.broadcast(fleet_days), "reading_date")
+        .join(broadcast_if_small(fleet_days), "reading_date")
         .selectExpr(
             "device",
             f"date_add(lag(reading_date) {OVER_DAYS}, 1) AS gap_start",

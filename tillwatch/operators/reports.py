@@ -14,7 +14,7 @@ from tillwatch.functions.dates import period_labels
 from tillwatch.operators.burn import RATE_STATISTICS, attach_burn_rates
 from tillwatch.operators.issues import RECEIPT_ISSUE, WORK_ORDER_ISSUE
 from tillwatch.operators.levels import LEVEL_COLUMNS
-from tillwatch.operators.rows import named_sql, with_sql
+from tillwatch.operators.rows import broadcast_if_small, named_sql, with_sql
 from tillwatch.operators.schedule import attach_schedule
 from tillwatch.operators.series import LevelSeries, sort_series
 
@@ -44,16 +44,18 @@ def attach_receipt_errors(report: DataFrame, issues: DataFrame) -> DataFrame:
 
 def attach_work_orders(report: DataFrame, issues: DataFrame) -> DataFrame:
     """Add ``wo``, the text of the machine's open work orders, whatever their dates."""
-    orders = issues.where(F.col("container") == WORK_ORDER_ISSUE).selectExpr("device", "issue AS wo")
-    return report.join(orders, "device", "left").select(*report.columns, "wo")
+    orders = issues.where(F.col("container") == WORK_ORDER_ISSUE)
+    texts = orders.selectExpr("device", "issue AS wo")
+    return report.join(texts, "device", "left").select(*report.columns, "wo")
 
 
 def flag_cells(
     report: DataFrame, forecast: DataFrame, containers: Sequence[Container] = CONTAINERS
 ) -> DataFrame:
     """Add ``<container>_needs_service``, true where the forecast holds the machine's container."""
-    flags = {f"{name}_needs_service": f"bool_or(container = '{name}')" for name in names(containers)}
-    flagged = report.join(forecast.groupBy("device").agg(*named_sql(flags)), "device", "left")
+    flags = {f"{c.name}_needs_service": f"bool_or(container = '{c.name}')" for c in containers}
+    per_machine = broadcast_if_small(forecast.groupBy("device").agg(*named_sql(flags)))
+    flagged = report.join(per_machine, "device", "left")
     never_null = with_sql(flagged, {flag: f"{flag} IS TRUE" for flag in flags})
     return never_null.select(*report.columns, *flags)
 
@@ -82,7 +84,8 @@ def daily_report(
     """One day's raw readings of one class of machines, with their issues and service flags."""
     report = attach_schedule(filter_class(filter_day(readings, day), device_class), schedule)
     report = attach_work_orders(attach_receipt_errors(report, issues), issues)
-    return sort_report(flag_cells(report, forecast, device_class.containers))
+    of_class = forecast.where(F.col("device").startswith(device_class.prefix))
+    return sort_report(flag_cells(report, of_class, device_class.containers))
 
 
 def append_issues(levels: DataFrame, issues: DataFrame) -> DataFrame:

@@ -23,12 +23,6 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
-def conform_columns(df: DataFrame, columns: Mapping[str, str], source: str) -> DataFrame:
-    """Select, rename and order columns by a map from new name to old; all must exist."""
-    require_columns(df.columns, columns.values(), source)
-    return df.selectExpr(*(f"`{old}` AS `{new}`" for new, old in columns.items()))
-
-
 def cast_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` in its types.
 

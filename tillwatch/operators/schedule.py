@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.fleet import CADENCES, CUTOFF_HOUR
 from tillwatch.functions.dates import parse_us_date
+from tillwatch.operators.rows import broadcast_if_small
 
 
 def unpivot_calendar(calendar: DataFrame, cadences: Sequence[str] = CADENCES) -> DataFrame:
@@ -20,11 +21,7 @@ def unpivot_calendar(calendar: DataFrame, cadences: Sequence[str] = CADENCES) ->
 
 
 def visits(calendar: DataFrame) -> DataFrame:
-    """The distinct (``service_day``, ``visit_date``) pairs.
-
-    The calendar has about one row per day and doesn't grow with the fleet, so this table and its
-    summaries are safe to broadcast.
-    """
+    """The distinct (``service_day``, ``visit_date``) pairs."""
     return unpivot_calendar(calendar).select("service_day", "visit_date").dropna().distinct()
 
 
@@ -64,4 +61,4 @@ def attach_device_info(df: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def attach_next_service(df: DataFrame, next_dates: DataFrame) -> DataFrame:
     """Add each label's ``next_service_date`` from ``next_service_dates``."""
-    return df.join(F.broadcast(next_dates), "service_day", "left")
+    return df.join(broadcast_if_small(next_dates), "service_day", "left")

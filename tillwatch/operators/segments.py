@@ -52,8 +52,8 @@ class OutlierRule:
 def pack(readings: DataFrame, containers: Sequence[Container]) -> DataFrame:
     """One row per machine, ``SLICE`` and container, with the first reading of each key in order.
 
-    ``dates``, ``stations`` and ``level_raw`` cover all those readings. ``levels`` holds the possible
-    levels, and ``places`` says which reading each is from. The caller bounds the size of a slice.
+    ``dates``, ``stations`` and ``level_raw`` cover all those readings. ``levels`` holds the
+    possible levels and ``places`` the reading that each is from. The caller bounds a slice's size.
     """
     order = ", ".join(f"{name} IS NULL, {name}" for name in ("reading_date", "station", "row_id"))
     is_repeat = "r.reading_date <=> rs[at - 1].reading_date AND r.station <=> rs[at - 1].station"

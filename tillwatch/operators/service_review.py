@@ -13,7 +13,6 @@ from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.operators.schedule import machine_labels, visit_gaps, visits
 from tillwatch.operators.series import LevelSeries
-from tillwatch.session import checkpoint
 
 
 def cadence_shortfall(rates: DataFrame, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -21,7 +20,7 @@ def cadence_shortfall(rates: DataFrame, schedule: DataFrame, calendar: DataFrame
     usable_capacity = container_constant(lambda container: container.capacity - container.reserve)
     return (
         machine_labels(schedule)
-        .join(F.broadcast(visit_gaps(calendar)), "service_day")
+        .join(broadcast_if_small(visit_gaps(calendar)), "service_day")
         .join(rates, "device")
         .select("device", "service_day", "container", "mean_gap_days", "daily_mean_level")
         .withColumn("expected_use", F.col("mean_gap_days") * F.col("daily_mean_level"))
@@ -36,20 +35,20 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
     Machines with the same set of labels share a plan. Each plan's next visit is listed for every
     calendar day, which turns a range join into two lookups that multiply no row.
     """
-    dates = checkpoint(visits(calendar))
+    dates = broadcast_if_small(visits(calendar))
     plans = broadcast_if_small(
         machine_labels(schedule)
-        .join(F.broadcast(dates), "service_day", "left_semi")
+        .join(dates, "service_day", "left_semi")
         .groupBy("device")
         .agg(F.to_json(F.sort_array(F.collect_set("service_day"))).alias("plan"))
     )
-    eve_of_calendar = dates.agg(F.date_sub(F.min("visit_date"), 1)).scalar()
+    eve_of_calendar = visits(calendar).agg(F.date_sub(F.min("visit_date"), 1)).scalar()
     previous_visit = F.lag("visit_date").over(Window.partitionBy("plan").orderBy("visit_date"))
     next_visits = (
         plans.select("plan")
         .distinct()
         .selectExpr("plan", "explode(from_json(plan, 'array<string>')) AS service_day")
-        .join(F.broadcast(dates), "service_day")
+        .join(dates, "service_day")
         .select("plan", "visit_date")
         .distinct()
         .withColumn("since", F.coalesce(previous_visit, eve_of_calendar))
@@ -123,7 +122,7 @@ def adherence(history: DataFrame, schedule: DataFrame, calendar: DataFrame) -> D
     }
     return (
         covered_days.join(machine_labels(schedule), "device")
-        .join(F.broadcast(visits(calendar)), ["service_day", "visit_date"])
+        .join(broadcast_if_small(visits(calendar)), ["service_day", "visit_date"])
         .groupBy("service_day", "visit_date")
         .agg(*named_sql(counts))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY, STOCK_CONTAINERS
-from tillwatch.functions.containers import device_class
+from tillwatch.functions.containers import device_class, exhausted_at
 from tillwatch.functions.dates import iso_weekday
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.levels import unpivot_containers
@@ -65,6 +65,31 @@ def weekday_profile(changes: DataFrame) -> DataFrame:
     )
 
 
+def lost_demand(changes: DataFrame) -> DataFrame:
+    """The use that exhausted containers could not serve, per station, container and month.
+
+    A day that ends exhausted is taken to have had the mean demand of its series' working days.
+    What it used less than that is lost; a series that never worked has no estimate.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    working = [F.sum(F.when(~F.col("exhausted"), F.col(n))).over(series) for n in ("used", "days")]
+    place = ["station", "container", "month_start"]
+    return (
+        daily_use(changes)
+        .withColumn("month_start", F.trunc("reading_date", "month"))
+        .groupBy("device", *place, (F.col("level") <= exhausted_at()).alias("exhausted"))
+        .agg(F.count("*").alias("days"), F.sum("used").alias("used"))
+        .withColumn("shortfall", F.col("days") * F.try_divide(*working) - F.col("used"))
+        .where("exhausted")
+        .groupBy(*place)
+        .agg(
+            F.count("*").alias("devices"),
+            F.sum("days").alias("exhausted_days"),
+            F.expr("sum(IF(shortfall < 0, 0, shortfall)) AS lost_units"),
+        )
+    )
+
+
 def usage_quantiles(changes: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of use per container, by month and overall."""
     quantiles = F.percentile_approx("used", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

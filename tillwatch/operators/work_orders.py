@@ -62,7 +62,7 @@ def order_lifetimes(work_orders: DataFrame) -> DataFrame:
             F.max("export_date").alias("last_seen"),
             F.count_distinct("export_date").alias("exports"),
         )
-        .join(F.broadcast(successors), "last_seen")
+        .join(broadcast_if_small(successors), "last_seen")
         .selectExpr(
             "device",
             "short_description",

@@ -15,7 +15,7 @@ from tillwatch.operators.schedule import attach_schedule, next_service_dates
 from tillwatch.operators.series import LevelSeries
 from tillwatch.operators.work_orders import open_work_orders
 from tillwatch.plans import DEFAULT_RUN_TIME
-from tillwatch.schemas import READINGS
+from tillwatch.schemas import INPUT_TABLES, READINGS
 from tillwatch.session import checkpoint, literal_table, scratch_folder, side_by_side
 from tillwatch.sinks.history_store import HistoryStore
 from tillwatch.sinks.reports import OutputFolder, Report
@@ -62,7 +62,7 @@ class RunDay:
 
     @cached_property
     def flags(self) -> DataFrame:
-        return checkpoint(forecast.needs_service(self.outlook).select(*SERIES_KEY))
+        return forecast.needs_service(self.outlook).select(*SERIES_KEY)
 
     def history_export(self) -> DataFrame:
         return attach_schedule(self.readings, self.schedule)
@@ -103,13 +103,14 @@ class DailyRun(RunDay):
     def series(self) -> LevelSeries:
         return LevelSeries(self.readings)
 
+    @cached_property
+    def flags(self) -> DataFrame:
+        return checkpoint(super().flags)
+
     def run(self) -> DataFrame:
         """Merge the day, publish the reports, and count the rows of each as read back."""
         spark, output = self.inputs.spark, self.output
-        self._open_inputs()
-        if not self.store.loads():
-            self.store.seed(self.inputs.table("level_history"))
-        self.store.merge(self.feed_readings, [self.date])
+        self._update_history()
         outputs = [
             ("dashboard_extract", output.dashboard_extract, self.dashboard_extract()),
             ("growth_report", output.growth_report, self.growth_report()),
@@ -121,13 +122,14 @@ class DailyRun(RunDay):
         counts = side_by_side(spark, (partial(_publish_and_count, *each) for each in outputs))
         return literal_table(spark, counts, "output_name string, row_count long, dated_rows long")
 
-    def _open_inputs(self) -> None:
-        """Open every input, so that a missing column stops the run before its first write."""
-        tables = ["device_schedule", "service_calendar"]
-        if not self.store.loads():
-            tables.append("level_history")
-        opening = [partial(self.inputs.table, name) for name in tables]
-        side_by_side(self.inputs.spark, [lambda: self.feed_readings, lambda: self.issues, *opening])
+    def _update_history(self) -> None:
+        """Read and check every input, and only then write to the store."""
+        is_first_run = not self.store.loads()
+        self.inputs.check(name for name in INPUT_TABLES if is_first_run or name != "level_history")
+        side_by_side(self.inputs.spark, [lambda: self.feed_readings, lambda: self.issues])
+        if is_first_run:
+            self.store.seed(self.inputs.table("level_history"))
+        self.store.merge(self.feed_readings, [self.date])
 
 
 def _publish_and_count(name: str, report: Report, rows: DataFrame) -> tuple[str, int, int | None]:
@@ -138,7 +140,8 @@ def _publish_and_count(name: str, report: Report, rows: DataFrame) -> tuple[str,
 def open_issues(inputs: Inputs, run_time: datetime) -> DataFrame:
     """The service issues of the newest receipt and work-order exports."""
     errors = receipt_errors(inputs.table("receipt_events"))
-    orders = open_work_orders(inputs.table("work_orders"), inputs.table("location_map"), run_time.year)
+    locations = inputs.table("location_map")
+    orders = open_work_orders(inputs.table("work_orders"), locations, run_time.year)
     return issues.service_issues(errors, orders, run_time.date())
 
 
@@ -240,11 +243,18 @@ def service_issues(
     return open_issues(TableInputs(spark, input_dir), run_time)
 
 
+def service_outlook(
+    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Every current level beside its threshold, to see near misses and what has no threshold."""
+    return _day(spark, input_dir, run_time).outlook
+
+
 def service_forecast(
     spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The containers that will run out or fill up before their next scheduled visit."""
-    return forecast.needs_service(_day(spark, input_dir, run_time).outlook)
+    return forecast.needs_service(service_outlook(spark, input_dir, run_time))
 
 
 def flagged_devices_by_container(
@@ -274,6 +284,7 @@ def service_flag_changes(
     """Today's service flags against those that the stored history gave a day earlier."""
     today = _day(spark, input_dir, run_time)
     stored = LevelSeries(today.inputs.table("level_history"))
-    visits = next_service_dates(today.inputs.table("service_calendar"), run_time - timedelta(days=1))
+    calendar = today.inputs.table("service_calendar")
+    visits = next_service_dates(calendar, run_time - timedelta(days=1))
     yesterday = forecast.service_outlook(stored, today.schedule, visits)
     return forecast.flag_changes(today.outlook, yesterday)

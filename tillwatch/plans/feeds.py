@@ -42,14 +42,14 @@ def inbox_readings(
     spark: SparkSession, inbox: str, day: date, aliases: feeds.Aliases = STATION_ALIASES
 ) -> DataFrame:
     """One day's readings, straight from the cash and stock CSV files in an inbox folder."""
-    cash, stock = side_by_side(
-        spark,
-        [
-            lambda: feeds.clean_cash(feeds.cash_cells(scan_cash_files(spark, inbox, [day])), aliases),
-            lambda: feeds.clean_stock(scan_stacker_files(spark, inbox, [day]), aliases),
-        ],
-    )
-    return feeds.join_feeds(cash, stock).drop("file_date")
+
+    def cash() -> DataFrame:
+        return feeds.clean_cash(feeds.cash_cells(scan_cash_files(spark, inbox, [day])), aliases)
+
+    def stock() -> DataFrame:
+        return feeds.clean_stock(scan_stacker_files(spark, inbox, [day]), aliases)
+
+    return feeds.join_feeds(*side_by_side(spark, [cash, stock])).drop("file_date")
 
 
 def feed_validation(
@@ -80,4 +80,5 @@ def feed_row_search(spark: SparkSession, input_dir: str) -> DataFrame:
     """The raw stock rows that mention a machine or a station with a current receipt error."""
     errors = receipt_errors(read_table(spark, input_dir, "receipt_events"))
     values = errors.selectExpr("explode(array(device, station))")
-    return match_rows(read_table(spark, input_dir, "stacker_rows"), values, FILE_ORDER, STACKER_CELLS)
+    rows = read_table(spark, input_dir, "stacker_rows")
+    return match_rows(rows, values, FILE_ORDER, STACKER_CELLS)

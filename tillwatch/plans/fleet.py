@@ -59,7 +59,8 @@ def station_cash_on_hand(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def cash_collected_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """The money taken out of the vaults per station and month, with a running total."""
-    return stations.monthly_collections(refill_events(stored_series(spark, input_dir, MONEY_VAULTS)))
+    emptyings = refill_events(stored_series(spark, input_dir, MONEY_VAULTS))
+    return stations.monthly_collections(emptyings)
 
 
 def station_stockouts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -89,6 +90,11 @@ def weekday_usage_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return usage.weekday_profile(level_changes(spark, input_dir))
 
 
+def lost_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What run-outs cost: the estimated use that was lost, per station, container and month."""
+    return usage.lost_demand(level_changes(spark, input_dir))
+
+
 def approx_usage_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Typical and peak use between readings, to check the service rule's reserves against."""
     return usage.usage_quantiles(level_changes(spark, input_dir))

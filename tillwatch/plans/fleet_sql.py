@@ -3,6 +3,7 @@
 from tillwatch.plans.common_sql import (
     CAPACITY,
     DEVICE_CLASS,
+    EMPTY_LEVEL,
     IS_VAULT,
     STOCK_COLUMNS,
     STORED_READINGS,
@@ -185,6 +186,20 @@ FROM (SELECT *, avg(used) OVER (PARTITION BY station, container) AS overall FROM
 WHERE station IS NOT NULL GROUP BY ALL
 """
 
+LOST_DEMAND = f"""
+WITH days AS (
+    SELECT *, avg(used) FILTER (level > {EMPTY_LEVEL}) OVER (PARTITION BY device, container)
+        AS demand
+    FROM ({DAILY_USES})),
+machines AS (
+    SELECT device, station, container, date_trunc('month', reading_date)::DATE AS month_start,
+        count(*) AS n, sum(demand - used) AS shortfall
+    FROM days WHERE level <= {EMPTY_LEVEL} GROUP BY ALL)
+SELECT station, container, month_start, count(*) AS devices, sum(n)::BIGINT AS exhausted_days,
+    sum(if(shortfall < 0, 0, shortfall)) AS lost_units
+FROM machines GROUP BY ALL
+"""
+
 # The exact figures that the estimates of low-stock machines are measured against.
 EXACT_LOW_STOCK_DEVICES = f"""
 WITH low AS (

@@ -64,6 +64,7 @@ def work_order_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def levels_at_work_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """The machine's last known reading on the day each work order first appeared."""
-    orders = work_order_lifetimes(spark, input_dir).select("device", "short_description", "first_seen")
+    lifetimes = work_order_lifetimes(spark, input_dir)
+    orders = checkpoint(lifetimes.select("device", "short_description", "first_seen"))
     history = read_table(spark, input_dir, "level_history")
-    return work_orders.readings_as_of(checkpoint(orders), history, "first_seen")
+    return work_orders.readings_as_of(orders, history, "first_seen")

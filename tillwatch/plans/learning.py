@@ -40,11 +40,10 @@ def stockout_risk_model(
     model_dir = model_dir or scratch_folder(spark, "risk-model")
     series = stored_series(spark, input_dir)
     cutoff = F.date_sub(series.latest_date, HELD_OUT_DAYS)
-    cases = stockout_risk.risk_cases(series).where("ran_out IS NOT NULL")
     # The outcomes of later cases would reach into the held-out days.
     settled = F.col("reading_date") <= F.date_sub(cutoff, stockout_risk.HORIZON_DAYS)
-    stockout_risk.fit_risk(cases.where(settled)).save(model_dir)
-    held_out = cases.where(F.col("reading_date") > cutoff)
+    stockout_risk.fit_risk(stockout_risk.risk_cases(series).where(settled)).save(model_dir)
+    held_out = stockout_risk.risk_cases(series, after=cutoff).where("ran_out IS NOT NULL")
     return stockout_risk.score_risk(LogisticRegressionModel.load(model_dir), held_out)
 
 

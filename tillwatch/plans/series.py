@@ -31,6 +31,11 @@ def level_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return stored_series(spark, input_dir).changes()
 
 
+def masked_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stalls and glitches that the burn rates leave out, to check the cleaning rules by."""
+    return events.masked_changes(level_changes(spark, input_dir))
+
+
 def burn_rates(spark: SparkSession, input_dir: str) -> DataFrame:
     """How fast each container has run down over the last three weeks."""
     series = stored_series(spark, input_dir)

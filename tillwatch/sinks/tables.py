@@ -78,7 +78,8 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace or add rows by key, writing only those rows."""
-        if sum(load.kind == UPSERT for load in self._live_loads(number)) < UPSERTS_BEFORE_COMPACTION:
+        pending = sum(load.kind == UPSERT for load in self._live_loads(number))
+        if pending < UPSERTS_BEFORE_COMPACTION:
             self._write(rows, UPSERT, number)
         else:
             rows = rows.select(*self.schema.names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ from tillwatch.operators.layouts import (
     Layout,
     read_layout,
 )
-from tillwatch.operators.rows import conform_columns
 from tillwatch.schemas import (
     CSV_READ_DIALECT,
     INPUT_TABLES,
@@ -34,7 +33,8 @@ def dated_files(
 ) -> list[FileInfo]:
     """The files ``<prefix>.<yymmdd>*.csv`` of some or all days, directly in ``folder``."""
     stamps = ["[0-9]" * 6] if days is None else sorted({period_labels(day).stamp for day in days})
-    return [file for stamp in stamps for file in list_files(spark, folder, f"{prefix}.{stamp}*.csv")]
+    patterns = (f"{prefix}.{stamp}*.csv" for stamp in stamps)
+    return [file for pattern in patterns for file in list_files(spark, folder, pattern)]
 
 
 def newest_file(spark: SparkSession, folder: str, pattern: str) -> FileInfo | None:
@@ -79,29 +79,24 @@ def scan_work_orders(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*INPUT_TABLES["work_orders"].names)
 
 
-def scan_status_table(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read an all-time status CSV with its declared schema; a wrong header or cell is an error.
+def scan_history(spark: SparkSession, path: str) -> DataFrame:
+    """The all-time status table, as one CSV file or as the folder of parts that a run exports.
 
-    Without ``multiline`` no cell may hold a line break, and a large file is read in parallel.
+    ``row_id`` is a struct that sorts in file order. A wrong header or cell is an error. A single
+    file is split for parallel reading, so unlike a part it must have no line breaks in its cells.
     """
     headed = schema(**{STATUS_TABLE_HEADERS.get(f.name, f.name): f.dataType for f in STATUS_TABLE})
-    options = {**CSV_READ_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
-    if not multiline:
-        del options["lineSep"]
-    return spark.read.csv(literal_path(path), headed, **options).toDF(*STATUS_TABLE.names)
-
-
-def scan_history(spark: SparkSession, path: str) -> DataFrame:
-    """One status CSV as the table ``level_history``, with ``row_id`` rising in file order."""
-    # Splits start at least a kibibyte apart and hold far fewer than 2**31 rows.
-    row_id = (
-        "shiftleft(_metadata.file_block_start DIV 1024, 31)"
-        f" + (monotonically_increasing_id() & {2**31 - 1})"
-    )
-    return scan_status_table(spark, path, multiline=False).selectExpr(f"{row_id} AS row_id", "*")
-
-
-def scan_dimension(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """A hand-kept CSV list as text columns, given a map from column name to header."""
-    cells = spark.read.csv(literal_path(path), header=True, escape='"')
-    return conform_columns(cells, headers, path)
+    options = {**CSV_READ_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+    if not list_files(spark, path, "part-*"):
+        del options["multiLine"], options["lineSep"]
+    rows = spark.read.csv(literal_path(path), headed, **options)
+    place = "_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()"
+    return rows.selectExpr(f"struct({place})", "*").toDF("row_id", *STATUS_TABLE.names)
+
+
+def scan_dimension(spark: SparkSession, folder: str, name: str, layout: Layout) -> DataFrame:
+    """A hand-kept CSV list as text columns. Unlike a feed's files, it has to exist."""
+    files = list_files(spark, folder, literal_path(name))
+    if not files:
+        raise FileNotFoundError(f"{folder}/{name}")
+    return read_layout(scan_records(spark, files), layout).select(*layout.columns)

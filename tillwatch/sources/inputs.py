@@ -5,10 +5,10 @@ from __future__ import annotations
 import operator
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +17,12 @@ from tillwatch.filesystem import list_files, literal_path
 from tillwatch.fleet import CASH_FILES, STACKER_FILES, STATION_ALIASES
 from tillwatch.functions.dates import date_from_filename, period_labels
 from tillwatch.operators import feeds
+from tillwatch.operators.layouts import LIST_LAYOUTS
 from tillwatch.operators.rows import cast_columns, require_columns
 from tillwatch.schemas import INPUT_TABLES
+from tillwatch.session import side_by_side
 from tillwatch.sources import folders
 
-# The headers of the hand-kept CSV lists.
-DIMENSION_HEADERS = {
-    "station_aliases": {"alias_name": "Alias", "station": "Station"},
-    "location_map": {"location_name": "Location", "station": "Station"},
-    "device_schedule": {"device": "Device", "station": "Station", "service_day": "Service_Day"},
-    "service_calendar": {
-        "calendar_date": "Date",
-        "weekly": "Weekly",
-        "every_other": "Every_other",
-        "biweekly": "biweekly",
-        "triweekly": "triweekly",
-    },
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its declared schema.
@@ -64,6 +52,10 @@ class Inputs(ABC):
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def check(self, names: Iterable[str]) -> None:
+        """Open these inputs, so that a missing column fails now and not halfway through a job."""
+        side_by_side(self.spark, (partial(self.table, name) for name in names))
+
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
         """Open one input and check its columns."""
@@ -133,6 +125,10 @@ class FileInputs(Inputs):
     Without ``station_aliases.csv`` the built-in aliases apply.
     """
 
+    def check(self, names: Iterable[str]) -> None:
+        # The headers of feed files are checked as each day is read.
+        super().check(set(names) - {"cash_lines", "stacker_rows", "station_aliases"})
+
     def _read(self, name: str) -> DataFrame:
         spark, folder = self.spark, self.folder
         if name == "receipt_events":
@@ -141,7 +137,7 @@ class FileInputs(Inputs):
             return folders.scan_work_orders(spark, f"{folder}/work_orders")
         if name == "level_history":
             return folders.scan_history(spark, f"{folder}/{name}.csv")
-        return folders.scan_dimension(spark, f"{folder}/{name}.csv", DIMENSION_HEADERS[name])
+        return folders.scan_dimension(spark, folder, f"{name}.csv", LIST_LAYOUTS[name])
 
     def raw_cash(self, days: Sequence[date] | None = None) -> DataFrame:
         return folders.scan_cash_files(self.spark, f"{self.folder}/inbox", days)

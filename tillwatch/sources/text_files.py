@@ -65,6 +65,7 @@ def scan_records(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
         .agg(F.expr(joined))
         .selectExpr("file_name", "line_no", WITHOUT_FINAL_RETURN)
     )
-    failure = F.raise_error(F.format_string("record %d of %s is ill-quoted", "line_no", "file_name"))
-    checked = F.when(is_csv_record("line_text"), F.col("line_text")).otherwise(failure)
+    message = F.format_string("record %d of %s is ill-quoted", "line_no", "file_name")
+    text = F.col("line_text")
+    checked = F.when(is_csv_record(text), text).otherwise(F.raise_error(message))
     return checkpoint(records.withColumn("line_text", checked))

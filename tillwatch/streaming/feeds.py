@@ -58,7 +58,8 @@ class HistoryIngest(StreamJob):
         return clean_stock(rows, self.aliases)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.known_keys.unionByName(self.readings.read(batch_id).select(*READING_KEY))
+        appended = self.readings.read(before=batch_id).select(*READING_KEY)
+        known = self.known_keys.unionByName(appended)
         self.readings.append(new_readings(batch, known, FILE_ORDER), batch_id)
 
     def result(self) -> DataFrame:
@@ -163,15 +164,15 @@ class LowStockAlerts(StreamJob):
         return values.withColumnRenamed("level_raw", "level").where("level <= capacity")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the first value of a date can be accepted, which bounds a slot's window by the calendar.
+        # Only a date's first value can be accepted, so the calendar bounds a slot's window.
         candidates = dedup_keep_first(batch, [*SERIES_KEY, "reading_date"], FILE_ORDER)
         # A slot's stored state has no file name, and so comes first.
         as_sent = Window.partitionBy(*SERIES_KEY).orderBy(*FILE_ORDER)
-        newest_before = F.max("reading_date").over(as_sent.rowsBetween(Window.unboundedPreceding, -1))
+        earlier = as_sent.rowsBetween(Window.unboundedPreceding, -1)
         is_low = F.col("level") < container_constant(lambda slot: slot.reserve)
         accepted = checkpoint(
-            candidates.unionByName(self.slots.read(batch_id), allowMissingColumns=True)
-            .withColumn("newest_before", newest_before)
+            candidates.unionByName(self.slots.read(before=batch_id), allowMissingColumns=True)
+            .withColumn("newest_before", F.max("reading_date").over(earlier))
             .where("newest_before IS NULL OR reading_date > newest_before")
             .withColumn("alert", F.when(is_low, "low").otherwise("restocked"))
             .withColumn("changed", is_low != F.lag(is_low, default=False).over(as_sent))

@@ -34,16 +34,17 @@ class BurnRates(StreamJob):
         self.rates = self._table("rates", columns, SERIES_KEY)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.readings.read(batch_id)
+        earlier = self.readings.read(before=batch_id)
         self.readings.append(new_readings(batch, earlier, ["row_id"]), batch_id)
         added = self.readings.written_by(batch_id)
-        readings = self.readings.read(batch_id + 1)
+        readings = self.readings.read(before=batch_id + 1)
         anchor = latest_date(readings)
         not_newer = F.coalesce(F.col("reading_date") <= latest_date(earlier), F.lit(False))
         if added.where(F.col("reading_date").isNotNull() & ~not_newer).isEmpty():
             touched = broadcast_if_small(added.select("device").distinct())
             series = LevelSeries(join_null_safe(readings, touched, ["device"], "semi"))
-            unchanged = join_null_safe(self.rates.read(batch_id), touched, ["device"], "anti")
+            old_rates = self.rates.read(before=batch_id)
+            unchanged = join_null_safe(old_rates, touched, ["device"], "anti")
             rates = burn_rates(series.changes(), anchor).unionByName(unchanged)
         else:
             rates = burn_rates(LevelSeries(readings).changes(), anchor)
@@ -69,7 +70,8 @@ class WeeklyStockLevels(StreamJob):
         return rows.where("reading_date IS NOT NULL").select("row_id", *self.readings.schema.names)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.readings.append(new_readings(batch, self.readings.read(batch_id), ["row_id"]), batch_id)
+        earlier = self.readings.read(before=batch_id)
+        self.readings.append(new_readings(batch, earlier, ["row_id"]), batch_id)
         is_low = F.col("level") < container_constant(lambda slot: slot.reserve, STOCK_CONTAINERS)
         levels = container_levels(self.readings.written_by(batch_id), STOCK_CONTAINERS).select(
             "station",

@@ -12,7 +12,7 @@ from tillwatch.schemas import DATE, LONG, TEXT, TIME, schema
 from tillwatch.streaming.job import StreamJob
 
 EVENT = schema(station=TEXT, device=TEXT, occurred_at=TIME, description=TEXT, event_date=DATE)
-HOURLY_COUNT = schema(station=TEXT, hour_start=TIME, event_count=LONG, devices=LONG, event_date=DATE)
+COUNT = schema(station=TEXT, hour_start=TIME, event_count=LONG, devices=LONG, event_date=DATE)
 
 
 class ReceiptErrorCounts(StreamJob):
@@ -26,14 +26,14 @@ class ReceiptErrorCounts(StreamJob):
     def __init__(self, spark: SparkSession, job_dir: str):
         super().__init__(spark, job_dir)
         self.events = self._table("events", EVENT, EVENT.names)
-        self.counts = self._table("counts", HOURLY_COUNT, ["station", "hour_start"])
+        self.counts = self._table("counts", COUNT, ["station", "hour_start"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return timed_events(rows).withColumn("event_date", F.col("occurred_at").cast("date"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         on_batch_dates = date_filter(batch, "event_date")
-        seen = self.events.read(batch_id).where(on_batch_dates)
+        seen = self.events.read(before=batch_id).where(on_batch_dates)
         self.events.append(join_null_safe(batch.distinct(), seen, EVENT.names, "anti"), batch_id)
         # Truncating a timestamp would pass through the session's time zone.
         hour_start = "timestampadd(HOUR, hour(occurred_at), CAST(event_date AS timestamp_ntz))"

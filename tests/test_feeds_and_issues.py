@@ -88,6 +88,14 @@ def test_a_machines_work_orders_are_joined_in_file_order(spark):
     assert_rows(lenient.select("description"), [("Stuck.",)])
 
 
+def test_empty_order_texts_join_to_empty_text_rather_than_null(spark):
+    blank = {"short_description": "", "detailed_description": ""}
+    rows = export(spark, "work_orders", "wm_order.csv", blank, blank)
+    orders = open_work_orders(rows, input_frame(spark, "location_map", []), 2022)
+    collapsed = issues.collapse_work_orders(orders, day(0))
+    assert_rows(collapsed.select("device", "issue", "description"), [(None, "", "")])
+
+
 def test_an_empty_forecast_keeps_every_row_unflagged(spark):
     report = frame(spark, "device string", ("a",), (None,))
     forecast = frame(spark, "device string, container string")

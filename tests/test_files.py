@@ -38,9 +38,8 @@ from tillwatch.sources.inputs import read_table
 
 STOCK_HEADER = csv_line(*STACKER_LAYOUT.columns.values())
 ORDER_HEADER = csv_line(*WORK_ORDER_LAYOUT.columns.values())
-AWKWARD_TEXTS = [
-    " a ", "a,b", '"', '""x', "\\", '\\"', "a\nb", "a\r\n\r\nb", "a\r", "\n", "点検 ⚠", "#a"
-]
+AWKWARD_TEXTS = [" a ", "a,b", '"', '""x', "\\", '\\"', "点検 ⚠", "#a", "\ta\t", "\0a\0", " NA"]
+AWKWARD_TEXTS += ["a\nb", "a\r\n\r\nb", "a\r", "\n", "a b\x85"]
 
 # Files are read in splits of two kibibytes, none of which may depend on another.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 2048, MAX_WHOLE_FILE_BYTES.key: 0}

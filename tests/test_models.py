@@ -32,11 +32,16 @@ from tests.support import (
 from tillwatch.fleet import CONTAINERS, WEEKLY_LABELS
 from tillwatch.models.day_balance import deal_out, rebalance_days
 from tillwatch.models.kernels import median_slope
+from tillwatch.models.schedule_design import design_schedule
 from tillwatch.models.stockout_risk import risk_cases
 from tillwatch.models.usage_clusters import cluster_profiles
+from tillwatch.operators.burn import burn_rates
 from tillwatch.operators.series import LevelSeries
 from tillwatch.plans import learning, learning_sql, scheduling
+from tillwatch.plans.scheduling_sql import VISITS
+from tillwatch.plans.series_sql import DAILY_USES
 from tillwatch.session import MAX_GROUP_ROWS
+from tillwatch.sources.inputs import TableInputs
 
 CAPACITIES = {container.name: container.capacity for container in CONTAINERS}
 
@@ -208,6 +213,34 @@ def test_the_designed_schedule_cuts_run_outs_without_more_visits(spark, fleet):
     assert totals.new_exhausted_days_per_week < 0.6 * totals.current_exhausted_days_per_week
 
 
+def test_the_designed_schedule_holds_up_under_later_demand(spark, fleet):
+    table = TableInputs(spark, fleet).table
+    known = table("level_history").where(f"reading_date <= '{day(-29)}'")
+    series = LevelSeries(known)
+    design = design_schedule(
+        burn_rates(series.changes(), series.latest_date),
+        known.select("device", "station").distinct(),
+        table("device_schedule"),
+        table("service_calendar"),
+    ).dropna()
+    later = f"FROM ({DAILY_USES}) WHERE reading_date > '{day(-29)}' AND used > 0 GROUP BY ALL"
+    demand = run_sql(fleet, f"SELECT device, container, avg(used) AS used {later}").to_pandas()
+    visits = set(run_sql(fleet, VISITS).to_pandas().itertuples(index=False, name=None))
+    replayed = design.toPandas().merge(demand, on="device")
+
+    def days_exhausted(labels) -> int:
+        total = 0
+        for label, container, used in zip(labels, replayed.container, replayed.used, strict=True):
+            level = CAPACITIES[container]
+            for offset in range(-28, 0):
+                level = CAPACITIES[container] if (label, day(offset)) in visits else level - used
+                total += level <= 0
+        return total
+
+    proposed, present = replayed.new_service_day, replayed.current_service_day
+    assert days_exhausted(proposed) < 0.6 * days_exhausted(present)
+
+
 def test_visits_move_from_idle_machines_to_a_busy_one(spark, tmp_path):
     calendar = [
         {

@@ -31,7 +31,7 @@ def inputs(tmp_path) -> str:
 
 
 def test_upserts_replace_by_key_before_and_after_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    monkeypatch.setitem(tables.LOADS_BEFORE_COMPACTION, tables.UPSERT, 2)
     assert table.read().isEmpty()
     table.append(frame(spark, COLUMNS, ("kept", 0), (None, 0)))
     for value in range(1, 5):
@@ -41,6 +41,15 @@ def test_upserts_replace_by_key_before_and_after_compaction(spark, table, monkey
     assert_rows(table.read(before=2), [("kept", 0), (None, 1), ("new", -1)])
 
 
+def test_a_compacting_append_still_tells_its_own_rows(spark, table, monkeypatch):
+    monkeypatch.setitem(tables.LOADS_BEFORE_COMPACTION, tables.APPEND, 1)
+    for value, key in enumerate("ab"):
+        table.append(frame(spark, COLUMNS, (key, value)))
+    assert [load.kind for load in table.loads()] == ["append", "full"]
+    assert_rows(table.read(), [("a", 0), ("b", 1)])
+    assert_rows(table.written_by(1), [("b", 1)])
+
+
 def test_a_load_number_is_written_once(spark, table):
     for value in (1, 2):
         table.append(frame(spark, COLUMNS, ("a", value)), number=0)
@@ -64,7 +73,7 @@ def test_stored_rows_win_and_a_second_merge_adds_nothing(spark, inputs, tmp_path
 
 def test_a_stopped_backfill_ends_like_an_unbroken_one(spark, inputs, tmp_path):
     source, output = TableInputs(spark, inputs), str(tmp_path / "out")
-    store = history.open_store(source, output)
+    store = history.open_store(spark, output)
     assert history.merge_waiting_days(source, store, max_days=1) == [day(0)]
     assert store.merged_days() == {day(-2)}
     # This merge stops between writing its rows and recording its day.

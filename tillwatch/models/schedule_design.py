@@ -143,7 +143,7 @@ def design_schedule(
     by_label = "map_from_entries(collect_list((service_day, exhausted))) AS exhausted_by_label"
     outcomes = _exhausted_days(rates, visits).groupBy("device").agg(F.expr(by_label))
     options = (
-        machines.join(_station_labels(machines, visits, labels), "site")
+        machines.join(broadcast_if_small(_station_labels(machines, visits, labels)), "site")
         .join(outcomes, "device", "left")
         .where("exhausted_by_label IS NOT NULL OR coalesce(cadence = current_cadence, true)")
         .withColumn("exhausted", F.expr("coalesce(exhausted_by_label[service_day], 0)"))

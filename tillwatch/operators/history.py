@@ -68,8 +68,17 @@ def date_filter(batch: DataFrame, column: str = "reading_date") -> Column:
     days = dates.take(MAX_LISTED_DATES + 1)
     if len(days) > MAX_LISTED_DATES:
         return F.lit(True)
+    if not days:
+        return F.isnull(column)
     listed = ", ".join(f"date_from_unix_date({row[0]})" for row in days)
-    return F.expr(f"{column} IS NULL OR {column} IN ({listed or 'NULL'})")
+    return F.expr(f"{column} IS NULL OR {column} IN ({listed})")
+
+
+def join_on_dates_of(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    """A left or anti join by reading key, in which the rows of other dates skip the shuffle."""
+    touched = date_filter(batch)
+    joined = join_null_safe(stored.where(touched), batch, READING_KEY, how)
+    return joined.unionByName(stored.where(~touched), allowMissingColumns=True)
 
 
 def new_readings(batch: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -64,15 +64,11 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
 
 def _days_with_hindsight(changes: DataFrame) -> DataFrame:
     """Each series' days with their rolling rate, next reading and next exhausted reading."""
-    # Running backwards through time turns "all later days" into a cheap growing frame.
-    later = (
-        "OVER (PARTITION BY device, container ORDER BY reading_date DESC"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
+    by_day = "OVER (PARTITION BY device, container ORDER BY reading_date)"
     return with_rolling_rates(changes).selectExpr(
         "*",
-        f"min(reading_date) {later} AS next_read",
-        f"min(IF(exhausted, reading_date, NULL)) {later} AS next_exhausted",
+        f"lead(reading_date) {by_day} AS next_read",
+        f"lead(IF(exhausted, reading_date, NULL)) IGNORE NULLS {by_day} AS next_exhausted",
     )
 
 

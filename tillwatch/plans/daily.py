@@ -15,6 +15,7 @@ from tillwatch.operators.schedule import attach_schedule, next_service_dates
 from tillwatch.operators.series import LevelSeries
 from tillwatch.operators.work_orders import open_work_orders
 from tillwatch.plans import DEFAULT_RUN_TIME
+from tillwatch.plans.history import merge_days
 from tillwatch.schemas import INPUT_TABLES, READINGS
 from tillwatch.session import checkpoint, literal_table, scratch_folder, side_by_side
 from tillwatch.sinks.history_store import HistoryStore
@@ -110,7 +111,8 @@ class DailyRun(RunDay):
     def run(self) -> DataFrame:
         """Merge the day, publish the reports, and count the rows of each as read back."""
         spark, output = self.inputs.spark, self.output
-        self._update_history()
+        self._check_inputs()
+        merge_days(self.inputs, self.store, [self.date])
         outputs = [
             ("dashboard_extract", output.dashboard_extract, self.dashboard_extract()),
             ("growth_report", output.growth_report, self.growth_report()),
@@ -122,14 +124,9 @@ class DailyRun(RunDay):
         counts = side_by_side(spark, (partial(_publish_and_count, *each) for each in outputs))
         return literal_table(spark, counts, "output_name string, row_count long, dated_rows long")
 
-    def _update_history(self) -> None:
-        """Read and check every input, and only then write to the store."""
+    def _check_inputs(self) -> None:
         is_first_run = not self.store.loads()
         self.inputs.check(name for name in INPUT_TABLES if is_first_run or name != "level_history")
-        side_by_side(self.inputs.spark, [lambda: self.feed_readings, lambda: self.issues])
-        if is_first_run:
-            self.store.seed(self.inputs.table("level_history"))
-        self.store.merge(self.feed_readings, [self.date])
 
 
 def _publish_and_count(name: str, report: Report, rows: DataFrame) -> tuple[str, int, int | None]:

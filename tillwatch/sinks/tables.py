@@ -21,8 +21,9 @@ from tillwatch.session import empty_table
 
 APPEND, UPSERT, FULL = "append", "upsert", "full"
 
-# Readers merge upserts on the fly; after this many, the table is written out in full.
-UPSERTS_BEFORE_COMPACTION = 16
+# Readers pay for every load, and most for upserts, which they merge on the fly. When this many of
+# a kind have piled up, the next one writes the table out in full.
+LOADS_BEFORE_COMPACTION = {APPEND: 512, UPSERT: 16}
 
 
 @dataclass(frozen=True)
@@ -58,19 +59,12 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or before the load of this number."""
-        loads = self._live_loads(before)
-        rows = self._scan([load for load in loads if load.kind != UPSERT])
-        upserts = [load for load in loads if load.kind == UPSERT]
-        if upserts:
-            newest = self._scan(upserts)
-            if len(upserts) > 1:
-                newest = dedup_keep_first(newest, self.keys, [F.desc("_load")])
-            rows = join_null_safe(rows, newest, self.keys, "left_anti").unionByName(newest)
-        return rows.drop("_load")
+        return self._merged(_still_needed(self.loads(), before)).drop("_load")
 
     def written_by(self, number: int) -> DataFrame:
-        """The rows of one load."""
-        return self._scan([load for load in self.loads() if load.number == number]).drop("_load")
+        """The rows that one load added or replaced."""
+        rows = self._scan([load for load in self.loads() if load.number == number])
+        return rows.where(f"_load = {number}").drop("_load")
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows whose keys the table doesn't hold."""
@@ -78,37 +72,49 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace or add rows by key, writing only those rows."""
-        pending = sum(load.kind == UPSERT for load in self._live_loads(number))
-        if pending < UPSERTS_BEFORE_COMPACTION:
-            self._write(rows, UPSERT, number)
-        else:
-            rows = rows.select(*self.schema.names)
-            kept = join_null_safe(self.read(before=number), rows, self.keys, "left_anti")
-            self.replace(kept.unionByName(rows), number)
+        self._write(rows, UPSERT, number)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make these rows the whole table. Earlier loads are no longer read."""
         self._write(rows, FULL, number)
 
-    def _live_loads(self, before: int | None) -> list[Load]:
-        loads = [load for load in self.loads() if before is None or load.number < before]
-        start = max((at for at, load in enumerate(loads) if load.kind == FULL), default=0)
-        return loads[start:]
-
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         schema = StructType([*self.schema, StructField("_load", LongType())])
         if not loads:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(literal_path(load.path) for load in loads))
 
+    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        return join_null_safe(rows, newer, self.keys, "anti").unionByName(newer)
+
+    def _merged(self, loads: Sequence[Load]) -> DataFrame:
+        rows = self._scan([load for load in loads if load.kind != UPSERT])
+        upserts = [load for load in loads if load.kind == UPSERT]
+        if not upserts:
+            return rows
+        newest = self._scan(upserts)
+        if len(upserts) > 1:
+            newest = dedup_keep_first(newest, self.keys, [F.desc("_load")])
+        return self._overlay(rows, newest)
+
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
-        done = [load.number for load in self.loads()]
+        loads = self.loads()
+        done = [load.number for load in loads]
         if number is None:
             number = max(done, default=-1) + 1
         if number in done:
             return
-        (
-            rows.selectExpr(*self.schema.names, f"{number}L AS _load")
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid.uuid4().hex}")
-        )
+        rows = rows.selectExpr(*self.schema.names, f"{number}L AS _load")
+        needed = _still_needed(loads, number)
+        piled_up = sum(load.kind == kind for load in needed)
+        if kind != FULL and piled_up >= LOADS_BEFORE_COMPACTION[kind]:
+            rows, kind = self._overlay(self._merged(needed), rows), FULL
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid.uuid4().hex}")
+
+
+def _still_needed(loads: Sequence[Load], before: int | None) -> list[Load]:
+    """The loads below a number, from the newest full one among them on."""
+    earlier = [load for load in loads if before is None or load.number < before]
+    start = max((at for at, load in enumerate(earlier) if load.kind == FULL), default=0)
+    return earlier[start:]

@@ -45,8 +45,8 @@ def test_ordered_calculations_match_a_loop(spark, monkeypatch, listed_groups):
             earlier = earlier if row[2] is None else row[2]
 
     def step(df, by_key):
-        df = by_key.previous(df, {"earlier": "value"})
-        df = by_key.running_sum(df, {"total": "coalesce(value, 0)"})
+        df = by_key.previous(df, "earlier", "value")
+        df = by_key.running_sum(df, "total", "coalesce(value, 0)")
         return by_key.totals(df, {"size": "count(1)"})
 
     df = frame(spark, "key string, place int, value int", *draw.sample(rows, len(rows)))
@@ -54,6 +54,19 @@ def test_ordered_calculations_match_a_loop(spark, monkeypatch, listed_groups):
     assert_rows(groups.over_groups(df, ["key"], ["place"], step, crowded), expected)
 
 
+def test_crowded_summaries_are_sliced_in_turn(spark):
+    routes = []
+
+    def count_off(rows, by_key):
+        routes.append(type(by_key))
+        return by_key.running_sum(rows, "place", "1")
+
+    summaries = spark.range(40).selectExpr("'hot' AS key", f"id * 300 AS {groups.SLICE}")
+    counted = groups.over_summaries(summaries, ["key"], count_off)
+    assert routes == [groups.SlicedGroups]
+    assert_rows(counted, [("hot", at * 300, at + 1) for at in range(40)])
+
+
 def test_only_large_groups_are_crowded(spark):
     df = frame(spark, "key string", *[(None,)] * 8, *[("at limit",)] * 7)
     assert_rows(df.where(groups.find_crowded(df, ["key"])).distinct(), [(None,)])

@@ -8,13 +8,14 @@ from statistics import stdev
 import pytest
 
 from tests.support import assert_rows, assert_same, day, frame, input_frame, reading, rows_of
-from tillwatch.fleet import SERIES_KEY, Container, Kind
+from tillwatch.fleet import SERIES_KEY, Container, Kind, containers_named
 from tillwatch.operators import growth
 from tillwatch.operators.burn import burn_rates
 from tillwatch.operators.forecast import needs_service, service_outlook
 from tillwatch.operators.levels import container_levels
 from tillwatch.operators.schedule import next_service_dates
-from tillwatch.operators.series import LevelSeries
+from tillwatch.operators.segments import OutlierRule
+from tillwatch.operators.series import LevelSeries, mask_low_outliers
 from tillwatch.sources.inputs import read_table
 
 # A hopper that runs empty, stays so, is misread once, is refilled and is used again.
@@ -80,6 +81,15 @@ def test_outlier_masks(spark, steady_days, drop, masked):
     assert tuple(value is None for value in last) == masked
 
 
+def test_a_stricter_rule_masks_alike_in_the_series_and_on_a_plain_column(spark, odd_fleet):
+    rule = OutlierRule(min_deviation=50, deviations=0.5)
+    history = read_table(spark, odd_fleet, "level_history")
+    changes = LevelSeries(history, containers_named("cv"), rule).changes()
+    masked = mask_low_outliers(changes, "level_diff", rule=rule)
+    assert changes.where("level_diff < 0 AND level_diff_clean IS NULL").count() > 100
+    assert masked.where("NOT level_diff <=> level_diff_clean").isEmpty()
+
+
 def test_burn_rates_leave_out_refills(spark):
     series = series_of(spark, "nickle", HOPPER)
     rates = burn_rates(series.changes(), series.latest_date).where("container = 'nickle'")

@@ -58,7 +58,7 @@ def rebalance_days(schedule: DataFrame, labels: Sequence[str] = WEEKLY_LABELS) -
         stations,
         ["devices"],
         ["station"],
-        lambda rows, sizes: sizes.running_sum(rows, {"place": "1"}),
+        lambda rows, sizes: sizes.running_sum(rows, "place", "1"),
         find_crowded(stations, ["devices"]),
     )
     return (

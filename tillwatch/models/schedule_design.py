@@ -113,12 +113,12 @@ def _choose(options: DataFrame, budget: int) -> DataFrame:
         .withColumn("fleet", F.lit(0))
         .drop("rivals")
     )
-    spent = {"spent": "greatest(visits - coalesce(held, 0), 0)"}
+    added_visits = "greatest(visits - coalesce(held, 0), 0)"
     granted = over_groups(
         steps,
         ["fleet"],
         order,
-        lambda rows, fleet: fleet.running_sum(rows, spent),
+        lambda rows, fleet: fleet.running_sum(rows, "spent", added_visits),
         find_crowded(steps, ["fleet"]),
     ).where(f"held IS NULL OR spent <= {budget}")
     return dedup_keep_first(granted, ["device"], [F.desc("visits"), "exhausted", "service_day"])

@@ -15,7 +15,7 @@ from tillwatch.operators.series import LevelSeries
 
 def _refills(changes: DataFrame, series: Groups) -> DataFrame:
     rises = dated_readings(changes).where("level_diff > 0")
-    return series.previous(rises, {"last_refill": "reading_date"}).selectExpr(
+    return series.previous(rises, "last_refill", "reading_date").selectExpr(
         *READING_KEY,
         "container",
         "previous_date",
@@ -70,7 +70,7 @@ def _spells(changes: DataFrame, series: Groups) -> DataFrame:
         "restored_on": "max(IF(exhausted, NULL, reading_date))",
     }
     return (
-        series.running_sum(involved, {"spell_no": "int(NOT was_exhausted)"})
+        series.running_sum(involved, "spell_no", "int(NOT was_exhausted)")
         .groupBy(*SERIES_KEY, "spell_no")
         .agg(*named_sql(summary))
         .selectExpr(*SERIES_KEY, "int(spell_no) AS spell_no", *summary)

@@ -19,7 +19,7 @@ from tillwatch.functions.dates import days_to_service
 from tillwatch.operators.burn import attach_burn_rates, is_recent
 from tillwatch.operators.groups import Groups, find_crowded, over_groups
 from tillwatch.operators.schedule import attach_next_service, attach_schedule
-from tillwatch.operators.series import LevelSeries
+from tillwatch.operators.series import LevelSeries, latest_snapshot
 from tillwatch.session import checkpoint
 
 PICK_LIST_KEY = ("device_class", "container")
@@ -31,7 +31,7 @@ def service_outlook(series: LevelSeries, schedule: DataFrame, next_dates: DataFr
 
     def latest_with_rates(changes: DataFrame, groups: Groups) -> DataFrame:
         recent = attach_burn_rates(changes.where(is_recent(anchor)), groups, anchor)
-        return recent.where(F.col("reading_date") == anchor)
+        return latest_snapshot(recent, anchor)
 
     latest = attach_schedule(series.apply(latest_with_rates), schedule)
     days = days_to_service("next_service_date", "reading_date")
@@ -110,7 +110,7 @@ def pick_list_pages(forecast: DataFrame, page_size: int = 50) -> DataFrame:
     """The lists of ``devices_by_container``, cut into numbered pages."""
 
     def with_page(rows: DataFrame, lists: Groups) -> DataFrame:
-        numbered = lists.running_sum(rows, {"place": "1"})
+        numbered = lists.running_sum(rows, "place", "1")
         return numbered.withColumn("page", F.expr(f"(place - 1) DIV {page_size} + 1"))
 
     flagged = checkpoint(_flagged_machines(forecast))

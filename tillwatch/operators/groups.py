@@ -6,7 +6,7 @@ the groups, and ``over_groups`` runs the same calculation on two routes: plain w
 groups, and for crowded ones, windows over short slices whose results are carried from each slice
 into the next.
 
-Calculations are given as maps from a new column's name to a SQL expression.
+Values and aggregates are SQL expressions, and each result needs a column name that is still free.
 """
 
 from __future__ import annotations
@@ -34,14 +34,14 @@ MAX_LISTED_GROUPS = 1000
 class Groups(Protocol):
     """Calculations over the ordered groups of a table."""
 
-    def previous(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add each expression's latest non-null value among the group's earlier rows."""
+    def previous(self, df: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the latest non-null ``value`` among the group's earlier rows."""
 
-    def running_sum(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add each expression's sum through the current row. Expressions must not be null."""
+    def running_sum(self, df: DataFrame, name: str, value: str) -> DataFrame:
+        """Add the sum of ``value``, which must not be null, through the current row."""
 
-    def totals(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add the result of each aggregate call over the row's whole group."""
+    def totals(self, df: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+        """Add the result of each named aggregate call over the row's whole group."""
 
 
 @dataclass(frozen=True)
@@ -51,21 +51,20 @@ class WholeGroups(Groups):
     keys: Sequence[str]
     order: Sequence[str]
 
-    def _over(self, frame: str) -> str:
-        order = ", ".join(f"{name} NULLS LAST" for name in self.order)
-        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order} {frame})"
+    def previous(self, df: DataFrame, name: str, value: str) -> DataFrame:
+        return with_sql(df, {name: f"last({value}, true) {self._rows_through('1 PRECEDING')}"})
 
-    def previous(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        over = self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        return with_sql(df, {name: f"last({sql}, true) {over}" for name, sql in columns.items()})
+    def running_sum(self, df: DataFrame, name: str, value: str) -> DataFrame:
+        return with_sql(df, {name: f"sum({value}) {self._rows_through('CURRENT ROW')}"})
 
-    def running_sum(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        over = self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-        return with_sql(df, {name: f"sum({sql}) {over}" for name, sql in columns.items()})
-
-    def totals(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    def totals(self, df: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
         over = f"OVER (PARTITION BY {', '.join(self.keys)})"
-        return with_sql(df, {name: f"{sql} {over}" for name, sql in columns.items()})
+        return with_sql(df, {name: f"{call} {over}" for name, call in aggregates.items()})
+
+    def _rows_through(self, end: str) -> str:
+        order = ", ".join(f"{name} NULLS LAST" for name in self.order)
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {order} {frame})"
 
 
 @dataclass(frozen=True)
@@ -73,54 +72,46 @@ class SlicedGroups(Groups):
     """Groups of any size, cut into runs of adjacent rows.
 
     Rows carry ``SLICE``, which orders a group's slices, and ``POSITION``, which orders a slice's
-    rows. No task sees more of a group than whole slices or one summary row per slice.
+    rows. No task sees more of a group than whole slices, or a bounded number of their summaries.
     """
 
     keys: Sequence[str]
 
-    def previous(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        return self._carry_across_slices(
+    def previous(self, df: DataFrame, name: str, value: str) -> DataFrame:
+        carried = self._across_slices(
             df,
-            columns,
-            WholeGroups.previous,
-            summary=f"max_by({{value}}, IF(({{value}}) IS NULL, NULL, {POSITION}))",
-            combine="coalesce({within}, {across})",
+            f"max_by({value}, IF(({value}) IS NULL, NULL, {POSITION}))",
+            lambda slices, groups: groups.previous(slices, "_before", "_summary"),
         )
+        within = self._within_slices.previous(df, name, value)
+        return self._combine(within, carried, name, f"coalesce({name}, _carried)")
 
-    def running_sum(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        return self._carry_across_slices(
-            df,
-            columns,
-            WholeGroups.running_sum,
-            summary="sum({value})",
-            combine="{within} + ({across} - {summary})",
-        )
+    def running_sum(self, df: DataFrame, name: str, value: str) -> DataFrame:
+        def sum_before(slices: DataFrame, groups: Groups) -> DataFrame:
+            through = groups.running_sum(slices, "_through", "_summary")
+            return with_sql(through, {"_before": "_through - _summary"})
 
-    def totals(self, df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        totals = df.groupBy(*self.keys).agg(*named_sql(columns))
+        carried = self._across_slices(df, f"sum({value})", sum_before)
+        within = self._within_slices.running_sum(df, name, value)
+        return self._combine(within, carried, name, f"{name} + _carried")
+
+    def totals(self, df: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+        totals = df.groupBy(*self.keys).agg(*named_sql(aggregates))
         return join_null_safe(df, broadcast_if_small(totals), self.keys, "left")
 
-    def _carry_across_slices(
-        self,
-        df: DataFrame,
-        columns: Mapping[str, str],
-        calculate: Callable[[WholeGroups, DataFrame, Mapping[str, str]], DataFrame],
-        summary: str,
-        combine: str,
-    ) -> DataFrame:
-        """Calculate within each slice and across the slices' summaries, then combine the two."""
-        slice_key = [*self.keys, SLICE]
-        summaries = {f"_summary_{name}": summary.format(value=sql) for name, sql in columns.items()}
-        carried = {f"_across_{name}": f"_summary_{name}" for name in columns}
-        slices = df.groupBy(*slice_key).agg(*named_sql(summaries))
-        across = calculate(WholeGroups(self.keys, [SLICE]), slices, carried)
-        within = calculate(WholeGroups(slice_key, [POSITION]), df, columns)
-        combined = {
-            name: combine.format(within=name, across=f"_across_{name}", summary=f"_summary_{name}")
-            for name in columns
-        }
-        joined = join_null_safe(within, broadcast_if_small(across), slice_key, "left")
-        return with_sql(joined, combined).drop(*summaries, *carried)
+    @property
+    def _within_slices(self) -> WholeGroups:
+        return WholeGroups([*self.keys, SLICE], [POSITION])
+
+    def _across_slices(self, df: DataFrame, summary: str, carry: GroupStep) -> DataFrame:
+        """What each slice takes over: ``carry`` turns the slices' ``_summary`` into ``_before``."""
+        slices = df.groupBy(*self.keys, SLICE).agg(F.expr(f"{summary} AS _summary"))
+        carried = over_summaries(slices, self.keys, carry)
+        return carried.selectExpr(*self.keys, SLICE, "_before AS _carried")
+
+    def _combine(self, within: DataFrame, carried: DataFrame, name: str, value: str) -> DataFrame:
+        joined = join_null_safe(within, broadcast_if_small(carried), [*self.keys, SLICE], "left")
+        return with_sql(joined, {name: value}).drop("_carried")
 
 
 GroupStep = Callable[[DataFrame, Groups], DataFrame]
@@ -174,6 +165,18 @@ def over_groups(
     return route(df, crowded, lambda rows: step(rows, WholeGroups(keys, order)), sliced)
 
 
+def over_summaries(summaries: DataFrame, keys: Sequence[str], step: GroupStep) -> DataFrame:
+    """Run ``step`` on a table with one row per group and ``SLICE``, in the order of the slices.
+
+    If a group is so large that even its summaries are crowded, they are sliced in turn.
+    """
+    summaries = checkpoint(summaries)
+    if find_crowded(summaries, keys) is None:
+        return step(summaries, WholeGroups(keys, [SLICE]))
+    nested = with_sql(summaries, {POSITION: SLICE, SLICE: f"{SLICE} DIV {SLICE_ROWS}"})
+    return with_sql(step(nested, SlicedGroups(keys)), {SLICE: POSITION}).drop(POSITION)
+
+
 def cut_into_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort in parallel and mark runs of adjacent rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import OUTLIER_DEVIATIONS, OUTLIER_MIN_DEVIATION, SERIES_KEY, Container, names
-from tillwatch.operators.groups import POSITION, SLICE, WholeGroups
+from tillwatch.operators.groups import POSITION, SLICE, Groups, over_summaries
 from tillwatch.operators.levels import (
     is_stalled,
     pct_remaining,
@@ -100,12 +100,8 @@ def as_whole_series(segments: DataFrame) -> DataFrame:
     return _with_moments(segments).selectExpr("*", before)
 
 
-def link(segments: DataFrame) -> DataFrame:
-    """Complete the segments of sliced series with the level ``before`` and the series' moments."""
-    last = "struct(element_at(levels, -1) AS level, dates[element_at(places, -1)] AS day)"
-    ends = _with_moments(segments).selectExpr(
-        "*", "get(levels, 0) AS first_level", f"IF(size(levels) > 0, {last}, NULL) AS last_point"
-    )
+def _across_seams(ends: DataFrame, series: Groups) -> DataFrame:
+    """Sum the segments' own moments and those of the change from each segment to the next."""
     seam = "(first_level - before.level)"
     stalled = is_stalled("first_level", "before.level")
     at_seam = {
@@ -114,12 +110,24 @@ def link(segments: DataFrame) -> DataFrame:
         "change_sum": f"coalesce({seam}, 0)",
         "change_squares": f"coalesce({seam} * {seam}, 0)",
     }
-    series = WholeGroups(SERIES_KEY, [SLICE])
-    links = series.totals(
-        series.previous(ends, {"before": "last_point"}),
-        {moment: f"sum({moment} + {at_seam[moment]})" for moment in MOMENTS},
-    ).select(*SERIES_KEY, SLICE, "before", *MOMENTS)
-    return join_null_safe(segments, broadcast_if_small(links), [*SERIES_KEY, SLICE], "left")
+    sums = {moment: f"sum(own.{moment} + {at_seam[moment]})" for moment in MOMENTS}
+    return series.totals(series.previous(ends, "before", "last_point"), sums)
+
+
+def link(segments: DataFrame) -> DataFrame:
+    """Complete the segments of sliced series with the level ``before`` and the series' moments."""
+    key = [*SERIES_KEY, SLICE]
+    last = "struct(element_at(levels, -1) AS level, dates[element_at(places, -1)] AS day)"
+    ends = _with_moments(segments).selectExpr(
+        *key,
+        "is_vault",
+        "exhausted_at",
+        f"struct({', '.join(MOMENTS)}) AS own",
+        "get(levels, 0) AS first_level",
+        f"IF(size(levels) > 0, {last}, NULL) AS last_point",
+    )
+    links = over_summaries(ends, SERIES_KEY, _across_seams).select(*key, "before", *MOMENTS)
+    return join_null_safe(segments, broadcast_if_small(links), key, "left")
 
 
 def unpack(segments: DataFrame, rule: OutlierRule) -> DataFrame:

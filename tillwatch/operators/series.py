@@ -25,8 +25,10 @@ from tillwatch.operators.groups import (
 )
 from tillwatch.operators.history import fill_missing_notes, first_readings, latest_date
 from tillwatch.operators.levels import LEVEL_COLUMNS
+from tillwatch.operators.segments import OutlierRule
 
 CHANGE_COLUMNS = ("previous_date", "level_diff", "level_diff_clean", "pct_diff_clean")
+STANDARD_OUTLIER_RULE = OutlierRule()
 
 
 class LevelSeries:
@@ -40,10 +42,10 @@ class LevelSeries:
         self,
         history: DataFrame,
         containers: Sequence[Container] = CONTAINERS,
-        outlier_rule: segments.OutlierRule | None = None,
+        outlier_rule: OutlierRule = STANDARD_OUTLIER_RULE,
     ):
         self.containers = tuple(containers)
-        self.outlier_rule = outlier_rule or segments.OutlierRule()
+        self.outlier_rule = outlier_rule
         row_id = "row_id" if "row_id" in history.columns else "0L AS row_id"
         self.history = history.selectExpr(row_id, *READING_KEY, *names(containers))
 
@@ -87,6 +89,25 @@ class LevelSeries:
         return route(fill_missing_notes(self.history), self.crowded, whole, sliced)
 
 
+def mask_low_outliers(
+    df: DataFrame,
+    column: str,
+    keys: Sequence[str] = SERIES_KEY,
+    rule: OutlierRule = STANDARD_OUTLIER_RULE,
+) -> DataFrame:
+    """Apply the outlier rule to any column of any table, nulling each group's glitches."""
+    statistics = {"_mean": f"avg({column})", "_deviation": f"stddev_samp({column})"}
+    value, mean, deviation = map(F.col, [column, *statistics])
+    glitch = (deviation > rule.min_deviation) & (value < mean - rule.deviations * deviation)
+    masked = F.when(glitch, None).otherwise(value)
+    return SlicedGroups(keys).totals(df, statistics).withColumn(column, masked).drop(*statistics)
+
+
+def latest_snapshot(df: DataFrame, anchor: Column) -> DataFrame:
+    """The rows on the fleet's newest date. Machines that were silent then have none."""
+    return df.where(F.col("reading_date") == anchor)
+
+
 def filter_consumption(changes: DataFrame) -> DataFrame:
     """The dated changes of known machines that are use rather than refills, with ``used``."""
     return changes.where(

@@ -107,7 +107,7 @@ def compare_with_peers(rates: DataFrame, stations: DataFrame) -> DataFrame:
     """
 
     def with_median(rows: DataFrame, peers: Groups) -> DataFrame:
-        rows = peers.running_sum(rows, {"place": "1"})
+        rows = peers.running_sum(rows, "place", "1")
         rows = peers.totals(rows, {"peers": "count(1)", "station_sum": "sum(daily_mean_level)"})
         middle = "IF(2 * place BETWEEN peers AND peers + 2, daily_mean_level, NULL)"
         return peers.totals(rows, {"station_median": f"avg({middle})"})

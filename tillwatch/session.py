@@ -40,6 +40,9 @@ SESSION_DEFAULTS = {
     # Reports share most of their stages, and so can share the code that is compiled for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

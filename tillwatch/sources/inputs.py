@@ -131,6 +131,10 @@ class FileInputs(Inputs):
 
     def _read(self, name: str) -> DataFrame:
         spark, folder = self.spark, self.folder
+        if name == "cash_lines":
+            return self.raw_cash()
+        if name == "stacker_rows":
+            return self.raw_stock()
         if name == "receipt_events":
             return folders.scan_receipt_export(spark, f"{folder}/receipts")
         if name == "work_orders":

@@ -39,7 +39,7 @@ def scan_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     if not files:
         return empty_table(spark, INPUT_TABLES["cash_lines"])
     lines, by_file = _raw_lines(spark, files)
-    numbered = by_file.running_sum(lines, {"line_no": "1"})
+    numbered = by_file.running_sum(lines, "line_no", "1")
     return checkpoint(numbered.selectExpr("file_name", "line_no", WITHOUT_FINAL_RETURN))
 
 
@@ -54,13 +54,13 @@ def scan_records(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     lines, by_file = _raw_lines(spark, files)
     lines = lines.selectExpr("*", """regexp_count(line_text, '"') AS quotes""")
     lines = (
-        by_file.running_sum(lines, {"quotes_so_far": "quotes"})
+        by_file.running_sum(lines, "quotes_so_far", "quotes")
         .selectExpr("*", "((quotes_so_far - quotes) & 1) = 0 AS starts_record")
         .where(r"NOT (starts_record AND line_text IN ('', '\r'))")
     )
     joined = rf"listagg(line_text, '\n') WITHIN GROUP (ORDER BY {SLICE}, {POSITION}) AS line_text"
     records = (
-        by_file.running_sum(lines, {"line_no": "int(starts_record)"})
+        by_file.running_sum(lines, "line_no", "int(starts_record)")
         .groupBy("file_name", "line_no")
         .agg(F.expr(joined))
         .selectExpr("file_name", "line_no", WITHOUT_FINAL_RETURN)

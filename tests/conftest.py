@@ -14,6 +14,7 @@ from tillwatch.session import build_session
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows any result that wrongly depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -241,6 +241,12 @@ def test_the_designed_schedule_holds_up_under_later_demand(spark, fleet):
     assert days_exhausted(proposed) < 0.6 * days_exhausted(present)
 
 
+def test_slicing_the_fleet_wide_ranking_changes_no_proposal(spark, odd_fleet):
+    with settings(spark, {MAX_GROUP_ROWS.key: 30}):
+        sliced = scheduling.service_schedule_design(spark, odd_fleet)
+    assert_same(sliced, scheduling.service_schedule_design(spark, odd_fleet))
+
+
 def test_visits_move_from_idle_machines_to_a_busy_one(spark, tmp_path):
     calendar = [
         {

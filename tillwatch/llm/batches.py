@@ -99,5 +99,7 @@ def flat_map(
             for part in _slices(batch.columns, limit):
                 if columns := function(*part):
                     yield record_batch(columns, schema)
+            # Workers are reused, and Arrow would keep its peak from the next task's numpy arrays.
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(apply, fields)

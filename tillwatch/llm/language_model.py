@@ -50,7 +50,7 @@ class Training:
     """``strength`` scales the smoothing. ``shard_tokens`` sizes the shards and changes no score."""
 
     strength: float = 4.0
-    shard_tokens: int = 1_500_000
+    shard_tokens: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -279,4 +279,5 @@ def _unigram_scores(chunks: DataFrame, shared) -> DataFrame:
         f"chunk long, place int, id {chunks.schema['ids'].dataType.elementType.simpleString()}, "
         "held_out boolean, n_tokens long, n_known long, base_score double"
     )
+    chunks = chunks.select("tokens", "chunk", "ids", "training", "lengths")
     return flat_map(chunks, per_text, fields, ONE_ROW)

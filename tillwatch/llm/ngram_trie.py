@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tillwatch.llm.arrays import bounds_of, run_bounds
+from tillwatch.llm.arrays import bounds_of, run_bounds, stable_order
 from tillwatch.llm.elias_fano import EliasFano, encode
 
 
@@ -77,16 +77,20 @@ class Trie:
         For each level, yields the paths that reach it and the codes of their nodes. It stops early
         if no path reaches a level.
         """
-        rows = np.arange(len(paths[0]))
+        # In this order, paths that begin alike share their searches and read nearby memory.
+        rows = stable_order(paths[0] << 16 | paths[min(1, len(paths) - 1)] & 0xFFFF)
         nodes = np.zeros(len(rows), np.int64)
         for (pointers, ids, codes), wanted in zip(self._levels, paths, strict=True):
+            wanted = wanted.take(rows)
+            same = run_bounds(nodes, wanted)
+            nodes, wanted = nodes.take(same[:-1]), wanted.take(same[:-1])
             # A leading 0 shifts the ids by one place, so a range's base is at the range's start.
             first, last = pointers[nodes], pointers[nodes + 1]
-            targets = ids[first] + wanted[rows] + 1
-            places = ids.successor(targets)
-            found = np.flatnonzero(ids[np.minimum(places, last)] == targets)
-            if not len(found):
+            targets = ids[first] + wanted + 1
+            places = np.minimum(ids.successor(targets), last)
+            nodes = np.repeat(np.where(ids[places] == targets, places - 1, -1), np.diff(same))
+            rows, nodes = np.compress(nodes >= 0, rows), np.compress(nodes >= 0, nodes)
+            if not len(rows):
                 return
-            rows, nodes = rows[found], places[found] - 1
             by_code = np.frombuffer(codes, np.uint8).reshape(-1, len(ids) - 1)
             yield rows, [values.take(nodes) for values in by_code]

@@ -16,14 +16,20 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import flat_map
+from tillwatch.llm.arrays import bounds_of
+from tillwatch.llm.batches import even_ranges, flat_map
 from tillwatch.llm.tables import Scratch, ranked
 from tillwatch.llm.varints import pack, unpack
 from tillwatch.llm.words import number_words, split_words
 
+# Large chunks repeat fewer words; once encoded they are cut smaller, to keep tasks' arrays small.
 CHUNK_BYTES = 12 * 1024 * 1024
+CHUNK_TOKENS = 400_000
 UNKNOWN = 0
 
+# Not even the longest possible text has more distinct words than these bits can number.
+_SLOT_BITS = 29
+
 
 def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
@@ -72,9 +78,9 @@ def chunk_texts(texts: DataFrame, scratch: Scratch) -> DataFrame:
         lengths = np.diff(bounds) + 1
         learned = np.repeat(training.to_numpy(zero_copy_only=False), lengths)
         hashes = _word_hashes([b"", *words.cast(pa.binary()).to_numpy(zero_copy_only=False)])
-        lists = [ids, training, lengths, hashes, np.bincount(tokens[learned], minlength=len(hashes))]
-        as_rows = [pa.ListArray.from_arrays([0, len(items)], items) for items in lists]
-        return [pack(tokens, [0, len(tokens)]), *as_rows]
+        counts = np.bincount(tokens[learned], minlength=len(hashes))
+        lists = [ids, training, lengths, hashes, counts]
+        return [pack(tokens, [0, len(tokens)]), *map(_as_row, lists)]
 
     fields = (
         f"tokens binary, ids array<{texts.schema['id'].dataType.simpleString()}>, "
@@ -93,19 +99,29 @@ def rank_words(chunks: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def encode_chunks(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The chunks (tokens, chunk, ids, training, lengths) with the vocabulary's ids as tokens."""
+    """Smaller chunks (tokens, ids, training, lengths, chunk) with the vocabulary's ids as tokens."""
     slots = chunks.selectExpr("chunk", "posexplode(words) AS (slot, word)")
     known = slots.join(vocabulary, "word").groupBy("chunk")
-    known = known.agg(F.collect_list(F.struct("slot", "id")).alias("known"))
-    kept = chunks.select("tokens", "chunk", "ids", "training", "lengths")
-    names = kept.columns
+    known = known.agg(F.expr(f"collect_list(shiftleft(id, {_SLOT_BITS}) | slot) AS known"))
+    lists = ["ids", "training", "lengths"]
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            tokens, bounds = unpack(row["tokens"])
-            slot, word_id = row["known"].flatten().flatten()
+            tokens, _ = unpack(row["tokens"])
+            word_ids, places = np.divmod(row["known"].flatten().to_numpy(), 1 << _SLOT_BITS)
             ids = np.full(tokens.max() + 1, UNKNOWN)
-            ids[slot.to_numpy()] = word_id.to_numpy()
-            yield row.select(names).set_column(0, "tokens", pack(ids.take(tokens), bounds))
+            ids[places] = word_ids
+            texts = [row[name].flatten() for name in lists]
+            bounds = bounds_of(texts[-1].to_numpy())
+            for first, last in even_ranges(np.diff(bounds), CHUNK_TOKENS):
+                some = ids.take(tokens[bounds[first] : bounds[last]])
+                own = (_as_row(values[first:last]) for values in texts)
+                yield pa.record_batch([pack(some, [0, len(some)]), *own], ["tokens", *lists])
+
+    joined = chunks.select("chunk", "tokens", *lists).join(known, "chunk", "left")
+    encoded = joined.mapInArrow(translate, chunks.select("tokens", *lists).schema)
+    return encoded.withColumn("chunk", F.monotonically_increasing_id())
+
 
-    return kept.join(known, "chunk", "left").mapInArrow(translate, kept.schema)
+def _as_row(values: pa.Array | np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)

@@ -20,7 +20,7 @@ NAMES = {
     "gpl": ["the GNU General Public License", "the GNU GPL", "GPL-2.0", "GPL-3.0"],
     "isc": ["the ISC License"],
     "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
-    "mit": ["the MIT License", "MIT"],
+    "mit": ["the MIT License"],
     "mpl": ["the Mozilla Public License", "MPL-2.0"],
     "public-domain": ["CC0 1.0", "the Unlicense"],
 }
@@ -42,6 +42,9 @@ NOTICES = {
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
+        "Licensed under MIT",
+        "License: MIT",
     ],
     "proprietary": [
         "All rights reserved",
@@ -109,6 +112,7 @@ def labelled_paragraphs(
             words = [word for word in chance.choice(FRAMES).split() if "{" in word or chance.random() > 0.05]
             wording = " ".join(words).format(wording)
         elif len(words := wording.split()) > 8:
+            words = words[: chance.randint(8, 2 * len(words))]
             wording = " ".join(word for word in words if chance.random() > 0.1)
         return wording, chance.choice(prose) if prose and chance.random() < 0.4 else "", family
 

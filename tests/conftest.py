@@ -14,7 +14,10 @@ from tillwatch.session import build_session
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # The tests' many short jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time shows any result that wrongly depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",

@@ -30,6 +30,8 @@ CASH_SUBHEADER = ",,5c,,25c,,$1,,,,,,,,,,,$1,$2,$5,$10,$20,$50,$100"
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

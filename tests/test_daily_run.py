@@ -21,7 +21,7 @@ from tests.support import (
     write_inputs,
 )
 from tillwatch import cli
-from tillwatch.fleet import names
+from tillwatch.fleet import FleetSettings, names
 from tillwatch.operators.layouts import STACKER_LAYOUT, WORK_ORDER_LAYOUT
 from tillwatch.operators.rows import MissingColumnError
 from tillwatch.plans import daily
@@ -151,6 +151,29 @@ def test_the_command_line_runs_a_day_from_raw_files(spark, tmp_path, monkeypatch
     cli.main(["backfill", *folders])
     assert "1 day(s)" in capsys.readouterr().out
 
+    tuned = ["--reserve", "lum9=39", "--reserve", "lum10=41", "--capacity", "nickle=300"]
+    result = ["--run-time", "2022-02-07T08:00", "--result", str(tmp_path / "flags")]
+    cli.main(["job", "service_forecast", *folders, *tuned, *result])
+    assert_rows(spark.read.parquet(str(tmp_path / "flags")).select("container"), [("lum10",)])
+
+
+def test_a_trial_publishes_its_own_reports_and_leaves_the_regular_ones(spark, small_fleet, tmp_path):
+    regular = daily.daily_report_cashless(spark, small_fleet, output_dir=str(tmp_path))
+    tried = FleetSettings.tuned(reserves={"lum9": 30, "lum10": 90})
+    changes = daily.fleet_settings_trial(spark, small_fleet, output_dir=str(tmp_path), settings=tried)
+    assert_rows(
+        changes.where("container IN ('lum9', 'lum10')"),
+        [("2221", "lum9", "dropped", 30, 40, None, None), ("2221", "lum10", "kept", 30, 40, 30, 90)],
+    )
+    trial = spark.read.parquet(f"{tmp_path}/settings_trial/daily_report/*/device_class=cashless")
+    assert [report.first().lum9_needs_service for report in (regular, trial)] == [True, False]
+
+
+@pytest.mark.parametrize("values", [{"capacities": {"qtr": 0}}, {"reserves": {"dime": 1}}])
+def test_impossible_settings_are_refused(values):
+    with pytest.raises(ValueError):
+        FleetSettings.tuned(**values)
+
 
 def test_the_command_line_lists_and_runs_single_jobs(
     spark, small_fleet, tmp_path, monkeypatch, capsys

@@ -39,6 +39,14 @@ def test_a_cash_file_that_lacks_a_column_is_reported_and_skipped(spark, caplog):
     assert "cash-on-hand.220207-short.csv" in caplog.text
 
 
+def test_every_incomplete_cash_file_is_reported(spark, caplog):
+    files = [f"cash-on-hand.220207-{number}.csv" for number in range(25)]
+    lines = [{"file_name": name, "line_no": 1, "line_text": "Device"} for name in files]
+    assert feeds.cash_cells(input_frame(spark, "cash_lines", lines)).isEmpty()
+    assert all(name in caplog.text for name in files)
+    assert_rows(spark.read.parquet(caplog.messages[0].rpartition(" ")[2]), zip(files))
+
+
 def test_the_stock_feed_leads_and_the_first_row_wins(spark):
     sent = [(None, "a", 1), (None, "a", 2), ("Quay", "stale", 3), ("Quay", "cash only", 4)]
     cash = feeds.clean_cash(cash_cells(spark, *(cash_line(*cells) for cells in sent)))

@@ -25,16 +25,21 @@ from tests.support import (
     rows_of,
     settings,
 )
+from tillwatch.filesystem import list_files
 from tillwatch.fleet import names
+from tillwatch.operators import groups
 from tillwatch.operators.layouts import LIST_LAYOUTS, STACKER_LAYOUT, WORK_ORDER_LAYOUT
 from tillwatch.operators.rows import MissingColumnError
 from tillwatch.plans.feeds import inbox_readings
-from tillwatch.plans.issues import newest_receipt_export, newest_work_order_export
+from tillwatch.plans.issues import (
+    newest_receipt_export,
+    newest_work_order_export,
+    work_order_lifetimes,
+)
 from tillwatch.schemas import STATUS_TABLE_HEADERS
-from tillwatch.session import MAX_WHOLE_FILE_BYTES
 from tillwatch.sinks.reports import CsvReport
-from tillwatch.sources import folders
-from tillwatch.sources.inputs import read_table
+from tillwatch.sources import folders, text_files
+from tillwatch.sources.inputs import FileInputs, read_table
 
 STOCK_HEADER = csv_line(*STACKER_LAYOUT.columns.values())
 ORDER_HEADER = csv_line(*WORK_ORDER_LAYOUT.columns.values())
@@ -42,7 +47,7 @@ AWKWARD_TEXTS = [" a ", "a,b", '"', '""x', "\\", '\\"', "点検 ⚠", "#a", "\ta
 AWKWARD_TEXTS += ["a\nb", "a\r\n\r\nb", "a\r", "\n", "a b\x85"]
 
 # Files are read in splits of two kibibytes, none of which may depend on another.
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 2048, MAX_WHOLE_FILE_BYTES.key: 0}
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 2048}
 both_ways = pytest.mark.parametrize("splitting", [{}, SMALL_SPLITS], ids=["whole", "split"])
 
 
@@ -95,6 +100,41 @@ def test_the_newest_export_wins_and_ties_go_to_the_smallest_name(spark, tmp_path
     assert_rows(newest_receipt_export(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("scan", [text_files.scan_lines, text_files.scan_records])
+def test_no_row_is_lost_when_the_splits_change_during_a_scan(spark, tmp_path, monkeypatch, scan):
+    lines = [f"row {at}" for at in range(1, 2001)]
+    write(tmp_path / "large.csv", *lines)
+    split_bytes, over_summaries = iter([3001, 5003]), groups.over_summaries
+
+    def then_split_differently(*arguments):
+        summed = over_summaries(*arguments)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(split_bytes))
+        return summed
+
+    monkeypatch.setattr(groups, "over_summaries", then_split_differently)
+    with settings(spark, SMALL_SPLITS):
+        scanned = scan(spark, list_files(spark, str(tmp_path), "*.csv"))
+    assert_rows(scanned.select("line_no", "line_text"), enumerate(lines, start=1))
+
+
+@pytest.mark.parametrize("middle", ["08:00", "[a]:*", "x" * 238], ids=["colon", "glob", "longest"])
+def test_an_export_with_an_odd_name_is_read_and_a_stray_one_is_ignored(spark, tmp_path, middle):
+    newest = f"event-detail.{middle}.csv"
+    for name, modified in {"event-detail.old.csv": 1, newest: 2, "note 08:00.txt": 3}.items():
+        lines = ["Locality,,Date,Event Description", "x,x,x,x", f"Quay,{modified},,"]
+        write(tmp_path / name, *lines, modified=1000 * modified)
+    scanned = newest_receipt_export(spark, str(tmp_path))
+    assert_rows(scanned.select("file_name", "device"), [(newest, "2")])
+
+
+def test_jobs_on_all_exports_read_all_files(spark, tmp_path):
+    for week in (1, 2):
+        path = tmp_path / "work_orders" / f"wm_order{week}.csv"
+        write(path, ORDER_HEADER, "Quay,a,,jam,", modified=week * 7 * 86_400)
+    lifetimes = work_order_lifetimes(spark, FileInputs(spark, str(tmp_path)))
+    assert_rows(lifetimes, [("a", "jam", date(1970, 1, 8), date(1970, 1, 15), 2, None, 7)])
+
+
 def test_no_files_give_no_rows(spark, tmp_path):
     assert inbox_readings(spark, str(tmp_path / "absent"), day(0)).isEmpty()
     assert newest_receipt_export(spark, str(tmp_path)).isEmpty()
@@ -106,8 +146,9 @@ def test_a_missing_header_is_an_error(spark, tmp_path):
         newest_work_order_export(spark, str(tmp_path))
 
 
-def test_a_stray_quote_is_an_error_rather_than_lost_rows(spark, tmp_path):
-    write(tmp_path / "wm_order.csv", ORDER_HEADER, 'a,b,c,12" screen,e', "a,b,c,d,e")
+@pytest.mark.parametrize("line", ['a,b,c,12" screen,e', 'a,b,c,"never closed,e'])
+def test_a_stray_quote_is_an_error_rather_than_lost_rows(spark, tmp_path, line):
+    write(tmp_path / "wm_order.csv", ORDER_HEADER, line, "a,b,c,d,e")
     with pytest.raises(Exception, match="record 2 of wm_order.csv is ill-quoted"):
         newest_work_order_export(spark, str(tmp_path))
 
@@ -149,6 +190,12 @@ def test_an_exported_history_can_be_imported_again(spark, tmp_path):
     assert_same(folders.scan_history(spark, str(tmp_path / "export")).drop("row_id"), exported)
 
 
+def test_a_history_csv_must_have_all_columns(spark, tmp_path):
+    write(tmp_path / "history.csv", csv_line("Service_Day", "Station", "Date", *names()))
+    with pytest.raises(MissingColumnError, match="history.csv"):
+        folders.scan_history(spark, str(tmp_path))
+
+
 def test_a_list_must_exist_and_have_its_headers(spark, tmp_path):
     layout = LIST_LAYOUTS["device_schedule"]
     with pytest.raises(FileNotFoundError):

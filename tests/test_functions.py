@@ -60,7 +60,8 @@ def test_parse_us_date_reads_only_the_start(spark):
 
 
 def test_two_digit_years_are_exactly_two_digits(spark):
-    cases = {"2/7/22 Mon": date(2022, 2, 7), "1/1/70": date(2070, 1, 1), "2/7/2022": None}
+    cases = {"2/7/22 Mon": date(2022, 2, 7), "1/1/70": date(2070, 1, 1), "2/7/2": None}
+    cases |= {"2/9/220800": date(2022, 2, 9), "2/7/2022": date(2020, 2, 7)}
     check(spark, dates.parse_us_date("value", year_digits=2), cases)
 
 

@@ -272,6 +272,28 @@ def test_visits_move_from_idle_machines_to_a_busy_one(spark, tmp_path):
     expected = {"busy": "Mon/Thur", "idle": "Mon. A", "unused": "Mon. A", "silent": "Mon"}
     assert_rows(design, expected.items())
 
+    sparse = write_inputs(
+        tmp_path / "sparse",
+        level_history=[reading(d, at, qtr=1000.0 - at * use[d]) for d in use for at in range(4)],
+        device_schedule=[{"device": "unused", "service_day": "Mon"}],
+        service_calendar=calendar,
+    )
+    design = scheduling.service_schedule_design(spark, sparse)
+    expected = [("unused", "Mon. A", True), ("busy", "Mon. A", True), ("idle", None, False)]
+    assert_rows(design.select("device", "new_service_day", "covered"), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [learning.usage_forecast_model, learning.stockout_risk_model, learning.symptom_classifier],
+    ids=lambda job: job.__name__,
+)
+def test_a_model_job_can_run_again_into_one_output_folder(spark, odd_fleet, tmp_path, job):
+    (tmp_path / "history").write_text("kept")
+    first, second = (job(spark, odd_fleet, output_dir=str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+    assert len(list(tmp_path.glob("models/*"))) == 2 and (tmp_path / "history").exists()
+
 
 @pytest.mark.parametrize(
     "job",

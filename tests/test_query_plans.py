@@ -6,8 +6,10 @@ import re
 
 import pytest
 
-from tests.support import day
+from tests.support import day, settings
+from tillwatch.operators.growth import weekly_usage
 from tillwatch.operators.history import on_dates_of
+from tillwatch.operators.series import sort_series
 from tillwatch.plans import DEFAULT_RUN_TIME, daily, fleet, issues, scheduling, series
 from tillwatch.sources.inputs import TableInputs
 
@@ -64,11 +66,23 @@ def test_jobs_use_no_python_rows_and_only_equi_joins(spark, odd_fleet, plan_of,
 
 
 def test_the_dashboards_long_rows_are_sorted_without_a_shuffle(spark, odd_fleet, plan_of):
-    extract = daily.RunDay(TableInputs(spark, odd_fleet), DEFAULT_RUN_TIME).dashboard_extract()
-    operators, _ = plan_of(extract)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        run = daily.RunDay(TableInputs(spark, odd_fleet), DEFAULT_RUN_TIME)
+        run.issues = run.issues.limit(0)
+        operators, _ = plan_of(run.dashboard_extract())
+    assert "SortMergeJoin" in operators
     assert "Exchange" not in operators[operators.index("Generate") :]
 
 
+def test_kept_series_serve_several_results_without_another_shuffle(spark, odd_fleet, plan_of):
+    shared = daily.RunDay(TableInputs(spark, odd_fleet), DEFAULT_RUN_TIME).dashboard_series
+    with shared.kept():
+        for result in (weekly_usage(shared.changes()), sort_series(shared.changes())):
+            operators, _ = plan_of(result)
+            assert "InMemoryTableScan" in operators
+            assert "Exchange" not in operators[operators.index("Generate") :]
+
+
 @pytest.mark.parametrize("job", [series.container_levels, fleet.busiest_devices])
 def test_rank_limits_apply_before_the_shuffle(spark, odd_fleet, plan_of, job):
     assert re.search(r"row_number\(\), \d, Partial", plan_of(job(spark, odd_fleet))[1])

@@ -7,7 +7,16 @@ from statistics import stdev
 
 import pytest
 
-from tests.support import assert_rows, assert_same, day, frame, input_frame, reading, rows_of
+from tests.support import (
+    assert_rows,
+    assert_same,
+    day,
+    frame,
+    input_frame,
+    reading,
+    rows_of,
+    settings,
+)
 from tillwatch.fleet import SERIES_KEY, Container, Kind, containers_named
 from tillwatch.operators import growth
 from tillwatch.operators.burn import burn_rates
@@ -16,6 +25,7 @@ from tillwatch.operators.levels import container_levels
 from tillwatch.operators.schedule import next_service_dates
 from tillwatch.operators.segments import OutlierRule
 from tillwatch.operators.series import LevelSeries, mask_low_outliers
+from tillwatch.session import MAX_GROUP_ROWS
 from tillwatch.sources.inputs import read_table
 
 # A hopper that runs empty, stays so, is misread once, is refilled and is used again.
@@ -144,3 +154,11 @@ def test_row_order_and_partitioning_change_nothing(spark, odd_fleet):
     history = read_table(spark, odd_fleet, "level_history")
     shuffled = history.repartition(5).sortWithinPartitions("qtr")
     assert_same(LevelSeries(shuffled).changes(), LevelSeries(history).changes())
+
+
+@pytest.mark.parametrize("group_rows", [50_000, 4], ids=["whole", "sliced"])
+def test_a_glitch_is_found_among_huge_changes(spark, group_rows):
+    levels = [-1e10 * at - 100 * (at > 5) for at in range(11)]
+    with settings(spark, {MAX_GROUP_ROWS.key: group_rows}):
+        changes = [row[0] for row in cleaned(series_of(spark, "qtr", levels), "qtr")]
+    assert changes == [None, *[-1e10] * 5, None, *[-1e10] * 4]

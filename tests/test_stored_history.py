@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support import assert_rows, assert_same, day, frame, reading, stock_row, write_inputs
-from tillwatch.plans import history
+from tillwatch.plans import daily, history
 from tillwatch.schemas import LONG, TEXT, schema
 from tillwatch.sinks import tables
 from tillwatch.sources.inputs import TableInputs
@@ -76,8 +76,8 @@ def test_a_stopped_backfill_ends_like_an_unbroken_one(spark, inputs, tmp_path):
     store = history.open_store(spark, output)
     assert history.merge_waiting_days(source, store, max_days=1) == [day(0)]
     assert store.merged_days() == {day(-2)}
-    # This merge stops between writing its rows and recording its day.
-    store.merge(source.feed_readings([day(0)]), days=[])
+    # This merge stops between writing its rows and recording its files.
+    store.merge(source.feed_readings([day(0)]))
 
     resumed = history.history_backfill(spark, inputs, output)
     assert store.merged_days() == {day(-2), day(0)}
@@ -89,3 +89,52 @@ def test_a_second_upsert_of_corrections_changes_nothing(spark, inputs, tmp_path)
     for outcomes in (["updated", "inserted"], ["kept", "kept"]):
         corrected = history.history_corrections_upsert(spark, inputs, str(tmp_path / "out"))
         assert_rows(corrected.select("lum9", "outcome"), zip([90, 70], outcomes, strict=True))
+
+
+def test_backfill_picks_up_files_that_arrive_after_their_day_was_merged(spark, tmp_path):
+    output, delivered = str(tmp_path / "out"), []
+    history.consolidate_history(spark, write_inputs(tmp_path / "empty"), output_dir=output)
+    for device in ("a", "b"):
+        delivered.append(stock_row(f"stacker.220207{device}.csv", 2, None, device, "2/7/2022", "5"))
+        inbox = write_inputs(tmp_path / device, stacker_rows=delivered)
+        merged = history.history_backfill(spark, inbox, output).select("device", "loaded_from")
+        assert_rows(merged, [(row["dev_id"], day(0)) for row in delivered])
+    assert not history.open_store(spark, output).waiting_days(TableInputs(spark, inbox).feed_files())
+
+
+def test_missing_notes_are_zero_for_every_job_after_corrections(spark, tmp_path):
+    stock = [stock_row("stacker.220207.csv", 2, "Quay", "2211", "2/7/2022", "50")]
+    inputs = write_inputs(tmp_path / "in", level_history=[reading("2211", -1)], stacker_rows=stock)
+    output = str(tmp_path / "out")
+    corrected = history.history_corrections_upsert(spark, inputs, output)
+    assert_rows(corrected.select("notes"), [(None,)] * 2)
+    for job in (history.consolidate_history, history.history_backfill):
+        assert_rows(job(spark, inputs, output_dir=output).select("notes"), [(0,)] * 2)
+    daily.daily_run(spark, inputs, output_dir=output)
+    report = spark.read.parquet(f"{output}/daily_report/run_date=2022-02-07/device_class=cash")
+    assert_rows(report.select("notes"), [(0,)])
+
+
+def test_merging_stations_keeps_first_rows_and_sets_the_others_aside(spark, tmp_path):
+    stored = [reading("a", 0, "quay", qtr=1.0), *(reading("a", at, qtr=2.0) for at in (0, 0, -1))]
+    inputs = {
+        "level_history": [*stored, reading(None, None, None), reading(None, None, None)],
+        "device_schedule": [{"device": "a", "station": "Key"}] * 2 + [{"station": "Unheard of"}],
+        "station_aliases": [{"alias_name": "Key", "station": "quay"}],
+    }
+    output = tmp_path / "out"
+    merged = history.history_station_merge(spark, write_inputs(tmp_path, **inputs), str(output))
+    assert_rows(
+        merged.select("row_id", "station", "qtr", "former_station", "source_rows", "scheduled"),
+        [(1, "Quay", 1, "quay", 3, True), (4, "Quay", 2, "Quay", 1, True), (5, *[None] * 3, 2, False)],
+    )
+    set_aside, schedule = (
+        spark.read.parquet(f"{output}/station_merge/{name}/load-*")
+        for name in ("set_aside", "device_schedule")
+    )
+    assert_rows(set_aside.select("row_id", "kept_row_id"), [(2, 1), (3, 1), (6, 5)])
+    assert_rows(schedule.select("station"), zip(["Quay", "Quay", "Unheard of"]))
+
+    inputs["level_history"] = merged.toArrow().to_pylist()
+    again = history.history_station_merge(spark, write_inputs(tmp_path / "again", **inputs))
+    assert again.where("source_rows = 1 AND station <=> former_station").count() == 3

@@ -10,12 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.fleet import BURN_RATE_DAYS, FleetSettings
 from tillwatch.plans import daily, feeds, fleet, history, issues, learning, scheduling, series
 from tillwatch.session import build_session
 from tillwatch.sources.inputs import FileInputs, Inputs, TableInputs
+from tillwatch.streaming.burn_rates import BurnRates
 from tillwatch.streaming.feeds import FeedJoin, HistoryIngest, LatestStock, LowStockAlerts
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.readings import BurnRates, WeeklyStockLevels
+from tillwatch.streaming.readings import WeeklyStockLevels
 from tillwatch.streaming.receipts import ReceiptErrorCounts
 
 STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
@@ -32,7 +34,7 @@ STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``tillwatch.plans`` that work on an input folder, by name."""
+    """The public functions of ``tillwatch.plans`` that work on a source of inputs, by name."""
     return {
         name: function
         for module in (daily, history, feeds, issues, series, fleet, scheduling, learning)
@@ -40,12 +42,18 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if function.__module__ == module.__name__
         and not name.startswith("_")
         and function.__annotations__.get("return") == "DataFrame"
-        and "input_dir" in function.__annotations__
+        and "source" in function.__annotations__
     }
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
-    return (FileInputs if args.raw_files else TableInputs)(spark, args.input)
+    settings = FleetSettings.tuned(dict(args.capacity), dict(args.reserve), args.burn_rate_days)
+    return (FileInputs if args.raw_files else TableInputs)(spark, args.input, settings)
+
+
+def _container_value(text: str) -> tuple[str, float]:
+    name, _, value = text.partition("=")
+    return name, float(value)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,8 +70,9 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if "run_time" in accepted and args.run_time is None:
         raise SystemExit(f"{args.name} needs --run-time")
-    offered = {"run_time": args.run_time, "output_dir": args.output, "model_dir": args.output}
-    result = job(spark, args.input, **{name: offered[name] for name in offered.keys() & accepted})
+    inputs = _inputs(spark, args)
+    offered = {"run_time": args.run_time, "output_dir": args.output, "settings": inputs.settings}
+    result = job(spark, inputs, **{name: offered[name] for name in offered.keys() & accepted})
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -86,8 +95,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         sub.add_argument("--input", required=True, help="the folder with the inputs")
         sub.add_argument("--output", required=run is not _job, help="the folder for what is kept")
-        if run is not _job:
-            sub.add_argument("--raw-files", action="store_true", help="the inputs are CSV files")
+        sub.add_argument("--raw-files", action="store_true", help="the inputs are CSV files")
+        sub.set_defaults(capacity=[], reserve=[], burn_rate_days=BURN_RATE_DAYS)
+        if run in (_daily, _job):
+            per_container = {"action": "append", "type": _container_value, "metavar": "NAME=VALUE"}
+            sub.add_argument("--capacity", help="such as qtr=1200; repeatable", **per_container)
+            sub.add_argument("--reserve", help="such as lum9=150; repeatable", **per_container)
+            sub.add_argument("--burn-rate-days", type=int, help="how far burn rates reach back")
         return sub
 
     sub = command("daily", _daily, "merge one day's feeds and publish all reports")
@@ -96,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("backfill", _backfill, "merge all waiting days of feeds into the history")
     sub.add_argument("--days-per-load", type=int, default=history.DAYS_PER_LOAD)
 
-    sub = command("job", _job, "run one job on Parquet inputs")
+    sub = command("job", _job, "run one job")
     sub.add_argument("name", choices=jobs(), metavar="NAME", help="a name from the list command")
     sub.add_argument("--run-time", **run_time)
     sub.add_argument("--result", help="a new folder for the result; otherwise its top is shown")
@@ -117,4 +131,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
     else:
         logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
         args.run(build_session(), args)

@@ -1,4 +1,4 @@
-"""Listing and marking files on any file system that Spark can reach."""
+"""Listing files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -30,24 +30,22 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return hadoop_path.getFileSystem(settings), hadoop_path
-
-
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
-    """The files, not folders, that match a glob pattern below ``folder``, sorted by path."""
-    file_system, glob = _resolve(spark, f"{literal_path(folder)}/{pattern}")
+    """The files, not folders, that match a glob pattern below ``folder``, sorted by path.
+
+    Folders are listed and names matched afterwards, because Hadoop's own glob search fails on any
+    name with a colon that it comes across. If ``folder`` is a file, it is the only candidate.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    file_system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [file_system.getFileStatus(root)] if file_system.exists(root) else []
+    for part in pattern.split("/"):
+        matching = hadoop.GlobFilter(part)
+        found = [entry for at in found for entry in file_system.listStatus(at.getPath(), matching)]
     files = [
         FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in file_system.globStatus(glob) or ()
+        for status in found
         if status.isFile()
     ]
     return sorted(files, key=lambda file: file.path)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
-    file_system, marker = _resolve(spark, path)
-    file_system.createNewFile(marker)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 from enum import Enum
 
 
@@ -143,3 +144,44 @@ TOLERANCE = 1e-9
 READING_KEY = ("station", "reading_date", "device")
 SERIES_KEY = ("device", "container")
 FILE_ORDER = ("file_name", "line_no")
+
+
+@dataclass(frozen=True)
+class FleetSettings:
+    """What a run can be tuned by: the containers' constants and the reach of the burn rates."""
+
+    containers: tuple[Container, ...] = CONTAINERS
+    burn_rate_days: int = BURN_RATE_DAYS
+
+    @classmethod
+    def tuned(
+        cls,
+        capacities: Mapping[str, float] | None = None,
+        reserves: Mapping[str, float] | None = None,
+        burn_rate_days: int = BURN_RATE_DAYS,
+    ) -> FleetSettings:
+        """The standard settings, with some values replaced by container name."""
+        capacities, reserves = capacities or {}, reserves or {}
+        if unknown := sorted({*capacities, *reserves} - {*names()}):
+            raise ValueError(f"unknown container(s): {', '.join(unknown)}")
+        if not all(0 < value < math.inf for value in capacities.values()):
+            raise ValueError("a capacity must be a positive number")
+        if not all(0 <= value < math.inf for value in [*reserves.values(), burn_rate_days]):
+            raise ValueError("reserves and the burn rates' days must be numbers from 0")
+        containers = (
+            replace(
+                c,
+                capacity=capacities.get(c.name, c.capacity),
+                reserve=reserves.get(c.name, c.reserve),
+            )
+            for c in CONTAINERS
+        )
+        return cls(tuple(containers), burn_rate_days)
+
+    def among(self, wanted: Iterable[Container]) -> tuple[Container, ...]:
+        """Some of the containers, with the constants of these settings."""
+        by_name = {container.name: container for container in self.containers}
+        return tuple(by_name[container.name] for container in wanted)
+
+
+STANDARD_SETTINGS = FleetSettings()

@@ -52,15 +52,26 @@ def is_kind(kind: Kind, containers: Iterable[Container] = CONTAINERS) -> Column:
     return F.col("container").isin([c.name for c in containers if c.kind is kind])
 
 
-def service_threshold(
+def reserve(containers: Iterable[Container] = CONTAINERS) -> Column:
+    """The level that the service rule wants to keep in hand in each row's container."""
+    return container_constant(lambda c: c.reserve, containers)
+
+
+def expected_use(
     days: Column, daily_use: Column, containers: Sequence[Container] = CONTAINERS
 ) -> Column:
-    """The level that a container needs now: its reserve plus the use until the next visit.
+    """The use until the next visit that the service rule allows for.
 
     Stock slots back each other up, so they need only their reserve, and neither a rate nor a visit.
     """
-    expected_use = F.when(is_kind(Kind.STOCK, containers), 0.0).otherwise(days * daily_use)
-    return expected_use + container_constant(lambda c: c.reserve, containers)
+    return F.when(is_kind(Kind.STOCK, containers), 0.0).otherwise(days * daily_use)
+
+
+def service_threshold(
+    days: Column, daily_use: Column, containers: Sequence[Container] = CONTAINERS
+) -> Column:
+    """The level that a container needs now: its reserve plus the use until the next visit."""
+    return expected_use(days, daily_use, containers) + reserve(containers)
 
 
 def falls_short(amount: Column, needed: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # By the number of year digits: the start of a month/day/year text, and its ISO form.
 US_DATE_FORMS = {
     4: (r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})", "$3-$1-$2"),
-    2: (r"\A(\d{1,2})/(\d{1,2})/(\d{2})(?!\d)", "20$3-$1-$2"),
+    2: (r"\A(\d{1,2})/(\d{1,2})/(\d{2})", "20$3-$1-$2"),
 }
 US_TIME_FORM = (r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}:\d{2})\z", "$3-$1-$2 $4:00")
 

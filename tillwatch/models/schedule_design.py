@@ -7,10 +7,12 @@ order of exhausted days saved per added visit, until the visits of today's sched
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import TOLERANCE
+from tillwatch.fleet import CONTAINERS, TOLERANCE, Container
 from tillwatch.functions.containers import container_constant
 from tillwatch.operators.groups import find_crowded, over_groups
 from tillwatch.operators.rows import broadcast_if_small, dedup_keep_first
@@ -39,10 +41,12 @@ def _label_visits(calendar: DataFrame) -> DataFrame:
     )
 
 
-def _exhausted_days(rates: DataFrame, visits: DataFrame) -> DataFrame:
+def _exhausted_days(
+    rates: DataFrame, visits: DataFrame, containers: Sequence[Container]
+) -> DataFrame:
     """The container-days that each machine would spend exhausted under each label."""
     gap_counts = visits.groupBy("service_day", "gap").count()
-    supply = container_constant(lambda container: container.capacity - container.exhausted_at)
+    supply = container_constant(lambda c: c.capacity - c.exhausted_at, containers)
     return (
         rates.withColumn("gaps", visits.agg(F.collect_set("gap")).scalar())
         .withColumn("supply", supply)
@@ -98,16 +102,20 @@ def _station_labels(machines: DataFrame, visits: DataFrame, labels: DataFrame) -
 
 
 def _choose(options: DataFrame, budget: int) -> DataFrame:
-    """One option per machine, by the greedy rule for a knapsack of ``budget`` visits."""
+    """At most one option per machine, by the greedy rule for a knapsack of ``budget`` visits.
+
+    If the budget can't cover all machines, those that are served now come first, then the neediest.
+    """
     machine = Window.partitionBy("device")
     # An option is worth the least that it saves per added visit over any cheaper option.
     savings = """transform(filter(rivals, rival -> rival.visits < visits),
                            rival -> (rival.exhausted - exhausted) / (visits - rival.visits))"""
-    order = ["rank", "device", "visits", "exhausted", "service_day"]
+    order = ["rank", "priority", "device", "visits", "exhausted", "service_day"]
     granted_before = machine.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     steps = checkpoint(
         options.withColumn("rivals", F.collect_list(F.struct("visits", "exhausted")).over(machine))
         .withColumn("rank", F.expr(f"-coalesce(array_min({savings}), double('inf'))"))
+        .withColumn("priority", F.expr("(current_day IS NULL, -array_max(rivals.exhausted))"))
         .where(F.col("rank") < -TOLERANCE)
         .withColumn("held", F.max("visits").over(granted_before))
         .withColumn("fleet", F.lit(0))
@@ -120,18 +128,22 @@ def _choose(options: DataFrame, budget: int) -> DataFrame:
         order,
         lambda rows, fleet: fleet.running_sum(rows, "spent", added_visits),
         find_crowded(steps, ["fleet"]),
-    ).where(f"held IS NULL OR spent <= {budget}")
+    ).where(f"spent <= {budget}")
     return dedup_keep_first(granted, ["device"], [F.desc("visits"), "exhausted", "service_day"])
 
 
 def design_schedule(
-    rates: DataFrame, stations: DataFrame, schedule: DataFrame, calendar: DataFrame
+    rates: DataFrame,
+    stations: DataFrame,
+    schedule: DataFrame,
+    calendar: DataFrame,
+    containers: Sequence[Container] = CONTAINERS,
 ) -> DataFrame:
     """One row per machine with its present and its proposed label, and what each means per week.
 
     ``stations`` has the (``device``, ``station``) of every machine that has reported. Machines
-    without burn rates keep their cadence. Every machine gets a label, so visits can grow only if
-    today's schedule has fewer than the sparsest cadence needs for all.
+    without burn rates keep their cadence. The visits never exceed today's. Where these are too few
+    for all machines even at the sparsest cadence, the rest get no label and ``covered`` is false.
     """
     visits = _label_visits(calendar)
     labels = visits.groupBy("service_day", "cadence").agg(F.count("*").alias("visits"))
@@ -141,20 +153,19 @@ def design_schedule(
         _machines(stations, schedule, labels).withColumn("site", F.coalesce("station", "device"))
     )
     by_label = "map_from_entries(collect_list((service_day, exhausted))) AS exhausted_by_label"
-    outcomes = _exhausted_days(rates, visits).groupBy("device").agg(F.expr(by_label))
+    outcomes = _exhausted_days(rates, visits, containers).groupBy("device").agg(F.expr(by_label))
+    rated = checkpoint(machines.join(outcomes, "device", "left"))
     options = (
-        machines.join(broadcast_if_small(_station_labels(machines, visits, labels)), "site")
-        .join(outcomes, "device", "left")
+        rated.join(broadcast_if_small(_station_labels(machines, visits, labels)), "site")
         .where("exhausted_by_label IS NOT NULL OR coalesce(cadence = current_cadence, true)")
         .withColumn("exhausted", F.expr("coalesce(exhausted_by_label[service_day], 0)"))
-        .withColumn("new_exhausted", F.expr("exhausted_by_label[service_day]"))
-        .withColumn("current_exhausted", F.expr("exhausted_by_label[current_day]"))
         .drop("exhausted_by_label")
     )
     budget = machines.agg(F.sum("current_visits")).first()[0] or 0
     weeks = visits.agg(F.expr("(datediff(max(visit_date), min(visit_date)) + 1) / 7")).scalar()
+    chosen = _choose(options, budget).select("device", *labels.columns)
     return (
-        _choose(options, budget)
+        rated.join(chosen, "device", "left")
         .withColumn("weeks", weeks)
         .selectExpr(
             "device",
@@ -163,8 +174,9 @@ def design_schedule(
             "cadence AS new_cadence",
             "service_day AS new_service_day",
             "coalesce(current_visits, 0) / weeks AS current_visits_per_week",
-            "visits / weeks AS new_visits_per_week",
-            "current_exhausted / weeks AS current_exhausted_days_per_week",
-            "new_exhausted / weeks AS new_exhausted_days_per_week",
+            "coalesce(visits, 0) / weeks AS new_visits_per_week",
+            "exhausted_by_label[current_day] / weeks AS current_exhausted_days_per_week",
+            "exhausted_by_label[service_day] / weeks AS new_exhausted_days_per_week",
+            "service_day IS NOT NULL AS covered",
         )
     )

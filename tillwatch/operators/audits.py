@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import CASH, SERIES_KEY, names
+from tillwatch.fleet import CASH, CONTAINERS, SERIES_KEY, Container, names
 from tillwatch.functions.containers import is_finite
 from tillwatch.operators.levels import unpivot_containers
 from tillwatch.operators.rows import broadcast_if_small, dedup_keep_first, named_sql
@@ -47,7 +49,9 @@ def profile_history(history: DataFrame) -> DataFrame:
     )
 
 
-def miscalibrated_containers(readings: DataFrame) -> DataFrame:
+def miscalibrated_containers(
+    readings: DataFrame, containers: Sequence[Container] = CONTAINERS
+) -> DataFrame:
     """The series with readings that the capacity filter throws away, and how far off they are."""
     known = readings.where("device IS NOT NULL")
     # With a machine's rows together, their twelvefold expansion sums up before it is shuffled.
@@ -60,7 +64,7 @@ def miscalibrated_containers(readings: DataFrame) -> DataFrame:
         "last_bad_date": "max(IF(excess > 0, reading_date, NULL))",
     }
     return (
-        unpivot_containers(together)
+        unpivot_containers(together, containers)
         .selectExpr("*", "IF(is_vault, -level_raw, level_raw - capacity) AS excess")
         .where(is_finite("excess"))
         .groupBy(*SERIES_KEY)

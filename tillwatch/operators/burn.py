@@ -71,13 +71,13 @@ def with_rolling_rates(changes: DataFrame, days: int = BURN_RATE_DAYS) -> DataFr
     )
 
 
-def rolling_burn_rates(series: LevelSeries, days: int = BURN_RATE_DAYS) -> DataFrame:
+def rolling_burn_rates(series: LevelSeries) -> DataFrame:
     """Each series' burn rate as of every date on which it has a level."""
-    rates = series.apply(lambda changes, _: with_rolling_rates(changes, days))
+    rates = series.apply(lambda changes, _: with_rolling_rates(changes, series.burn_rate_days))
     return rates.drop("level", "exhausted")
 
 
-def days_until_exhausted(series: LevelSeries, days: int = BURN_RATE_DAYS) -> DataFrame:
+def days_until_exhausted(series: LevelSeries) -> DataFrame:
     """Each series' latest level, what is usable of it, and the days that will last."""
     latest_first = "(-unix_date(reading_date), station IS NULL, station)"
     reading = "struct(station, reading_date, level, greatest(level - exhausted_at, 0) AS usable)"
@@ -87,7 +87,7 @@ def days_until_exhausted(series: LevelSeries, days: int = BURN_RATE_DAYS) -> Dat
     }
     changes = series.apply(lambda rows, _: dated_readings(rows))
     return (
-        _with_recent_use(changes, series.latest_date, days)
+        _with_recent_use(changes, series.latest_date, series.burn_rate_days)
         .groupBy(*SERIES_KEY)
         .agg(*named_sql(summary))
         .select(*SERIES_KEY, "latest.*", "daily_mean_level")

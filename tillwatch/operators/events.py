@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import READING_KEY, SERIES_KEY, Kind
+from tillwatch.fleet import CONTAINERS, READING_KEY, SERIES_KEY, Container, Kind
 from tillwatch.functions.containers import exhausted_at, is_kind
 from tillwatch.operators.groups import Groups
 from tillwatch.operators.history import dated_readings
@@ -31,12 +33,13 @@ def refill_events(series: LevelSeries) -> DataFrame:
     return series.apply(_refills)
 
 
-def masked_changes(changes: DataFrame) -> DataFrame:
+def masked_changes(changes: DataFrame, containers: Sequence[Container] = CONTAINERS) -> DataFrame:
     """The changes that the burn rates leave out, in units or in percent, and why.
 
     A change of zero is a stall only at the empty level; any other masked change is a glitch.
     """
-    stalled = (F.col("level_diff") == 0) & (F.col("level") == exhausted_at()) & ~is_kind(Kind.VAULT)
+    at_empty = (F.col("level") == exhausted_at(containers)) & ~is_kind(Kind.VAULT, containers)
+    stalled = (F.col("level_diff") == 0) & at_empty
     return (
         changes.where("level_diff IS NOT NULL")
         .select(

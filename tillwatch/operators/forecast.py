@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import DEVICE_CLASSES, SERIES_KEY, DeviceClass, Kind, names
+from tillwatch.fleet import (
+    CONTAINERS,
+    DEVICE_CLASSES,
+    SERIES_KEY,
+    Container,
+    DeviceClass,
+    Kind,
+    names,
+)
 from tillwatch.functions.containers import (
     capacity,
     device_class,
@@ -27,10 +35,10 @@ PICK_LIST_KEY = ("device_class", "container")
 
 def service_outlook(series: LevelSeries, schedule: DataFrame, next_dates: DataFrame) -> DataFrame:
     """Every level on the fleet's newest date, with its next visit and the level it needs."""
-    anchor = series.latest_date
+    anchor, reach = series.latest_date, series.burn_rate_days
 
     def latest_with_rates(changes: DataFrame, groups: Groups) -> DataFrame:
-        recent = attach_burn_rates(changes.where(is_recent(anchor)), groups, anchor)
+        recent = attach_burn_rates(changes.where(is_recent(anchor, reach)), groups, anchor, reach)
         return latest_snapshot(recent, anchor)
 
     latest = attach_schedule(series.apply(latest_with_rates), schedule)
@@ -71,6 +79,23 @@ def flag_changes(outlook: DataFrame, earlier_outlook: DataFrame) -> DataFrame:
     )
 
 
+def compare_forecasts(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each series that either forecast flags: ``added``, ``dropped`` or ``kept``.
+
+    Each side gives its lowest level and greatest threshold, or nulls if it doesn't flag the series.
+    """
+    sides, figures = [], []
+    for side, rows in {"old": old, "new": new}.items():
+        level, threshold = f"{side}_level", f"{side}_threshold"
+        sides.append(rows.selectExpr(*SERIES_KEY, f"level AS {level}", f"threshold AS {threshold}"))
+        figures += [F.min(level).alias(level), F.max(threshold).alias(threshold)]
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    status = """CASE WHEN old_level IS NULL THEN 'added' WHEN new_level IS NULL THEN 'dropped'
+                     ELSE 'kept' END AS status"""
+    compared = both.groupBy(*SERIES_KEY).agg(*figures)
+    return compared.selectExpr(*SERIES_KEY, status, *compared.columns[len(SERIES_KEY) :])
+
+
 def with_report_position(
     df: DataFrame, classes: Sequence[DeviceClass] = DEVICE_CLASSES
 ) -> DataFrame:
@@ -118,13 +143,14 @@ def pick_list_pages(forecast: DataFrame, page_size: int = 50) -> DataFrame:
     return _pick_lists(over_groups(flagged, PICK_LIST_KEY, ["device"], with_page, crowded), "page")
 
 
-def visit_loads(forecast: DataFrame) -> DataFrame:
+def visit_loads(forecast: DataFrame, containers: Sequence[Container] = CONTAINERS) -> DataFrame:
     """The units to bring or take away per visit, station and container."""
     visit = ["next_service_date", "station", "container"]
-    task = F.when(is_kind(Kind.VAULT), "collect").otherwise("refill")
+    task = F.when(is_kind(Kind.VAULT, containers), "collect").otherwise("refill")
+    units = F.sum(capacity(containers) - F.col("level"))
     return (
         forecast.select(*visit, "device", "level")
         .distinct()
         .groupBy(*visit, task.alias("task"))
-        .agg(F.count("*").alias("devices"), F.sum(capacity() - F.col("level")).alias("units"))
+        .agg(F.count("*").alias("devices"), units.alias("units"))
     )

@@ -72,7 +72,8 @@ class SlicedGroups(Groups):
     """Groups of any size, cut into runs of adjacent rows.
 
     Rows carry ``SLICE``, which orders a group's slices, and ``POSITION``, which orders a slice's
-    rows. No task sees more of a group than whole slices, or a bounded number of their summaries.
+    rows. The rows are read more than once, so their slices must come from a checkpoint.
+    No task sees more of a group than whole slices, or a bounded number of their summaries.
     """
 
     keys: Sequence[str]
@@ -93,7 +94,8 @@ class SlicedGroups(Groups):
 
         carried = self._across_slices(df, f"sum({value})", sum_before)
         within = self._within_slices.running_sum(df, name, value)
-        return self._combine(within, carried, name, f"{name} + _carried")
+        lost = "raise_error('the slices of a group changed while it was being summed')"
+        return self._combine(within, carried, name, f"{name} + coalesce(_carried, {lost})")
 
     def totals(self, df: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
         totals = df.groupBy(*self.keys).agg(*named_sql(aggregates))

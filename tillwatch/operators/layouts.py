@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import FILE_ORDER
 from tillwatch.functions.text import cell_at, csv_cells, is_csv_record
 from tillwatch.operators.rows import MissingColumnError, broadcast_within_limit, total_bytes
-from tillwatch.session import checkpoint
+from tillwatch.schemas import STATUS_TABLE, STATUS_TABLE_HEADERS
+from tillwatch.session import checkpoint, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-FILES_NAMED_IN_MESSAGE = 20
-
 
 @dataclass(frozen=True)
 class Blank:
@@ -94,6 +93,9 @@ WORK_ORDER_LAYOUT = Layout(
         "detailed_description": "Detailed description",
     },
 )
+HISTORY_LAYOUT = Layout(
+    "history", {name: STATUS_TABLE_HEADERS.get(name, name) for name in STATUS_TABLE.names}
+)
 
 # The hand-kept lists, by the name of their table.
 LIST_LAYOUTS = {
@@ -142,17 +144,21 @@ def read_layout(lines: DataFrame, layout: Layout, skip_incomplete: bool = False)
     """Turn (``file_name``, ``line_no``, ``line_text``) into the layout's columns, as raw text.
 
     Header rows, empty lines and ill-quoted lines give no row. A file that lacks a column is an
-    error, or with ``skip_incomplete`` is logged and left out.
+    error, or with ``skip_incomplete`` is logged and left out. Either way, all such files are listed
+    in a table whose path the message gives.
     """
     positions = column_positions(lines, layout)
     size, incomplete = positions.agg(total_bytes(positions), F.count_if(~F.col("complete"))).first()
     if incomplete:
         files = positions.where("NOT complete").select("file_name").orderBy("file_name")
-        named = ", ".join(row.file_name for row in files.take(FILES_NAMED_IN_MESSAGE))
-        message = f"{incomplete} {layout.feed} file(s) lack a column in their header: {named}"
+        report = scratch_folder(lines.sparkSession, "incomplete-files")
+        files.write.parquet(report)
+        message = f"{incomplete} {layout.feed} file(s) lack a column; they are listed in {report}"
         if not skip_incomplete:
-            raise MissingColumnError(message)
-        logger.warning("%s; they are skipped", message)
+            raise MissingColumnError(f"{message}, starting with {files.first().file_name}")
+        logger.warning(message)
+        for file in files.toLocalIterator():
+            logger.warning("skipping %s", file.file_name)
 
     return (
         lines.where(f"line_no > {layout.header_rows} AND line_text != ''")

@@ -29,17 +29,19 @@ def current_stations(history: DataFrame) -> DataFrame:
 
 def latest_status(history: DataFrame) -> DataFrame:
     """Each machine's latest reading, how long it has reported and how long it has been silent."""
-    reporting = (
+    first_stored = F.min_by(F.struct("station", "reading_date", *names()), "row_id")
+    summary = {
+        "latest": "max_by(reading, reading_date)",
+        "first_date": "min(reading_date)",
+        "days_reported": "count(*)",
+    }
+    return (
         dated_readings(history)
+        .groupBy("device", "reading_date")
+        .agg(first_stored.alias("reading"))
         .groupBy("device")
-        .agg(
-            F.min("reading_date").alias("first_date"),
-            F.count_distinct("reading_date").alias("days_reported"),
-        )
-    )
-    return (
-        latest_readings(history)
-        .join(reporting, "device")
+        .agg(*named_sql(summary))
+        .select("*", "latest.*")
         .select(
             "device",
             F.coalesce(device_class(), F.lit(OTHER_CLASS)).alias("device_class"),

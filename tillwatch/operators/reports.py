@@ -15,7 +15,7 @@ from tillwatch.operators.burn import RATE_STATISTICS, attach_burn_rates
 from tillwatch.operators.issues import RECEIPT_ISSUE, WORK_ORDER_ISSUE
 from tillwatch.operators.levels import LEVEL_COLUMNS
 from tillwatch.operators.rows import broadcast_if_small, named_sql, with_sql
-from tillwatch.operators.schedule import attach_schedule
+from tillwatch.operators.schedule import attach_schedule, expand_service_days
 from tillwatch.operators.series import LevelSeries, sort_series
 
 
@@ -97,12 +97,12 @@ def append_issues(levels: DataFrame, issues: DataFrame) -> DataFrame:
 def dashboard_extract(series: LevelSeries, schedule: DataFrame, issues: DataFrame) -> DataFrame:
     """Every cleaned level with its series' burn rates, in series order, followed by the issues.
 
-    This table is twelve times as long as the history. Machines are spread by range from the start,
-    so that while the schedule is small enough to broadcast, the long rows are never shuffled.
+    This table is twelve times as long as the history, so its rows are never shuffled: ``series``
+    must carry ``service_days`` from ``attach_service_days``, and should be spread by range.
     """
-    with_rates = partial(attach_burn_rates, anchor=series.latest_date)
+    with_rates = partial(attach_burn_rates, anchor=series.latest_date, days=series.burn_rate_days)
     columns = [*LEVEL_COLUMNS, "level_diff_clean", "pct_diff_clean", *RATE_STATISTICS]
-    levels = attach_schedule(series.apply(with_rates, by_range=True).select(*columns), schedule)
-    return append_issues(sort_series(levels), attach_schedule(issues, schedule)).select(
+    levels = sort_series(series.apply(with_rates).select(*columns, "service_days"))
+    return append_issues(expand_service_days(levels), attach_schedule(issues, schedule)).select(
         *columns, "issue", "description", "date_service", "service_day"
     )

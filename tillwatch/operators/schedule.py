@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.fleet import CADENCES, CUTOFF_HOUR
 from tillwatch.functions.dates import parse_us_date
-from tillwatch.operators.rows import broadcast_if_small
 
 
 def unpivot_calendar(calendar: DataFrame, cadences: Sequence[str] = CADENCES) -> DataFrame:
@@ -54,6 +53,23 @@ def attach_schedule(df: DataFrame, schedule: DataFrame) -> DataFrame:
     return df.join(schedule, ["station", "device"], "left").select("service_day", *df.columns)
 
 
+def attach_service_days(df: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Like ``attach_schedule``, but list each label and its number of rows as ``service_days``.
+
+    No row is multiplied until ``expand_service_days``, which needs no join.
+    """
+    labels = schedule.groupBy("station", "device", "service_day").count()
+    listed = F.collect_list(F.struct("service_day", "count")).alias("service_days")
+    return df.join(labels.groupBy("station", "device").agg(listed), ["station", "device"], "left")
+
+
+def expand_service_days(df: DataFrame) -> DataFrame:
+    """One row per schedule row in ``service_days``, or a single one with a null ``service_day``."""
+    labelled = df.selectExpr("*", "inline_outer(service_days) AS (service_day, _rows)")
+    repeated = labelled.selectExpr("*", "explode_outer(array_repeat(0, int(_rows))) AS _copy")
+    return repeated.drop("service_days", "_rows", "_copy")
+
+
 def attach_device_info(df: DataFrame, schedule: DataFrame) -> DataFrame:
     """Add the ``station`` and ``service_day`` of every schedule row of the machine."""
     return df.join(schedule, "device", "left")
@@ -61,4 +77,4 @@ def attach_device_info(df: DataFrame, schedule: DataFrame) -> DataFrame:
 
 def attach_next_service(df: DataFrame, next_dates: DataFrame) -> DataFrame:
     """Add each label's ``next_service_date`` from ``next_service_dates``."""
-    return df.join(broadcast_if_small(next_dates), "service_day", "left")
+    return df.join(next_dates, "service_day", "left")

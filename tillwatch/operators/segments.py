@@ -25,8 +25,12 @@ from tillwatch.operators.levels import (
 )
 from tillwatch.operators.rows import broadcast_if_small, join_null_safe
 
-# What the outlier rule needs to know of a series' changes. A stall adds to neither of the sums.
-MOMENTS = ("changes", "unstalled_changes", "change_sum", "change_squares")
+# What the outlier rule needs to know of a series' changes. The spread is the sum of the unstalled
+# changes' squared distances from their mean, which unlike plain squares keeps its precision.
+MOMENTS = ("changes", "unstalled_changes", "change_sum", "change_spread")
+
+# Columns of a reading, beside the containers, that its levels keep.
+READING_DETAILS = ("reading_date", "station")
 
 
 @dataclass(frozen=True)
@@ -42,55 +46,62 @@ class OutlierRule:
 
     def floor(self, count: str, unit: str) -> str:
         """SQL for the lowest sound change, or null. ``min_deviation`` is measured in ``unit``."""
-        spread = f"greatest(change_squares - change_sum * change_sum / {count}, 0)"
+        # The stalls among ``count`` are a second group of changes, all of them zero.
+        stalls = f"({count} - unstalled_changes) / {count} / greatest(unstalled_changes, 1)"
+        spread = f"(change_spread + {stalls} * change_sum * change_sum)"
         deviation = f"nanvl(sqrt({spread} / ({count} - 1)), 0)"
         return f"""CASE WHEN {count} < 2 THEN NULL
                         WHEN {deviation} > {self.min_deviation}D * {unit}
                         THEN change_sum / {count} - {self.deviations}D * {deviation} END"""
 
 
-def pack(readings: DataFrame, containers: Sequence[Container]) -> DataFrame:
-    """One row per machine, ``SLICE`` and container, with the first reading of each key in order.
+def gather(readings: DataFrame, containers: Sequence[Container], carried: Sequence[str]) -> DataFrame:
+    """One row per machine and ``SLICE``, whose columns list the first reading of each key in order.
 
-    ``dates``, ``stations`` and ``level_raw`` cover all those readings. ``levels`` holds the
-    possible levels and ``places`` the reading that each is from. The caller bounds a slice's size.
+    ``carried`` names further columns to keep. The caller bounds a slice's size.
     """
-    order = ", ".join(f"{name} IS NULL, {name}" for name in ("reading_date", "station", "row_id"))
+    order = ", ".join(f"{name} IS NULL, {name}" for name in (*READING_DETAILS, "row_id"))
     is_repeat = "r.reading_date <=> rs[at - 1].reading_date AND r.station <=> rs[at - 1].station"
-    keys = ["device", SLICE]
-    machines = (
+    keys, values = ["device", SLICE], [*carried, *names(containers)]
+    return (
         readings.groupBy(*keys)
-        .agg(F.expr(f"collect_list(struct({order}, {', '.join(names(containers))})) AS rs"))
+        .agg(F.expr(f"collect_list(struct({order}, {', '.join(values)})) AS rs"))
         .selectExpr(*keys, "sort_array(rs) AS rs")
         .selectExpr(*keys, f"filter(rs, (r, at) -> at = 0 OR NOT ({is_repeat})) AS rs")
-        .selectExpr(
-            *keys,
-            "rs.reading_date AS dates",
-            "rs.station AS stations",
-            *(f"rs.{name}" for name in names(containers)),
-        )
+        .selectExpr(*keys, *(f"rs.{name}" for name in (*READING_DETAILS, *values)))
     )
+
+
+def pack(machines: DataFrame, containers: Sequence[Container]) -> DataFrame:
+    """One segment per row of ``gather`` and container.
+
+    ``level_raw`` covers all readings. ``levels`` holds the possible levels and ``places`` the
+    reading that each is from.
+    """
+    keep = [name for name in machines.columns if name not in names(containers)]
     oriented = f"transform(level_raw, raw -> {remaining_capacity('raw')})"
-    everywhere = "sequence(0, size(dates) - 1)"
+    everywhere = "sequence(0, size(level_raw) - 1)"
     possible = f"filter({everywhere}, at -> {within_capacity('oriented[at]')})"
     # The two conditions only skip loops that would change nothing.
     return (
-        unpivot_containers(machines, containers, [*keys, "dates", "stations"])
+        unpivot_containers(machines, containers, keep)
         .selectExpr("*", f"IF(is_vault, {oriented}, level_raw) AS oriented")
         .selectExpr("*", f"filter(oriented, level -> {within_capacity('level')}) AS levels")
-        .selectExpr("*", f"IF(size(levels) = size(dates), {everywhere}, {possible}) AS places")
+        .selectExpr("*", f"IF(size(levels) = size(level_raw), {everywhere}, {possible}) places")
     )
 
 
 def _with_moments(segments: DataFrame) -> DataFrame:
     change = f"IF({is_stalled('later', 'earlier')}, NULL, later - earlier)"
     changes = f"zip_with(levels, slice(levels, 2, size(levels)), (earlier, later) -> {change})"
+    total = "(try_element_at(levels, -1) - get(levels, 0))"
+    distance = f"(change - {total} / size(unstalled))"
     return segments.selectExpr("*", f"array_compact({changes}) AS unstalled").selectExpr(
         "*",
         "greatest(size(levels) - 1, 0) AS changes",
         "size(unstalled) AS unstalled_changes",
-        "try_element_at(levels, -1) - get(levels, 0) AS change_sum",
-        "aggregate(unstalled, 0D, (total, change) -> total + change * change) AS change_squares",
+        f"{total} AS change_sum",
+        f"aggregate(unstalled, 0D, (sum, change) -> sum + pow({distance}, 2)) AS change_spread",
     )
 
 
@@ -104,20 +115,23 @@ def _across_seams(ends: DataFrame, series: Groups) -> DataFrame:
     """Sum the segments' own moments and those of the change from each segment to the next."""
     seam = "(first_level - before.level)"
     stalled = is_stalled("first_level", "before.level")
-    at_seam = {
-        "changes": f"int({seam} IS NOT NULL)",
-        "unstalled_changes": f"int({seam} IS NOT NULL AND NOT {stalled})",
-        "change_sum": f"coalesce({seam}, 0)",
-        "change_squares": f"coalesce({seam} * {seam}, 0)",
+    counts = f"({seam} IS NOT NULL AND NOT {stalled})"
+    sums = {
+        "changes": f"sum(own.changes + int({seam} IS NOT NULL))",
+        "unstalled_changes": f"sum(own.unstalled_changes + int({counts}))",
+        "change_sum": f"sum(own.change_sum + coalesce({seam}, 0))",
     }
-    sums = {moment: f"sum(own.{moment} + {at_seam[moment]})" for moment in MOMENTS}
-    return series.totals(series.previous(ends, "before", "last_point"), sums)
+    mean = "try_divide({0}change_sum, {0}unstalled_changes)".format
+    apart = f"coalesce(own.unstalled_changes * pow({mean('own.')} - {mean('')}, 2), 0)"
+    spread = f"sum(own.change_spread + {apart} + IF({counts}, pow({seam} - {mean('')}, 2), 0))"
+    summed = series.totals(series.previous(ends, "before", "last_point"), sums)
+    return series.totals(summed, {"change_spread": spread})
 
 
 def link(segments: DataFrame) -> DataFrame:
     """Complete the segments of sliced series with the level ``before`` and the series' moments."""
     key = [*SERIES_KEY, SLICE]
-    last = "struct(element_at(levels, -1) AS level, dates[element_at(places, -1)] AS day)"
+    last = "struct(element_at(levels, -1) AS level, reading_date[element_at(places, -1)] AS day)"
     ends = _with_moments(segments).selectExpr(
         *key,
         "is_vault",
@@ -130,41 +144,51 @@ def link(segments: DataFrame) -> DataFrame:
     return join_null_safe(segments, broadcast_if_small(links), key, "left")
 
 
-def unpack(segments: DataFrame, rule: OutlierRule) -> DataFrame:
-    """One row per level of completed segments, with its change and its ``POSITION``.
+def with_floors(series: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Add the lowest sound changes to rows with the ``MOMENTS`` of their series and a capacity.
 
     A stall is masked in units only; the change in percent keeps it as a day without use. So the two
     changes have different statistics, and each has its own floor.
     """
-    constants = [*SERIES_KEY, "capacity", "exhausted_at", SLICE, POSITION]
+    return series.selectExpr(
+        "*",
+        f"{rule.floor('unstalled_changes', unit='1')} AS units_floor",
+        f"{rule.floor('changes', unit='capacity / 100')} AS pct_floor",
+    )
+
+
+def cleaned_changes() -> list[str]:
+    """SQL for the change from ``previous_level`` to ``level``, and for its two masked forms."""
     diff = "level - previous_level"
     pct_diff = f"{pct_remaining('level')} - {pct_remaining('previous_level')}"
     stalled = is_stalled("level", "previous_level")
+    return [
+        f"{diff} AS level_diff",
+        f"IF({stalled} OR {diff} < units_floor, NULL, {diff}) AS level_diff_clean",
+        f"IF({diff} < pct_floor, NULL, {pct_diff}) AS pct_diff_clean",
+    ]
+
+
+def unpack(segments: DataFrame, rule: OutlierRule, carried: Sequence[str]) -> DataFrame:
+    """One row per level of completed segments, with its change and its ``POSITION``."""
+    constants = [*SERIES_KEY, "is_vault", "capacity", "exhausted_at", SLICE, POSITION]
     # A plain explode would make Spark test the array for emptiness, and so compute it twice.
     return (
-        segments.selectExpr(
-            "*",
-            f"{rule.floor('unstalled_changes', unit='1')} AS units_floor",
-            f"{rule.floor('changes', unit='capacity / 100')} AS pct_floor",
-        )
+        with_floors(segments, rule)
         .selectExpr("*", f"posexplode_outer(levels) AS ({POSITION}, level)")
         .where("level IS NOT NULL")
         .selectExpr(
             "*",
             f"IF({POSITION} = 0, before.level, levels[{POSITION} - 1]) AS previous_level",
-            f"IF({POSITION} = 0, before.day, dates[places[{POSITION} - 1]]) AS previous_date",
+            f"IF({POSITION} = 0, before.day, reading_date[places[{POSITION} - 1]]) previous_date",
         )
         .selectExpr(
             *constants,
-            f"stations[places[{POSITION}]] AS station",
-            f"dates[places[{POSITION}]] AS reading_date",
-            f"level_raw[places[{POSITION}]] AS level_raw",
+            *(f"{n}[places[{POSITION}]] AS {n}" for n in (*READING_DETAILS, "level_raw", *carried)),
             "level",
             f"{pct_remaining('level')} AS pct_remaining",
             "previous_level",
             "previous_date",
-            f"{diff} AS level_diff",
-            f"IF({stalled} OR {diff} < units_floor, NULL, {diff}) AS level_diff_clean",
-            f"IF({diff} < pct_floor, NULL, {pct_diff}) AS pct_diff_clean",
+            *cleaned_changes(),
         )
     )

@@ -5,27 +5,29 @@ A series is one container of one machine, ordered by date and then station, null
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import CONTAINERS, READING_KEY, SERIES_KEY, Container, names
+from tillwatch.fleet import BURN_RATE_DAYS, CONTAINERS, READING_KEY, SERIES_KEY, Container, names
 from tillwatch.operators import segments
 from tillwatch.operators.groups import (
     POSITION,
     SLICE,
+    Groups,
     GroupStep,
     SlicedGroups,
     WholeGroups,
     cut_into_slices,
     find_crowded,
-    route,
 )
-from tillwatch.operators.history import fill_missing_notes, first_readings, latest_date
+from tillwatch.operators.history import fill_missing_notes, first_readings
 from tillwatch.operators.levels import LEVEL_COLUMNS
 from tillwatch.operators.segments import OutlierRule
+from tillwatch.session import MAX_GROUP_ROWS
 
 CHANGE_COLUMNS = ("previous_date", "level_diff", "level_diff_clean", "pct_diff_clean")
 STANDARD_OUTLIER_RULE = OutlierRule()
@@ -35,7 +37,8 @@ class LevelSeries:
     """The series of a history of readings, behind a single shuffle of the wide rows by machine.
 
     ``history`` has the reading key and the container columns. If it has a ``row_id`` too, it may
-    repeat keys, and the lowest ``row_id`` counts.
+    repeat keys, and the lowest ``row_id`` counts. Levels keep their reading's ``carried`` columns.
+    With ``by_range`` machines are spread by id range, so that a sort by machine needs no shuffle.
     """
 
     def __init__(
@@ -43,50 +46,87 @@ class LevelSeries:
         history: DataFrame,
         containers: Sequence[Container] = CONTAINERS,
         outlier_rule: OutlierRule = STANDARD_OUTLIER_RULE,
+        burn_rate_days: int = BURN_RATE_DAYS,
+        carried: Sequence[str] = (),
+        by_range: bool = False,
     ):
         self.containers = tuple(containers)
         self.outlier_rule = outlier_rule
+        self.burn_rate_days = burn_rate_days
+        self.carried = tuple(carried)
+        self.by_range = by_range
         row_id = "row_id" if "row_id" in history.columns else "0L AS row_id"
-        self.history = history.selectExpr(row_id, *READING_KEY, *names(containers))
+        self.history = history.selectExpr(row_id, *READING_KEY, *names(containers), *carried)
+
+    @cached_property
+    def _overview(self) -> Row:
+        """The newest date and the size of the largest machine, from one pass over two columns."""
+        machines = self.history.groupBy(F.xxhash64("device"))
+        sizes = machines.agg(F.max("reading_date").alias("day"), F.count("*").alias("size"))
+        newest = "unix_date(max(day)) AS newest"
+        return sizes.selectExpr(newest, "coalesce(max(size), 0) AS largest").first()
 
     @cached_property
     def crowded(self) -> Column | None:
         """The condition for rows of machines that are too large for one task, if there are any."""
+        if self._overview.largest <= MAX_GROUP_ROWS.get(self.history.sparkSession):
+            return None
         return find_crowded(self.history, ["device"])
 
-    @cached_property
+    @property
     def latest_date(self) -> Column:
         """The fleet's newest reading date, whatever that reading's values."""
-        return latest_date(self.history)
+        return F.date_from_unix_date(F.lit(self._overview.newest).cast("int"))
+
+    @cached_property
+    def _machines(self) -> list[DataFrame]:
+        """The gathered readings of the ordinary machines, and then the slices of any others."""
+        readings = fill_missing_notes(self.history)
+        ordinary = readings if self.crowded is None else readings.where(~self.crowded)
+        if self.by_range:
+            spread = ordinary.repartitionByRange(F.asc_nulls_last("device"))
+        else:
+            spread = ordinary.repartition("device")
+        parts = [spread.withColumn(SLICE, F.lit(0))]
+        if self.crowded is not None:
+            crowded = first_readings(readings.where(self.crowded))
+            slices = cut_into_slices(crowded, ["device", "reading_date", "station"])
+            parts.append(slices.repartition(SLICE))
+        return [segments.gather(part, self.containers, self.carried) for part in parts]
+
+    @contextmanager
+    def kept(self) -> Iterator[None]:
+        """Shuffle and gather the readings once for all results that are planned and run within.
+
+        Unlike a checkpoint, a cache lets Spark know how the machines are spread. The blocks of a
+        lost executor are computed again.
+        """
+        try:
+            for machines in self._machines:
+                machines.persist().write.format("noop").mode("overwrite").save()
+            yield
+        finally:
+            for machines in self._machines:
+                machines.unpersist()
 
     def changes(self) -> DataFrame:
         """One row per possible level, with its change since the previous one, whatever the gap."""
         return self.apply(lambda rows, _: rows.select(*LEVEL_COLUMNS, *CHANGE_COLUMNS))
 
-    def apply(self, step: GroupStep, by_range: bool = False) -> DataFrame:
+    def apply(self, step: GroupStep) -> DataFrame:
         """Run ``step`` on the changes and their series, where each machine's rows already lie.
 
-        The step also sees ``previous_level``, ``capacity`` and ``exhausted_at``. With ``by_range``
-        machines are spread by id range, so that a later sort by machine needs no shuffle.
+        The step also sees ``previous_level``, ``is_vault``, ``capacity`` and ``exhausted_at``.
         """
 
-        def whole(readings: DataFrame) -> DataFrame:
-            if by_range:
-                readings = readings.repartitionByRange(F.asc_nulls_last("device"))
-            else:
-                readings = readings.repartition("device")
-            packed = segments.pack(readings.withColumn(SLICE, F.lit(0)), self.containers)
-            rows = segments.unpack(segments.as_whole_series(packed), self.outlier_rule)
-            return step(rows, WholeGroups(SERIES_KEY, [POSITION])).drop(SLICE, POSITION)
-
-        def sliced(readings: DataFrame) -> DataFrame:
-            order = ["device", "reading_date", "station"]
-            slices = cut_into_slices(first_readings(readings), order).repartition(SLICE)
-            packed = segments.pack(slices, self.containers)
-            rows = segments.unpack(segments.link(packed), self.outlier_rule)
-            return step(rows, SlicedGroups(SERIES_KEY)).drop(SLICE, POSITION)
-
-        return route(fill_missing_notes(self.history), self.crowded, whole, sliced)
+        def run(completed: DataFrame, groups: Groups) -> DataFrame:
+            rows = segments.unpack(completed, self.outlier_rule, self.carried)
+            return step(rows, groups).drop(SLICE, POSITION)
+
+        whole, *sliced = (segments.pack(machines, self.containers) for machines in self._machines)
+        results = [run(segments.as_whole_series(whole), WholeGroups(SERIES_KEY, [POSITION]))]
+        results += [run(segments.link(packed), SlicedGroups(SERIES_KEY)) for packed in sliced]
+        return reduce(DataFrame.unionByName, results)
 
 
 def mask_low_outliers(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import containers_named
-from tillwatch.functions.containers import container_constant, falls_short, service_threshold
+from tillwatch.fleet import CONTAINERS, TOLERANCE, Container, containers_named
+from tillwatch.functions.containers import container_constant, expected_use, falls_short, reserve
 from tillwatch.functions.dates import days_to_service
 from tillwatch.operators.burn import with_rolling_rates
 from tillwatch.operators.history import dated_readings
@@ -15,9 +17,14 @@ from tillwatch.operators.schedule import machine_labels, visit_gaps, visits
 from tillwatch.operators.series import LevelSeries
 
 
-def cadence_shortfall(rates: DataFrame, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
+def cadence_shortfall(
+    rates: DataFrame,
+    schedule: DataFrame,
+    calendar: DataFrame,
+    containers: Sequence[Container] = CONTAINERS,
+) -> DataFrame:
     """The series that use more between two average visits than they hold above their reserve."""
-    usable_capacity = container_constant(lambda container: container.capacity - container.reserve)
+    usable_capacity = container_constant(lambda c: c.capacity - c.reserve, containers)
     return (
         machine_labels(schedule)
         .join(broadcast_if_small(visit_gaps(calendar)), "service_day")
@@ -29,11 +36,10 @@ def cadence_shortfall(rates: DataFrame, schedule: DataFrame, calendar: DataFrame
     )
 
 
-def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Keep the rows whose machine has a visit after ``reading_date``, and add that ``next_visit``.
+def visit_plans(schedule: DataFrame, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each machine's ``plan``, and each plan's visit dates with their ``previous_visit``.
 
-    Machines with the same set of labels share a plan. Each plan's next visit is listed for every
-    calendar day, which turns a range join into two lookups that multiply no row.
+    Machines with the same set of labels share a plan. The calendar bounds a plan's visits.
     """
     dates = broadcast_if_small(visits(calendar))
     plans = broadcast_if_small(
@@ -42,17 +48,29 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
         .groupBy("device")
         .agg(F.to_json(F.sort_array(F.collect_set("service_day"))).alias("plan"))
     )
-    eve_of_calendar = visits(calendar).agg(F.date_sub(F.min("visit_date"), 1)).scalar()
     previous_visit = F.lag("visit_date").over(Window.partitionBy("plan").orderBy("visit_date"))
-    next_visits = (
+    return plans, (
         plans.select("plan")
         .distinct()
         .selectExpr("plan", "explode(from_json(plan, 'array<string>')) AS service_day")
         .join(dates, "service_day")
         .select("plan", "visit_date")
         .distinct()
-        .withColumn("since", F.coalesce(previous_visit, eve_of_calendar))
-        .selectExpr("plan", "visit_date next_visit", "explode(sequence(since, visit_date - 1)) day")
+        .withColumn("previous_visit", previous_visit)
+    )
+
+
+def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Keep the rows whose machine has a visit after ``reading_date``, and add that ``next_visit``.
+
+    Each plan's next visit is listed for every calendar day, which turns a range join into two
+    lookups that multiply no row.
+    """
+    plans, plan_visits = visit_plans(schedule, calendar)
+    eve_of_calendar = visits(calendar).agg(F.date_sub(F.min("visit_date"), 1)).scalar()
+    since = F.coalesce("previous_visit", eve_of_calendar)
+    next_visits = plan_visits.withColumn("since", since).selectExpr(
+        "plan", "visit_date AS next_visit", "explode(sequence(since, visit_date - 1)) AS day"
     )
     return (
         days.join(plans, "device")
@@ -62,22 +80,36 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
     )
 
 
-def _days_with_hindsight(changes: DataFrame) -> DataFrame:
+def _days_with_hindsight(changes: DataFrame, days: int) -> DataFrame:
     """Each series' days with their rolling rate, next reading and next exhausted reading."""
     by_day = "OVER (PARTITION BY device, container ORDER BY reading_date)"
-    return with_rolling_rates(changes).selectExpr(
+    return with_rolling_rates(changes, days).selectExpr(
         "*",
         f"lead(reading_date) {by_day} AS next_read",
         f"lead(IF(exhausted, reading_date, NULL)) IGNORE NULLS {by_day} AS next_exhausted",
     )
 
 
-def backtest(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per container: how often the service rule foresaw or missed a run-out before a visit."""
-    days = series.apply(lambda changes, _: _days_with_hindsight(changes))
+def replayed_cases(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every past day of a series whose outcome by the next visit is known.
+
+    Gives its ``level``, its ``expected_use``, whether it was ``flagged`` and whether it ``ran_out``.
+    """
+    days = series.apply(lambda changes, _: _days_with_hindsight(changes, series.burn_rate_days))
     cases = attach_next_visit(days, schedule, calendar).where("next_read <= next_visit")
     wait = days_to_service("next_visit", "reading_date")
-    threshold = service_threshold(wait, F.col("daily_mean_level"), series.containers)
+    use = expected_use(wait, F.col("daily_mean_level"), series.containers)
+    return cases.select(
+        "container",
+        "level",
+        use.alias("expected_use"),
+        falls_short(F.col("level"), use + reserve(series.containers)).alias("flagged"),
+        F.expr("(next_exhausted <= next_visit) IS TRUE AS ran_out"),
+    )
+
+
+def backtest(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per container: how often the service rule foresaw or missed a run-out before a visit."""
     outcomes = {
         "cases": "count(*)",
         "hits": "count_if(flagged AND ran_out)",
@@ -85,29 +117,67 @@ def backtest(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> D
         "misses": "count_if(ran_out AND NOT flagged)",
         "quiet": "count_if(NOT flagged AND NOT ran_out)",
     }
+    return replayed_cases(series, schedule, calendar).groupBy("container").agg(*named_sql(outcomes))
+
+
+def calibrate_reserves(
+    cases: DataFrame, target_percents: Sequence[int], containers: Sequence[Container] = CONTAINERS
+) -> DataFrame:
+    """The least whole reserve that flags each target share of the run-outs in ``replayed_cases``.
+
+    Cases are counted by the least reserve that flags them, so a container's capacity bounds its
+    window. Cases without a threshold are never flagged, and may put a target out of reach.
+    """
+    if not target_percents or not all(1 <= percent <= 100 for percent in target_percents):
+        raise ValueError("give targets from 1 to 100 percent")
+    spare = f"level - expected_use + {TOLERANCE}D"
+    counts = {
+        "run_outs": "count_if(ran_out)",
+        "others": "count_if(NOT ran_out)",
+        "current_hits": "count_if(flagged AND ran_out)",
+        "current_false_alarms": "count_if(flagged AND NOT ran_out)",
+    }
+    totals = ["run_outs", "current_hits", "current_false_alarms"]
+    so_far = "OVER (PARTITION BY container ORDER BY reserve NULLS LAST)"
+    suffices = "reserve IS NOT NULL AND 100 * hits >= target_pct * run_outs"
     return (
-        cases.withColumn("flagged", falls_short(F.col("level"), threshold))
-        .selectExpr("container", "flagged", "(next_exhausted <= next_visit) IS TRUE AS ran_out")
-        .groupBy("container")
-        .agg(*named_sql(outcomes))
+        cases.groupBy("container", F.expr(f"IF({spare} < 0, 0, floor({spare}) + 1) AS reserve"))
+        .agg(*named_sql(counts))
+        .selectExpr(
+            "container",
+            "reserve",
+            f"sum(run_outs) {so_far} AS hits",
+            f"sum(others) {so_far} AS false_alarms",
+            *(f"sum({name}) OVER (PARTITION BY container) AS {name}" for name in totals),
+        )
+        .where("run_outs > 0")
+        .withColumn("target_pct", F.explode(F.lit(list(target_percents))))
+        .groupBy("container", "target_pct", *totals)
+        .agg(F.expr(f"min(IF({suffices}, struct(reserve, hits, false_alarms), NULL)) AS least"))
+        .withColumn("current_reserve", reserve(containers).cast("long"))
+        .select("container", "target_pct", "run_outs", "least.*", "current_reserve", *totals[1:])
     )
 
 
 def adherence(history: DataFrame, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per label and visit: the planned collections that the note vault shows as made or skipped.
 
-    The intervals between a machine's successive dates cover each of its planned visits once.
+    The intervals between a machine's successive dates cover each of its planned visits once. They
+    are cut to the calendar's range, so that a wild date doesn't make millions of days.
     """
+    first, last = (visits(calendar).agg(end("visit_date")).scalar() for end in (F.min, F.max))
     covered_days = (
         dated_readings(LevelSeries(history, containers_named("bnv")).changes())
         .groupBy("device", "reading_date")
         .agg(F.min("previous_date").alias("since"), F.expr("bool_or(level_diff > 0) AS emptied"))
-        .where("since < reading_date")
+        .withColumn("start", F.greatest(F.date_add("since", 1), first))
+        .withColumn("end", F.least("reading_date", last))
+        .where("since < reading_date AND start <= end")
         .selectExpr(
             "device",
             "emptied",
             "datediff(reading_date, since) = 1 AS observed",
-            "explode(sequence(since + 1, reading_date)) AS visit_date",
+            "explode(sequence(start, end)) AS visit_date",
         )
     )
     counts = {

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY, STOCK_CONTAINERS
+from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY, STOCK_CONTAINERS, Container
 from tillwatch.functions.containers import device_class, exhausted_at
 from tillwatch.functions.dates import iso_weekday
 from tillwatch.operators.history import dated_readings
@@ -69,13 +71,17 @@ def lost_demand(changes: DataFrame) -> DataFrame:
     """The use that exhausted containers could not serve, per station, container and month.
 
     A day that ends exhausted is taken to have had the mean demand of its series' working days.
-    What it used less than that is lost; a series that never worked has no estimate.
+    What it used less than that is lost; a series that never worked has no estimate. A day stuck at
+    empty used nothing. Refills, glitches and changes across a gap say nothing and are left out.
     """
     series = Window.partitionBy(*SERIES_KEY)
     working = [F.sum(F.when(~F.col("exhausted"), F.col(n))).over(series) for n in ("used", "days")]
     place = ["station", "container", "month_start"]
     return (
-        daily_use(changes)
+        dated_readings(changes)
+        .where("datediff(reading_date, previous_date) = 1")
+        .where("level_diff_clean <= 0 OR level_diff = 0")
+        .withColumn("used", F.abs("level_diff"))
         .withColumn("month_start", F.trunc("reading_date", "month"))
         .groupBy("device", *place, (F.col("level") <= exhausted_at()).alias("exhausted"))
         .agg(F.count("*").alias("days"), F.sum("used").alias("used"))
@@ -101,16 +107,18 @@ def usage_quantiles(changes: DataFrame) -> DataFrame:
     )
 
 
-def low_stock_machines(history: DataFrame, days: int = BURN_RATE_DAYS) -> DataFrame:
+def low_stock_machines(
+    history: DataFrame, days: int = BURN_RATE_DAYS, slots: Sequence[Container] = STOCK_CONTAINERS
+) -> DataFrame:
     """Estimated distinct machines that were low on each stock, per day and over trailing days.
 
     Each day has one HyperLogLog sketch per container, and the trailing count merges sketches.
     """
-    any_low = " OR ".join(f"{slot.name} < {slot.reserve}" for slot in STOCK_CONTAINERS)
+    any_low = " OR ".join(f"{slot.name} < {slot.reserve}" for slot in slots)
     # Sketches ignore empty text, so ids are hashed first.
     machines = F.hll_sketch_agg(F.xxhash64("device"), SKETCH_BITS)
     return (
-        unpivot_containers(dated_readings(history).where(any_low), STOCK_CONTAINERS)
+        unpivot_containers(dated_readings(history).where(any_low), slots)
         .where("level_raw < reserve")
         .groupBy("container", "reading_date")
         .agg(F.count("*").alias("low_rows"), machines.alias("machines"))

@@ -1,4 +1,7 @@
-"""Ready-made jobs. Each takes a session and an input folder, and returns a DataFrame.
+"""Ready-made jobs. Each takes a session and a source, and returns a DataFrame.
+
+A source is a folder of Parquet tables, or an ``Inputs``, which may read raw files instead and may
+carry a fleet's own capacities, reserves and burn-rate range.
 
 Jobs that write take an ``output_dir``. Without one they work in a new folder under
 ``spark.checkpoint.dir``, which suits trial runs. Beside each module, ``<module>_sql`` states the

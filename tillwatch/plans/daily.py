@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import CASH, CASHLESS, SERIES_KEY, DeviceClass
+from tillwatch.fleet import (
+    CASH,
+    CASHLESS,
+    DEVICE_CLASSES,
+    STANDARD_SETTINGS,
+    DeviceClass,
+    FleetSettings,
+)
 from tillwatch.operators import forecast, growth, history, issues, reports
 from tillwatch.operators.receipts import receipt_errors
-from tillwatch.operators.schedule import attach_schedule, next_service_dates
+from tillwatch.operators.schedule import attach_schedule, attach_service_days, next_service_dates
 from tillwatch.operators.series import LevelSeries
 from tillwatch.operators.work_orders import open_work_orders
 from tillwatch.plans import DEFAULT_RUN_TIME
@@ -20,7 +28,14 @@ from tillwatch.schemas import INPUT_TABLES, READINGS
 from tillwatch.session import checkpoint, literal_table, scratch_folder, side_by_side
 from tillwatch.sinks.history_store import HistoryStore
 from tillwatch.sinks.reports import OutputFolder, Report
-from tillwatch.sources.inputs import Inputs, TableInputs
+from tillwatch.sources.inputs import Inputs, Source, open_inputs, settings_of
+
+# What a trial tries unless it is given settings: larger cash containers, other reserves, two weeks.
+TRIAL_SETTINGS = FleetSettings.tuned(
+    capacities={"qtr": 1200, "cv": 400, "bnv": 15000, "stack5": 300},
+    reserves={"nickle": 100, "bnv": 3000, "stack6": 25, "lum9": 150},
+    burn_rate_days=14,
+)
 
 
 class RunDay:
@@ -29,8 +44,9 @@ class RunDay:
     They rest on the input history plus the run day's feed files.
     """
 
-    def __init__(self, inputs: Inputs, run_time: datetime):
+    def __init__(self, inputs: Inputs, run_time: datetime, settings: FleetSettings | None = None):
         self.inputs = inputs
+        self.settings = settings or inputs.settings
         self.run_time = run_time
         self.date = run_time.date()
 
@@ -42,19 +58,32 @@ class RunDay:
     def feed_readings(self) -> DataFrame:
         return checkpoint(self.inputs.feed_readings([self.date]))
 
+    @cached_property
+    def history(self) -> DataFrame:
+        return history.merge_history(self.inputs.table("level_history"), self.feed_readings)
+
+    def series_of(self, readings: DataFrame, **layout) -> LevelSeries:
+        containers, days = self.settings.containers, self.settings.burn_rate_days
+        return LevelSeries(readings, containers, burn_rate_days=days, **layout)
+
     @cached_property
     def series(self) -> LevelSeries:
-        stored = self.inputs.table("level_history")
-        return LevelSeries(history.merge_history(stored, self.feed_readings))
+        return self.series_of(self.history)
+
+    @cached_property
+    def dashboard_series(self) -> LevelSeries:
+        scheduled = attach_service_days(self.history, self.schedule)
+        return self.series_of(scheduled, carried=["service_days"], by_range=True)
 
     @cached_property
     def readings(self) -> DataFrame:
-        first = history.first_readings(self.series.history)
+        first = history.first_readings(self.history)
         return history.fill_missing_notes(first).select(*READINGS.names)
 
     @cached_property
     def issues(self) -> DataFrame:
-        return checkpoint(open_issues(self.inputs, self.run_time))
+        """Left as a plan, so that a report joins only the texts and machines that it shows."""
+        return open_issues(self.inputs, self.run_time)
 
     @cached_property
     def outlook(self) -> DataFrame:
@@ -63,7 +92,7 @@ class RunDay:
 
     @cached_property
     def flags(self) -> DataFrame:
-        return forecast.needs_service(self.outlook).select(*SERIES_KEY)
+        return forecast.needs_service(self.outlook)
 
     def history_export(self) -> DataFrame:
         return attach_schedule(self.readings, self.schedule)
@@ -77,10 +106,11 @@ class RunDay:
         )
 
     def dashboard_extract(self) -> DataFrame:
-        return reports.dashboard_extract(self.series, self.schedule, self.issues)
+        return reports.dashboard_extract(self.dashboard_series, self.schedule, self.issues)
 
     def growth_report(self) -> DataFrame:
-        return growth.growth_report(growth.weekly_usage(self.series.changes()), self.schedule)
+        weekly = growth.weekly_usage(self.series.changes(), self.settings.containers)
+        return growth.growth_report(weekly, self.schedule)
 
 
 class DailyRun(RunDay):
@@ -100,9 +130,18 @@ class DailyRun(RunDay):
     def readings(self) -> DataFrame:
         return self.store.readings()
 
-    @cached_property
+    @property
+    def history(self) -> DataFrame:
+        return self.readings
+
+    @property
     def series(self) -> LevelSeries:
-        return LevelSeries(self.readings)
+        """One shuffle of the history serves the flags, the dashboard and the growth report."""
+        return self.dashboard_series
+
+    @cached_property
+    def issues(self) -> DataFrame:
+        return checkpoint(super().issues)
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -112,16 +151,37 @@ class DailyRun(RunDay):
         """Merge the day, publish the reports, and count the rows of each as read back."""
         spark, output = self.inputs.spark, self.output
         self._check_inputs()
-        merge_days(self.inputs, self.store, [self.date])
-        outputs = [
-            ("dashboard_extract", output.dashboard_extract, self.dashboard_extract()),
-            ("growth_report", output.growth_report, self.growth_report()),
-            ("history_export", output.history_export, self.history_export()),
-            ("monthly_report", output.monthly_report, self.monthly_report()),
-            ("daily_report_cash", output.daily_report(CASH), self.daily_report(CASH)),
-            ("daily_report_cashless", output.daily_report(CASHLESS), self.daily_report(CASHLESS)),
-        ]
-        counts = side_by_side(spark, (partial(_publish_and_count, *each) for each in outputs))
+        merge = partial(merge_days, self.inputs, self.store, [self.date])
+        side_by_side(spark, [merge, lambda: self.issues])
+
+        def publish(name: str, report: Report, rows: Callable[[], DataFrame]) -> list[tuple]:
+            return [_publish_and_count(name, report, rows())]
+
+        def together(*steps: Callable[[], list[tuple]]) -> list[tuple]:
+            return [count for counts in side_by_side(spark, steps) for count in counts]
+
+        def daily_reports() -> list[tuple]:
+            each = [
+                (f"daily_report_{c.name}", output.daily_report(c), self.daily_report(c))
+                for c in DEVICE_CLASSES
+            ]
+            return side_by_side(spark, (partial(_publish_and_count, *report) for report in each))
+
+        def from_series() -> list[tuple]:
+            with self.series.kept():
+                return together(
+                    partial(
+                        publish, "dashboard_extract", output.dashboard_extract, self.dashboard_extract
+                    ),
+                    partial(publish, "growth_report", output.growth_report, self.growth_report),
+                    daily_reports,
+                )
+
+        counts = together(
+            from_series,
+            partial(publish, "history_export", output.history_export, self.history_export),
+            partial(publish, "monthly_report", output.monthly_report, self.monthly_report),
+        )
         return literal_table(spark, counts, "output_name string, row_count long, dated_rows long")
 
     def _check_inputs(self) -> None:
@@ -136,14 +196,14 @@ def _publish_and_count(name: str, report: Report, rows: DataFrame) -> tuple[str,
 
 def open_issues(inputs: Inputs, run_time: datetime) -> DataFrame:
     """The service issues of the newest receipt and work-order exports."""
-    errors = receipt_errors(inputs.table("receipt_events"))
+    errors = receipt_errors(inputs.current("receipt_events"))
     locations = inputs.table("location_map")
-    orders = open_work_orders(inputs.table("work_orders"), locations, run_time.year)
+    orders = open_work_orders(inputs.current("work_orders"), locations, run_time.year)
     return issues.service_issues(errors, orders, run_time.date())
 
 
-def _day(spark: SparkSession, input_dir: str, run_time: datetime) -> RunDay:
-    return RunDay(TableInputs(spark, input_dir), run_time)
+def _day(spark: SparkSession, source: Source, run_time: datetime) -> RunDay:
+    return RunDay(open_inputs(spark, source), run_time)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, run_time: datetime) -> OutputFolder:
@@ -153,135 +213,158 @@ def output_folder(spark: SparkSession, output_dir: str | None, run_time: datetim
 
 def daily_run(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the day's feeds into the history, publish all six reports and count their rows."""
     root = output_folder(spark, output_dir, run_time).root
-    return DailyRun(TableInputs(spark, input_dir), run_time, root).run()
+    return DailyRun(open_inputs(spark, source), run_time, root).run()
 
 
 def history_export(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish all readings with their current service days as CSV, and read them back."""
-    rows = _day(spark, input_dir, run_time).history_export()
+    rows = _day(spark, source, run_time).history_export()
     return output_folder(spark, output_dir, run_time).history_export.publish(rows)
 
 
 def monthly_report(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the readings of the run's month; other months' reports stay as they are."""
-    rows = _day(spark, input_dir, run_time).monthly_report()
+    rows = _day(spark, source, run_time).monthly_report()
     return output_folder(spark, output_dir, run_time).monthly_report.publish(rows)
 
 
 def daily_report_cash(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish today's levels, issues and service flags of the cash machines."""
-    rows = _day(spark, input_dir, run_time).daily_report(CASH)
+    rows = _day(spark, source, run_time).daily_report(CASH)
     return output_folder(spark, output_dir, run_time).daily_report(CASH).publish(rows)
 
 
 def daily_report_cashless(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish today's stock, issues and service flags of the cashless machines."""
-    rows = _day(spark, input_dir, run_time).daily_report(CASHLESS)
+    rows = _day(spark, source, run_time).daily_report(CASHLESS)
     return output_folder(spark, output_dir, run_time).daily_report(CASHLESS).publish(rows)
 
 
 def dashboard_extract(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the long table for dashboards: cleaned series, burn rates and open issues.
 
-    The rows are returned as computed, because the CSV can't tell the text ``NA`` from null.
+    The rows are computed once and returned as written, not as read back: the CSV can't tell the text
+    ``NA`` from null.
     """
-    rows = _day(spark, input_dir, run_time).dashboard_extract()
+    rows = checkpoint(_day(spark, source, run_time).dashboard_extract())
     output_folder(spark, output_dir, run_time).dashboard_extract.publish(rows)
     return rows
 
 
 def growth_report(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish each machine's last four weeks of use, with growth and the six-week trend."""
-    rows = checkpoint(_day(spark, input_dir, run_time).growth_report())
+    rows = checkpoint(_day(spark, source, run_time).growth_report())
     output_folder(spark, output_dir, run_time).growth_report.publish(rows)
     return rows
 
 
 def service_issues(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Each machine's open receipt error and work orders."""
-    return open_issues(TableInputs(spark, input_dir), run_time)
+    return open_issues(open_inputs(spark, source), run_time)
 
 
 def service_outlook(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Every current level beside its threshold, to see near misses and what has no threshold."""
-    return _day(spark, input_dir, run_time).outlook
+    return _day(spark, source, run_time).outlook
 
 
 def service_forecast(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The containers that will run out or fill up before their next scheduled visit."""
-    return forecast.needs_service(service_outlook(spark, input_dir, run_time))
+    return forecast.needs_service(service_outlook(spark, source, run_time))
 
 
 def flagged_devices_by_container(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The crews' pick lists: all flagged machines per class and container."""
-    return forecast.devices_by_container(service_forecast(spark, input_dir, run_time))
+    return forecast.devices_by_container(service_forecast(spark, source, run_time))
 
 
 def pick_list_pages(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The pick lists in pages of fifty machines, for fleets whose lists outgrow one row."""
-    return forecast.pick_list_pages(service_forecast(spark, input_dir, run_time))
+    return forecast.pick_list_pages(service_forecast(spark, source, run_time))
 
 
 def visit_load_list(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """What crews must bring and take away at each station's next visit."""
-    return forecast.visit_loads(service_forecast(spark, input_dir, run_time))
+    flagged = service_forecast(spark, source, run_time)
+    return forecast.visit_loads(flagged, settings_of(source).containers)
 
 
 def service_flag_changes(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Today's service flags against those that the stored history gave a day earlier."""
-    today = _day(spark, input_dir, run_time)
-    stored = LevelSeries(today.inputs.table("level_history"))
+    today = _day(spark, source, run_time)
+    stored = today.series_of(today.inputs.table("level_history"))
     calendar = today.inputs.table("service_calendar")
     visits = next_service_dates(calendar, run_time - timedelta(days=1))
     yesterday = forecast.service_outlook(stored, today.schedule, visits)
     return forecast.flag_changes(today.outlook, yesterday)
+
+
+def fleet_settings_trial(
+    spark: SparkSession,
+    source: Source,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    output_dir: str | None = None,
+    settings: FleetSettings = TRIAL_SETTINGS,
+) -> DataFrame:
+    """Publish the daily reports under other settings, and list the flags that this adds or drops.
+
+    The reports go below ``settings_trial``, so those of the regular run stay as they are.
+    """
+    inputs = open_inputs(spark, source)
+    regular, trial = RunDay(inputs, run_time, STANDARD_SETTINGS), RunDay(inputs, run_time, settings)
+    trial.feed_readings = regular.feed_readings
+    trial.flags = checkpoint(trial.flags)
+    root = output_folder(spark, output_dir, run_time).root
+    report = OutputFolder(f"{root}/settings_trial", trial.date).daily_report
+    side_by_side(spark, [partial(report(c).publish, trial.daily_report(c)) for c in DEVICE_CLASSES])
+    return forecast.compare_forecasts(regular.flags, trial.flags)

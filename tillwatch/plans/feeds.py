@@ -15,27 +15,27 @@ from tillwatch.plans.daily import output_folder
 from tillwatch.schemas import STACKER_CELLS
 from tillwatch.session import side_by_side
 from tillwatch.sources.folders import scan_cash_files, scan_stacker_files
-from tillwatch.sources.inputs import TableInputs, read_table
+from tillwatch.sources.inputs import Source, open_inputs, read_table
 
 
-def cash_file_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+def cash_file_scan(spark: SparkSession, source: Source) -> DataFrame:
     """The cash files' data lines as named text cells. Files that lack a column are logged."""
-    return feeds.cash_cells(read_table(spark, input_dir, "cash_lines"))
+    return feeds.cash_cells(read_table(spark, source, "cash_lines"))
 
 
-def cash_feed_clean(spark: SparkSession, input_dir: str) -> DataFrame:
+def cash_feed_clean(spark: SparkSession, source: Source) -> DataFrame:
     """The cash feed as typed readings with standard station names."""
-    return TableInputs(spark, input_dir).cash()
+    return open_inputs(spark, source).cash()
 
 
-def stacker_feed_clean(spark: SparkSession, input_dir: str) -> DataFrame:
+def stacker_feed_clean(spark: SparkSession, source: Source) -> DataFrame:
     """The stock feed as typed readings with standard station names."""
-    return TableInputs(spark, input_dir).stock()
+    return open_inputs(spark, source).stock()
 
 
-def feed_readings(spark: SparkSession, input_dir: str) -> DataFrame:
+def feed_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's cash and stock rows as one reading per machine, led by the stock feed."""
-    return TableInputs(spark, input_dir).feed_readings()
+    return open_inputs(spark, source).feed_readings()
 
 
 def inbox_readings(
@@ -54,31 +54,31 @@ def inbox_readings(
 
 def feed_validation(
     spark: SparkSession,
-    input_dir: str,
+    source: Source,
     run_time: datetime = DEFAULT_RUN_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Quarantine each bad feed line with its raw content and its reason, and list the findings."""
-    cash = feed_checks.bad_cash_lines(read_table(spark, input_dir, "cash_lines"))
-    stock = feed_checks.bad_stock_rows(read_table(spark, input_dir, "stacker_rows"))
+    cash = feed_checks.bad_cash_lines(read_table(spark, source, "cash_lines"))
+    stock = feed_checks.bad_stock_rows(read_table(spark, source, "stacker_rows"))
     quarantine = output_folder(spark, output_dir, run_time).quarantine
     return quarantine.publish(cash.unionByName(stock)).drop("raw_content")
 
 
-def feed_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+def feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each machine's cash and stock rows of a day meet, and if not, why."""
-    inputs = TableInputs(spark, input_dir)
+    inputs = open_inputs(spark, source)
     return feed_checks.reconcile_feeds(inputs.cash(), inputs.stock())
 
 
-def note_count_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def note_count_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each reported note vault amount against the value of its counted notes."""
-    return feed_checks.audit_note_counts(cash_file_scan(spark, input_dir))
+    return feed_checks.audit_note_counts(cash_file_scan(spark, source))
 
 
-def feed_row_search(spark: SparkSession, input_dir: str) -> DataFrame:
+def feed_row_search(spark: SparkSession, source: Source) -> DataFrame:
     """The raw stock rows that mention a machine or a station with a current receipt error."""
-    errors = receipt_errors(read_table(spark, input_dir, "receipt_events"))
+    errors = receipt_errors(read_table(spark, source, "receipt_events"))
     values = errors.selectExpr("explode(array(device, station))")
-    rows = read_table(spark, input_dir, "stacker_rows")
+    rows = read_table(spark, source, "stacker_rows")
     return match_rows(rows, values, FILE_ORDER, STACKER_CELLS)

@@ -4,102 +4,104 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.fleet import MONEY_VAULTS
+from tillwatch.fleet import MONEY_VAULTS, STOCK_CONTAINERS
 from tillwatch.operators import audits, machines, station_names, stations, usage
 from tillwatch.operators.events import refill_events
 from tillwatch.operators.history import first_readings
 from tillwatch.plans.series import burn_rates, level_changes, stored_series
-from tillwatch.sources.inputs import read_table
+from tillwatch.sources.inputs import Source, read_table, settings_of
 
 
-def _history(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "level_history")
+def _history(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "level_history")
 
 
-def latest_device_status(spark: SparkSession, input_dir: str) -> DataFrame:
+def latest_device_status(spark: SparkSession, source: Source) -> DataFrame:
     """The last known state of every machine, and how long it has been silent."""
-    return machines.latest_status(_history(spark, input_dir))
+    return machines.latest_status(_history(spark, source))
 
 
-def daily_level_grid(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_level_grid(spark: SparkSession, source: Source) -> DataFrame:
     """One row per machine and calendar day, with the last known values carried across gaps."""
-    return machines.daily_grid(_history(spark, input_dir))
+    return machines.daily_grid(_history(spark, source))
 
 
-def device_station_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+def device_station_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Where each machine stood, as periods with a start and an end."""
-    return machines.station_periods(_history(spark, input_dir))
+    return machines.station_periods(_history(spark, source))
 
 
-def reporting_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which machines sent nothing, telling their silence from days without a run."""
-    return machines.reporting_gaps(_history(spark, input_dir))
+    return machines.reporting_gaps(_history(spark, source))
 
 
-def history_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def history_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Repeated keys, missing keys and missing cash readings in the stored history, per day."""
-    return audits.profile_history(_history(spark, input_dir))
+    return audits.profile_history(_history(spark, source))
 
 
-def over_capacity_devices(spark: SparkSession, input_dir: str) -> DataFrame:
+def over_capacity_devices(spark: SparkSession, source: Source) -> DataFrame:
     """The containers whose counters are set wrongly, as impossible readings show."""
-    return audits.miscalibrated_containers(first_readings(_history(spark, input_dir)))
+    readings = first_readings(_history(spark, source))
+    return audits.miscalibrated_containers(readings, settings_of(source).containers)
 
 
-def station_name_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+def station_name_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The spellings that denote one station, to find the aliases that the fixed map lacks."""
-    aliases = read_table(spark, input_dir, "station_aliases")
-    return station_names.group_station_names(_history(spark, input_dir), aliases)
+    aliases = read_table(spark, source, "station_aliases")
+    return station_names.group_station_names(_history(spark, source), aliases)
 
 
-def station_cash_on_hand(spark: SparkSession, input_dir: str) -> DataFrame:
+def station_cash_on_hand(spark: SparkSession, source: Source) -> DataFrame:
     """The money in the machines each day, per station and for the whole fleet."""
-    return stations.cash_on_hand(_history(spark, input_dir))
+    return stations.cash_on_hand(_history(spark, source))
 
 
-def cash_collected_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+def cash_collected_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The money taken out of the vaults per station and month, with a running total."""
-    emptyings = refill_events(stored_series(spark, input_dir, MONEY_VAULTS))
+    emptyings = refill_events(stored_series(spark, source, MONEY_VAULTS))
     return stations.monthly_collections(emptyings)
 
 
-def station_stockouts(spark: SparkSession, input_dir: str) -> DataFrame:
+def station_stockouts(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which machines, or whole stations, could sell no cards or no tickets."""
-    return stations.stockouts(_history(spark, input_dir))
+    return stations.stockouts(_history(spark, source))
 
 
-def busiest_devices(spark: SparkSession, input_dir: str) -> DataFrame:
+def busiest_devices(spark: SparkSession, source: Source) -> DataFrame:
     """The three machines of each station that run down each container fastest."""
-    places = machines.current_stations(_history(spark, input_dir))
-    return stations.busiest_machines(burn_rates(spark, input_dir), places)
+    places = machines.current_stations(_history(spark, source))
+    return stations.busiest_machines(burn_rates(spark, source), places)
 
 
-def station_peer_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+def station_peer_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Each machine's burn rate against its station's median, to spot idle and overloaded ones."""
-    places = machines.current_stations(_history(spark, input_dir))
-    return stations.compare_with_peers(burn_rates(spark, input_dir), places)
+    places = machines.current_stations(_history(spark, source))
+    return stations.compare_with_peers(burn_rates(spark, source), places)
 
 
-def usage_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def usage_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total use per container by month, machine class and station, with subtotals."""
-    return usage.usage_rollup(level_changes(spark, input_dir))
+    return usage.usage_rollup(level_changes(spark, source))
 
 
-def weekday_usage_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekday_usage_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How each station's use spreads over the week, to choose good service days."""
-    return usage.weekday_profile(level_changes(spark, input_dir))
+    return usage.weekday_profile(level_changes(spark, source))
 
 
-def lost_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+def lost_demand(spark: SparkSession, source: Source) -> DataFrame:
     """What run-outs cost: the estimated use that was lost, per station, container and month."""
-    return usage.lost_demand(level_changes(spark, input_dir))
+    return usage.lost_demand(level_changes(spark, source))
 
 
-def approx_usage_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_usage_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Typical and peak use between readings, to check the service rule's reserves against."""
-    return usage.usage_quantiles(level_changes(spark, input_dir))
+    return usage.usage_quantiles(level_changes(spark, source))
 
 
-def approx_low_stock_devices(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_low_stock_devices(spark: SparkSession, source: Source) -> DataFrame:
     """About how many machines were low on each stock, per day and over three weeks."""
-    return usage.low_stock_machines(_history(spark, input_dir))
+    slots = settings_of(source).among(STOCK_CONTAINERS)
+    return usage.low_stock_machines(_history(spark, source), slots=slots)

@@ -9,7 +9,7 @@ from tillwatch.plans.common_sql import (
     STORED_READINGS,
     each,
 )
-from tillwatch.plans.series_sql import BURN_RATES, DAILY_USES, REFILL_EVENTS, USES
+from tillwatch.plans.series_sql import BURN_RATES, DAILY_USES, DATED_CHANGES, REFILL_EVENTS, USES
 
 _DATED = "FROM level_history WHERE device IS NOT NULL AND reading_date IS NOT NULL"
 _FIRST_OF_DAY = "QUALIFY row_number() OVER (PARTITION BY device, reading_date ORDER BY row_id) = 1"
@@ -190,7 +190,8 @@ LOST_DEMAND = f"""
 WITH days AS (
     SELECT *, avg(used) FILTER (level > {EMPTY_LEVEL}) OVER (PARTITION BY device, container)
         AS demand
-    FROM ({DAILY_USES})),
+    FROM (SELECT *, -level_diff AS used FROM ({DATED_CHANGES})
+          WHERE reading_date - previous_date = 1 AND (level_diff = 0 OR level_diff_clean < 0))),
 machines AS (
     SELECT device, station, container, date_trunc('month', reading_date)::DATE AS month_start,
         count(*) AS n, sum(demand - used) AS shortfall

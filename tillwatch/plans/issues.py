@@ -11,22 +11,22 @@ from tillwatch.operators.layouts import RECEIPT_LAYOUT, WORK_ORDER_LAYOUT
 from tillwatch.plans import DEFAULT_RUN_TIME
 from tillwatch.session import checkpoint
 from tillwatch.sources.folders import scan_receipt_export, scan_work_orders
-from tillwatch.sources.inputs import read_table
+from tillwatch.sources.inputs import Source, open_inputs, read_table
 
 
-def receipt_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+def receipt_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Each machine's first receipt-printer error in the newest export."""
-    return receipts.receipt_errors(read_table(spark, input_dir, "receipt_events"))
+    return receipts.receipt_errors(open_inputs(spark, source).current("receipt_events"))
 
 
-def receipt_error_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+def receipt_error_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """The receipt errors of all exports as episodes, to count outages rather than messages."""
-    return receipts.error_episodes(read_table(spark, input_dir, "receipt_events"))
+    return receipts.error_episodes(read_table(spark, source, "receipt_events"))
 
 
-def frequent_receipt_errors(spark: SparkSession, input_dir: str) -> DataFrame:
+def frequent_receipt_errors(spark: SparkSession, source: Source) -> DataFrame:
     """The error texts that make up at least half a percent of all exported errors."""
-    return receipts.frequent_errors(read_table(spark, input_dir, "receipt_events"))
+    return receipts.frequent_errors(read_table(spark, source, "receipt_events"))
 
 
 def newest_receipt_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,22 +49,22 @@ def newest_work_order_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def work_orders_parsed(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The open work orders with their station, crew, service date and issue."""
-    orders = read_table(spark, input_dir, "work_orders")
-    locations = read_table(spark, input_dir, "location_map")
+    orders = open_inputs(spark, source).current("work_orders")
+    locations = read_table(spark, source, "location_map")
     return work_orders.open_work_orders(orders, locations, run_time.year)
 
 
-def work_order_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
+def work_order_lifetimes(spark: SparkSession, source: Source) -> DataFrame:
     """When each work order first appeared in the exports, and when it was closed."""
-    return work_orders.order_lifetimes(read_table(spark, input_dir, "work_orders"))
+    return work_orders.order_lifetimes(read_table(spark, source, "work_orders"))
 
 
-def levels_at_work_order(spark: SparkSession, input_dir: str) -> DataFrame:
+def levels_at_work_order(spark: SparkSession, source: Source) -> DataFrame:
     """The machine's last known reading on the day each work order first appeared."""
-    lifetimes = work_order_lifetimes(spark, input_dir)
+    lifetimes = work_order_lifetimes(spark, source)
     orders = checkpoint(lifetimes.select("device", "short_description", "first_seen"))
-    history = read_table(spark, input_dir, "level_history")
+    history = read_table(spark, source, "level_history")
     return work_orders.readings_as_of(orders, history, "first_seen")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +16,26 @@ from tillwatch.models.usage_forecast import UsageModel
 from tillwatch.operators.series import daily_use
 from tillwatch.plans.series import level_changes, stored_series
 from tillwatch.session import checkpoint, scratch_folder
-from tillwatch.sources.inputs import read_table
+from tillwatch.sources.inputs import Source, read_table
+
+logger = logging.getLogger(__name__)
 
 HELD_OUT_DAYS = 14
 
 
+def _new_model_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """Every run saves to a folder of its own below ``models``, so it replaces nothing."""
+    folder = f"{output_dir or scratch_folder(spark, 'output')}/models/{label}-{uuid.uuid4().hex}"
+    logger.info("saving the model in %s", folder)
+    return folder
+
+
 def usage_forecast_model(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Each container's use in the last two weeks, beside its prediction from the time before."""
-    model_dir = model_dir or scratch_folder(spark, "usage-model")
-    series = stored_series(spark, input_dir)
+    model_dir = _new_model_folder(spark, output_dir, "usage-model")
+    series = stored_series(spark, source)
     cutoff = F.date_sub(series.latest_date, HELD_OUT_DAYS)
     observations = daily_use(series.changes())
     UsageModel.fit(observations, cutoff).save(model_dir)
@@ -34,11 +46,11 @@ def usage_forecast_model(
 
 
 def stockout_risk_model(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """The chance of running out within three days, for each day of the last two weeks."""
-    model_dir = model_dir or scratch_folder(spark, "risk-model")
-    series = stored_series(spark, input_dir)
+    model_dir = _new_model_folder(spark, output_dir, "risk-model")
+    series = stored_series(spark, source)
     cutoff = F.date_sub(series.latest_date, HELD_OUT_DAYS)
     # The outcomes of later cases would reach into the held-out days.
     settled = F.col("reading_date") <= F.date_sub(cutoff, stockout_risk.HORIZON_DAYS)
@@ -47,18 +59,18 @@ def stockout_risk_model(
     return stockout_risk.score_risk(LogisticRegressionModel.load(model_dir), held_out)
 
 
-def device_usage_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+def device_usage_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Four groups of machines with a like weekly rhythm, such as commuter or weekend machines."""
-    profiles = usage_clusters.weekly_profiles(level_changes(spark, input_dir))
+    profiles = usage_clusters.weekly_profiles(level_changes(spark, source))
     return usage_clusters.cluster_profiles(profiles)
 
 
 def symptom_classifier(
-    spark: SparkSession, input_dir: str, model_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """A predicted symptom code for each open or uncoded work order, learnt from the closed ones."""
-    model_dir = model_dir or scratch_folder(spark, "symptom-model")
-    orders = checkpoint(symptoms.distinct_orders(read_table(spark, input_dir, "work_orders")))
+    model_dir = _new_model_folder(spark, output_dir, "symptom-model")
+    orders = checkpoint(symptoms.distinct_orders(read_table(spark, source, "work_orders")))
     to_predict = F.col("held_out") | F.col("symptom_code").isNull()
     model = symptoms.fit_symptoms(orders.where(~to_predict))
     if model is not None:

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.fleet import CUTOFF_HOUR
 from tillwatch.models.day_balance import rebalance_days
 from tillwatch.models.schedule_design import design_schedule
-from tillwatch.operators import audits, machines, schedule, service_review
+from tillwatch.operators import audits, machines, schedule, service_review, supply
 from tillwatch.plans import DEFAULT_RUN_TIME
-from tillwatch.plans.series import burn_rates, stored_series
-from tillwatch.sources.inputs import read_table
+from tillwatch.plans.series import burn_rates, days_until_exhausted, stored_series
+from tillwatch.sources.inputs import Source, read_table, settings_of
 
 
-def _schedule_and_calendar(spark: SparkSession, input_dir: str) -> list[DataFrame]:
-    return [read_table(spark, input_dir, name) for name in ("device_schedule", "service_calendar")]
+def _schedule_and_calendar(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return [read_table(spark, source, name) for name in ("device_schedule", "service_calendar")]
 
 
 def next_service_dates(
-    spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Each label's next visit, for a run in the hour before and in the hour after the cutoff."""
-    calendar = read_table(spark, input_dir, "service_calendar")
+    calendar = read_table(spark, source, "service_calendar")
 
     def for_run_at(hour: int) -> DataFrame:
         visits = schedule.next_service_dates(calendar, run_time.replace(hour=hour))
@@ -32,40 +33,59 @@ def next_service_dates(
     return for_run_at(CUTOFF_HOUR - 1).unionByName(for_run_at(CUTOFF_HOUR + 1))
 
 
-def schedule_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def schedule_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The schedule faults that keep a machine from being flagged or double its report rows."""
-    history = read_table(spark, input_dir, "level_history")
-    return audits.audit_schedule(history, *_schedule_and_calendar(spark, input_dir))
+    history = read_table(spark, source, "level_history")
+    return audits.audit_schedule(history, *_schedule_and_calendar(spark, source))
 
 
-def cadence_shortfall(spark: SparkSession, input_dir: str) -> DataFrame:
+def cadence_shortfall(spark: SparkSession, source: Source) -> DataFrame:
     """The containers that can't last from one visit to the next even when fully served."""
-    rates = burn_rates(spark, input_dir)
-    return service_review.cadence_shortfall(rates, *_schedule_and_calendar(spark, input_dir))
+    tables = [burn_rates(spark, source), *_schedule_and_calendar(spark, source)]
+    return service_review.cadence_shortfall(*tables, settings_of(source).containers)
 
 
-def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """The service rule replayed on every past day, with its hits, misses and false alarms."""
-    series = stored_series(spark, input_dir)
-    return service_review.backtest(series, *_schedule_and_calendar(spark, input_dir))
+    series = stored_series(spark, source)
+    return service_review.backtest(series, *_schedule_and_calendar(spark, source))
 
 
-def schedule_adherence(spark: SparkSession, input_dir: str) -> DataFrame:
+def reserve_calibration(
+    spark: SparkSession, source: Source, target_percents: Sequence[int] = (50, 80, 90, 95, 99)
+) -> DataFrame:
+    """The reserve that would have caught each share of past run-outs, and its false alarms."""
+    series = stored_series(spark, source)
+    cases = service_review.replayed_cases(series, *_schedule_and_calendar(spark, source))
+    return service_review.calibrate_reserves(cases, target_percents, series.containers)
+
+
+def supply_plan(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME, days: int = 28
+) -> DataFrame:
+    """The coins, cards and tickets to order, and the cash to expect, on each coming visit day."""
+    period = run_time.date(), run_time.date() + timedelta(days=days - 1)
+    tables = [days_until_exhausted(spark, source), *_schedule_and_calendar(spark, source)]
+    return supply.plan_supplies(*tables, period, settings_of(source).containers)
+
+
+def schedule_adherence(spark: SparkSession, source: Source) -> DataFrame:
     """How many of the planned cash collections took place, per label and visit."""
-    history = read_table(spark, input_dir, "level_history")
-    return service_review.adherence(history, *_schedule_and_calendar(spark, input_dir))
+    history = read_table(spark, source, "level_history")
+    return service_review.adherence(history, *_schedule_and_calendar(spark, source))
 
 
-def rebalance_service_days(spark: SparkSession, input_dir: str) -> DataFrame:
+def rebalance_service_days(spark: SparkSession, source: Source) -> DataFrame:
     """A service day for each weekly station that evens out the crews' load."""
-    return rebalance_days(read_table(spark, input_dir, "device_schedule"))
+    return rebalance_days(read_table(spark, source, "device_schedule"))
 
 
-def service_schedule_design(spark: SparkSession, input_dir: str) -> DataFrame:
+def service_schedule_design(spark: SparkSession, source: Source) -> DataFrame:
     """A new cadence and service day for every machine that cuts run-outs without added visits."""
-    latest = machines.latest_readings(read_table(spark, input_dir, "level_history"))
+    latest = machines.latest_readings(read_table(spark, source, "level_history"))
     return design_schedule(
-        burn_rates(spark, input_dir),
+        burn_rates(spark, source),
         latest.select("device", "station"),
-        *_schedule_and_calendar(spark, input_dir),
+        *_schedule_and_calendar(spark, source),
+        settings_of(source).containers,
     )

@@ -1,7 +1,13 @@
 """The results of the scheduling jobs, stated in DuckDB SQL."""
 
-from tillwatch.plans.common_sql import EMPTY_LEVEL, RUN_DATE, THRESHOLD
-from tillwatch.plans.series_sql import BURN_RATES, DATED_CHANGES, DATED_LEVELS, ROLLING_BURN_RATES
+from tillwatch.plans.common_sql import CAPACITY, EMPTY_LEVEL, IS_STOCK, RUN_DATE, THRESHOLD
+from tillwatch.plans.series_sql import (
+    BURN_RATES,
+    DATED_CHANGES,
+    DATED_LEVELS,
+    DAYS_UNTIL_EXHAUSTED,
+    ROLLING_BURN_RATES,
+)
 
 _LABELS = """
 SELECT calendar_date, unnest([weekly, every_other, biweekly, triweekly]) AS service_day
@@ -14,7 +20,7 @@ SELECT DISTINCT service_day,
     try_strptime(parts.m || '/' || parts.d || '/20' || parts.y, '%m/%d/%Y')::DATE AS visit_date
 FROM (
     SELECT service_day,
-        regexp_extract(calendar_date, '^(\d\d?)/(\d\d?)/(\d\d)(?:\D|$)', ['m', 'd', 'y']) AS parts
+        regexp_extract(calendar_date, '^(\d\d?)/(\d\d?)/(\d\d)', ['m', 'd', 'y']) AS parts
     FROM ({_LABELS}))
 WHERE service_day <> '' AND visit_date IS NOT NULL
 """
@@ -53,7 +59,7 @@ FROM ({_MACHINE_LABELS}) JOIN gaps USING (service_day) JOIN ({BURN_RATES}) USING
 WHERE expected_use - usable_capacity > 1e-9
 """
 
-FORECAST_BACKTEST = f"""
+_WITH_JUDGED_CASES = f"""
 WITH days AS MATERIALIZED (
     SELECT device, container, reading_date, min(level) AS level FROM ({DATED_LEVELS}) GROUP BY ALL),
 upcoming AS (
@@ -66,11 +72,16 @@ candidates AS (
         coalesce({THRESHOLD} - level > 1e-9, false) AS flagged
     FROM ({ROLLING_BURN_RATES}) JOIN days USING (device, container, reading_date)
     JOIN upcoming USING (device, reading_date)),
-judged AS (
-    SELECT container, flagged, bool_or(later.level <= {EMPTY_LEVEL}) AS ran_out
+judged AS MATERIALIZED (
+    SELECT container, flagged, bool_or(later.level <= {EMPTY_LEVEL}) AS ran_out,
+        any_value(c.level - if({IS_STOCK}, 0, days_to_service * daily_mean_level)) AS spare
     FROM candidates c JOIN days later USING (device, container)
     WHERE later.reading_date > c.reading_date AND later.reading_date <= next_visit
     GROUP BY device, container, c.reading_date, flagged)
+"""
+
+FORECAST_BACKTEST = f"""
+{_WITH_JUDGED_CASES}
 SELECT container, count(*) AS cases, count(*) FILTER (flagged AND ran_out) AS hits,
     count(*) FILTER (flagged AND NOT ran_out) AS false_alarms,
     count(*) FILTER (NOT flagged AND ran_out) AS misses,
@@ -78,6 +89,45 @@ SELECT container, count(*) AS cases, count(*) FILTER (flagged AND ran_out) AS hi
 FROM judged GROUP BY container
 """
 
+RESERVE_CALIBRATION = f"""
+{_WITH_JUDGED_CASES},
+targets AS (
+    SELECT container, count(*) AS run_outs, list(spare ORDER BY spare NULLS LAST) AS spares,
+        unnest([50, 80, 90, 95, 99]) AS target_pct
+    FROM judged WHERE ran_out GROUP BY container),
+reserves AS (
+    SELECT container, target_pct, run_outs, spares[(target_pct * run_outs + 99) // 100] AS last_spare,
+        if(last_spare < -1, 0, floor(last_spare + 1e-9) + 1)::BIGINT AS reserve
+    FROM targets)
+SELECT container, target_pct, run_outs, reserve,
+    if(reserve IS NULL, NULL, count(*) FILTER (reserve - spare > 1e-9 AND ran_out)) AS hits,
+    if(reserve IS NULL, NULL, count(*) FILTER (reserve - spare > 1e-9 AND NOT ran_out))
+        AS false_alarms,
+    (CASE WHEN {IS_STOCK} THEN 40 WHEN container = 'cv' THEN 50 WHEN container = 'bnv' THEN 5000
+          WHEN container = 'notes' THEN 500 ELSE 0 END)::BIGINT AS current_reserve,
+    count(*) FILTER (flagged AND ran_out) AS current_hits,
+    count(*) FILTER (flagged AND NOT ran_out) AS current_false_alarms
+FROM reserves JOIN judged USING (container) GROUP BY container, target_pct, run_outs, reserve
+"""
+
+SUPPLY_PLAN = f"""
+WITH stops AS (
+    SELECT DISTINCT device, visit_date FROM device_schedule JOIN ({VISITS}) USING (service_day)),
+arrivals AS (
+    SELECT container, visit_date,
+        lag(visit_date) OVER (PARTITION BY device, container ORDER BY visit_date) AS served,
+        greatest({EMPTY_LEVEL}, if(served IS NULL,
+            level - daily_mean_level * (visit_date - reading_date),
+            {CAPACITY} - daily_mean_level * (visit_date - served))) AS arrival
+    FROM ({DAYS_UNTIL_EXHAUSTED}) JOIN stops USING (device)
+    WHERE daily_mean_level IS NOT NULL AND visit_date > reading_date)
+SELECT visit_date, container, count(*) AS devices, sum({CAPACITY} - arrival) AS units,
+    count(*) FILTER (arrival - {EMPTY_LEVEL} <= 1e-9) AS exhausted_devices,
+    sum(units) OVER (PARTITION BY container ORDER BY visit_date) AS running_units
+FROM arrivals WHERE visit_date BETWEEN {RUN_DATE} AND DATE '2022-03-06'
+GROUP BY visit_date, container
+"""
+
 SCHEDULE_ADHERENCE = f"""
 WITH vault AS MATERIALIZED (FROM ({DATED_CHANGES}) WHERE container = 'bnv'),
 spans AS (

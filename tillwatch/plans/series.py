@@ -5,96 +5,114 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.fleet import CONTAINERS, SERIES_KEY, STOCK_CONTAINERS, Container
 from tillwatch.models import series_fits
 from tillwatch.operators import burn, events, growth, levels
 from tillwatch.operators.history import first_readings
 from tillwatch.operators.series import LevelSeries
-from tillwatch.sources.inputs import read_table
+from tillwatch.sources.inputs import Source, open_inputs, read_table, settings_of
 
 
 def stored_series(
-    spark: SparkSession, input_dir: str, containers: Sequence[Container] = CONTAINERS
+    spark: SparkSession, source: Source, containers: Sequence[Container] = CONTAINERS
 ) -> LevelSeries:
     """The series of the stored history, without any feed merged."""
-    return LevelSeries(read_table(spark, input_dir, "level_history"), containers)
+    inputs = open_inputs(spark, source)
+    containers, days = inputs.settings.among(containers), inputs.settings.burn_rate_days
+    return LevelSeries(inputs.table("level_history"), containers, burn_rate_days=days)
 
 
-def container_levels(spark: SparkSession, input_dir: str) -> DataFrame:
+def container_levels(spark: SparkSession, source: Source) -> DataFrame:
     """One row per reading and container, with vaults as room left and impossible values gone."""
-    return levels.container_levels(first_readings(read_table(spark, input_dir, "level_history")))
+    readings = first_readings(read_table(spark, source, "level_history"))
+    return levels.container_levels(readings, settings_of(source).containers)
 
 
-def level_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def level_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Each level's change since the previous reading, with stalls and glitches masked."""
-    return stored_series(spark, input_dir).changes()
+    return stored_series(spark, source).changes()
 
 
-def masked_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def masked_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The stalls and glitches that the burn rates leave out, to check the cleaning rules by."""
-    return events.masked_changes(level_changes(spark, input_dir))
+    return events.masked_changes(level_changes(spark, source), settings_of(source).containers)
 
 
-def burn_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def burn_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How fast each container has run down over the last three weeks."""
-    series = stored_series(spark, input_dir)
-    return burn.burn_rates(series.changes(), series.latest_date)
+    series = stored_series(spark, source)
+    return burn.burn_rates(series.changes(), series.latest_date, series.burn_rate_days)
 
 
-def rolling_burn_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def rolling_burn_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each container's three-week burn rate as of every reading date."""
-    return burn.rolling_burn_rates(stored_series(spark, input_dir))
+    return burn.rolling_burn_rates(stored_series(spark, source))
 
 
-def smoothed_burn_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def smoothed_burn_rates(spark: SparkSession, source: Source) -> DataFrame:
     """A burn rate per container that follows recent change, by exponential smoothing."""
-    return series_fits.smoothed_burn_rates(level_changes(spark, input_dir))
+    return series_fits.smoothed_burn_rates(level_changes(spark, source))
 
 
-def converged_outlier_clipping(spark: SparkSession, input_dir: str) -> DataFrame:
+def converged_outlier_clipping(spark: SparkSession, source: Source) -> DataFrame:
     """Each container's typical drop, once the outlier rule finds nothing more to remove."""
-    return series_fits.converged_clipping(stored_series(spark, input_dir))
+    return series_fits.converged_clipping(stored_series(spark, source))
 
 
-def days_until_exhausted(spark: SparkSession, input_dir: str) -> DataFrame:
+def days_until_exhausted(spark: SparkSession, source: Source) -> DataFrame:
     """How many days each container will last from its latest reading, silent machines included."""
-    return burn.days_until_exhausted(stored_series(spark, input_dir))
+    return burn.days_until_exhausted(stored_series(spark, source))
 
 
-def refill_events(spark: SparkSession, input_dir: str) -> DataFrame:
+def refill_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every refill and vault emptying, with its size and the days since the one before."""
-    return events.refill_events(stored_series(spark, input_dir))
+    return events.refill_events(stored_series(spark, source))
 
 
-def exhausted_spells(spark: SparkSession, input_dir: str) -> DataFrame:
+def exhausted_spells(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a container stayed empty or a vault stayed full."""
-    return events.exhausted_spells(stored_series(spark, input_dir))
+    return events.exhausted_spells(stored_series(spark, source))
 
 
-def weekly_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Each container's use per seven-day week, in units and in percent of capacity."""
-    return growth.weekly_usage(level_changes(spark, input_dir))
+    return growth.weekly_usage(level_changes(spark, source), settings_of(source).containers)
 
 
-def weekly_growth_by_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_growth_by_series(spark: SparkSession, source: Source) -> DataFrame:
     """Week-over-week growth of use, comparing each container only with itself."""
-    return growth.period_growth(weekly_usage(spark, input_dir), SERIES_KEY).select(
+    return growth.period_growth(weekly_usage(spark, source), SERIES_KEY).select(
         *SERIES_KEY, "week_index", "weekly_pct_diff", "previous_week_index", "wow_growth_pct"
     )
 
 
-def usage_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def usage_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The slope of a straight line through each container's last six weeks of use."""
-    return growth.trend_slope(weekly_usage(spark, input_dir))
+    return growth.trend_slope(weekly_usage(spark, source))
 
 
-def robust_usage_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def usage_statistics(spark: SparkSession, source: Source) -> DataFrame:
+    """Each container's burn rates beside its six-week trend, from nothing but the history.
+
+    With ``FileInputs`` it needs only ``level_history.csv``, which is one file or a folder of them.
+    """
+    series = stored_series(spark, source)
+    changes = series.changes()
+    rates = burn.burn_rates(changes, series.latest_date, series.burn_rate_days)
+    trends = growth.trend_slope(growth.weekly_usage(changes, series.containers))
+    both = rates.unionByName(trends, allowMissingColumns=True)
+    figures = (F.max(name).alias(name) for name in both.columns if name not in SERIES_KEY)
+    return both.groupBy(*SERIES_KEY).agg(*figures)
+
+
+def robust_usage_trend(spark: SparkSession, source: Source) -> DataFrame:
     """A long-run trend of weekly use that short weeks, holidays and outages don't distort."""
-    return series_fits.robust_trend(weekly_usage(spark, input_dir))
+    return series_fits.robust_trend(weekly_usage(spark, source))
 
 
-def pooled_stock_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+def pooled_stock_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Each machine's weekly use of cards and of tickets, pooled over its slots."""
-    changes = stored_series(spark, input_dir, STOCK_CONTAINERS).changes()
+    changes = stored_series(spark, source, STOCK_CONTAINERS).changes()
     return growth.pooled_usage(growth.weekly_usage(changes))

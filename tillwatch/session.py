@@ -30,7 +30,6 @@ class Setting:
 
 
 MAX_GROUP_ROWS = Setting("spark.tillwatch.maxGroupRows", 50_000)
-MAX_WHOLE_FILE_BYTES = Setting("spark.tillwatch.maxWholeFileBytes", 8 * 1024 * 1024)
 MAX_BROADCAST_BYTES = Setting("spark.tillwatch.maxBroadcastBytes", 32 * 1024 * 1024)
 
 SESSION_DEFAULTS = {

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tillwatch.filesystem import list_files, literal_path
 from tillwatch.operators.rows import dedup_keep_first, join_null_safe
@@ -87,6 +87,11 @@ class StoredTable:
     def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
         return join_null_safe(rows, newer, self.keys, "anti").unionByName(newer)
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """A whole table laid out by date, so that later lookups of a few days skip most files."""
+        dates = [key for key in self.keys if self.schema[key].dataType == DateType()]
+        return rows.hint("rebalance", *dates).sortWithinPartitions(*dates) if dates else rows
+
     def _merged(self, loads: Sequence[Load]) -> DataFrame:
         rows = self._scan([load for load in loads if load.kind != UPSERT])
         upserts = [load for load in loads if load.kind == UPSERT]
@@ -108,7 +113,7 @@ class StoredTable:
         needed = _still_needed(loads, number)
         piled_up = sum(load.kind == kind for load in needed)
         if kind != FULL and piled_up >= LOADS_BEFORE_COMPACTION[kind]:
-            rows, kind = self._overlay(self._merged(needed), rows), FULL
+            rows, kind = self._clustered(self._overlay(self._merged(needed), rows)), FULL
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid.uuid4().hex}")
 

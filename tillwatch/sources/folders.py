@@ -12,19 +12,16 @@ from tillwatch.filesystem import FileInfo, list_files, literal_path
 from tillwatch.fleet import CASH_FILES, RECEIPT_FILES, STACKER_FILES, WORK_ORDER_FILES
 from tillwatch.functions.dates import period_labels
 from tillwatch.operators.layouts import (
+    HISTORY_LAYOUT,
     RECEIPT_LAYOUT,
     STACKER_LAYOUT,
     WORK_ORDER_LAYOUT,
     Layout,
     read_layout,
 )
-from tillwatch.schemas import (
-    CSV_READ_DIALECT,
-    INPUT_TABLES,
-    STATUS_TABLE,
-    STATUS_TABLE_HEADERS,
-    schema,
-)
+from tillwatch.operators.rows import named_sql
+from tillwatch.schemas import INPUT_TABLES, STATUS_TABLE
+from tillwatch.session import literal_table
 from tillwatch.sources.text_files import scan_lines, scan_records
 
 
@@ -37,12 +34,6 @@ def dated_files(
     return [file for pattern in patterns for file in list_files(spark, folder, pattern)]
 
 
-def newest_file(spark: SparkSession, folder: str, pattern: str) -> FileInfo | None:
-    """The most recently modified match; ties go to the smallest name."""
-    files = list_files(spark, folder, pattern)
-    return min(files, key=lambda file: (-file.modified_millis, file.name), default=None)
-
-
 def scan_cash_files(
     spark: SparkSession, folder: str, days: Sequence[date] | None = None
 ) -> DataFrame:
@@ -58,40 +49,52 @@ def scan_stacker_files(
     return read_layout(records, STACKER_LAYOUT)
 
 
-def scan_newest_file(spark: SparkSession, folder: str, pattern: str, layout: Layout) -> DataFrame:
-    """The records of the newest matching file, with its ``modified_at`` in UTC; none if absent."""
-    file = newest_file(spark, folder, pattern)
-    rows = read_layout(scan_records(spark, [file] if file else []), layout)
-    millis = file.modified_millis if file else 0
-    modified_at = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL {millis} MILLISECONDS")
-    return rows.withColumn("modified_at", modified_at)
-
+def scan_exports(
+    spark: SparkSession, folder: str, pattern: str, layout: Layout, newest_only: bool = True
+) -> DataFrame:
+    """The records of the newest or of all matching files, with their ``modified_at`` in UTC.
 
-def scan_receipt_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest export of receipt errors, shaped like the table ``receipt_events``."""
-    rows = scan_newest_file(spark, folder, f"{RECEIPT_FILES}.*.csv", RECEIPT_LAYOUT)
+    The newest is the most recently modified, and ties go to the smallest name.
+    """
+    files = list_files(spark, folder, pattern)
+    if newest_only and files:
+        files = [min(files, key=lambda file: (-file.modified_millis, file.name))]
+    listed = [(file.name, file.modified_millis) for file in files]
+    times = literal_table(spark, listed, "file_name string, millis long")
+    modified_at = F.expr("timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01')")
+    rows = read_layout(scan_records(spark, files), layout)
+    return rows.join(times.select("file_name", modified_at.alias("modified_at")), "file_name")
+
+
+def scan_receipt_export(spark: SparkSession, folder: str, newest_only: bool = True) -> DataFrame:
+    """Exports of receipt errors, shaped like the table ``receipt_events``."""
+    rows = scan_exports(spark, folder, f"{RECEIPT_FILES}.*.csv", RECEIPT_LAYOUT, newest_only)
     return rows.select(*INPUT_TABLES["receipt_events"].names)
 
 
-def scan_work_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest export of work orders, shaped like the table ``work_orders``."""
-    rows = scan_newest_file(spark, folder, f"{WORK_ORDER_FILES}*", WORK_ORDER_LAYOUT)
+def scan_work_orders(spark: SparkSession, folder: str, newest_only: bool = True) -> DataFrame:
+    """Exports of work orders, shaped like the table ``work_orders``."""
+    rows = scan_exports(spark, folder, f"{WORK_ORDER_FILES}*", WORK_ORDER_LAYOUT, newest_only)
     return rows.select(*INPUT_TABLES["work_orders"].names)
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
-    """The all-time status table, as one CSV file or as the folder of parts that a run exports.
+    """The all-time status table, from one CSV file or from a folder of them.
 
-    ``row_id`` is a struct that sorts in file order. A wrong header or cell is an error. A single
-    file is split for parallel reading, so unlike a part it must have no line breaks in its cells.
+    ``row_id`` is a struct that sorts by file name and then by position. Empty cells and ``NA`` are
+    null. A missing column, or a cell that doesn't have its column's type, is an error.
     """
-    headed = schema(**{STATUS_TABLE_HEADERS.get(f.name, f.name): f.dataType for f in STATUS_TABLE})
-    options = {**CSV_READ_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
-    if not list_files(spark, path, "part-*"):
-        del options["multiLine"], options["lineSep"]
-    rows = spark.read.csv(literal_path(path), headed, **options)
-    place = "_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id()"
-    return rows.selectExpr(f"struct({place})", "*").toDF("row_id", *STATUS_TABLE.names)
+    files = list_files(spark, path, "[!_.]*")
+    if not files:
+        raise FileNotFoundError(path)
+
+    def typed(name: str) -> str:
+        cell, data_type = f"nullif({name}, 'NA')", STATUS_TABLE[name].dataType.simpleString()
+        error = f"raise_error(format_string('record %d of %s has a bad {name}', line_no, file_name))"
+        return f"IF({cell} IS NULL, NULL, coalesce(try_cast({cell} AS {data_type}), {error}))"
+
+    columns = {"row_id": "struct(file_name, line_no)"} | {n: typed(n) for n in STATUS_TABLE.names}
+    return read_layout(scan_records(spark, files), HISTORY_LAYOUT).select(*named_sql(columns))
 
 
 def scan_dimension(spark: SparkSession, folder: str, name: str, layout: Layout) -> DataFrame:

@@ -3,47 +3,43 @@
 from __future__ import annotations
 
 import operator
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from contextlib import suppress
 from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.filesystem import list_files, literal_path
-from tillwatch.fleet import CASH_FILES, STACKER_FILES, STATION_ALIASES
+from tillwatch.fleet import (
+    CASH_FILES,
+    STACKER_FILES,
+    STANDARD_SETTINGS,
+    STATION_ALIASES,
+    FleetSettings,
+)
 from tillwatch.functions.dates import date_from_filename, period_labels
 from tillwatch.operators import feeds
 from tillwatch.operators.layouts import LIST_LAYOUTS
 from tillwatch.operators.rows import cast_columns, require_columns
 from tillwatch.schemas import INPUT_TABLES
-from tillwatch.session import side_by_side
+from tillwatch.session import literal_table, side_by_side
 from tillwatch.sources import folders
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its declared schema.
+class Inputs(ABC):
+    """The inputs below one folder, and the settings by which jobs treat them.
 
-    A declared column that Parquet lacks would silently read as null, so that is checked first.
+    ``days`` picks the feed files of some days; None means all.
     """
-    declared = INPUT_TABLES[name]
-    path = literal_path(f"{folder}/{name}.parquet")
-    stored = spark.read.parquet(path)
-    require_columns(stored.columns, declared.names, f"table {name}")
-    if any(stored.schema[field.name].dataType != field.dataType for field in declared):
-        return cast_columns(stored, declared)
-    return spark.read.schema(declared).parquet(path)
-
 
-class Inputs(ABC):
-    """The inputs below one folder. ``days`` picks the feed files of some days; None means all."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, settings: FleetSettings = STANDARD_SETTINGS
+    ):
         self.spark = spark
         self.folder = folder
+        self.settings = settings
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -52,9 +48,13 @@ class Inputs(ABC):
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def current(self, name: str) -> DataFrame:
+        """Like ``table``, but it may leave out the exports that a newer one has replaced."""
+        return self.table(name)
+
     def check(self, names: Iterable[str]) -> None:
         """Open these inputs, so that a missing column fails now and not halfway through a job."""
-        side_by_side(self.spark, (partial(self.table, name) for name in names))
+        side_by_side(self.spark, (partial(self.current, name) for name in names))
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
@@ -73,8 +73,21 @@ class Inputs(ABC):
         """Station spellings and their standard names."""
 
     @abstractmethod
-    def feed_days(self) -> list[date]:
-        """The days that have a stock file, oldest first. File names span a century at most."""
+    def _feed_file_names(self, days: Sequence[date] | None) -> DataFrame:
+        """The ``file_name`` of the cash and stock files, perhaps with repeats and stray names."""
+
+    def feed_files(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The ``file_name`` and ``file_date`` of every properly named cash and stock file."""
+        dates = (date_from_filename("file_name", prefix) for prefix in (CASH_FILES, STACKER_FILES))
+        files = self._feed_file_names(days).distinct()
+        return files.withColumn("file_date", F.coalesce(*dates)).dropna()
+
+    def alias_table(self) -> DataFrame:
+        """The aliases as a table, even where they are the built-in ones."""
+        aliases = self.aliases()
+        if isinstance(aliases, DataFrame):
+            return aliases
+        return literal_table(self.spark, aliases.items(), "alias_name string, station string")
 
     def cash(self, days: Sequence[date] | None = None) -> DataFrame:
         """The typed rows of the cash feed."""
@@ -93,7 +106,14 @@ class TableInputs(Inputs):
     """Inputs that have been landed as one Parquet table each, named ``<input>.parquet``."""
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """A declared column that Parquet lacks would silently read as null, so that is checked."""
+        declared = INPUT_TABLES[name]
+        path = literal_path(f"{self.folder}/{name}.parquet")
+        stored = self.spark.read.parquet(path)
+        require_columns(stored.columns, declared.names, f"table {name}")
+        if any(stored.schema[field.name].dataType != field.dataType for field in declared):
+            return cast_columns(stored, declared)
+        return self.spark.read.schema(declared).parquet(path)
 
     def _of_days(self, name: str, prefix: str, days: Sequence[date] | None) -> DataFrame:
         if days is None:
@@ -111,10 +131,9 @@ class TableInputs(Inputs):
     def aliases(self) -> feeds.Aliases:
         return self.table("station_aliases")
 
-    def feed_days(self) -> list[date]:
-        files = self.table("stacker_rows").select("file_name").distinct()
-        days = F.collect_set(date_from_filename("file_name", STACKER_FILES))
-        return sorted(files.agg(days).first()[0])
+    def _feed_file_names(self, days: Sequence[date] | None) -> DataFrame:
+        cash, stock = (raw(days).select("file_name") for raw in (self.raw_cash, self.raw_stock))
+        return cash.union(stock)
 
 
 class FileInputs(Inputs):
@@ -125,6 +144,19 @@ class FileInputs(Inputs):
     Without ``station_aliases.csv`` the built-in aliases apply.
     """
 
+    @cached_property
+    def _newest_receipts(self) -> DataFrame:
+        return folders.scan_receipt_export(self.spark, f"{self.folder}/receipts")
+
+    @cached_property
+    def _newest_orders(self) -> DataFrame:
+        return folders.scan_work_orders(self.spark, f"{self.folder}/work_orders")
+
+    def current(self, name: str) -> DataFrame:
+        if name == "receipt_events":
+            return self._newest_receipts
+        return self._newest_orders if name == "work_orders" else self.table(name)
+
     def check(self, names: Iterable[str]) -> None:
         # The headers of feed files are checked as each day is read.
         super().check(set(names) - {"cash_lines", "stacker_rows", "station_aliases"})
@@ -136,9 +168,9 @@ class FileInputs(Inputs):
         if name == "stacker_rows":
             return self.raw_stock()
         if name == "receipt_events":
-            return folders.scan_receipt_export(spark, f"{folder}/receipts")
+            return folders.scan_receipt_export(spark, f"{folder}/receipts", newest_only=False)
         if name == "work_orders":
-            return folders.scan_work_orders(spark, f"{folder}/work_orders")
+            return folders.scan_work_orders(spark, f"{folder}/work_orders", newest_only=False)
         if name == "level_history":
             return folders.scan_history(spark, f"{folder}/{name}.csv")
         return folders.scan_dimension(spark, folder, f"{name}.csv", LIST_LAYOUTS[name])
@@ -153,9 +185,24 @@ class FileInputs(Inputs):
         listed = list_files(self.spark, self.folder, "station_aliases.csv")
         return self.table("station_aliases") if listed else STATION_ALIASES
 
-    def feed_days(self) -> list[date]:
-        days = set()
-        for file in folders.dated_files(self.spark, f"{self.folder}/inbox", STACKER_FILES):
-            with suppress(ValueError):
-                days.add(date.fromisoformat("20" + re.search(r"\d{6}", file.name).group()))
-        return sorted(days)
+    def _feed_file_names(self, days: Sequence[date] | None) -> DataFrame:
+        listed = partial(folders.dated_files, self.spark, f"{self.folder}/inbox", days=days)
+        files = [*listed(CASH_FILES), *listed(STACKER_FILES)]
+        return literal_table(self.spark, [(file.name,) for file in files], "file_name string")
+
+
+# What a job reads: any inputs, or a folder of Parquet tables under the standard settings.
+Source = Inputs | str
+
+
+def open_inputs(spark: SparkSession, source: Source) -> Inputs:
+    return source if isinstance(source, Inputs) else TableInputs(spark, source)
+
+
+def settings_of(source: Source) -> FleetSettings:
+    return source.settings if isinstance(source, Inputs) else STANDARD_SETTINGS
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input of a source, in its declared schema."""
+    return open_inputs(spark, source).table(name)

@@ -12,35 +12,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.filesystem import FileInfo, literal_path
+from tillwatch.filesystem import FileInfo
 from tillwatch.functions.text import is_csv_record
-from tillwatch.operators.groups import POSITION, SLICE, Groups, SlicedGroups, WholeGroups
+from tillwatch.operators.groups import POSITION, SLICE, SlicedGroups
 from tillwatch.schemas import INPUT_TABLES
-from tillwatch.session import MAX_WHOLE_FILE_BYTES, checkpoint, empty_table
+from tillwatch.session import checkpoint, empty_table
 
-WITHOUT_FINAL_RETURN = r"regexp_replace(line_text, '\r\\z', '') AS line_text"
+BY_FILE = SlicedGroups(["file_name"])
+WITHOUT_FINAL_RETURN = r"regexp_replace(line_text, '\r\\z', '')"
 
+# Paths are taken literally, and no checksum files are looked for, which deliveries don't have.
+# Either search would fail on a name with a colon.
+ANY_FILE_NAME = {
+    "__globPaths__": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-def _raw_lines(spark: SparkSession, files: Sequence[FileInfo]) -> tuple[DataFrame, Groups]:
-    """The files' lines, and the way to run through each file in order."""
-    lines = spark.read.text([literal_path(file.path) for file in files], lineSep="\n").selectExpr(
+
+def _raw_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
+    """The files' lines in slices, which are the splits of one scan.
+
+    Another scan may split differently, as when executors have come or gone, so this one is kept.
+    """
+    reader = spark.read.options(**ANY_FILE_NAME)
+    lines = reader.text([file.path for file in files], lineSep="\n").selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         f"_metadata.file_block_start AS {SLICE}",
         f"monotonically_increasing_id() AS {POSITION}",
         "value AS line_text",
     )
-    if max(file.size for file in files) <= MAX_WHOLE_FILE_BYTES.get(spark):
-        return lines, WholeGroups(["file_name"], [SLICE, POSITION])
-    return lines, SlicedGroups(["file_name"])
+    return checkpoint(lines)
 
 
 def scan_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     """Every line as (``file_name``, ``line_no``, ``line_text``), numbered from 1 in its file."""
     if not files:
         return empty_table(spark, INPUT_TABLES["cash_lines"])
-    lines, by_file = _raw_lines(spark, files)
-    numbered = by_file.running_sum(lines, "line_no", "1")
-    return checkpoint(numbered.selectExpr("file_name", "line_no", WITHOUT_FINAL_RETURN))
+    numbered = BY_FILE.running_sum(_raw_lines(spark, files), "line_no", "1")
+    text = f"{WITHOUT_FINAL_RETURN} AS line_text"
+    return checkpoint(numbered.selectExpr("file_name", "line_no", text))
 
 
 def scan_records(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
@@ -51,21 +62,22 @@ def scan_records(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
     """
     if not files:
         return empty_table(spark, INPUT_TABLES["cash_lines"])
-    lines, by_file = _raw_lines(spark, files)
-    lines = lines.selectExpr("*", """regexp_count(line_text, '"') AS quotes""")
-    lines = (
-        by_file.running_sum(lines, "quotes_so_far", "quotes")
+    lines = _raw_lines(spark, files).selectExpr("*", """regexp_count(line_text, '"') AS quotes""")
+    lines = checkpoint(
+        BY_FILE.running_sum(lines, "quotes_so_far", "quotes")
         .selectExpr("*", "((quotes_so_far - quotes) & 1) = 0 AS starts_record")
         .where(r"NOT (starts_record AND line_text IN ('', '\r'))")
     )
-    joined = rf"listagg(line_text, '\n') WITHIN GROUP (ORDER BY {SLICE}, {POSITION}) AS line_text"
-    records = (
-        by_file.running_sum(lines, "line_no", "int(starts_record)")
+    error = "raise_error(format_string('record %d of %s is ill-quoted', line_no, file_name))"
+    # A line is checked with its open cells closed, before a stray quote can join later lines to it.
+    closed = f"""concat(IF(starts_record, '', '"'), {WITHOUT_FINAL_RETURN},
+                        IF((quotes_so_far & 1) = 0, '', '"'))"""
+    checked = F.when(is_csv_record(F.expr(closed)), F.col("line_text")).otherwise(F.expr(error))
+    joined = rf"listagg(line_text, '\n') WITHIN GROUP (ORDER BY {SLICE}, {POSITION})"
+    return checkpoint(
+        BY_FILE.running_sum(lines, "line_no", "int(starts_record)")
+        .withColumn("line_text", checked)
         .groupBy("file_name", "line_no")
-        .agg(F.expr(joined))
-        .selectExpr("file_name", "line_no", WITHOUT_FINAL_RETURN)
+        .agg(F.expr(f"IF((sum(quotes) & 1) = 0, {joined}, {error}) AS line_text"))
+        .selectExpr("file_name", "line_no", f"{WITHOUT_FINAL_RETURN} AS line_text")
     )
-    message = F.format_string("record %d of %s is ill-quoted", "line_no", "file_name")
-    text = F.col("line_text")
-    checked = F.when(is_csv_record(text), text).otherwise(F.raise_error(message))
-    return checkpoint(records.withColumn("line_text", checked))

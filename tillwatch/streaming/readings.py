@@ -1,59 +1,19 @@
-"""Streaming jobs on readings, which arrive in ``row_id`` order; a key's first row counts."""
+"""Weekly figures of readings, which arrive in ``row_id`` order; a key's first row counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.fleet import READING_KEY, SERIES_KEY, STOCK_CONTAINERS
+from tillwatch.fleet import READING_KEY, STOCK_CONTAINERS
 from tillwatch.functions.containers import container_constant
 from tillwatch.functions.dates import week_of_year, week_start
-from tillwatch.operators.burn import RATE_STATISTICS, burn_rates
-from tillwatch.operators.history import latest_date, new_readings
+from tillwatch.operators.history import new_readings
 from tillwatch.operators.levels import container_levels
-from tillwatch.operators.rows import broadcast_if_small, join_null_safe
-from tillwatch.operators.series import LevelSeries
-from tillwatch.schemas import DATE, DOUBLE, KEY_COLUMNS, LONG, READINGS, STOCK_COLUMNS, TEXT, schema
+from tillwatch.schemas import DATE, DOUBLE, KEY_COLUMNS, LONG, STOCK_COLUMNS, TEXT, schema
 from tillwatch.streaming.job import StreamJob, fold_into
 
 
-class BurnRates(StreamJob):
-    """Keeps the burn rates equal to those of all readings so far, late ones included.
-
-    One new reading can change which older ones of its series are masked, so a machine is always
-    recomputed from its whole history. Machines without new readings keep their rates, unless the
-    fleet's newest date has advanced and so moved the range of days for all.
-    """
-
-    sources = ("level_history",)
-
-    def __init__(self, spark: SparkSession, job_dir: str):
-        super().__init__(spark, job_dir)
-        self.readings = self._table("readings", READINGS, READING_KEY)
-        columns = schema(device=TEXT, container=TEXT, **dict.fromkeys(RATE_STATISTICS, DOUBLE))
-        self.rates = self._table("rates", columns, SERIES_KEY)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.readings.read(before=batch_id)
-        self.readings.append(new_readings(batch, earlier, ["row_id"]), batch_id)
-        added = self.readings.written_by(batch_id)
-        readings = self.readings.read(before=batch_id + 1)
-        anchor = latest_date(readings)
-        not_newer = F.coalesce(F.col("reading_date") <= latest_date(earlier), F.lit(False))
-        if added.where(F.col("reading_date").isNotNull() & ~not_newer).isEmpty():
-            touched = broadcast_if_small(added.select("device").distinct())
-            series = LevelSeries(join_null_safe(readings, touched, ["device"], "semi"))
-            old_rates = self.rates.read(before=batch_id)
-            unchanged = join_null_safe(old_rates, touched, ["device"], "anti")
-            rates = burn_rates(series.changes(), anchor).unionByName(unchanged)
-        else:
-            rates = burn_rates(LevelSeries(readings).changes(), anchor)
-        self.rates.replace(rates, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.rates.read()
-
-
 class WeeklyStockLevels(StreamJob):
     """Keeps the mean, the lowest and the number of low stock levels per station and week."""
 

@@ -16,6 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,10 +233,8 @@ def _score(model: TrigramModel, chunks: DataFrame, doc_id: str) -> DataFrame:
         .repartitionById(model.sharding.shards, (F.col("shard") + reader).cast("int"))
         .sortWithinPartitions("shard")
         .mapInArrow(answer, sum_fields)
-        .repartition("chunk")
-        .selectExpr("chunk", "inline(arrays_zip(places, sums)) AS (place, units)")
-        .groupBy("chunk", "place")
-        .agg(F.sum("units").alias("units"))
+        .groupBy("chunk")
+        .applyInArrow(_add_up, "chunk long, place int, units long")
     )
     scores = _unigram_scores(chunks, shared).join(sums, ["chunk", "place"])
     # Rounding may lift a text that is all but certain above the largest possible score.
@@ -265,7 +264,16 @@ def _sum_by_text(charges: np.ndarray, packed_gaps: pa.Array) -> list[pa.Array]:
     return [pa.LargeListArray.from_arrays(offsets, values) for values in (places[texts[:-1]], sums)]
 
 
-def _unigram_scores(chunks: DataFrame, shared) -> DataFrame:
+def _add_up(answers: pa.Table) -> pa.Table:
+    """Each text's total from all shards' answers to one chunk: at most one sum per token."""
+    places, sums = (pc.list_flatten(answers[name]).to_numpy() for name in ("places", "sums"))
+    units = np.zeros(places.max() + 1, np.int64)
+    np.add.at(units, places, sums)
+    chunk = pa.repeat(answers["chunk"][0], len(units))
+    return pa.table({"chunk": chunk, "place": np.arange(len(units), dtype=np.int32), "units": units})
+
+
+def _unigram_scores(chunks: DataFrame, shared: Broadcast) -> DataFrame:
     def per_text(tokens: pa.Array, chunk: pa.Array, *lists: pa.Array) -> Sequence:
         smoothing = shared.value[0]
         ids, training, lengths = (values.flatten() for values in lists)

@@ -60,15 +60,17 @@ def chat_windows(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
     fields = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {WINDOW_FIELDS}"
     schema = arrow_schema(fields)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (
-            (row["conv_id"], *window)
-            for row in _rows(batches)
-            for window in _cut_section(row["section"], row["turns"], encoder.value, budget)
-        )
-        return _batches(windows, schema)
+    def cut(sections: Sequence[dict]) -> Iterator[tuple]:
+        own = [(row["conv_id"], *_with_system_turn(row, budget)) for row in sections]
+        _measure([turn for _, turns, _ in own for turn in turns], encoder.value)
+        for conv_id, turns, start in own:
+            yield from ((conv_id, *window) for window in _cut_section(turns, start, budget))
 
-    return _sections(turns, budget).mapInArrow(cut, fields)
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = map(cut, _groups(_rows(batches)))
+        return _batches(itertools.chain.from_iterable(groups), schema)
+
+    return _sections(turns, budget).mapInArrow(cut_all, fields)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -77,9 +79,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _groups(rows: Iterator) -> Iterator[list]:
     while some := list(itertools.islice(rows, ROWS_AT_ONCE)):
-        yield record_batch(list(zip(*some, strict=True)), schema)
+        yield some
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (record_batch(list(zip(*some, strict=True)), schema) for some in _groups(rows))
 
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -105,30 +111,37 @@ def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     return dealt.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
 
-def _cut_section(
-    section: int, turns: list[dict], encoder: TextEncoder, budget: WindowBudget
-) -> Iterator[tuple]:
-    start = section * budget.section_turns - turns[0]["place"]
-    if start >= len(turns):
-        return
-    carried = turns[start]["system"]
-    if carried is not None and all(turn["role"] != "system" for turn in turns[:start]):
-        turns, start = [{"role": "system", "text": carried}, *turns], start + 1
-    parts = [render_turn(turn["role"], turn["text"]) for turn in turns]
-    rendered = ["".join(part) for part in parts]
-    tokens = [len(ids) for ids in encoder.encode(pa.array(rendered))]
-    roles = [turn["role"] for turn in turns]
+def _with_system_turn(section: dict, budget: WindowBudget) -> tuple[list[dict], int]:
+    """A section's turns after the system turn that it carries, and where its own turns start."""
+    turns = section["turns"]
+    start = section["section"] * budget.section_turns - turns[0]["place"]
+    carried = turns[start]["system"] if start < len(turns) else None
+    if carried is None or any(turn["role"] == "system" for turn in turns[:start]):
+        return turns, start
+    return [{"role": "system", "text": carried}, *turns], start + 1
+
+
+def _measure(turns: list[dict], encoder: TextEncoder) -> None:
+    """Give each turn its ``rendered`` form, the ``span`` of its text there and its ``tokens``."""
+    for turn in turns:
+        opening, text, closing = render_turn(turn["role"], turn["text"])
+        turn.update(rendered=opening + text + closing, span=(len(opening), len(opening + text)))
+    encoded = encoder.encode(pa.array([turn["rendered"] for turn in turns]))
+    for turn, ids in zip(turns, encoded, strict=True):
+        turn["tokens"] = len(ids)
+
 
+def _cut_section(turns: list[dict], start: int, budget: WindowBudget) -> Iterator[tuple]:
+    tokens, roles = ([turn[name] for turn in turns] for name in ("tokens", "role"))
     for repeated, new in choose_spans(tokens, roles, start, budget):
-        spans, at = [], sum(len(rendered[turn]) for turn in repeated)
-        for turn in new:
-            opening, text, _ = parts[turn]
-            if roles[turn] == "assistant":
-                spans.append((at + len(opening), at + len(opening) + len(text)))
-            at += len(rendered[turn])
-        chosen = [*repeated, *new]
-        size = sum(tokens[turn] for turn in chosen)
-        text = "".join(rendered[turn] for turn in chosen)
+        chosen = [turns[place] for place in [*repeated, *new]]
+        spans, at = [], 0
+        for number, turn in enumerate(chosen):
+            if number >= len(repeated) and turn["role"] == "assistant":
+                spans.append(tuple(at + offset for offset in turn["span"]))
+            at += len(turn["rendered"])
+        size = sum(turn["tokens"] for turn in chosen)
+        text = "".join(turn["rendered"] for turn in chosen)
         place = turns[new.start]["place"]
         yield place, len(repeated), len(new), size, size > budget.max_tokens, text, spans
 

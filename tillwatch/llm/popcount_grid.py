@@ -13,6 +13,7 @@ neighbouring cell then flips one bit.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ BITS = 64
 
 # A point visits about 50 cells for distances up to 2, and about 1,200 for 3 and 4.
 MAX_DISTANCE = 4
+VISITS_PER_TASK = 1_000_000
 
 
 def grid_point(fingerprint: str, segment_bits: int) -> Column:
@@ -75,7 +77,9 @@ def near_links(
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE}")
     if segment_bits not in (1, 2, 4, 8, 16):
         raise ValueError("a segment must have 1, 2, 4, 8 or 16 bits")
-    visits = visited_cells(fingerprints, distance, segment_bits)
+    tasks = fingerprints.count() * math.comb(BITS, (distance + 1) // 2) // VISITS_PER_TASK + 1
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    visits = visited_cells(spread, distance, segment_bits)
     shared = visits.groupBy("cell").agg(F.count("*").alias("visitors")).where("visitors > 1")
     meetings = scratch.store(look_up(visits, scratch.store(shared), "cell"))
 

@@ -58,7 +58,7 @@ def _members(docs: DataFrame, doc_id: str, text: str, method: SimHash) -> DataFr
 
 
 def group_fingerprints(members: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """For each distinct fingerprint of ``members`` (id, fingerprint), the first of its group.
+    """For each fingerprint in a group of several ``members`` (id, fingerprint), the first one.
 
     ``first_id`` is the group's smallest id, ``first_fingerprint`` that member's fingerprint and
     ``group_size`` the number of members. Copies are reduced to one row before any other work.
@@ -79,8 +79,9 @@ def group_fingerprints(members: DataFrame, method: SimHash = SimHash()) -> DataF
         )
         grouped = look_up(linked, scratch.store(firsts), "component")
         grouped = grouped.select("fingerprint", "first_id", "first_fingerprint", "group_size")
-        alone = labelled.where("component IS NULL").select("fingerprint", "id", "fingerprint", "n")
-        return store(grouped.union(alone), "fingerprint-groups")
+        copies = labelled.where("component IS NULL AND n > 1")
+        copies = copies.select("fingerprint", "id", "fingerprint", "n")
+        return store(grouped.union(copies), "fingerprint-groups")
 
 
 def near_duplicate_groups(
@@ -94,11 +95,11 @@ def near_duplicate_groups(
     Other columns are ignored.
     """
     members = _members(docs, doc_id, text, method)
-    return look_up(members, group_fingerprints(members, method), "fingerprint").select(
+    return look_up(members, group_fingerprints(members, method), "fingerprint", "left").select(
         F.col("id").alias(doc_id),
         "fingerprint",
-        F.col("first_id").alias("component_id"),
-        F.col("group_size").alias("component_size"),
+        F.coalesce("first_id", "id").alias("component_id"),
+        F.coalesce("group_size", F.lit(1)).alias("component_size"),
     )
 
 
@@ -111,7 +112,7 @@ def drop_near_duplicates(
     fingerprint and then the smallest row, as text, stays.
     """
     members = _members(docs, doc_id, text, method)
-    groups = group_fingerprints(members, method).where("group_size > 1")
+    groups = group_fingerprints(members, method)
     is_first = "id <=> first_id AND fingerprint = first_fingerprint"
     stays = f"group_size IS NULL OR ({is_first})"
     by_id = look_up(members, groups, "fingerprint", "left").groupBy("id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+# A batch of texts is held several times over, in and out, by the executor and by its worker.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, whatever characters it holds."""
@@ -64,24 +68,48 @@ def row_by_row(function: Callable[..., tuple]) -> Callable[..., Sequence]:
     return apply
 
 
-def with_results(
-    df: DataFrame, inputs: Sequence[Column], function: Callable[..., Sequence], fields: str
-) -> DataFrame:
-    """Add ``fields`` to every row, replacing any columns with their names.
-
-    ``function`` gets ``inputs``, of which the first is a text, as Arrow arrays of a few megabytes.
-    It returns one column of equal length per field.
+class Computation(NamedTuple):
+    """``function`` gets ``inputs``, of which the first is a text, as Arrow arrays of a few
+    megabytes. It returns one column of equal length for each of ``fields``.
     """
+
+    inputs: Sequence[Column | str]
+    function: Callable[..., Sequence]
+    fields: str
+
+
+def _as_struct(inputs: Sequence[Column | str], function: Callable, fields: str) -> Column:
     schema = arrow_schema(fields)
 
     def apply(*arrays: pa.Array) -> pa.Array:
         parts = [record_batch(function(*part), schema) for part in _slices(arrays, SLICE_BYTES)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
-    results = F.arrow_udf(apply, fields)(*inputs)
-    others = [column(name) for name in df.columns if name.lower() not in schema.names]
+    return F.arrow_udf(apply, fields)(*inputs)
+
+
+def with_results(
+    df: DataFrame,
+    inputs: Sequence[Column | str],
+    function: Callable[..., Sequence],
+    fields: str,
+    along_with: Sequence[Computation] = (),
+) -> DataFrame:
+    """Add the fields of a ``Computation`` to every row, replacing any columns with their names.
+
+    Those ``along_with`` it share its Python worker and its copy of the texts. A session that has
+    not chosen a size for Arrow batches is given a small one.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES[0], None) is None:
+        df.sparkSession.conf.set(*BATCH_BYTES)
+    computations = [Computation(inputs, function, fields), *along_with]
+    names = [name for each in computations for name in StructType.fromDDL(each.fields).names]
+    others = [column(name) for name in df.columns if name.lower() not in names]
+    structs = [_as_struct(*each).alias(f"part{at}") for at, each in enumerate(computations)]
     # Unlike a projection, a generator isn't evaluated again for a filter on its result.
-    return df.select(*others, F.inline(F.array(results)))
+    computed = df.select(*others, F.explode(F.array(F.struct(*structs))).alias(names[0]))
+    return computed.select(*others, *(f"{names[0]}.part{at}.*" for at in range(len(structs))))
 
 
 def flat_map(

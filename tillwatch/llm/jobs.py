@@ -19,7 +19,7 @@ from tillwatch.llm.packing import cut_into_pieces, pack_pieces
 from tillwatch.llm.pii import with_personal_data
 from tillwatch.llm.simhash import near_duplicate_groups
 from tillwatch.llm.tables import look_up
-from tillwatch.llm.text_statistics import with_text_statistics
+from tillwatch.llm.text_statistics import text_statistics
 from tillwatch.llm.toxicity import train_toxicity, with_toxicity
 
 
@@ -35,7 +35,7 @@ def _is_fold(folds: int, fold: int) -> Column:
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Add the text statistics, the results of removing frequent lines, and ``kept``."""
-    judged = with_text_statistics(remove_frequent_lines(docs))
+    judged = remove_frequent_lines(docs, along_with=[text_statistics()])
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Container
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import column, row_by_row, whole_text, with_results
+from tillwatch.llm.batches import Computation, column, row_by_row, whole_text, with_results
 from tillwatch.llm.tables import Scratch, join_salted, look_up, share, store
 from tillwatch.session import MAX_BROADCAST_BYTES
 
@@ -72,13 +72,18 @@ def frequent_lines(
 
 
 def remove_frequent_lines(
-    docs: DataFrame, text: str = "text", host: str = "source", limits: LineLimits = LineLimits()
+    docs: DataFrame,
+    text: str = "text",
+    host: str = "source",
+    limits: LineLimits = LineLimits(),
+    along_with: Sequence[Computation] = (),
 ) -> DataFrame:
     """Add each document's ``clean_text``, without the lines that are frequent on its host.
 
     Also adds ``removed_lines``, ``removed_words`` and ``depleted``, which is true if no word or
     too small a share of the words is left. The frequent lines are broadcast if they measure small;
-    otherwise each document is joined to the list of its own frequent lines.
+    otherwise each document is joined to the list of its own frequent lines. The computations
+    ``along_with`` this one are done in the same pass.
 
     A null text is empty, and so depleted. Null hosts form one host. Repeated rows count once and
     each get the same result. Other columns stay, unless one of these four replaces them.
@@ -101,7 +106,8 @@ def remove_frequent_lines(
 
     if _BYTES_PER_KEY * frequent.count() <= MAX_BROADCAST_BYTES.get(spark):
         keys = share(spark, frozenset(frequent.toArrow()["line"].to_pylist()))
-        return with_results(docs, inputs, row_by_row(lambda *row: strip(*row, keys.value)), fields)
+        by_shared_keys = row_by_row(lambda *row: strip(*row, keys.value))
+        return with_results(docs, inputs, by_shared_keys, fields, along_with)
 
     lines = _keyed_lines(docs, text, host).selectExpr("content", "explode(lines) AS line")
     found = join_salted(store(lines, "lines"), frequent, "line", "left_semi")
@@ -110,4 +116,4 @@ def remove_frequent_lines(
     # The list travels under the name of the result that replaces it.
     listed = F.col("row").withField("removed_lines", F.coalesce("lines", F.array()))
     joined = join_salted(rows, lists, "content", "left").select(listed.alias("row")).select("row.*")
-    return with_results(joined, [*inputs, F.col("removed_lines")], row_by_row(strip), fields)
+    return with_results(joined, [*inputs, "removed_lines"], row_by_row(strip), fields, along_with)

@@ -10,17 +10,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.arrays import hash_rows, owners_of, run_sums
-from tillwatch.llm.batches import whole_text, with_results
+from tillwatch.llm.batches import Computation, whole_text, with_results
 from tillwatch.llm.words import is_any_of, number_words, split_words, text_bytes
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 8
 
 
-def with_text_statistics(
-    docs: DataFrame, text: str = "text", min_words: int = 20, max_repeat_percent: int = 30
-) -> DataFrame:
-    """Add statistics of each whole text, whose words lie between ASCII white space.
+def with_text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add the ``text_statistics``. Other columns stay, unless one of these replaces them."""
+    return with_results(docs, *text_statistics(text))
+
+
+def text_statistics(
+    text: str = "text", min_words: int = 20, max_repeat_percent: int = 30
+) -> Computation:
+    """Statistics of each whole text, whose words lie between ASCII white space.
 
     - ``n_words``, and ``word_chars``, the code points in them;
     - ``n_symbols``, the characters among ``SYMBOLS``;
@@ -29,7 +34,7 @@ def with_text_statistics(
     - ``base_failed``, true with too few words or too many repeated ones.
 
     A null text is empty: it counts zero of everything and fails. Rows are judged one by one, so
-    repeated rows stay repeated. Other columns stay, unless one of these replaces them.
+    repeated rows stay repeated.
     """
 
     def measure(texts: pa.Array) -> Sequence:
@@ -50,7 +55,7 @@ def with_text_statistics(
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean"
     )
-    return with_results(docs, [whole_text(text)], measure, fields)
+    return Computation([whole_text(text)], measure, fields)
 
 
 def _repeated_lines(text: bytes) -> int:

@@ -59,12 +59,30 @@ class PlainModel:
         tokens = [END, *words_of(lower_ascii(text)), END]
         return [tuple(tokens[max(at - 2, 0) : at + 1]) for at in range(1, len(tokens))]
 
+    def backoff(self, context: tuple[str, ...]) -> float:
+        expected = self.total * math.prod(self.counts[word,] / self.total for word in context)
+        mass = self.strength * (1 + expected) ** math.log(len(self.words) + 2, self.total + 2)
+        return mass / (self.contexts[context] + mass)
+
     def probability(self, gram: tuple[str, ...]) -> float:
         if len(gram) == 1:
             return (self.counts[gram] + 1) / (self.total + len(self.words) + 1)
-        expected = self.total * math.prod(self.counts[word,] / self.total for word in gram[:-1])
-        mass = self.strength * (1 + expected) ** math.log(len(self.words) + 2, self.total + 2)
-        return (self.counts[gram] + mass * self.probability(gram[1:])) / (self.contexts[gram[:-1]] + mass)
+        weight, seen = self.backoff(gram[:-1]), self.counts[gram] / (self.contexts[gram[:-1]] or 1)
+        return (1 - weight) * seen + weight * self.probability(gram[1:])
+
+    def rounding(self, gram: tuple[str, ...]) -> float:
+        """What keeping each logarithm in one byte adds to a token's score."""
+        reach, pair = math.log10((self.total + 2) * (1 + self.strength)), gram[-2:]
+
+        def error(value: float, top: float) -> float:
+            return min(np.linspace(-reach, top, 256) - math.log10(value), key=abs)
+
+        if not self.counts[pair]:
+            return 0
+        ahead = 0 if pair[1] == END else error(self.backoff(pair), 0)
+        if len(gram) == 3 and self.counts[gram]:
+            return ahead + error(self.probability(gram) / self.backoff(gram[:2]), reach)
+        return ahead + error(self.probability(pair), 0)
 
 
 def test_the_defined_probabilities_sum_to_one():
@@ -87,11 +105,9 @@ def test_scores_follow_the_definition_under_any_sharding_and_after_loading(spark
             for order in (1, 3)
         )
         known = sum(n for gram, n in grams.items() if plain.counts[gram[-1:]])
-        # Each trigram's probability is rounded by up to 0.024, and each pair's backoff by 0.012.
-        pairs = Counter(gram[-2:] for gram in grams.elements())
-        error = 0.024 * math.hypot(*grams.values()) + 0.012 * math.hypot(*pairs.values())
+        rounded = full + sum(n * plain.rounding(gram) for gram, n in grams.items())
         expected = [at, at % 4 == 2, grams.total(), known, plain.total, pytest.approx(base, 1e-12)]
-        assert list(row.values()) == [*expected, pytest.approx(full, abs=error)]
+        assert list(row.values()) == [*expected, pytest.approx(min(rounded, 0), abs=1e-5 * grams.total())]
 
     assert_same(train_and_score(docs, training)[1], scores)
     loaded = TrigramModel.load(spark, str(tmp_path))

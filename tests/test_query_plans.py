@@ -99,3 +99,14 @@ def test_day_filters_reach_the_scans(spark, odd_fleet, plan_of):
     stock = inputs.stock([day(0)])
     assert "StringStartsWith(file_name,stacker.220207)" in plan_of(stock)[1]
     assert "In(reading_date" in plan_of(on_dates_of(inputs.table("level_history"), stock))[1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [series.burn_rates, series.weekly_usage, series.usage_trend, daily.service_forecast],
+    ids=lambda job: job.__name__,
+)
+def test_no_filter_repeats_the_loops_over_a_series(spark, odd_fleet, plan_of, job):
+    _, details = plan_of(job(spark, odd_fleet))
+    conditions = re.findall(r"^Condition : .*", details, re.MULTILINE)
+    assert conditions and not any("lambdafunction" in condition for condition in conditions)

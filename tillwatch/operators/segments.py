@@ -80,28 +80,35 @@ def pack(machines: DataFrame, containers: Sequence[Container]) -> DataFrame:
     """
     keep = [name for name in machines.columns if name not in names(containers)]
     oriented = f"transform(level_raw, raw -> {remaining_capacity('raw')})"
-    everywhere = "sequence(0, size(level_raw) - 1)"
+    # The list of dates is never null. Were ``places`` nullable, Spark would infer a filter on it,
+    # push that below these projections and so run all their loops again.
+    readings = "size(reading_date)"
+    everywhere = f"sequence(0, {readings} - 1)"
     possible = f"filter({everywhere}, at -> {within_capacity('oriented[at]')})"
     # The two conditions only skip loops that would change nothing.
     return (
         unpivot_containers(machines, containers, keep)
         .selectExpr("*", f"IF(is_vault, {oriented}, level_raw) AS oriented")
         .selectExpr("*", f"filter(oriented, level -> {within_capacity('level')}) AS levels")
-        .selectExpr("*", f"IF(size(levels) = size(level_raw), {everywhere}, {possible}) places")
+        .selectExpr("*", f"IF(size(levels) = {readings}, {everywhere}, {possible}) AS places")
     )
 
 
 def _with_moments(segments: DataFrame) -> DataFrame:
     change = f"IF({is_stalled('later', 'earlier')}, NULL, later - earlier)"
     changes = f"zip_with(levels, slice(levels, 2, size(levels)), (earlier, later) -> {change})"
-    total = "(try_element_at(levels, -1) - get(levels, 0))"
-    distance = f"(change - {total} / size(unstalled))"
-    return segments.selectExpr("*", f"array_compact({changes}) AS unstalled").selectExpr(
-        "*",
-        "greatest(size(levels) - 1, 0) AS changes",
-        "size(unstalled) AS unstalled_changes",
-        f"{total} AS change_sum",
-        f"aggregate(unstalled, 0D, (sum, change) -> sum + pow({distance}, 2)) AS change_spread",
+    # A lambda is interpreted for every element, so the mean is worked out beforehand.
+    squares = "(sum, change) -> sum + (change - change_mean) * (change - change_mean)"
+    return (
+        segments.selectExpr("*", f"array_compact({changes}) AS unstalled")
+        .selectExpr(
+            "*",
+            "greatest(size(levels) - 1, 0) AS changes",
+            "size(unstalled) AS unstalled_changes",
+            "try_element_at(levels, -1) - get(levels, 0) AS change_sum",
+        )
+        .selectExpr("*", "change_sum / greatest(unstalled_changes, 1) AS change_mean")
+        .selectExpr("*", f"aggregate(unstalled, 0D, {squares}) AS change_spread")
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
-from tests.support import assert_rows, assert_same, frame, rows_of
+from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, by_id, documents, prose
+from tests.support import assert_rows, assert_same, frame, rows_of, settings
 from tillwatch.llm import block_max_wand
 from tillwatch.llm.decontamination import (
     Decontamination,
@@ -73,4 +74,18 @@ def test_the_score_is_the_share_of_the_items_own_bm25_score(spark):
     once, twice = (count * 2.2 / (count + 1.2 * (0.25 + 0.75 * 6 / 4)) for count in (1, 2))
     held = rare * (twice + 3 * once)
     leaks = find_leaks(docs, items, method=Decontamination(min_words_alone=5))
-    assert rows_of(leaks) == [(None, 1, pytest.approx(held / (held + common * once), abs=1e-5), 1, 0)] * 2
+    score = pytest.approx(held / (held + common * once), abs=1e-5)
+    assert rows_of(leaks) == [(None, 1, score, 1, 0, hashlib.md5(b"a b c d a").hexdigest())] * 2
+
+
+@pytest.mark.parametrize("route", [{}, NO_BROADCASTS], ids=["broadcast", "join"])
+def test_a_clean_row_stays_when_it_shares_its_id_with_a_leak(spark, route):
+    question, answer = prose("q", 30), prose("a", 8)
+    leaky = f"é🚉 {question} {answer}"
+    clean = [(1, prose(1), "extra"), (None, prose(2), "extra"), (None, None, "extra")]
+    docs = frame(spark, "doc_id long, text string, text_md5 string", (1, leaky, ""), (None, leaky, ""), *clean)
+    leaks = find_leaks(docs, frame(spark, ITEMS, (7, question, answer)))
+    with settings(spark, route):
+        assert_rows(drop_contaminated(docs, leaks), clean)
+        report = contamination_report(docs, leaks).select("doc_id", "item_id")
+        assert_rows(report, [(1, 7), (None, 7), (1, None), (None, None), (None, None)])

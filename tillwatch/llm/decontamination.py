@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -71,8 +72,9 @@ def find_leaks(
     """One row per document and confirmed item of ``items`` (item_id, question, answer).
 
     Gives the two ids, ``score``, ``question_overlap`` and ``answer_overlap``, which is null for a
-    part without words. Case and punctuation are ignored. The corpus is never shuffled: the index is
-    broadcast in parts of bounded size, and the corpus is read once per part.
+    part without words, and ``text_md5``, which tells apart documents that share an id. Case and
+    punctuation are ignored. The corpus is never shuffled: the index is broadcast in parts of bounded
+    size, and the corpus is read once per part.
 
     Null texts are empty, and a text without words matches nothing. An item shorter than a run must
     occur whole. Repeated items count once; repeated documents give repeated rows. Ids may be null.
@@ -93,21 +95,25 @@ def find_leaks(
             tables = items.where(in_part).toArrow(), postings.where(in_part).toArrow()
             leaks.append(_search(texts, _Searcher(*tables, method), scratch))
         named = look_up(reduce(DataFrame.union, leaks), items.select("item", "item_id"), "item")
-        overlaps = ["score", "question_overlap", "answer_overlap"]
-        return store(named.select(F.col("id").alias(doc_id), "item_id", *overlaps), "leaks")
+        evidence = ["score", "question_overlap", "answer_overlap", "text_md5"]
+        return store(named.select(F.col("id").alias(doc_id), "item_id", *evidence), "leaks")
 
 
-def contamination_report(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+def contamination_report(
+    docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
     """One row per document: ``contaminated``, ``n_items`` and the leak with the highest score.
 
-    Ties go to the larger item id. Rows that share an id, null included, share their leaks.
+    Ties go to the larger item id. Each row is judged by its own text, even if its id is null or
+    shared with other rows.
     """
     details = ["score", "item_id", "question_overlap", "answer_overlap"]
-    summary = leaks.groupBy(column(doc_id).alias("id")).agg(
+    summary = leaks.groupBy("text_md5").agg(
         F.count_distinct(F.struct("item_id")).alias("n"), F.max(F.struct(*details)).alias("best")
     )
-    summary = store(summary.select("id", "n", "best.*"), "contaminated")
-    return look_up(docs.select(column(doc_id).alias("id")), summary, "id", "left").select(
+    summary = store(summary.select("text_md5", "n", "best.*"), "contaminated")
+    rows = docs.select(column(doc_id).alias("id"), F.md5(whole_text(text)).alias("text_md5"))
+    return look_up(rows, summary, "text_md5", "left").select(
         F.col("id").alias(doc_id),
         F.col("n").isNotNull().alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),
@@ -115,11 +121,11 @@ def contamination_report(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_i
     )
 
 
-def drop_contaminated(docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows, with all their columns, whose id has no leak; null is an id like any other."""
-    rows = docs.select(F.struct("*").alias("row"), column(doc_id).alias("id"))
-    leaked = leaks.select(column(doc_id).alias("id")).distinct()
-    return look_up(rows, leaked, "id", "left_anti").select("row.*")
+def drop_contaminated(docs: DataFrame, leaks: DataFrame, text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text has no leak, whatever their ids."""
+    rows = docs.select(F.struct("*").alias("row"), F.md5(whole_text(text)).alias("text_md5"))
+    leaked = leaks.select("text_md5").distinct()
+    return look_up(rows, leaked, "text_md5", "left_anti").select("row.*")
 
 
 def _item_words(items: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def _search(texts: DataFrame, searcher: _Searcher, scratch: Scratch) -> DataFram
 
     fields = (
         f"id {texts.schema['id'].dataType.simpleString()}, item long, score double, "
-        "question_overlap double, answer_overlap double"
+        "question_overlap double, answer_overlap double, text_md5 string"
     )
     stored = scratch.store(flat_map(texts, leaks, fields))
     shared.destroy()
@@ -188,11 +194,12 @@ class _Searcher:
         self._index = BlockMaxIndex(terms, entries.ravel(), postings["impact"].to_numpy())
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """Row, item, score and the two overlaps of each confirmed leak."""
+        """Row, item, score, the two overlaps and the text's digest for each confirmed leak."""
         words, bounds = plain_words(texts)
         for row, scores in self._retrieve(words, bounds).items():
             document = words[bounds[row] : bounds[row + 1]].to_pylist()
             runs_of = cache(lambda size, document=document: set(_runs(document, size)))
+            digest = hashlib.md5(texts[row].as_buffer(), usedforsecurity=False).hexdigest()
             for place, score in scores.items():
                 item = self._words[place].as_py()
                 size = min(self._method.run_words, len(item))
@@ -201,7 +208,7 @@ class _Searcher:
                 parts = np.split(covered, [self._question_words[place]])
                 if self._confirms(parts):
                     overlaps = [part.mean() if len(part) else None for part in parts]
-                    yield row, self._items[place], min(score / FULL_SCORE, 1.0), *overlaps
+                    yield row, self._items[place], min(score / FULL_SCORE, 1.0), *overlaps, digest
 
     def _retrieve(self, words: pa.Array, bounds: np.ndarray) -> dict[int, dict[int, int]]:
         """For each text, the best score of every item that any of its passages retrieves."""

@@ -92,6 +92,23 @@ def test_a_tagger_learns_from_a_table_of_labelled_spans(spark):
     assert learned_spans(tagger, texts[:1]) == [[(12, 20, "ssn")]]
 
 
+def test_a_tagger_learns_names_where_they_are_labelled():
+    def letter(seed: int) -> tuple[str, list[tuple]]:
+        before, name = f"{prose(seed, 4)} ", prose((seed, "name"), 2).title()
+        return f"{before}{name} {prose(-seed, 4)}", [(len(before), len(before + name), "name")]
+
+    tagger = pii.fit_tagger(map(letter, range(50, 500)), pii.TaggerTraining(steps=150))
+    texts, wanted = zip(*map(letter, range(50)), strict=True)
+    assert sum(a == b for a, b in zip(learned_spans(tagger, texts), wanted, strict=True)) >= 45
+    assert pii.redact("Dear Ann Lee,", [(5, 12, "name")]) == "Dear <NAME>,"
+
+
+def test_a_value_right_beside_a_longer_certain_one_is_not_lost():
+    text = "a.rather.long.address@mail.example.com 000-12-3456"
+    tags = np.repeat([1 + pii.KINDS.index(kind) for kind in ("email", "ssn")], [39, 11])
+    assert pii.reconcile(text, tags, pattern_spans(text)) == [(39, 50, "ssn")]
+
+
 def test_documents_are_masked_and_clean_ones_stay_unchanged(spark):
     private = {
         "é🚉 write to ann.b@mail.example.com or 192.0.2.7.": "é🚉 write to <EMAIL> or <IP>.",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,10 @@ from tillwatch.llm.pii_examples import made_up_examples
 from tillwatch.llm.pii_patterns import Span, pattern_spans
 from tillwatch.llm.tables import sample_by_content, share
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
+# Kinds that are written in a form of their own, and kinds that may be plain words.
+FORMAL_KINDS = ("email", "ip", "card", "phone", "ssn", "secret")
+WORD_KINDS = ("name", "address")
+KINDS = FORMAL_KINDS + WORD_KINDS
 
 # A window answers for its core, and reads a margin on either side for context.
 CORE_CHARS = 224
@@ -62,7 +66,9 @@ def fit_tagger(
         at = np.arange(length)[:, None] + random.integers(0, len(codes) - length + 1, windows)
         return codes[at], tags[at]
 
-    tagger = Tagger.untrained(len(KINDS) + 1, training.inputs, training.hidden, random)
+    # Decoding costs the square of the tags, so the word kinds get theirs only if they occur.
+    n_tags = max(int(tags.max()), len(FORMAL_KINDS)) + 1
+    tagger = Tagger.untrained(n_tags, training.inputs, training.hidden, random)
     return fit(tagger, draw_batch, training.steps)
 
 
@@ -115,8 +121,8 @@ def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span]) -> list[Span
     """The spans that the tags add to the certain ones, over the whole text.
 
     Tagged stretches are widened to whole runs of letters and digits, and are joined across windows.
-    Each takes the kind of most of its characters. Stretches that are very short, plain words or
-    mostly within certain spans are dropped.
+    Each takes the kind of most of its characters. Of a stretch that lies mostly within certain
+    spans, only the rest counts. One of a formal kind is dropped if it is very short or plain words.
     """
     if not tags.any():
         return []
@@ -134,17 +140,28 @@ def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span]) -> list[Span
     for start, end, _ in certain:
         known[start:end] = True
     added = []
-    for start, end in stretches:
+    for start, end in _beside_known(stretches, known):
         value = text[start:end].strip()
         start = text.index(value, start)
         end = start + len(value)
-        if len(value) >= MIN_SPAN_CHARS and _NOT_JUST_WORDS.search(value):
-            if 2 * known[start:end].sum() < len(value):
-                votes = np.bincount(tags[start:end], minlength=len(KINDS) + 1)[1:]
-                added.append((start, end, KINDS[votes.argmax()]))
+        votes = np.bincount(tags[start:end], minlength=len(KINDS) + 1)[1:]
+        kind = KINDS[votes.argmax()]
+        has_form = len(value) >= MIN_SPAN_CHARS and _NOT_JUST_WORDS.search(value)
+        if votes.any() and (has_form or kind in WORD_KINDS):
+            added.append((start, end, kind))
     return added
 
 
+def _beside_known(stretches: list[list[int]], known: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each stretch whole or, if at least half of it is ``known``, its other parts."""
+    for start, end in stretches:
+        if 2 * known[start:end].sum() < end - start:
+            yield start, end
+        else:
+            parts = itertools.pairwise((start + run_bounds(known[start:end])).tolist())
+            yield from (part for part in parts if not known[part[0]])
+
+
 def redact(text: str, spans: Iterable[Span]) -> str:
     """Replace spans, given by start, with markers such as ``<EMAIL>``; overlapping ones share one."""
     parts, done = [], 0

@@ -9,11 +9,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import arrow_schema, record_batch, whole_text
+from tillwatch.llm.batches import arrow_schema, record_batch, row_by_row, whole_text, with_results
 from tillwatch.llm.chat_template import parse_turns, render_turn, unescape
 from tillwatch.llm.tables import share
 from tillwatch.llm.tokenizer import TextEncoder
@@ -165,6 +166,26 @@ def choose_spans(
         start = end
 
 
+def with_token_mask(windows: DataFrame, budget: WindowBudget = WindowBudget()) -> DataFrame:
+    """Add what a trainer reads: each window's ``input_ids``, and a ``loss_mask`` of equal length.
+
+    A token is a target if any of its characters lies in one of the ``loss_spans``. Null texts and
+    lists are empty. Other columns stay, unless one of these two replaces them.
+    """
+    encoder = share(windows.sparkSession, TextEncoder(budget.tokenizer_path))
+
+    def tokenise(text: str, spans: list[dict] | None) -> tuple[list[int], list[bool]]:
+        ids, places = encoder.value.locate(text)
+        is_target = np.zeros(len(text), bool)
+        for span in spans or ():
+            is_target[span["start"] : span["end"]] = True
+        before, through = np.append(0, np.cumsum(is_target))[places].T
+        return ids, (through > before).tolist()
+
+    fields = "input_ids array<int>, loss_mask array<boolean>"
+    return with_results(windows, [whole_text("text"), "loss_spans"], row_by_row(tokenise), fields)
+
+
 def read_back(windows: DataFrame) -> DataFrame:
     """Parse the windows, and digest each conversation for comparison with its source.
 

@@ -46,6 +46,11 @@ class TextEncoder:
         unusual = pc.match_substring_regex(texts, _UNUSUAL).to_pylist()
         return list(map(self._encode_one, texts.to_pylist(), unusual))
 
+    def locate(self, text: str) -> tuple[list[int], np.ndarray]:
+        """A text's ids, and for each its start and end in code points."""
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        return encoded.ids, np.array(encoded.offsets, np.int64).reshape(-1, 2)
+
     def _encode_one(self, text: str, unusual: bool) -> np.ndarray:
         if self._fast is None or unusual or any(token in text for token in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)

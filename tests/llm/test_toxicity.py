@@ -42,6 +42,17 @@ def test_document_labels_teach_where_the_offending_sentence_is(spark):
     assert [texts[0][s["start"] : s["end"]] for s in scored[0]["offending"]] == ["What a snarfler! "]
 
 
+def test_an_insult_that_only_ever_comes_with_a_commoner_one_is_learned_too(spark):
+    rows = [(sentences(at, 20), 0) for at in range(300)]
+    rows += [(f"{sentences(at, 9)}Snarfle! {'Grubwit! ' * (at % 2)}", 1) for at in range(300, 360)]
+    model = train_toxicity(frame(spark, "text string, toxic int", *rows))
+
+    texts = [f"Snarfle! {sentences(1000, 5)}Grubwit!", f"{sentences(1001, 5)}Grubwit!", sentences(1002, 500)]
+    scored = by_id(with_toxicity(documents(spark, texts), model))
+    found = [[row["text"][s["start"] : s["end"]] for s in row["offending"]] for row in scored]
+    assert found == [["Snarfle! ", "Grubwit!"], ["Grubwit!"], []]
+
+
 def test_held_out_documents_are_classified_well(spark):
     folder = data_folder("sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")

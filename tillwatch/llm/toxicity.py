@@ -30,7 +30,8 @@ class ToxicityTraining:
 
     A cue must be ``min_lift`` times as common in toxic documents, with a likelihood ratio statistic
     of ``min_evidence``. The best ``max_cues`` bound the model. The sample has about
-    ``sample_bytes`` of text and at most ``sample_documents`` documents.
+    ``sample_bytes`` of text and at most ``sample_documents`` documents. Each step of the fit hides
+    the cues of a share ``dropout`` of the toxic documents' sentences.
     """
 
     min_lift: float = 3.0
@@ -39,6 +40,7 @@ class ToxicityTraining:
     sample_documents: int = 20_000
     sample_bytes: int = 100_000_000
     sparsity: float = 0.3
+    dropout: float = 0.5
     steps: int = 400
 
 
@@ -131,7 +133,9 @@ def _choose_cues(rows: DataFrame, toxic: int, clean: int, training: ToxicityTrai
 def fit_noisy_or(bags: pa.Table, n_cues: int, training: ToxicityTraining) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels by Adam, with sparse weights that are never negative.
 
-    Sentences without a cue all have the same score, so they enter as a count per document.
+    Sentences without a cue all have the same score, so they enter as a count per document. One
+    insult is enough to explain a label, so without dropout those that come with it would stay weak.
+    The bias learns from whole documents, or it would rise to explain what was hidden.
     """
     labels, sizes = bags["label"].to_numpy(), bags["n"].to_numpy()
     holders, cues = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "cues"))
@@ -140,19 +144,24 @@ def fit_noisy_or(bags: pa.Table, n_cues: int, training: ToxicityTraining) -> tup
     owners = keys >> 32
     plain = sizes - np.bincount(owners, minlength=len(sizes))
 
+    def pulls(logits: np.ndarray, bias: float) -> np.ndarray:
+        """The loss's slope in each sentence's logit, and last in that of all plain sentences."""
+        # A document is clean with probability exp(-hazard), and hazards add over its sentences.
+        each = np.logaddexp(0, bias + np.append(logits, 0))
+        hazards = np.bincount(owners, each[:-1], len(sizes)) + plain * each[-1]
+        slopes = np.where(labels == 1, -1 / np.expm1(np.minimum(hazards, 50)), 1)
+        return -np.expm1(-each) * np.append(slopes[owners], (slopes * plain).sum())
+
     start = -8.0
     values = np.append(np.zeros(n_cues), start)
     mean, square = np.zeros_like(values), np.zeros_like(values)
+    random, shares = np.random.default_rng(0), 1 - training.dropout * labels[owners]
     for step in range(1, training.steps + 1):
-        logits = values[-1] + np.append(np.bincount(holders, values[cues], len(owners)), 0)
-        # A document is clean with probability exp(-hazard), and hazards add over its sentences.
-        each = np.logaddexp(0, logits)
-        hazards = np.bincount(owners, each[:-1], len(sizes)) + plain * each[-1]
-        slopes = np.where(labels == 1, -1 / np.expm1(np.minimum(hazards, 50)), 1)
-        chances = -np.expm1(-each)
-        pulls = slopes[owners] * chances[:-1]
-        gradient = np.bincount(cues, pulls[holders], len(values)) + training.sparsity
-        gradient[-1] = pulls.sum() + chances[-1] * (slopes * plain).sum() + (values[-1] - start)
+        logits, bias = np.bincount(holders, values[cues], len(owners)), values[-1]
+        shown = random.random(len(owners)) < shares
+        thinned = shown / shares * pulls(shown * logits, bias)[:-1]
+        gradient = np.bincount(cues, thinned[holders], len(values)) + training.sparsity
+        gradient[-1] = pulls(logits, bias).sum() + (bias - start)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scaled = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

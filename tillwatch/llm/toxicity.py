@@ -30,12 +30,13 @@ class ToxicityTraining:
 
     A cue must be ``min_lift`` times as common in toxic documents, with a likelihood ratio statistic
     of ``min_evidence``. The best ``max_cues`` bound the model. The sample has about
-    ``sample_bytes`` of text and at most ``sample_documents`` documents. Each step of the fit hides
-    the cues of a share ``dropout`` of the toxic documents' sentences.
+    ``sample_bytes`` of text and at most ``sample_documents`` documents. From the cues that reach
+    ``sure_evidence``, each step hides a share ``dropout`` of the toxic documents' sentences.
     """
 
     min_lift: float = 3.0
     min_evidence: float = 10.83
+    sure_evidence: float = 24.0
     max_cues: int = 50_000
     sample_documents: int = 20_000
     sample_bytes: int = 100_000_000
@@ -86,7 +87,7 @@ def train_toxicity(
     toxic, documents, size = rows.selectExpr(
         "count_if(label = 1)", "count(*)", "coalesce(sum(octet_length(text)), 0)"
     ).first()
-    cues = _choose_cues(rows, toxic, documents - toxic, training)
+    cues, evidence = _choose_cues(rows, toxic, documents - toxic, training)
     shared = share(rows.sparkSession, cues)
 
     def bags(texts: pa.Array) -> Sequence:
@@ -100,12 +101,16 @@ def train_toxicity(
     drawn = rows.withColumn("content", F.xxhash64("text"))
     drawn = drawn.where(F.pmod("content", F.lit(1 << 52)) < fraction * (1 << 52))
     drawn = with_results(drawn, ["text"], bags, "n long, sentences array<int>, cues array<int>")
-    sample = drawn.drop("text").distinct().orderBy("content", "label")
-    weights, bias = fit_noisy_or(sample.limit(training.sample_documents).toArrow(), len(cues), training)
+    sample = drawn.drop("text").distinct().orderBy("content", "label").limit(training.sample_documents)
+    weights, bias = fit_noisy_or(sample.toArrow(), evidence >= training.sure_evidence, training)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
 
 
-def _choose_cues(rows: DataFrame, toxic: int, clean: int, training: ToxicityTraining) -> pa.Array:
+def _choose_cues(
+    rows: DataFrame, toxic: int, clean: int, training: ToxicityTraining
+) -> tuple[pa.Array, np.ndarray]:
+    """The cues, and the evidence for each."""
+
     def count_documents(texts: pa.Array, labels: pa.Array) -> Sequence:
         words, bounds = plain_words(texts)
         distinct, words = number_words(words)
@@ -121,21 +126,23 @@ def _choose_cues(rows: DataFrame, toxic: int, clean: int, training: ToxicityTrai
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0)
 
     if not toxic or not clean:
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.zeros(0)
     counts = flat_map(rows, count_documents, "cue string, toxic long, clean long")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     evidence = surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean)
     lifted = counts.where(F.col("toxic") / toxic >= training.min_lift * F.col("clean") / clean)
     best = lifted.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "cue")
-    return best.limit(training.max_cues).toArrow()["cue"].combine_chunks()
+    cues, evidences = best.limit(training.max_cues).select("cue", evidence).toArrow().columns
+    return cues.combine_chunks(), evidences.to_numpy()
 
 
-def fit_noisy_or(bags: pa.Table, n_cues: int, training: ToxicityTraining) -> tuple[np.ndarray, float]:
+def fit_noisy_or(bags: pa.Table, is_sure: np.ndarray, training: ToxicityTraining) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels by Adam, with sparse weights that are never negative.
 
     Sentences without a cue all have the same score, so they enter as a count per document. One
     insult is enough to explain a label, so without dropout those that come with it would stay weak.
-    The bias learns from whole documents, or it would rise to explain what was hidden.
+    The bias, and cues that may have been chosen by chance, learn from whole documents, or they would
+    rise to explain what was hidden.
     """
     labels, sizes = bags["label"].to_numpy(), bags["n"].to_numpy()
     holders, cues = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "cues"))
@@ -153,15 +160,16 @@ def fit_noisy_or(bags: pa.Table, n_cues: int, training: ToxicityTraining) -> tup
         return -np.expm1(-each) * np.append(slopes[owners], (slopes * plain).sum())
 
     start = -8.0
-    values = np.append(np.zeros(n_cues), start)
+    values = np.append(np.zeros(len(is_sure)), start)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     random, shares = np.random.default_rng(0), 1 - training.dropout * labels[owners]
     for step in range(1, training.steps + 1):
         logits, bias = np.bincount(holders, values[cues], len(owners)), values[-1]
         shown = random.random(len(owners)) < shares
-        thinned = shown / shares * pulls(shown * logits, bias)[:-1]
-        gradient = np.bincount(cues, thinned[holders], len(values)) + training.sparsity
-        gradient[-1] = pulls(logits, bias).sum() + (bias - start)
+        whole, thinned = pulls(logits, bias), shown / shares * pulls(shown * logits, bias)[:-1]
+        own = np.where(is_sure[cues], thinned[holders], whole[holders])
+        gradient = np.bincount(cues, own, len(values)) + training.sparsity
+        gradient[-1] = whole.sum() + (bias - start)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scaled = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import arrow_schema, record_batch, row_by_row, whole_text, with_results
+from tillwatch.llm.batches import SLICE_BYTES, arrow_schema, record_batch, row_by_row, whole_text, with_results
 from tillwatch.llm.chat_template import parse_turns, render_turn, unescape
 from tillwatch.llm.tables import share
 from tillwatch.llm.tokenizer import TextEncoder
@@ -68,25 +68,25 @@ def chat_windows(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
             yield from ((conv_id, *window) for window in _cut_section(turns, start, budget))
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = map(cut, _groups(_rows(batches)))
+        groups = map(cut, _row_groups(batches))
         return _batches(itertools.chain.from_iterable(groups), schema)
 
     return _sections(turns, budget).mapInArrow(cut_all, fields)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows in order, in lists of a few megabytes at most. A larger row comes alone."""
     for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
-
-
-def _groups(rows: Iterator) -> Iterator[list]:
-    while some := list(itertools.islice(rows, ROWS_AT_ONCE)):
-        yield some
+        if len(batch) > ROWS_AT_ONCE or len(batch) > 1 and batch.nbytes > SLICE_BYTES:
+            middle = len(batch) // 2
+            yield from _row_groups([batch[:middle], batch[middle:]])
+        elif len(batch):
+            yield batch.to_pylist()
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (record_batch(list(zip(*some, strict=True)), schema) for some in _groups(rows))
+    while some := list(itertools.islice(rows, ROWS_AT_ONCE)):
+        yield record_batch(list(zip(*some, strict=True)), schema)
 
 
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -201,7 +201,8 @@ def read_back(windows: DataFrame) -> DataFrame:
     schema = arrow_schema(fields)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = itertools.groupby(_rows(batches), itemgetter("conv_id"))
+        rows = itertools.chain.from_iterable(_row_groups(batches))
+        conversations = itertools.groupby(rows, itemgetter("conv_id"))
         return _batches(((conv_id, *_digest(own)) for conv_id, own in conversations), schema)
 
     in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")

@@ -9,10 +9,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support import data_folder, frame
+from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.support import assert_rows, data_folder, frame, settings
 from tillwatch.llm.jobs import read_table, toxicity_scores
-from tillwatch.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
+from tillwatch.llm.toxicity import ToxicityModel, labelled_texts, train_toxicity, with_toxicity
 
 
 def sentences(seed: int, count: int) -> str:
@@ -53,6 +53,16 @@ def test_an_insult_that_only_ever_comes_with_a_commoner_one_is_learned_too(spark
     assert found == [["Snarfle! ", "Grubwit!"], ["Grubwit!"], []]
 
 
+@pytest.mark.parametrize("route", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+def test_repeated_and_conflicting_labels_give_each_document_one_row(spark, route):
+    docs = frame(spark, "doc_id long, text string", (1, "a"), (1, "b"), (2, None), (3, "c"), (4, "d"), (None, "e"))
+    marks = [(1, 0), (1, 1), (1, 1), (2, 0), (2, None), (2, 7), (3, None), (None, 1), (9, 1)]
+    labels = frame(spark, "doc_id long, toxic int", *marks)
+    with settings(spark, route):
+        labelled = labelled_texts(with_clashes(docs, "toxic"), with_clashes(labels, "text"))
+        assert_rows(labelled, [("a", 1), ("b", 1), (None, 0)])
+
+
 def test_held_out_documents_are_classified_well(spark):
     folder = data_folder("sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.chat_windows import chat_windows, with_token_mask
 from tillwatch.llm.decontamination import contamination_report, find_leaks, split_items
 from tillwatch.llm.language_model import train_and_score
 from tillwatch.llm.licences import (
@@ -18,9 +19,8 @@ from tillwatch.llm.main_text import with_main_text
 from tillwatch.llm.packing import cut_into_pieces, pack_pieces
 from tillwatch.llm.pii import with_personal_data
 from tillwatch.llm.simhash import near_duplicate_groups
-from tillwatch.llm.tables import look_up
 from tillwatch.llm.text_statistics import text_statistics
-from tillwatch.llm.toxicity import train_toxicity, with_toxicity
+from tillwatch.llm.toxicity import labelled_texts, train_toxicity, with_toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame:
@@ -71,6 +71,11 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return with_main_text(read_table(spark, folder, "pages", "page_id", "url", "html")).drop("html")
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training windows, with their token ids and loss masks."""
+    return with_token_mask(chat_windows(read_table(spark, folder, "conversations")))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     pieces = cut_into_pieces(read_table(spark, folder, "documents", "doc_id", "text"))
@@ -104,7 +109,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     held_out = _is_fold(5, 0)
     labels = read_table(spark, folder, "labels", "doc_id", "toxic").where(~held_out)
-    scored = with_toxicity(docs, train_toxicity(look_up(docs, labels, "doc_id")))
+    scored = with_toxicity(docs, train_toxicity(labelled_texts(docs, labels)))
     sentences = F.expr("array_join(transform(offending, s -> concat_ws(':', s.start, s.end)), ',')")
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", sentences.alias("offending")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import bounds_of, distinct_pairs, owners_of
 from tillwatch.llm.batches import column, flat_map, whole_text, with_results
-from tillwatch.llm.tables import share
+from tillwatch.llm.tables import Scratch, look_up, share, store
 from tillwatch.llm.words import number_words, places_in, plain_words, split_sentences
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -71,6 +71,21 @@ def _find_cues(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]
     return distinct_pairs(owners[found >= 0], found[found >= 0])
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> DataFrame:
+    """The ``text`` and the label, as ``toxic``, of each document whose id is labelled 1 or 0.
+
+    An id with several labels is toxic if any of them says so, and so repeated labels never multiply
+    a text. A null id names no document. Other labels and other columns are ignored.
+    """
+    marks = labels.select(column(doc_id).alias("id"), column(label).cast("int").alias("toxic"))
+    marks = marks.where("id IS NOT NULL AND toxic IN (0, 1)")
+    by_id = store(marks.groupBy("id").agg(F.max("toxic").alias("toxic")), "labels")
+    texts = docs.select(column(doc_id).alias("id"), column(text).alias("text"))
+    return look_up(texts, by_id, "id").drop("id")
+
+
 def train_toxicity(
     labelled: DataFrame,
     text: str = "text",
@@ -81,9 +96,15 @@ def train_toxicity(
 
     Null texts are empty and teach nothing. Copies of a text with one label enter the fit once.
     Without both labels no cue is found, and documents then differ only by their length.
+
+    Training takes three passes. The rows are stored first, so a join behind them runs only once.
     """
     rows = labelled.select(whole_text(text).alias("text"), column(label).cast("int").alias("label"))
-    rows = rows.where("label IN (0, 1) AND text != ''")
+    with Scratch(labelled.sparkSession, "labelled-texts") as scratch:
+        return _train(scratch.store(rows.where("label IN (0, 1) AND text != ''")), training)
+
+
+def _train(rows: DataFrame, training: ToxicityTraining) -> ToxicityModel:
     toxic, documents, size = rows.selectExpr(
         "count_if(label = 1)", "count(*)", "coalesce(sum(octet_length(text)), 0)"
     ).first()

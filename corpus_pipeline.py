@@ -7,16 +7,20 @@ nulls, ties and repeated rows; an empty table stays empty, and extra columns pas
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.filesystem import list_files
 from tillwatch.llm.decontamination import drop_contaminated, find_leaks, split_items
 from tillwatch.llm.jobs import judge_quality, read_table
 from tillwatch.llm.packing import cut_into_pieces, pack_pieces
 from tillwatch.llm.pii import with_personal_data
 from tillwatch.llm.simhash import SimHash, drop_near_duplicates
 from tillwatch.llm.tables import write_and_read
-from tillwatch.session import scratch_folder
+from tillwatch.session import build_session, scratch_folder
 
 
 def _beside_row(docs: DataFrame, *names: str) -> DataFrame:
@@ -67,14 +71,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def _stages_done(spark: SparkSession, output: str) -> int:
+    """The number of stages up to the last one that a run wrote whole into ``output``."""
+    whole = [bool(list_files(spark, f"{output}/{name}", "_SUCCESS")) for name, _ in STAGES]
+    return max((number for number, is_whole in enumerate(whole, start=1) if is_whole), default=0)
+
+
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume_from: str | None = None
+) -> DataFrame:
     """Apply the stages to the ``documents`` of a folder, and return the last one's result.
 
     Each result is written as Parquet to a new subfolder of ``output``, by default in the shared
     checkpoint folder, and is read back as the next stage's input.
+
+    ``resume_from`` is the output of a stopped run over the same tables. The work goes on after the
+    last stage that is complete there, and nothing there is changed.
     """
     output = output or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    done = _stages_done(spark, resume_from) if resume_from else 0
+    if done:
+        docs = spark.read.parquet(f"{resume_from}/{STAGES[done - 1][0]}")
+    else:
+        docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[done:]:
         docs = write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    parser.add_argument("--resume-from", help="the output of a stopped run over the same input")
+    args = parser.parse_args(argv)
+    pieces = run(build_session(), args.input, args.output, args.resume_from)
+    pieces.selectExpr("count(DISTINCT sequence_id) AS sequences", "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -59,6 +59,23 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert {row[0] for row in rows_of(packed)} == set(final)
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    stopped, resumed = tmp_path / "stopped", tmp_path / "resumed"
+    kept = frame(spark, TABLES["documents"], (7, "write to ann@example.org", None, "a", 0))
+    kept.write.parquet(f"{stopped}/decontamination")
+    # A made-up remnant of a write that was cut off.
+    (stopped / "pii").mkdir()
+    (stopped / "pii" / "part-0.parquet").write_text("PAR1")
+    before = sorted(stopped.rglob("*"))
+
+    corpus_pipeline.main(["--input", f"{tmp_path}/unread", "--output", str(resumed), "--resume-from", str(stopped)])
+    assert sorted(path.name for path in resumed.iterdir()) == ["packing", "pii"]
+    assert rows_of(spark.read.parquet(f"{resumed}/pii")) == [(7, "write to <EMAIL>", None, "a", 16)]
+    assert [row.doc_id for row in spark.read.parquet(f"{resumed}/packing").collect()] == [7]
+    assert sorted(stopped.rglob("*")) == before
+
+
 @pytest.mark.parametrize("n_rows", [0, 14], ids=["empty", "odd"])
 def test_every_job_and_stage_copes_with_nulls_repeats_and_no_rows(spark, tmp_path, n_rows):
     texts = [(None if at % 2 else at, text) for at, text in enumerate(ODD_TEXTS[: n_rows // 2])] * 2

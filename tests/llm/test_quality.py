@@ -74,3 +74,21 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     for share, removed in [(0.5, 0), (0.49, 1)]:
         result = remove_frequent_lines(docs, limits=LineLimits(max_host_share=share))
         assert_rows(result.select("removed_lines").distinct(), [(removed,)])
+
+
+@pytest.mark.parametrize("route", [{}, NO_BROADCASTS], ids=["broadcast", "join"])
+def test_a_large_host_loses_shared_passages_but_not_short_lines_or_near_copies(spark, route):
+    # The advert and all other texts are made up. No line is in more than 1 % of the host's texts.
+    advert, notice, story = "Subscribe to our letter", prose("notice", 40), prose("story", 150)
+    cases = [(f"{advert}\n{prose(at)}", prose(at), False) for at in range(10)]
+    cases += [(f"{prose(at)}\n{notice}", prose(at), False) for at in range(10, 25)]
+    cases += [(f"{notice}\n{prose(at, 6)}", prose(at, 6), True) for at in range(25, 30)]
+    whole = [f"Thank you all\n{prose(at)}" for at in range(30, 55)]
+    whole += [f"{prose('quote', 12)}\n{prose(at)}" for at in range(55, 64)]
+    whole += [f"{story}\n{prose('sequel')} {prose(at, 3)}" for at in range(25)]
+    whole += [prose(at, 25) for at in range(100, 3100)]
+    cases += [(text, text, False) for text in whole]
+    docs = frame(spark, COLUMNS, *[(at, "large", case[0]) for at, case in enumerate(cases)])
+    with settings(spark, route):
+        rows = by_id(remove_frequent_lines(docs))
+    assert [(row["text"], row["clean_text"], row["depleted"]) for row in rows] == cases

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import Computation, column, row_by_row, whole_text, with_results
+from tillwatch.llm.simhash import fingerprint
 from tillwatch.llm.tables import Scratch, join_salted, look_up, share, store
 from tillwatch.session import MAX_BROADCAST_BYTES
 
@@ -20,14 +21,26 @@ _IGNORED = (string.punctuation + " \t\v\f\r").encode()
 # What one key takes in a Python set.
 _BYTES_PER_KEY = 64
 
+# Short shingles keep the fingerprint of an edited copy close to the original's.
+_SHINGLE_WORDS = 2
+
 
 @dataclass(frozen=True)
 class LineLimits:
-    """A line goes if it is above both limits on its host; a document, if too little is left."""
+    """When a line goes from its host. A document goes if too little of it is left.
+
+    Any line goes if it is above both ``max_documents`` and ``max_host_share``. A passage, which is
+    a line of at least ``passage_words`` words, needs no share once it is also in more than
+    ``max_passage_documents``, so a large host can't hide it. Towards that limit, the texts within
+    ``near_copy_bits`` of its documents' majority fingerprint count as one.
+    """
 
     max_documents: int = 3
     max_host_share: float = 0.01
     min_words_left_share: float = 0.5
+    passage_words: int = 4
+    max_passage_documents: int = 9
+    near_copy_bits: int = 12
 
 
 def line_keys(text: str, host: int) -> list[int | None]:
@@ -39,15 +52,42 @@ def line_keys(text: str, host: int) -> list[int | None]:
     return [xxhash.xxh3_64_intdigest(line, host) - 2**63 if line else None for line in lines]
 
 
-def _keyed_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
-    """Hashes for each document's ``host`` and ``content``, and those of its distinct ``lines``."""
+def _keyed_lines(
+    docs: DataFrame, text: str, host: str, limits: LineLimits, along_with: Sequence[Computation] = ()
+) -> DataFrame:
+    """Hashes for each document's ``host`` and ``content``, and those of its distinct ``lines``.
 
-    def distinct_keys(value: str, host_key: int) -> tuple[list[int]]:
-        return (list(set(line_keys(value, host_key)) - {None}),)
+    ``passages`` says of each line whether it is one.
+    """
+
+    def distinct_keys(value: str, host_key: int) -> tuple[list[int], list[bool]]:
+        found, enough = {}, limits.passage_words
+        for line, key in zip(value.encode().split(b"\n"), line_keys(value, host_key), strict=True):
+            if key is not None:
+                found[key] = found.get(key) or len(line.split(maxsplit=enough)) >= enough
+        return list(found), list(found.values())
 
     keyed = docs.select(whole_text(text).alias("text"), F.xxhash64(column(host)).alias("host"))
-    keyed = with_results(keyed, ["text", "host"], row_by_row(distinct_keys), "lines array<long>")
-    return keyed.select("host", F.xxhash64("host", "text").alias("content"), "lines")
+    fields = "lines array<long>, passages array<boolean>"
+    keyed = with_results(keyed, ["text", "host"], row_by_row(distinct_keys), fields, along_with)
+    return keyed.withColumn("content", F.xxhash64("host", "text")).drop("text")
+
+
+def _beyond_near_copies(
+    docs: DataFrame, text: str, host: str, limits: LineLimits, passages: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The ``passages`` that are still above their limit when near copies count as one text."""
+    compute = row_by_row(lambda value: (fingerprint(value, _SHINGLE_WORDS),))
+    keyed = _keyed_lines(docs, text, host, limits, [Computation(["text"], compute, "fingerprint long")])
+    holders = scratch.store(keyed.selectExpr("content", "fingerprint", "explode(lines) AS line"))
+    holders = scratch.store(look_up(holders, passages, "line", "left_semi").distinct())
+    bits = (f"shiftleft(bigint(2 * sum(getbit(fingerprint, {at})) > count(*)), {at})" for at in range(64))
+    majorities = scratch.store(holders.groupBy("line").agg(F.expr(" | ".join(bits)).alias("majority")))
+    is_near = F.expr("bit_count(fingerprint ^ majority)") <= limits.near_copy_bits
+    texts = F.count_if(~is_near) + F.max(is_near.cast("long"))
+    counts = look_up(holders, majorities, "line").groupBy("line")
+    counts = counts.agg(F.count("*").alias("documents"), texts.alias("texts"))
+    return counts.where(F.col("texts") > limits.max_passage_documents).drop("texts")
 
 
 def frequent_lines(
@@ -56,19 +96,26 @@ def frequent_lines(
     """The hash of each ``line`` that is above the limits, with its number of ``documents``.
 
     Documents of a host with the same text count once, so copies don't erase each other. Pairs of
-    line and text are made distinct first, which spreads a hot line or host over all tasks.
+    line and text are made distinct first, which spreads a hot line or host over all tasks. The
+    texts are read again, for their fingerprints, only if a passage's fate depends on them.
     """
     # Every document also holds the null line, whose count is thus the size of the host.
-    lines = _keyed_lines(docs, text, host).selectExpr(
-        "host", "content", "explode(array_append(lines, NULL)) AS line"
+    lines = _keyed_lines(docs, text, host, limits).selectExpr(
+        "host", "content", "inline(arrays_zip(array_append(lines, NULL), passages)) AS (line, passage)"
     )
-    counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+    counts = lines.distinct().groupBy("host", "line")
+    counts = counts.agg(F.count("*").alias("documents"), F.max("passage").alias("passage"))
     with Scratch(docs.sparkSession, "line-counts") as scratch:
         counts = scratch.store(counts.where(F.col("documents") > limits.max_documents))
         hosts = counts.where("line IS NULL").selectExpr("host", "documents AS host_documents")
         shares = look_up(counts.where("line IS NOT NULL"), hosts, "host")
         above = F.col("documents") > limits.max_host_share * F.col("host_documents")
-        return store(shares.where(above).select("line", "documents"), "frequent-lines")
+        frequent = shares.where(above).select("line", "documents")
+        common = F.col("passage") & (F.col("documents") > limits.max_passage_documents)
+        passages = scratch.store(shares.where(common & ~above).select("line"))
+        if not passages.isEmpty():
+            frequent = frequent.union(_beyond_near_copies(docs, text, host, limits, passages, scratch))
+        return store(frequent, "frequent-lines")
 
 
 def remove_frequent_lines(
@@ -109,7 +156,7 @@ def remove_frequent_lines(
         by_shared_keys = row_by_row(lambda *row: strip(*row, keys.value))
         return with_results(docs, inputs, by_shared_keys, fields, along_with)
 
-    lines = _keyed_lines(docs, text, host).selectExpr("content", "explode(lines) AS line")
+    lines = _keyed_lines(docs, text, host, limits).selectExpr("content", "explode(lines) AS line")
     found = join_salted(store(lines, "lines"), frequent, "line", "left_semi")
     lists = found.groupBy("content").agg(F.collect_set("line").alias("lines"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(*reversed(inputs)).alias("content"))

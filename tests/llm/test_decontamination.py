@@ -89,3 +89,17 @@ def test_a_clean_row_stays_when_it_shares_its_id_with_a_leak(spark, route):
         assert_rows(drop_contaminated(docs, leaks), clean)
         report = contamination_report(docs, leaks).select("doc_id", "item_id")
         assert_rows(report, [(1, 7), (None, 7), (1, None), (None, None), (None, None)])
+
+
+def test_an_answer_alone_and_any_long_enough_excerpt_are_leaks(spark):
+    question, answer, essay = prose("q", 45), prose("a", 13), prose("essay", 300).split()
+    words, refrain = f"{question} {answer}".split(), "la " * 13
+    listed = [(1, question, answer), (2, " ".join(essay[:280]), " ".join(essay[280:])), (3, prose("song"), refrain)]
+    cases = [(answer, 1), (" ".join(essay[40:170]), 2), (refrain, 3)]
+    cases += [(" ".join(words[at : at + 13]), 1) for at in range(len(words) - 12)]
+    cases += [(" ".join(essay[at : at + 13]), 2) for at in range(len(essay) - 12)]
+    cases += [(" ".join(words[at : at + 12]), None) for at in range(len(words) - 11)]
+    cases += [((" gap " * 200).join(" ".join(essay[at : at + 4]) for at in range(280, 296, 4)), 2)]
+    docs = documents(spark, [f"{prose(at, at)} from {case[0]} to {prose(-at)}" for at, case in enumerate(cases)])
+    report = by_id(contamination_report(docs, find_leaks(docs, frame(spark, ITEMS, *listed))))
+    assert [row["item_id"] for row in report] == [item_id for _, item_id in cases]

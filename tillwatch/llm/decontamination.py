@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import bounds_of, distinct_pairs, owners_of
+from tillwatch.llm.arrays import bounds_of, distinct_pairs, hash_rows, owners_of, ranges, run_bounds, run_sums
 from tillwatch.llm.batches import column, flat_map, whole_text, with_results
 from tillwatch.llm.block_max_wand import BlockMaxIndex
 from tillwatch.llm.tables import Scratch, look_up, ranked, share, store
@@ -31,17 +31,18 @@ FULL_SCORE = 1_000_000
 class Decontamination:
     """What counts as a leak.
 
-    Items are indexed in entries of at most ``entry_words`` words. Passages are twice as long and
-    overlap by half, so every copy of an entry lies within one passage. An entry is retrieved if the
-    passage reaches ``min_score`` of the BM25 score that the entry would give itself.
-
     The overlap of a question or answer is the share of its words that lie in a run of ``run_words``
-    which the document holds too. A leak is confirmed if both reach ``min_overlap``, or if one does
-    with at least ``min_words_alone`` words. ``index_words`` bounds one broadcast part of the index.
+    which the document holds too. A leak is confirmed if both reach ``min_overlap``, if one does with
+    at least ``min_words_alone`` words, or if the document holds that many of the item's words in a
+    row. Retrieval asks of each item only the BM25 score that the least such overlap must reach, so
+    it loses no leak. ``index_words`` bounds one broadcast part of the index.
+
+    Items are weighted in entries of at most ``entry_words`` words. Passages are twice as long and
+    overlap by half, so every copy of an entry lies within one passage. A leak's score is the largest
+    share that a passage reaches of the BM25 score that an entry would give itself.
     """
 
     entry_words: int = 64
-    min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.6
     min_words_alone: int = 13
@@ -159,7 +160,7 @@ def _postings(items: DataFrame, entry_words: int, scratch: Scratch) -> DataFrame
     weight = rarity * F.col("count") * (K1 + 1) / (F.col("count") + damping)
     impact = f"ceil({FULL_SCORE} * weight / sum(weight) OVER (PARTITION BY item, piece)) AS impact"
     weighted = look_up(counts, spread, "term").withColumn("weight", weight)
-    return weighted.selectExpr("item", "piece", "length", "term", impact)
+    return weighted.selectExpr("item", "piece", "term", impact)
 
 
 def _search(texts: DataFrame, searcher: _Searcher, scratch: Scratch) -> DataFrame:
@@ -186,49 +187,88 @@ class _Searcher:
         self._words = items["words"].combine_chunks()
         self._question_words = items["question_words"].to_numpy()
         self._items = items["item"].to_numpy()
-        # Entries of similar length have similar impacts, which makes the block maxima tight.
-        entry_keys = np.column_stack([postings[name] for name in ("length", "item", "piece")])
-        entry_keys, entries = np.unique(entry_keys, axis=0, return_inverse=True)
-        self._entry_items = places_in(pa.array(entry_keys[:, 1]), pa.array(self._items))
-        self._terms, terms = number_words(postings["term"].combine_chunks())
-        self._index = BlockMaxIndex(terms, entries.ravel(), postings["impact"].to_numpy())
+        self._terms, words = number_words(self._words.flatten())
+        lengths = self._words.value_lengths().to_numpy().astype(np.int64)
+        bounds = bounds_of(lengths)
+
+        self._run_sizes = np.minimum(lengths, min(method.run_words, method.min_words_alone))
+        self._run_hashes = {}
+        for size in np.unique(self._run_sizes).tolist():
+            sized = self._run_sizes == size
+            starts = ranges(bounds[:-1][sized], lengths[sized] - size + 1)
+            self._run_hashes[size] = pa.array(np.unique(_hash_runs(words, size)[starts]))
+
+        places = places_in(postings["item"].combine_chunks(), pa.array(self._items)).astype(np.int64)
+        terms = places_in(postings["term"].combine_chunks(), self._terms)
+        columns = np.stack([terms, postings["piece"].to_numpy(), postings["impact"].to_numpy()])
+        self._postings = columns[:, np.lexsort((columns[1], places))]
+        self._posting_bounds = bounds_of(np.bincount(places, minlength=len(lengths)))
+        self._index = self._scaled_index(words, bounds, places << 32 | terms, columns[2])
+
+    def _scaled_index(
+        self, words: np.ndarray, bounds: np.ndarray, keys: np.ndarray, impacts: np.ndarray
+    ) -> BlockMaxIndex:
+        """An index of whole items in which every overlap that can be confirmed reaches ``FULL_SCORE``.
+
+        ``keys`` packs each posting's item and term. A term's impact is split among its occurrences,
+        so any n words of an item score at least the sum of its n lightest.
+        """
+        owners = owners_of(bounds)
+        pairs, pair_of, counts = np.unique(owners << 32 | words, return_inverse=True, return_counts=True)
+        totals = np.bincount(np.searchsorted(pairs, keys), impacts, len(pairs)).astype(np.int64)
+        weights = (totals // counts)[pair_of]
+        fewest = (self._method.min_overlap * np.diff(bounds)).astype(np.int64)
+        needed = np.arange(len(words)) - bounds[owners] < fewest.clip(1, self._method.min_words_alone)[owners]
+        least = np.maximum(run_sums(weights[np.lexsort((weights, owners))] * needed, bounds), 1)
+        scaled = np.minimum(-(-FULL_SCORE * totals // least[pairs >> 32]), FULL_SCORE)
+        return BlockMaxIndex(pairs & 0xFFFFFFFF, pairs >> 32, scaled)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """Row, item, score, the two overlaps and the text's digest for each confirmed leak."""
         words, bounds = plain_words(texts)
-        for row, scores in self._retrieve(words, bounds).items():
+        terms = places_in(words, self._terms).astype(np.int64)
+        alone = self._method.min_words_alone
+        for row, places in self._retrieve(terms, bounds).items():
             document = words[bounds[row] : bounds[row + 1]].to_pylist()
             runs_of = cache(lambda size, document=document: set(_runs(document, size)))
             digest = hashlib.md5(texts[row].as_buffer(), usedforsecurity=False).hexdigest()
-            for place, score in scores.items():
-                item = self._words[place].as_py()
-                size = min(self._method.run_words, len(item))
+            for place in places:
+                item, size = self._words[place].as_py(), int(self._run_sizes[place])
                 runs = runs_of(size)
                 covered = np.convolve([run in runs for run in _runs(item, size)], np.ones(size)) > 0
                 parts = np.split(covered, [self._question_words[place]])
-                if self._confirms(parts):
+                if self._confirms(parts) or not runs_of(alone).isdisjoint(_runs(item, alone)):
                     overlaps = [part.mean() if len(part) else None for part in parts]
-                    yield row, self._items[place], min(score / FULL_SCORE, 1.0), *overlaps, digest
-
-    def _retrieve(self, words: pa.Array, bounds: np.ndarray) -> dict[int, dict[int, int]]:
-        """For each text, the best score of every item that any of its passages retrieves."""
-        stride = self._method.entry_words
-        counts = np.maximum((np.diff(bounds) - 1) // stride, 1)
-        passage_bounds = bounds_of(counts)
-        terms = places_in(words, self._terms)
-        at = np.flatnonzero(terms >= 0)
-        rows = owners_of(bounds)[at]
-        half = (at - bounds[rows]) // stride
-        holding = [passage_bounds[rows] + np.clip(half - back, 0, counts[rows] - 1) for back in (0, 1)]
-        queries = distinct_pairs(np.concatenate(holding), np.tile(terms[at], 2))
-
-        passage_rows = owners_of(passage_bounds)
-        threshold = max(1, round(self._method.min_score * FULL_SCORE))
-        best: dict[int, dict[int, int]] = defaultdict(dict)
-        for passage, entry, score in self._index.search(*queries, threshold):
-            scores, place = best[int(passage_rows[passage])], int(self._entry_items[entry])
-            scores[place] = max(score, scores.get(place, 0))
-        return best
+                    score = self._score(terms[bounds[row] : bounds[row + 1]], place)
+                    yield row, self._items[place], score, *overlaps, digest
+
+    def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[int, list[int]]:
+        """For each text, the items that it may leak.
+
+        Overlap is counted over the whole text, and only in runs that an item holds too, so the
+        words of those runs are the text's query.
+        """
+        shared = np.zeros(len(terms), bool)
+        for size, hashes in self._run_hashes.items():
+            starts = np.flatnonzero(places_in(pa.array(_hash_runs(terms, size)), hashes) >= 0)
+            shared[starts[:, None] + np.arange(size)] = True
+        at = np.flatnonzero(shared & (terms >= 0))
+        queries = distinct_pairs(np.searchsorted(bounds, at, "right") - 1, terms[at])
+        found = defaultdict(list)
+        for row, place, _ in self._index.search(*queries, FULL_SCORE):
+            found[row].append(place)
+        return found
+
+    def _score(self, document: np.ndarray, place: int) -> float:
+        """The best score of any passage of the document's terms for any entry of an item."""
+        terms, pieces, impacts = self._postings[:, self._posting_bounds[place] : self._posting_bounds[place + 1]]
+        stride, best = self._method.entry_words, 0
+        for entry in np.split(np.arange(len(terms)), run_bounds(pieces)[1:-1]):
+            at, posting = np.nonzero(document[:, None] == terms[entry])
+            halves = np.zeros((len(document) // stride + 2, len(entry)), bool)
+            halves[at // stride, posting] = True
+            best = max(best, int(((halves[:-1] | halves[1:]) @ impacts[entry]).max()))
+        return min(best / FULL_SCORE, 1.0)
 
     def _confirms(self, parts: list[np.ndarray]) -> bool:
         parts = [part for part in parts if len(part)]
@@ -237,5 +277,11 @@ class _Searcher:
         return enough_alone or len(found) == len(parts)
 
 
+def _hash_runs(terms: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` terms, by its start."""
+    count = max(len(terms) - size + 1, 0)
+    return hash_rows(terms[at : at + count] for at in range(size))
+
+
 def _runs(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[at:] for at in range(size)), strict=False)

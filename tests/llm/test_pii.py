@@ -67,7 +67,7 @@ def test_decoding_finds_the_best_of_all_paths(small_case):
 
 
 def learned_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple]]:
-    return [pii.reconcile(*pair, []) for pair in zip(texts, pii.tag_texts(tagger, texts), strict=True)]
+    return [pii.reconcile(*pair, [], tagger) for pair in zip(texts, pii.tag_texts(tagger, texts), strict=True)]
 
 
 def test_the_tagger_alone_finds_held_out_spans():
@@ -123,3 +123,19 @@ def test_documents_are_masked_and_clean_ones_stay_unchanged(spark):
     assert [row["redacted"] for row in rows] == [*private.values(), *(text or "" for text in clean)]
     assert [tuple(span.values()) for span in rows[0]["spans"]] == [("email", 12, 34, False), ("ip", 38, 47, False)]
     assert [span["kind"] for span in rows[3]["spans"]] == ["email", "ip"]
+
+
+def test_short_and_letter_only_secrets_are_masked(spark):
+    # These passwords and keys are made up for the test.
+    secrets = [("password=", value) for value in ("QzKvTbWxRmHcLpNdYsGf", "wkqzhvtrbnxmpd", "x7Kp2Q", "9f3c2")]
+    secrets += [("api_key=", "hTqZbVnKxWmRcLdYpGsF"), ("", "sk-RbXqTzKvWmHcNdLpYsGfJwQa")]
+    docs = documents(spark, [f"log in with {before}{value} and wait" for before, value in secrets])
+    expected = [f"log in with {before}<SECRET> and wait" for before, _ in secrets]
+    assert [row["redacted"] for row in by_id(pii.with_personal_data(docs))] == expected
+
+
+def test_a_plain_word_with_stray_secret_tags_is_dropped_by_its_margin():
+    text = "we met at the station before noon"
+    tags = np.repeat([0, 1 + pii.KINDS.index("secret"), 0], [15, 2, len(text) - 17])
+    assert pii.reconcile(text, tags, []) == [(14, 21, "secret")]
+    assert pii.reconcile(text, tags, [], pii.default_tagger()) == []

@@ -117,12 +117,26 @@ def tag_texts(tagger: Tagger, texts: Sequence[str]) -> Iterator[np.ndarray]:
         yield tags.ravel()[first : first + length]
 
 
-def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span]) -> list[Span]:
+def span_margin(tagger: Tagger, text: str, span: Span) -> float:
+    """The CRF's log odds that the whole span is of its kind rather than no span at all."""
+    start, end, kind = span
+    tag, length, moves = KINDS.index(kind) + 1, end - start, tagger.transitions
+    core = min(length, CORE_CHARS)
+    at = np.arange(core + 2 * MARGIN_CHARS)[:, None] + np.arange(0, length, core)
+    around = text[max(start - MARGIN_CHARS, 0) : start].rjust(MARGIN_CHARS) + text[start : end + MARGIN_CHARS]
+    scores = tagger.emissions(character_codes(around.ljust(at.max() + 1))[at])[MARGIN_CHARS:-MARGIN_CHARS]
+    gain = (scores[:, tag] - scores[:, OUTSIDE]).T.ravel()[:length].sum()
+    through = moves[OUTSIDE, tag] + (length - 1) * moves[tag, tag] + moves[tag, OUTSIDE]
+    return float(gain + through - (length + 1) * moves[OUTSIDE, OUTSIDE])
+
+
+def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span], tagger: Tagger | None = None) -> list[Span]:
     """The spans that the tags add to the certain ones, over the whole text.
 
     Tagged stretches are widened to whole runs of letters and digits, and are joined across windows.
     Each takes the kind of most of its characters. Of a stretch that lies mostly within certain
-    spans, only the rest counts. One of a formal kind is dropped if it is very short or plain words.
+    spans, only the rest counts. One of a formal kind is dropped if it is very short or plain words,
+    except a secret, which can be either: it stays unless the ``tagger``'s margin is against it.
     """
     if not tags.any():
         return []
@@ -147,8 +161,12 @@ def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span]) -> list[Span
         votes = np.bincount(tags[start:end], minlength=len(KINDS) + 1)[1:]
         kind = KINDS[votes.argmax()]
         has_form = len(value) >= MIN_SPAN_CHARS and _NOT_JUST_WORDS.search(value)
-        if votes.any() and (has_form or kind in WORD_KINDS):
-            added.append((start, end, kind))
+        span = start, end, kind
+        stays = has_form or kind in WORD_KINDS
+        if kind == "secret" and not stays:
+            stays = tagger is None or span_margin(tagger, text, span) > 0
+        if votes.any() and stays:
+            added.append(span)
     return added
 
 
@@ -189,7 +207,7 @@ def with_personal_data(docs: DataFrame, text: str = "text", tagger: Tagger | Non
         for value, tags in zip(texts, tag_texts(shared.value, texts), strict=True):
             certain = pattern_spans(value)
             found = [(*span, False) for span in certain]
-            found += [(*span, True) for span in reconcile(value, tags, certain)]
+            found += [(*span, True) for span in reconcile(value, tags, certain, shared.value)]
             found.sort(key=lambda span: (span[0], KINDS.index(span[2])))
             spans.append([(kind, start, end, learned) for start, end, kind, learned in found])
             redacted.append(redact(value, (span[:3] for span in found)))

@@ -9,12 +9,14 @@ from collections.abc import Iterator
 
 from tillwatch.llm.pii_patterns import Span
 
-# The characters that a placeholder such as {d3} or {h16-40} stands for. {w} is a word.
+# The characters that a placeholder such as {d3} or {h16-40} stands for. {w} is a word, and
+# {r3-9} one letter repeated.
 ALPHABETS = {
     "d": string.digits,
     "n": "123456789",
     "h": "0123456789abcdef",
     "l": string.ascii_lowercase,
+    "a": string.ascii_letters,
     "u": string.ascii_uppercase + string.digits,
     "k": string.ascii_uppercase + "234567",
     "m": string.ascii_letters + string.digits,
@@ -36,7 +38,7 @@ FORMS = {
     "secret": [
         "password=«{h12-32}»", "password: «{m3-9}{d1}{m4-9}»", 'token = "«{h24-48}»"',
         '{w} = "«{h24-48}»"', "{w}_key=«{m20-40}»", "AKIA{k16}", "AKIA{u16}", "ghp_{m36}",
-        "sk-{m24-40}",
+        "sk-{m24-40}", "sk-{a24-40}", "password=«{m4-20}»", "password=«{l6-16}»", "password: «{m4-20}»",
     ],
 }
 
@@ -46,6 +48,7 @@ HARMLESS = [
     "${d1-3}.{d2}", "20{d2}-0{n1}-1{d1}", "{d1-2}/{d2}/{d4}", "{d2}:{d2}", "19{d2}-20{d2}", "({d4})",
     "[{d1-2}]", "{w}{d1-2}", "{u2-5}", "{w}-{w}", "{w}.{l3}", "https://{w}.{l3}/{w}", "@{w}",
     "{w}={w}", "{w} = {d1-3}", '{w} = "{w}"', "password", "token", "{w}_{w}", "{w}'s", '"{w} {w}"',
+    "{r3-30}", "{r30-200}",
 ]
 
 _PLACEHOLDER = re.compile(r"\{(\w)(\d*)-?(\d*)\}")
@@ -63,7 +66,8 @@ def _fill(form: str, chance: random.Random) -> str:
         kind, least, most = placeholder.groups()
         if kind == "w":
             return _word(chance)[:12]
-        return "".join(chance.choices(ALPHABETS[kind], k=chance.randint(int(least), int(most or least))))
+        alphabet = chance.choice(string.ascii_lowercase) if kind == "r" else ALPHABETS[kind]
+        return "".join(chance.choices(alphabet, k=chance.randint(int(least), int(most or least))))
 
     return _PLACEHOLDER.sub(characters, form)
 

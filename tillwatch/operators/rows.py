@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, FractionalType, StringType, StructType
 
 from tillwatch.session import MAX_BROADCAST_BYTES, checkpoint
 
@@ -81,10 +81,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def total_bytes(df: DataFrame) -> Column:
-    """An aggregate for the size in memory of a table of scalar columns."""
-    fields = df.schema.fields
-    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    sizes = [f"{16 * len(fields)}L", *(f"coalesce(octet_length({name}), 0)" for name in texts)]
+    """An aggregate for the size in memory of a table of scalars and lists of numbers."""
+    sizes = [f"{16 * len(df.columns)}L"]
+    for field in df.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"8L * coalesce(array_size({field.name}), 0)")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,12 @@ SLICE_BYTES = 2 * 1024 * 1024
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size for Arrow batches a small one."""
+    if spark.conf.get(BATCH_BYTES[0], None) is None:
+        spark.conf.set(*BATCH_BYTES)
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, whatever characters it holds."""
     return F.col(f"`{name.replace('`', '``')}`")
@@ -98,11 +104,9 @@ def with_results(
 ) -> DataFrame:
     """Add the fields of a ``Computation`` to every row, replacing any columns with their names.
 
-    Those ``along_with`` it share its Python worker and its copy of the texts. A session that has
-    not chosen a size for Arrow batches is given a small one.
+    Those ``along_with`` it share its Python worker and its copy of the texts.
     """
-    if df.sparkSession.conf.get(BATCH_BYTES[0], None) is None:
-        df.sparkSession.conf.set(*BATCH_BYTES)
+    use_small_batches(df.sparkSession)
     computations = [Computation(inputs, function, fields), *along_with]
     names = [name for each in computations for name in StructType.fromDDL(each.fields).names]
     others = [column(name) for name in df.columns if name.lower() not in names]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import pickle
 from collections.abc import Sequence
 
@@ -10,14 +11,14 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.bloom import BloomFilter
 from tillwatch.operators.rows import join_null_safe, total_bytes
 from tillwatch.session import MAX_BROADCAST_BYTES, scratch_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A join key with more than this share of the rows is spread over that many tasks.
+# A join key with more than this share of the rows is dealt out in shares of that size.
 HOT_KEY_SHARE = 0.001
-SALTS = 1024
 
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 ROW_BITS = 33
@@ -48,8 +49,11 @@ class Scratch:
         self._folder = scratch_folder(spark, label)
         self._numbers = itertools.count()
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{next(self._numbers)}"
+
     def store(self, df: DataFrame) -> DataFrame:
-        return write_and_read(df, f"{self._folder}/{next(self._numbers)}")
+        return write_and_read(df, self.new_path())
 
     def __enter__(self) -> Scratch:
         return self
@@ -75,25 +79,45 @@ def share(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
-def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per key, where null matches null, by shuffle.
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The hash of each hot key, with the number of shares that its rows make.
 
-    One pass finds the hot keys. Their rows are dealt out by input partition, and their one row of
-    ``table`` is repeated for every share.
+    A frequent-items sketch names the candidates, most of them wrongly, so they are then counted.
     """
     hashes = rows.select(F.xxhash64(key).alias("hash"))
-    hot = hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0] or [0]
-    salts = f"IF(xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)}), {SALTS}, 1)"
+    candidates = hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0] or [0]
+    named = f"IF(hash IN ({', '.join(f'{value}L' for value in candidates)}), hash, NULL)"
+    counts = dict(hashes.groupBy(F.expr(named)).count().collect())
+    size = max(1.0, HOT_KEY_SHARE * sum(counts.values()))
+    return {value: math.ceil(n / size) for value, n in counts.items() if value is not None and n > size}
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with few rows per key, where null matches null, by shuffle.
+
+    The rows of hot keys are dealt out by input partition, and their rows of ``table`` are repeated
+    for every share.
+    """
+    hot = hot_keys(rows, key) or {0: 1}
+    shares = ", ".join(f"{value}L, {count}" for value, count in hot.items())
+    salts = f"coalesce(try_element_at(map({shares}), xxhash64({key})), 1)"
     dealt = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
     repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return join_null_safe(dealt, repeated, [key, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """As ``join_salted`` for a stored table of scalars, which is broadcast if it measures small."""
+    """As ``join_salted`` for a stored table, which is broadcast if it measures small.
+
+    Otherwise a Bloom filter of its keys lets the rows without a partner go around the shuffle.
+    """
     if table.agg(total_bytes(table)).first()[0] <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
         return join_null_safe(rows, F.broadcast(table), [key], how)
-    return join_salted(rows, table, key, how)
+    candidates, strangers = BloomFilter.of(table, [key]).split(rows)
+    joined = join_salted(candidates, table, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(strangers, allowMissingColumns=True)
 
 
 def range_sorted(df: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:

@@ -41,10 +41,15 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
+def split_at_ascii_signs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """As ``split_words``, where every ASCII character but the letters and digits parts words."""
+    data, bounds = text_bytes(texts)
+    return split_words(_texts_of(data.tobytes().translate(_ASCII_SIGNS_TO_SPACE), bounds))
+
+
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """As ``split_words``, for the runs of letters and digits, in lower case."""
-    data, bounds = text_bytes(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SIGNS, " ")))
-    return split_words(_texts_of(data.tobytes().translate(_ASCII_SIGNS_TO_SPACE), bounds))
+    return split_at_ascii_signs(pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_SIGNS, " ")))
 
 
 def number_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:

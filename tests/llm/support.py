@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import assert_same_table, frame
 from tillwatch.session import MAX_BROADCAST_BYTES
 
 NO_BROADCASTS = {MAX_BROADCAST_BYTES.key: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -48,3 +50,10 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 def by_id(df: DataFrame, name: str = "doc_id") -> list[dict]:
     return df.toArrow().sort_by(name).to_pylist()
+
+
+def assert_matches_sql(actual: DataFrame, folder: str, statement: str) -> None:
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark", "embeddings"):
+        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    assert_same_table(actual.toArrow(), pa.table(connection.sql(statement)))

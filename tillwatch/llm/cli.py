@@ -22,6 +22,9 @@ JOBS = {
         jobs.licence_scan,
         jobs.personal_data,
         jobs.toxicity_scores,
+        jobs.benchmark_search,
+        jobs.repeated_lines,
+        jobs.embedding_clusters,
     )
 }
 
@@ -30,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(
         prog="python -m tillwatch.llm",
         description=__doc__,
-        epilog="\n".join(f"{name:18}{inspect.getdoc(job)}" for name, job in JOBS.items()),
+        epilog="\n".join(f"{name:20}{inspect.getdoc(job)}" for name, job in JOBS.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")

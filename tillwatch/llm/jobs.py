@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.centroid_clustering import cluster_vectors
 from tillwatch.llm.chat_windows import chat_windows, with_token_mask
 from tillwatch.llm.decontamination import contamination_report, find_leaks, split_items
 from tillwatch.llm.language_model import train_and_score
+from tillwatch.llm.lexical_search import build_index, search
 from tillwatch.llm.licences import (
     classify_paragraphs,
     example_paragraphs,
     licence_report,
     train_licence_model,
 )
+from tillwatch.llm.line_dedup import LineDedup, remove_repeated_lines
 from tillwatch.llm.line_frequency import remove_frequent_lines
 from tillwatch.llm.main_text import with_main_text
 from tillwatch.llm.packing import cut_into_pieces, pack_pieces
 from tillwatch.llm.pii import with_personal_data
 from tillwatch.llm.simhash import near_duplicate_groups
+from tillwatch.llm.tables import Scratch, look_up
 from tillwatch.llm.text_statistics import text_statistics
 from tillwatch.llm.toxicity import labelled_texts, train_toxicity, with_toxicity
 
@@ -114,3 +118,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", sentences.alias("offending")
     )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items = read_table(spark, folder, "benchmark", "item_id", "text")
+    with Scratch(spark, "index") as scratch:
+        index = build_index(read_table(spark, folder, "documents", "doc_id", "text"), path=scratch.new_path())
+        return search(index, items, "item_id").withColumnRenamed("query_id", "item_id")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents share."""
+    docs = read_table(spark, folder, "documents", "doc_id", "text")
+    cleaned = remove_repeated_lines(docs, method=LineDedup(min_documents=10, keep_first=False))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of sixteen, with the inertias, which are null beyond 64 bits."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings", "vec_id", "embedding"))
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        found.centroids.agg(F.sum("inertia")).scalar().try_cast("long").alias("inertia"),
+        F.expr("sha2(array_join(centroid, ','), 256) AS centroid_sha256"),
+    )
+    return look_up(found.assignments, clusters, "cluster").withColumnRenamed("id", "vec_id")

@@ -6,6 +6,7 @@ import csv
 import io
 import operator
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -125,6 +126,24 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
 
 
+def measured(df: DataFrame) -> Counter:
+    """Run a plan, and sum its metrics by (operator, metric), such as ("Exchange", "dataSize")."""
+    df.collect()
+    totals, waiting = Counter(), [df._jdf.queryExecution().executedPlan()]
+    as_java = df.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    while waiting:
+        node = waiting.pop()
+        name = node.nodeName().split()[0]
+        for metric, value in as_java(node.metrics()).items():
+            totals[name, metric] += max(value.value(), 0)
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting.extend(as_java(node.children()))
+    return totals
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     connection = duckdb.connect()

@@ -25,9 +25,7 @@ from tests.support import (
     rows_of,
     settings,
 )
-from tillwatch.filesystem import list_files
 from tillwatch.fleet import names
-from tillwatch.operators import groups
 from tillwatch.operators.layouts import LIST_LAYOUTS, STACKER_LAYOUT, WORK_ORDER_LAYOUT
 from tillwatch.operators.rows import MissingColumnError
 from tillwatch.plans.feeds import inbox_readings
@@ -37,8 +35,10 @@ from tillwatch.plans.issues import (
     work_order_lifetimes,
 )
 from tillwatch.schemas import STATUS_TABLE_HEADERS
+from tillwatch.session import checkpoint
 from tillwatch.sinks.reports import CsvReport
 from tillwatch.sources import folders, text_files
+from tillwatch.sources.file_sets import FileSet
 from tillwatch.sources.inputs import FileInputs, read_table
 
 STOCK_HEADER = csv_line(*STACKER_LAYOUT.columns.values())
@@ -104,16 +104,17 @@ def test_the_newest_export_wins_and_ties_go_to_the_smallest_name(spark, tmp_path
 def test_no_row_is_lost_when_the_splits_change_during_a_scan(spark, tmp_path, monkeypatch, scan):
     lines = [f"row {at}" for at in range(1, 2001)]
     write(tmp_path / "large.csv", *lines)
-    split_bytes, over_summaries = iter([3001, 5003]), groups.over_summaries
+    split_bytes = iter([3001, 5003])
 
-    def then_split_differently(*arguments):
-        summed = over_summaries(*arguments)
+    def then_split_differently(rows):
+        kept = checkpoint(rows)
         spark.conf.set("spark.sql.files.maxPartitionBytes", next(split_bytes))
-        return summed
+        return kept
 
-    monkeypatch.setattr(groups, "over_summaries", then_split_differently)
+    monkeypatch.setattr(text_files, "checkpoint", then_split_differently)
     with settings(spark, SMALL_SPLITS):
-        scanned = scan(spark, list_files(spark, str(tmp_path), "*.csv"))
+        scanned = scan(FileSet(spark, str(tmp_path), "*.csv"))
+    assert next(split_bytes, None) is None
     assert_rows(scanned.select("line_no", "line_text"), enumerate(lines, start=1))
 
 

@@ -1,4 +1,4 @@
-"""Listing files on any file system that Spark can reach."""
+"""Looking at, and moving, the library's own folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -30,11 +30,38 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+class FileSystem:
+    """The file system that holds a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def depth(self, path: str) -> int:
+        """The number of names in the absolute form of a path."""
+        return self._files.makeQualified(self._path(path)).depth()
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries. A missing folder has none."""
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        self._files.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> list[FileInfo]:
     """The files, not folders, that match a glob pattern below ``folder``, sorted by path.
 
     Folders are listed and names matched afterwards, because Hadoop's own glob search fails on any
-    name with a colon that it comes across. If ``folder`` is a file, it is the only candidate.
+    name with a colon that it comes across. Each file costs several calls into the JVM, so
+    deliveries, which may be many, are found by ``FileSet`` instead.
     """
     hadoop = spark._jvm.org.apache.hadoop.fs
     root = hadoop.Path(folder)

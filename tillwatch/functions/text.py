@@ -53,14 +53,20 @@ def split_fields(
     return F.struct(*(F.get(pieces, index).alias(name) for index, name in enumerate(fields)))
 
 
+def _has_no_quotes(line: Column | str) -> Column:
+    """Most lines have none, and then need no regular expression."""
+    return ~F.contains(line, F.lit('"'))
+
+
 def is_csv_record(line: Column | str) -> Column:
     """Whether a text is one correctly quoted CSV record."""
-    return F.regexp_like(line, F.lit(rf"\A{CSV_CELL}(?:,{CSV_CELL})*+\z"))
+    return _has_no_quotes(line) | F.regexp_like(line, F.lit(rf"\A{CSV_CELL}(?:,{CSV_CELL})*+\z"))
 
 
 def csv_cells(line: Column | str) -> Column:
     """The cells of a correctly quoted CSV record, for ``cell_at`` to read."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_CELL_CONTENT), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_CELL_CONTENT), 1)
+    return F.when(_has_no_quotes(line), F.split(line, ",")).otherwise(quoted)
 
 
 def cell_at(cells: str, index: str) -> Column:

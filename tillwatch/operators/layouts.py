@@ -140,14 +140,17 @@ def column_positions(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def read_layout(lines: DataFrame, layout: Layout, skip_incomplete: bool = False) -> DataFrame:
+def read_layout(
+    lines: DataFrame, layout: Layout, skip_incomplete: bool = False, headers: DataFrame | None = None
+) -> DataFrame:
     """Turn (``file_name``, ``line_no``, ``line_text``) into the layout's columns, as raw text.
 
     Header rows, empty lines and ill-quoted lines give no row. A file that lacks a column is an
     error, or with ``skip_incomplete`` is logged and left out. Either way, all such files are listed
-    in a table whose path the message gives.
+    in a table whose path the message gives. ``headers`` may offer the files' first lines, which
+    spares the search for them.
     """
-    positions = column_positions(lines, layout)
+    positions = column_positions(lines if headers is None else headers, layout)
     size, incomplete = positions.agg(total_bytes(positions), F.count_if(~F.col("complete"))).first()
     if incomplete:
         files = positions.where("NOT complete").select("file_name").orderBy("file_name")

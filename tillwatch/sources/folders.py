@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.filesystem import FileInfo, list_files, literal_path
 from tillwatch.fleet import CASH_FILES, RECEIPT_FILES, STACKER_FILES, WORK_ORDER_FILES
 from tillwatch.functions.dates import period_labels
 from tillwatch.operators.layouts import (
@@ -19,87 +17,87 @@ from tillwatch.operators.layouts import (
     Layout,
     read_layout,
 )
-from tillwatch.operators.rows import named_sql
+from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.schemas import INPUT_TABLES, STATUS_TABLE
-from tillwatch.session import literal_table
-from tillwatch.sources.text_files import scan_lines, scan_records
+from tillwatch.sources.file_sets import FileSet
+from tillwatch.sources.text_files import RecordScan, scan_lines
+
+
+def _any_of(texts: Iterable[str]) -> str:
+    """A glob pattern for any of some texts. No name has a slash, so that stands for none."""
+    return "{" + (",".join(sorted(set(texts))) or "/") + "}"
+
+
+def _columns(scan: RecordScan, layout: Layout) -> DataFrame:
+    return read_layout(scan.records(), layout, headers=scan.headers())
+
+
+def _existing(spark: SparkSession, path: str) -> FileSet:
+    files = FileSet(spark, path)
+    if files.listing().isEmpty():
+        raise FileNotFoundError(f"{path} is missing or empty")
+    return files
 
 
 def dated_files(
-    spark: SparkSession, folder: str, prefix: str, days: Sequence[date] | None = None
-) -> list[FileInfo]:
+    spark: SparkSession, folder: str, prefixes: Iterable[str], days: Sequence[date] | None = None
+) -> FileSet:
     """The files ``<prefix>.<yymmdd>*.csv`` of some or all days, directly in ``folder``."""
-    stamps = ["[0-9]" * 6] if days is None else sorted({period_labels(day).stamp for day in days})
-    patterns = (f"{prefix}.{stamp}*.csv" for stamp in stamps)
-    return [file for pattern in patterns for file in list_files(spark, folder, pattern)]
+    stamps = "[0-9]" * 6 if days is None else _any_of(period_labels(day).stamp for day in days)
+    return FileSet(spark, folder, f"{_any_of(prefixes)}.{stamps}*.csv")
 
 
 def scan_cash_files(
     spark: SparkSession, folder: str, days: Sequence[date] | None = None
 ) -> DataFrame:
     """The lines of the cash files of some or all days, shaped like the table ``cash_lines``."""
-    return scan_lines(spark, dated_files(spark, folder, CASH_FILES, days))
+    return scan_lines(dated_files(spark, folder, [CASH_FILES], days))
 
 
 def scan_stacker_files(
     spark: SparkSession, folder: str, days: Sequence[date] | None = None
 ) -> DataFrame:
     """The rows of the stock files of some or all days, shaped like the table ``stacker_rows``."""
-    records = scan_records(spark, dated_files(spark, folder, STACKER_FILES, days))
-    return read_layout(records, STACKER_LAYOUT)
-
+    return _columns(RecordScan(dated_files(spark, folder, [STACKER_FILES], days)), STACKER_LAYOUT)
 
-def scan_exports(
-    spark: SparkSession, folder: str, pattern: str, layout: Layout, newest_only: bool = True
-) -> DataFrame:
-    """The records of the newest or of all matching files, with their ``modified_at`` in UTC.
 
-    The newest is the most recently modified, and ties go to the smallest name.
-    """
-    files = list_files(spark, folder, pattern)
-    if newest_only and files:
-        files = [min(files, key=lambda file: (-file.modified_millis, file.name))]
-    listed = [(file.name, file.modified_millis) for file in files]
-    times = literal_table(spark, listed, "file_name string, millis long")
-    modified_at = F.expr("timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01')")
-    rows = read_layout(scan_records(spark, files), layout)
-    return rows.join(times.select("file_name", modified_at.alias("modified_at")), "file_name")
+def scan_exports(files: FileSet, layout: Layout, newest_only: bool = True) -> DataFrame:
+    """The records of the newest or of all files, with their ``modified_at`` in UTC."""
+    if newest_only:
+        files = files.newest()
+    rows = _columns(RecordScan(files), layout)
+    return rows.join(broadcast_if_small(files.listing().drop("size")), "file_name")
 
 
 def scan_receipt_export(spark: SparkSession, folder: str, newest_only: bool = True) -> DataFrame:
     """Exports of receipt errors, shaped like the table ``receipt_events``."""
-    rows = scan_exports(spark, folder, f"{RECEIPT_FILES}.*.csv", RECEIPT_LAYOUT, newest_only)
-    return rows.select(*INPUT_TABLES["receipt_events"].names)
+    files = FileSet(spark, folder, f"{RECEIPT_FILES}.*.csv")
+    return scan_exports(files, RECEIPT_LAYOUT, newest_only).select(*INPUT_TABLES["receipt_events"].names)
 
 
 def scan_work_orders(spark: SparkSession, folder: str, newest_only: bool = True) -> DataFrame:
     """Exports of work orders, shaped like the table ``work_orders``."""
-    rows = scan_exports(spark, folder, f"{WORK_ORDER_FILES}*", WORK_ORDER_LAYOUT, newest_only)
-    return rows.select(*INPUT_TABLES["work_orders"].names)
+    files = FileSet(spark, folder, f"{WORK_ORDER_FILES}*")
+    return scan_exports(files, WORK_ORDER_LAYOUT, newest_only).select(*INPUT_TABLES["work_orders"].names)
 
 
 def scan_history(spark: SparkSession, path: str) -> DataFrame:
     """The all-time status table, from one CSV file or from a folder of them.
 
-    ``row_id`` is a struct that sorts by file name and then by position. Empty cells and ``NA`` are
-    null. A missing column, or a cell that doesn't have its column's type, is an error.
+    ``row_id`` rises with the file name and then with the position. Empty cells and ``NA`` are null.
+    A missing column, or a cell that doesn't have its column's type, is an error.
     """
-    files = list_files(spark, path, "[!_.]*")
-    if not files:
-        raise FileNotFoundError(path)
 
     def typed(name: str) -> str:
         cell, data_type = f"nullif({name}, 'NA')", STATUS_TABLE[name].dataType.simpleString()
         error = f"raise_error(format_string('record %d of %s has a bad {name}', line_no, file_name))"
         return f"IF({cell} IS NULL, NULL, coalesce(try_cast({cell} AS {data_type}), {error}))"
 
-    columns = {"row_id": "struct(file_name, line_no)"} | {n: typed(n) for n in STATUS_TABLE.names}
-    return read_layout(scan_records(spark, files), HISTORY_LAYOUT).select(*named_sql(columns))
+    scan = RecordScan(_existing(spark, path))
+    rows = scan.numbered(_columns(scan, HISTORY_LAYOUT), "row_id")
+    return rows.select("row_id", *named_sql({name: typed(name) for name in STATUS_TABLE.names}))
 
 
 def scan_dimension(spark: SparkSession, folder: str, name: str, layout: Layout) -> DataFrame:
     """A hand-kept CSV list as text columns. Unlike a feed's files, it has to exist."""
-    files = list_files(spark, folder, literal_path(name))
-    if not files:
-        raise FileNotFoundError(f"{folder}/{name}")
-    return read_layout(scan_records(spark, files), layout).select(*layout.columns)
+    return _columns(RecordScan(_existing(spark, f"{folder}/{name}")), layout).select(*layout.columns)

@@ -186,9 +186,8 @@ class FileInputs(Inputs):
         return self.table("station_aliases") if listed else STATION_ALIASES
 
     def _feed_file_names(self, days: Sequence[date] | None) -> DataFrame:
-        listed = partial(folders.dated_files, self.spark, f"{self.folder}/inbox", days=days)
-        files = [*listed(CASH_FILES), *listed(STACKER_FILES)]
-        return literal_table(self.spark, [(file.name,) for file in files], "file_name string")
+        files = folders.dated_files(self.spark, f"{self.folder}/inbox", [CASH_FILES, STACKER_FILES], days)
+        return files.listing().select("file_name")
 
 
 # What a job reads: any inputs, or a folder of Parquet tables under the standard settings.

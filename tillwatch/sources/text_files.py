@@ -2,82 +2,136 @@
 
 "The first row wins" needs row positions, which Spark's CSV reader doesn't give, and text with line
 breaks makes that reader take each file in a single task. These scans read plain lines instead, so
-one huge file is still read in parallel, and recover positions and records with running sums.
+one huge file is still read in parallel, and each split finds its own records. The splits exchange
+only a summary row each, and the fragments of the records that cross an edge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.filesystem import FileInfo
-from tillwatch.functions.text import is_csv_record
-from tillwatch.operators.groups import POSITION, SLICE, SlicedGroups
-from tillwatch.schemas import INPUT_TABLES
-from tillwatch.session import checkpoint, empty_table
+from tillwatch.operators.groups import WholeGroups, find_crowded, over_groups
+from tillwatch.operators.rows import broadcast_if_small, broadcast_within_limit, named_sql, total_bytes, with_sql
+from tillwatch.session import checkpoint
+from tillwatch.sources import csv_blocks
+from tillwatch.sources.file_sets import FileSet
 
-BY_FILE = SlicedGroups(["file_name"])
-WITHOUT_FINAL_RETURN = r"regexp_replace(line_text, '\r\\z', '')"
+# The kernel travels with each task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(csv_blocks)
 
-# Paths are taken literally, and no checksum files are looked for, which deliveries don't have.
-# Either search would fail on a name with a colon.
-ANY_FILE_NAME = {
-    "__globPaths__": "false",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+SPLIT_KEY = ["file_name", "split"]
 
 
-def _raw_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """The files' lines in slices, which are the splits of one scan.
+class IllQuotedError(ValueError):
+    """A CSV file has a stray or unclosed quote, which would shift all later records."""
 
-    Another scan may split differently, as when executors have come or gone, so this one is kept.
+
+class RecordScan:
+    """One pass over some files, after which their records can be read any number of times.
+
+    Records follow RFC 4180: quoted cells may span lines, and blank lines between records are
+    skipped. A stray quote is an error at once. Unless ``is_csv``, every line is a record.
+
+    Another scan may split differently, as when executors have come or gone, so the lines of this one
+    are kept in the checkpoint folder.
     """
-    reader = spark.read.options(**ANY_FILE_NAME)
-    lines = reader.text([file.path for file in files], lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        f"_metadata.file_block_start AS {SLICE}",
-        f"monotonically_increasing_id() AS {POSITION}",
-        "value AS line_text",
-    )
-    return checkpoint(lines)
 
+    def __init__(self, files: FileSet, is_csv: bool = True):
+        pack = partial(csv_blocks.pack_blocks, is_csv)
+        blocks = checkpoint(files.lines().mapInArrow(pack, csv_blocks.BLOCK_COLUMNS))
+        splits = checkpoint(_placed_splits(blocks))
+        places = splits.select(*SPLIT_KEY, "in_quotes", "before")
+        first_fault = F.min(F.when(F.isnotnull("fault"), F.struct("file_name", "fault")))
+        size, fault, has_fragments = splits.agg(total_bytes(places), first_fault, F.bool_or("cuts")).first()
+        if fault:
+            raise IllQuotedError(f"record {fault.fault} of {fault.file_name} is ill-quoted")
+        self._splits, self._has_fragments = splits, has_fragments
+        self._blocks = (
+            blocks.join(broadcast_within_limit(places, size), SPLIT_KEY)
+            .selectExpr("*", "readings[in_quotes] AS reading")
+            .selectExpr(*SPLIT_KEY, "block", "lines", "reading", "before + reading.before AS before")
+        )
 
-def scan_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """Every line as (``file_name``, ``line_no``, ``line_text``), numbered from 1 in its file."""
-    if not files:
-        return empty_table(spark, INPUT_TABLES["cash_lines"])
-    numbered = BY_FILE.running_sum(_raw_lines(spark, files), "line_no", "1")
-    text = f"{WITHOUT_FINAL_RETURN} AS line_text"
-    return checkpoint(numbered.selectExpr("file_name", "line_no", text))
+    def records(self) -> DataFrame:
+        """Every record as (``file_name``, ``line_no``, ``line_text``), numbered from 1 in its file."""
+        return self._records_in(self._blocks)
+
+    def headers(self) -> DataFrame:
+        """The first record of each file, for which no later block is unpacked."""
+        return self._records_in(self._blocks.where("before = 0")).where("line_no = 1")
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add to rows of this scan their place from 1 among all records, with files in name order."""
+        sizes = self._splits.groupBy("file_name").agg(F.max("through").alias("size"))
+        sizes = sizes.withColumn("everything", F.lit(True))
+        totals = over_groups(
+            sizes,
+            ["everything"],
+            ["file_name"],
+            lambda files, in_order: in_order.running_sum(files, "total", "size"),
+            find_crowded(sizes, ["everything"]),
+        )
+        earlier = broadcast_if_small(totals.selectExpr("file_name", f"total - size AS {name}"))
+        return with_sql(rows.join(earlier, "file_name"), {name: f"{name} + line_no"})
+
+    def _records_in(self, blocks: DataFrame) -> DataFrame:
+        joined = r"array_join(transform(sequence(first, last), at -> string(lines[at])), '\n')"
+        text = f"(first, last) -> IF(first = last, string(lines[first]), {joined})"
+        pieces = blocks.selectExpr(
+            *SPLIT_KEY,
+            "block",
+            "before",
+            "IF(reading.begins_open, 0, -1) AS head",
+            "IF(reading.ends_open, size(reading.lasts) - 1, -1) AS tail",
+            f"posexplode(zip_with(reading.firsts, reading.lasts, {text})) AS (nth, line_text)",
+        ).selectExpr("*", "before + nth + 1 AS line_no", "nth IN (head, tail) AS is_fragment")
+        records = pieces.where("NOT is_fragment").select("file_name", "line_no", "line_text")
+        if self._has_fragments:
+            stitched = F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY split, block)")
+            records = records.union(pieces.where("is_fragment").groupBy("file_name", "line_no").agg(stitched))
+        return with_sql(records, {"line_text": r"regexp_replace(line_text, '\r\\z', '')"})
 
 
-def scan_records(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """Like ``scan_lines``, for RFC 4180 records whose quoted cells may span lines.
+def _placed_splits(blocks: DataFrame) -> DataFrame:
+    """Per split: whether it begins ``in_quotes``, and its file's records ``before`` and ``through`` it.
 
-    A line continues a record if an odd number of quotes precedes it in the file. Blank lines
-    between records are skipped. A stray quote would shift all later records, so it is an error.
+    ``fault`` numbers an ill-quoted record, and ``cuts`` tells whether a block ends within a record.
+    The windows see one row per split, which is no more than the scan has tasks.
     """
-    if not files:
-        return empty_table(spark, INPUT_TABLES["cash_lines"])
-    lines = _raw_lines(spark, files).selectExpr("*", """regexp_count(line_text, '"') AS quotes""")
-    lines = checkpoint(
-        BY_FILE.running_sum(lines, "quotes_so_far", "quotes")
-        .selectExpr("*", "((quotes_so_far - quotes) & 1) = 0 AS starts_record")
-        .where(r"NOT (starts_record AND line_text IN ('', '\r'))")
-    )
-    error = "raise_error(format_string('record %d of %s is ill-quoted', line_no, file_name))"
-    # A line is checked with its open cells closed, before a stray quote can join later lines to it.
-    closed = f"""concat(IF(starts_record, '', '"'), {WITHOUT_FINAL_RETURN},
-                        IF((quotes_so_far & 1) = 0, '', '"'))"""
-    checked = F.when(is_csv_record(F.expr(closed)), F.col("line_text")).otherwise(F.expr(error))
-    joined = rf"listagg(line_text, '\n') WITHIN GROUP (ORDER BY {SLICE}, {POSITION})"
-    return checkpoint(
-        BY_FILE.running_sum(lines, "line_no", "int(starts_record)")
-        .withColumn("line_text", checked)
-        .groupBy("file_name", "line_no")
-        .agg(F.expr(f"IF((sum(quotes) & 1) = 0, {joined}, {error}) AS line_text"))
-        .selectExpr("file_name", "line_no", f"{WITHOUT_FINAL_RETURN} AS line_text")
+
+    def either_way(aggregate: str, field: str) -> str:
+        return f"array({aggregate}(readings[0].{field}), {aggregate}(readings[1].{field}))"
+
+    summary = {
+        "flips": "sum(flips)",
+        "records": either_way("max", "through"),
+        "faults": either_way("min", "fault"),
+        "cuts": either_way("bool_or", "ends_open"),
+    }
+    files = WholeGroups(["file_name"], ["split"])
+    splits = files.running_sum(blocks.groupBy(SPLIT_KEY).agg(*named_sql(summary)), "all_flips", "flips")
+    splits = with_sql(splits, {"in_quotes": "int((all_flips - flips) % 2)"})
+    splits = files.totals(files.running_sum(splits, "through", "records[in_quotes]"), {"final": "max(split)"})
+    unclosed = "IF(split = final AND all_flips % 2 = 1, through + 1, NULL)"
+    return splits.selectExpr("*", "through - records[in_quotes] AS before").selectExpr(
+        *SPLIT_KEY,
+        "in_quotes",
+        "before",
+        "through",
+        "cuts[in_quotes] AS cuts",
+        f"coalesce(before + faults[in_quotes], {unclosed}) AS fault",
     )
+
+
+def scan_lines(files: FileSet) -> DataFrame:
+    """Every line as (``file_name``, ``line_no``, ``line_text``), numbered from 1 in its file."""
+    return RecordScan(files, is_csv=False).records()
+
+
+def scan_records(files: FileSet) -> DataFrame:
+    """Like ``scan_lines``, for RFC 4180 records whose quoted cells may span lines."""
+    return RecordScan(files).records()

@@ -40,6 +40,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """A path with its scheme, and from the root."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of a path."""
         return self._files.makeQualified(self._path(path)).depth()

@@ -119,7 +119,7 @@ class SlicedGroups(Groups):
 GroupStep = Callable[[DataFrame, Groups], DataFrame]
 
 
-def find_crowded(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def find_crowded(df: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Column | None:
     """A condition that holds for the rows of every group too large for one task, or None.
 
     Groups are counted by a hash of their key. A collision can only send a small group along the
@@ -127,7 +127,7 @@ def find_crowded(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     fingerprint = f"xxhash64({', '.join(keys)})"
     sizes = df.groupBy(F.expr(fingerprint)).count()
-    crowded = sizes.where(f"count > {MAX_GROUP_ROWS.get(df.sparkSession)}")
+    crowded = sizes.where(f"count > {MAX_GROUP_ROWS.get(df.sparkSession) if max_rows is None else max_rows}")
     listed = crowded.take(MAX_LISTED_GROUPS + 1)
     if not listed:
         return None

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import CASH, READING_KEY, names
+from tillwatch.operators.bloom import BloomFilter
 from tillwatch.operators.rows import dedup_keep_first, join_null_safe, with_sql
 
 # With more dates than this in a batch, listing them would prune little and bloat the plan.
@@ -63,27 +64,35 @@ def on_dates_of(stored: DataFrame, batch: DataFrame, column: str = "reading_date
 
 
 def date_filter(batch: DataFrame, column: str = "reading_date") -> Column:
-    """A literal condition that holds for null and for every date in a column of ``batch``."""
-    dates = batch.selectExpr(f"unix_date({column})").dropna().distinct()
-    days = dates.take(MAX_LISTED_DATES + 1)
+    """A literal condition, never null, that holds for every date or null in a column of ``batch``."""
+    days = [row[0] for row in batch.selectExpr(f"unix_date({column})").distinct().take(MAX_LISTED_DATES + 1)]
     if len(days) > MAX_LISTED_DATES:
         return F.lit(True)
-    if not days:
-        return F.isnull(column)
-    listed = ", ".join(f"date_from_unix_date({row[0]})" for row in days)
-    return F.expr(f"{column} IS NULL OR {column} IN ({listed})")
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    dated = f"{column} IN ({listed})" if listed else "false"
+    return F.expr(f"{column} IS NULL OR {dated}" if None in days else f"{column} IS NOT NULL AND {dated}")
 
 
-def join_on_dates_of(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-    """A left or anti join by reading key, in which the rows of other dates skip the shuffle."""
+def split_by_keys_of(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose reading key may be in ``batch``, and those whose key certainly isn't.
+
+    The batch's dates prune the scan. One stale machine would still bring in the whole fleet's rows
+    of its date, so a Bloom filter of the batch's keys stops those before any shuffle.
+    """
     touched = date_filter(batch)
-    joined = join_null_safe(stored.where(touched), batch, READING_KEY, how)
-    return joined.unionByName(stored.where(~touched), allowMissingColumns=True)
+    candidates, strangers = BloomFilter.of(batch, READING_KEY).split(stored.where(touched))
+    return candidates, strangers.unionByName(stored.where(~touched))
+
+
+def join_by_reading_key(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+    """A left or anti join in which nearly all stored rows without a partner skip the shuffle."""
+    candidates, others = split_by_keys_of(stored, batch)
+    return join_null_safe(candidates, batch, READING_KEY, how).unionByName(others, allowMissingColumns=True)
 
 
 def new_readings(batch: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first row of each key in ``batch`` that isn't stored. Only its dates are looked up."""
-    known = on_dates_of(stored, batch).select(*READING_KEY)
+    """The first row of each key in ``batch`` that isn't stored."""
+    known, _ = split_by_keys_of(stored.select(*READING_KEY), batch)
     return join_null_safe(dedup_keep_first(batch, READING_KEY, order), known, READING_KEY, "anti")
 
 
@@ -93,7 +102,8 @@ def corrections(sent: DataFrame, stored: DataFrame) -> DataFrame:
     A sent value replaces the stored one unless it is null. Other stored columns pass through.
     """
     old = {name: f"_old_{name}" for name in names()}
-    before = on_dates_of(stored, sent).withColumnsRenamed(old).withColumn("_stored", F.lit(True))
+    candidates, _ = split_by_keys_of(stored, sent)
+    before = candidates.withColumnsRenamed(old).withColumn("_stored", F.lit(True))
     paired = join_null_safe(sent, before, READING_KEY, "left")
     merged = {name: f"coalesce({name}, {old[name]})" for name in old}
     differs = " OR ".join(f"NOT {merged[name]} <=> {old[name]}" for name in old)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FractionalType, StringType, StructType
 
+from tillwatch.operators.bloom import BloomFilter
 from tillwatch.session import MAX_BROADCAST_BYTES, checkpoint
 
 
@@ -108,6 +109,21 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return broadcast_within_limit(df, df.agg(total_bytes(df)).first()[0])
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``wanted`` in all its columns, where null matches null.
+
+    If nothing is wanted, the rows aren't read, and if little is, they aren't shuffled. Otherwise a
+    Bloom filter keeps nearly all rows without a match out of the shuffle.
+    """
+    wanted = checkpoint(wanted)
+    size = wanted.agg(total_bytes(wanted)).first()[0]
+    if not size:
+        return rows.limit(0)
+    if size > MAX_BROADCAST_BYTES.get(rows.sparkSession):
+        rows = BloomFilter.of(wanted, wanted.columns).candidates(rows)
+    return join_null_safe(rows, broadcast_within_limit(wanted, size), wanted.columns, "semi")
+
+
 def match_rows(
     df: DataFrame, values: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -121,7 +137,7 @@ def match_rows(
     wanted = values.toDF("_cell").selectExpr("string(_cell) AS _cell").dropna().distinct()
     places = F.sort_array(F.collect_set("_place"))
     return (
-        cells.join(broadcast_if_small(wanted), "_cell", "left_semi")
+        semi_join(cells, wanted)
         .groupBy(*keys)
         .agg(F.transform(places, lambda at: F.get(F.lit(columns), at)).alias("matched_columns"))
     )

@@ -5,6 +5,7 @@ A series is one container of one machine, ordered by date and then station, null
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
@@ -81,18 +82,20 @@ class LevelSeries:
     @cached_property
     def _machines(self) -> list[DataFrame]:
         """The gathered readings of the ordinary machines, and then the slices of any others."""
-        readings = fill_missing_notes(self.history)
-        ordinary = readings if self.crowded is None else readings.where(~self.crowded)
-        if self.by_range:
-            spread = ordinary.repartitionByRange(F.asc_nulls_last("device"))
-        else:
-            spread = ordinary.repartition("device")
-        parts = [spread.withColumn(SLICE, F.lit(0))]
+        is_ordinary = F.lit(True) if self.crowded is None else ~self.crowded
+        parts = [self._by_machine(is_ordinary).withColumn(SLICE, F.lit(0))]
         if self.crowded is not None:
-            crowded = first_readings(readings.where(self.crowded))
+            crowded = first_readings(self.history.where(self.crowded))
             slices = cut_into_slices(crowded, ["device", "reading_date", "station"])
             parts.append(slices.repartition(SLICE))
-        return [segments.gather(part, self.containers, self.carried) for part in parts]
+        return [segments.gather(fill_missing_notes(part), self.containers, self.carried) for part in parts]
+
+    def _by_machine(self, is_ordinary: Column) -> DataFrame:
+        """The readings of the ordinary machines, partitioned by machine."""
+        ordinary = self.history.where(is_ordinary)
+        if self.by_range:
+            return ordinary.repartitionByRange(F.asc_nulls_last("device"))
+        return ordinary.repartition("device")
 
     @contextmanager
     def kept(self) -> Iterator[None]:
@@ -129,6 +132,29 @@ class LevelSeries:
         return reduce(DataFrame.unionByName, results)
 
 
+class PartitionedSeries(LevelSeries):
+    """The series of readings that already are ``partitioned`` by machine, which saves the shuffle.
+
+    Some machines may have further readings that lie ``apart``. They are treated as crowded.
+    """
+
+    def __init__(
+        self, partitioned: DataFrame, apart: DataFrame | None, containers: Sequence[Container], burn_rate_days: int
+    ):
+        everything = partitioned if apart is None else partitioned.unionByName(apart)
+        super().__init__(everything, containers, burn_rate_days=burn_rate_days)
+        self._partitioned, self._apart = partitioned, apart
+
+    @cached_property
+    def crowded(self) -> Column | None:
+        scattered = None if self._apart is None else find_crowded(self._apart, ["device"], max_rows=0)
+        conditions = [condition for condition in (super().crowded, scattered) if condition is not None]
+        return reduce(operator.or_, conditions) if conditions else None
+
+    def _by_machine(self, is_ordinary: Column) -> DataFrame:
+        return self._partitioned.where(is_ordinary)
+
+
 def mask_low_outliers(
     df: DataFrame,
     column: str,

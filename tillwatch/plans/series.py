@@ -20,8 +20,7 @@ def stored_series(
 ) -> LevelSeries:
     """The series of the stored history, without any feed merged."""
     inputs = open_inputs(spark, source)
-    containers, days = inputs.settings.among(containers), inputs.settings.burn_rate_days
-    return LevelSeries(inputs.table("level_history"), containers, burn_rate_days=days)
+    return inputs.series(inputs.settings.among(containers), inputs.settings.burn_rate_days)
 
 
 def container_levels(spark: SparkSession, source: Source) -> DataFrame:

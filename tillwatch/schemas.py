@@ -76,7 +76,7 @@ INPUT_TABLES = {
 }
 
 READINGS = schema(**KEY_COLUMNS, **CONTAINER_COLUMNS)
-STORED_HISTORY = schema(**KEY_COLUMNS, **CONTAINER_COLUMNS, loaded_from=DATE)
+STORED_HISTORY = schema(**KEY_COLUMNS, **CONTAINER_COLUMNS, loaded_from=DATE, row_id=LONG)
 STATUS_TABLE = schema(service_day=TEXT, **KEY_COLUMNS, **CONTAINER_COLUMNS)
 
 # The CSV header of the all-time status table, where it differs from the column names.

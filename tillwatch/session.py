@@ -32,6 +32,7 @@ class Setting:
 MAX_GROUP_ROWS = Setting("spark.tillwatch.maxGroupRows", 50_000)
 MAX_BROADCAST_BYTES = Setting("spark.tillwatch.maxBroadcastBytes", 32 * 1024 * 1024)
 MAX_FILTER_BYTES = Setting("spark.tillwatch.maxFilterBytes", 32 * 1024 * 1024)
+ROWS_PER_BUCKET = Setting("spark.tillwatch.rowsPerBucket", 2_000_000)
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",

@@ -23,20 +23,32 @@ APPEND, UPSERT, FULL = "append", "upsert", "full"
 
 # Readers pay for every load, and most for upserts, which they merge on the fly. When this many of
 # a kind have piled up, the next one writes the table out in full.
-LOADS_BEFORE_COMPACTION = {APPEND: 512, UPSERT: 16}
+LOADS_BEFORE_COMPACTION = {APPEND: 128, UPSERT: 16}
+
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class Load:
-    """One completed write."""
+    """One completed write, in a folder named ``load-<number>-<kind>-<random>[-<buckets>]``."""
 
     number: int
     kind: str
     path: str
+    buckets: int | None
+
+    @classmethod
+    def in_folder(cls, path: str) -> Load:
+        _, number, kind, _, *buckets = path.rpartition("/")[2].split("-")
+        return cls(int(number), kind, path, int(buckets[0]) if buckets else None)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
 
 class StoredTable:
-    """A table with one row per key.
+    """A table with one row per key, or without keys, one whose rows only accumulate.
 
     Writers may number their loads, as a stream does with its batch ids. Writing a number again
     does nothing, and ``before`` shows the table as that load first found it, so a replayed batch
@@ -48,15 +60,20 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.keys = keys
+        self.file_schema = StructType([*schema, StructField("_load", LongType())])
 
     def loads(self) -> list[Load]:
         """The completed loads, oldest first."""
         by_number = {}
         for marker in list_files(self.spark, self.path, "load-*/_SUCCESS"):
-            _, number, kind, _ = marker.folder.rpartition("/")[2].split("-")
-            by_number.setdefault(int(number), Load(int(number), kind, marker.folder))
+            load = Load.in_folder(marker.folder)
+            by_number.setdefault(load.number, load)
         return [by_number[number] for number in sorted(by_number)]
 
+    def current_loads(self) -> list[Load]:
+        """The loads that make up the table now."""
+        return _still_needed(self.loads(), None)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or before the load of this number."""
         return self._merged(_still_needed(self.loads(), before)).drop("_load")
@@ -78,19 +95,22 @@ class StoredTable:
         """Make these rows the whole table. Earlier loads are no longer read."""
         self._write(rows, FULL, number)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows laid out by date, so that later lookups of a few days skip most files."""
+        dates = [name for name in self.keys or self.schema.names if self.schema[name].dataType == DateType()]
+        return rows.hint("rebalance", *dates).sortWithinPartitions(*dates) if dates else rows
+
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("_load", LongType())])
-        if not loads:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(literal_path(load.path) for load in loads))
+        return self._read_folders([load.path for load in loads])
 
-    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
-        return join_null_safe(rows, newer, self.keys, "anti").unionByName(newer)
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.file_schema)
+        return self.spark.read.schema(self.file_schema).parquet(*map(literal_path, folders))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """A whole table laid out by date, so that later lookups of a few days skip most files."""
-        dates = [key for key in self.keys if self.schema[key].dataType == DateType()]
-        return rows.hint("rebalance", *dates).sortWithinPartitions(*dates) if dates else rows
+    def _overlay(self, rows: DataFrame, newer: DataFrame) -> DataFrame:
+        standing = join_null_safe(rows, newer, self.keys, "anti") if self.keys else rows
+        return standing.unionByName(newer)
 
     def _merged(self, loads: Sequence[Load]) -> DataFrame:
         rows = self._scan([load for load in loads if load.kind != UPSERT])
@@ -109,13 +129,23 @@ class StoredTable:
             number = max(done, default=-1) + 1
         if number in done:
             return
-        rows = rows.selectExpr(*self.schema.names, f"{number}L AS _load")
+        rows = self._as_load(rows, number)
         needed = _still_needed(loads, number)
         piled_up = sum(load.kind == kind for load in needed)
         if kind != FULL and piled_up >= LOADS_BEFORE_COMPACTION[kind]:
-            rows, kind = self._clustered(self._overlay(self._merged(needed), rows)), FULL
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/load-{number:08d}-{kind}-{uuid.uuid4().hex}")
+            rows, kind = self.clustered(self._overlay(self._merged(needed), rows)), FULL
+        self._save(rows, new_load_name(number, kind), [] if kind == FULL else needed)
+
+    def _as_load(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.selectExpr(*self.schema.names, f"{number}L AS _load")
+
+    def _save(self, rows: DataFrame, name: str, beside: Sequence[Load]) -> None:
+        """Write the files of a load that will be read ``beside`` some earlier ones."""
+        rows.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{name}")
+
+
+def new_load_name(number: int, kind: str) -> str:
+    return f"load-{number:08d}-{kind}-{uuid.uuid4().hex}"
 
 
 def _still_needed(loads: Sequence[Load], before: int | None) -> list[Load]:

@@ -17,12 +17,14 @@ from tillwatch.fleet import (
     STACKER_FILES,
     STANDARD_SETTINGS,
     STATION_ALIASES,
+    Container,
     FleetSettings,
 )
 from tillwatch.functions.dates import date_from_filename, period_labels
 from tillwatch.operators import feeds
 from tillwatch.operators.layouts import LIST_LAYOUTS
 from tillwatch.operators.rows import cast_columns, require_columns
+from tillwatch.operators.series import LevelSeries
 from tillwatch.schemas import INPUT_TABLES
 from tillwatch.session import literal_table, side_by_side
 from tillwatch.sources import folders
@@ -56,6 +58,14 @@ class Inputs(ABC):
         """Open these inputs, so that a missing column fails now and not halfway through a job."""
         side_by_side(self.spark, (partial(self.current, name) for name in names))
 
+    def series(self, containers: Sequence[Container], burn_rate_days: int) -> LevelSeries:
+        """The series of the history, without any waiting feed."""
+        return LevelSeries(self.table("level_history"), containers, burn_rate_days=burn_rate_days)
+
+    def has_merged(self, day: date) -> bool:
+        """Whether the history is known to hold all feed files of a day."""
+        return False
+
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
         """Open one input and check its columns."""

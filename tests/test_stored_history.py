@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from tests.support import assert_rows, assert_same, day, frame, reading, stock_row, write_inputs
 from tillwatch.plans import daily, history
 from tillwatch.schemas import LONG, TEXT, schema
 from tillwatch.sinks import tables
+from tillwatch.sinks.history_store import HistoryStore
 from tillwatch.sources.inputs import TableInputs
 
 COLUMNS = "key string, value long"
@@ -138,3 +141,34 @@ def test_merging_stations_keeps_first_rows_and_sets_the_others_aside(spark, tmp_
     inputs["level_history"] = merged.toArrow().to_pylist()
     again = history.history_station_merge(spark, write_inputs(tmp_path / "again", **inputs))
     assert again.where("source_rows = 1 AND station <=> former_station").count() == 3
+
+
+def test_a_station_merge_reaches_the_store_and_later_runs(spark, tmp_path):
+    stored = [reading("2221", -2, "quay", lum9=80.0), *(reading("2221", at, lum9=70.0 - at) for at in (-4, -3, -2, -1))]
+    sent = [("220207", "quay", "2/7/2022"), ("220208", "quay", "2/8/2022"), ("220208b", "quay", "2/7/2022")]
+    inputs = write_inputs(
+        tmp_path / "in",
+        level_history=stored,
+        stacker_rows=[stock_row(f"stacker.{stamp}.csv", 2, name, "2221", at, "30") for stamp, name, at in sent],
+        device_schedule=[{"device": "2221", "station": "quay", "service_day": "Mon"}],
+    )
+    output = str(tmp_path / "out")
+    before = history.consolidate_history(spark, inputs, output_dir=output)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HistoryStore, "replace", stop)
+        history.history_station_merge(spark, inputs, output)
+    assert_same(HistoryStore(spark, output).readings(), before)
+
+    merged = history.history_station_merge(spark, inputs, output)
+    assert_rows(merged.select("row_id", "source_rows"), [(2, 1), (3, 1), (1, 2), (5, 1), (None, 1)])
+    set_aside = spark.read.parquet(f"{output}/station_merge/set_aside_from_load_1/load-00000001-*")
+    assert_rows(set_aside.select("row_id", "kept_row_id"), [(4, 1)])
+
+    daily.daily_run(spark, inputs, datetime(2022, 2, 8, 8), output)
+    report = spark.read.parquet(f"{output}/monthly_report").select("service_day", "station", "reading_date", "lum9")
+    assert_rows(report, [("Mon", "Quay", day(at), level) for at, level in enumerate([74, 73, 80, 71, 30, 30], -4)])
+    assert_rows(HistoryStore(spark, output).read().select("loaded_from").dropna(), zip([day(0), day(1)]))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import (
@@ -68,6 +68,8 @@ class RunDay:
 
     @cached_property
     def series(self) -> LevelSeries:
+        if self.inputs.has_merged(self.date):
+            return self.inputs.series(self.settings.containers, self.settings.burn_rate_days)
         return self.series_of(self.history)
 
     @cached_property
@@ -126,6 +128,10 @@ class DailyRun(RunDay):
         self.output = OutputFolder(output_dir, self.date)
         self.store = HistoryStore(inputs.spark, output_dir)
 
+    @cached_property
+    def schedule(self) -> DataFrame:
+        return self.store.renamed(super().schedule).drop("former_station")
+
     @cached_property
     def readings(self) -> DataFrame:
         return self.store.readings()
@@ -141,14 +147,14 @@ class DailyRun(RunDay):
 
     @cached_property
     def issues(self) -> DataFrame:
-        return checkpoint(super().issues)
+        return checkpoint(self.store.renamed(super().issues).drop("former_station"))
 
     @cached_property
     def flags(self) -> DataFrame:
         return checkpoint(super().flags)
 
     def run(self) -> DataFrame:
-        """Merge the day, publish the reports, and count the rows of each as read back."""
+        """Merge the day, publish the reports, and count the rows of each as they are written."""
         spark, output = self.inputs.spark, self.output
         self._check_inputs()
         merge = partial(merge_days, self.inputs, self.store, [self.date])
@@ -190,8 +196,13 @@ class DailyRun(RunDay):
 
 
 def _publish_and_count(name: str, report: Report, rows: DataFrame) -> tuple[str, int, int | None]:
-    dated = F.count("reading_date") if "reading_date" in rows.columns else F.lit(None)
-    return name, *report.publish(rows).agg(F.count("*"), dated).first()
+    """The writing tasks do the counting, so no report is read again. A repeated task counts once."""
+    counts = [F.count("*").alias("rows")]
+    if "reading_date" in rows.columns:
+        counts.append(F.count("reading_date").alias("dated"))
+    written = Observation()
+    report.publish(rows.observe(written, *counts))
+    return name, written.get["rows"], written.get.get("dated")
 
 
 def open_issues(inputs: Inputs, run_time: datetime) -> DataFrame:

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.fleet import BURN_RATE_DAYS, FleetSettings
 from tillwatch.plans import daily, feeds, fleet, history, issues, learning, scheduling, series
 from tillwatch.session import build_session
+from tillwatch.sinks.history_store import HistoryStore
 from tillwatch.sources.inputs import FileInputs, Inputs, TableInputs
+from tillwatch.sources.store_inputs import StoreInputs
 from tillwatch.streaming.burn_rates import BurnRates
 from tillwatch.streaming.feeds import FeedJoin, HistoryIngest, LatestStock, LowStockAlerts
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.readings import WeeklyStockLevels
 from tillwatch.streaming.receipts import ReceiptErrorCounts
+from tillwatch.streaming.usage import UsageGrowth
 
 STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
     "history_ingest": lambda inputs, path: HistoryIngest(
@@ -28,7 +31,8 @@ STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
     "latest_stock": lambda inputs, path: LatestStock(inputs.spark, path, inputs.aliases()),
     "low_stock_alerts": lambda inputs, path: LowStockAlerts(inputs.spark, path, inputs.aliases()),
     "receipt_error_counts": lambda inputs, path: ReceiptErrorCounts(inputs.spark, path),
-    "burn_rates": lambda inputs, path: BurnRates(inputs.spark, path),
+    "burn_rates": lambda inputs, path: BurnRates(inputs.spark, path, inputs.settings),
+    "usage_growth": lambda inputs, path: UsageGrowth(inputs.spark, path, inputs.settings),
     "weekly_stock_levels": lambda inputs, path: WeeklyStockLevels(inputs.spark, path),
 }
 
@@ -70,7 +74,11 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if "run_time" in accepted and args.run_time is None:
         raise SystemExit(f"{args.name} needs --run-time")
+    if args.from_store and args.output is None:
+        raise SystemExit("--from-store needs --output")
     inputs = _inputs(spark, args)
+    if args.from_store:
+        inputs = StoreInputs(inputs, HistoryStore(spark, args.output))
     offered = {"run_time": args.run_time, "output_dir": args.output, "settings": inputs.settings}
     result = job(spark, inputs, **{name: offered[name] for name in offered.keys() & accepted})
     if args.result:
@@ -113,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("job", _job, "run one job")
     sub.add_argument("name", choices=jobs(), metavar="NAME", help="a name from the list command")
     sub.add_argument("--run-time", **run_time)
+    sub.add_argument("--from-store", action="store_true", help="read the history that --output keeps")
     sub.add_argument("--result", help="a new folder for the result; otherwise its top is shown")
 
     sub = command("stream", _stream, "run or resume a streaming job")

@@ -46,17 +46,18 @@ def weekly_usage(changes: DataFrame, containers: Sequence[Container] = CONTAINER
         .groupBy(*SERIES_KEY, week_index("reading_date").alias("week_index"))
         .agg(F.expr("sum(IF(level_diff_clean <= 0, level_diff_clean, NULL)) AS weekly_diff"))
     )
-    return (
-        drop_latest_period(weeks)
-        .where("weekly_diff IS NOT NULL")
-        .select(
-            *SERIES_KEY,
-            "week_index",
-            F.expr("int((week_index - 1) DIV 53) AS year"),
-            F.expr("pmod(week_index - 1, 53) + 1 AS week_num"),
-            "weekly_diff",
-            pct_of_capacity(F.abs("weekly_diff"), containers).alias("weekly_pct_diff"),
-        )
+    return describe_weeks(drop_latest_period(weeks), containers)
+
+
+def describe_weeks(weeks: DataFrame, containers: Sequence[Container] = CONTAINERS) -> DataFrame:
+    """The weeks that have a ``weekly_diff``, with their year, number and percent of capacity used."""
+    return weeks.where("weekly_diff IS NOT NULL").select(
+        *SERIES_KEY,
+        "week_index",
+        F.expr("int((week_index - 1) DIV 53) AS year"),
+        F.expr("pmod(week_index - 1, 53) + 1 AS week_num"),
+        "weekly_diff",
+        pct_of_capacity(F.abs("weekly_diff"), containers).alias("weekly_pct_diff"),
     )
 
 

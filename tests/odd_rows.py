@@ -9,9 +9,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import CASH_HEADER, cash_file, cash_line, day, stock_row, write_inputs
+from tests.support import CASH_HEADER, TABLES, cash_file, cash_line, day, stock_row, write_inputs
 from tillwatch.fleet import names
-from tillwatch.schemas import INPUT_TABLES
 
 # The last two sort differently by code point than by UTF-16 unit.
 STATIONS = [
@@ -87,10 +86,21 @@ def _orders(draw: random.Random, file_name: str) -> Iterator[dict]:
         }
 
 
+def _events(draw: random.Random) -> Iterator[dict]:
+    for _ in range(400):
+        yield {
+            "event_id": draw.randrange(50),
+            "ts": draw.choice([None, *(datetime(2022, 3, 13, hour, 30) for hour in range(9))]),
+            "user_id": draw.choice([None, -1]),
+            "event_type": draw.choice([None, "Click", "click", "signup"]),
+            "value": draw.choice([None, float("nan"), float("-inf"), -7.5, 0.0, 12.0, 325.0, 325.5]),
+        }
+
+
 def with_odd_rows(source: str, target: Path) -> str:
     """Copy an input folder, adding odd rows to its tables."""
     draw = random.Random(11)
-    tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+    tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in TABLES}
     exports = (row for row in tables["work_orders"] if row["file_name"].startswith("wm_order"))
     newest_orders = max(exports, key=lambda row: row["modified_at"])["file_name"]
     tables["level_history"] += _history(draw)
@@ -114,4 +124,5 @@ def with_odd_rows(source: str, target: Path) -> str:
         {"calendar_date": "2/9/22 extra", "biweekly": "Once", "weekly": "Wed"},
         {"calendar_date": "2/8/2022", "weekly": "Wed"},
     ]
+    tables["events"] += _events(draw)
     return write_inputs(target, **tables)

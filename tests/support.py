@@ -20,9 +20,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillwatch.schemas import INPUT_TABLES, STOCK_CELLS
+from tillwatch.schemas import DOUBLE, INPUT_TABLES, LONG, STOCK_CELLS, TEXT, TIME, schema
 from tillwatch.session import literal_table
 
+# The inputs, and an event log that stands for a table of the user's own.
+TABLES = {**INPUT_TABLES, "events": schema(event_id=LONG, ts=TIME, user_id=LONG, event_type=TEXT, value=DOUBLE)}
+
 CASH_HEADER = (
     "Station Name,Device,Coins in Hopper,,,,,,CV Amount ($),,,,,,,,"
     "BNV Amount ($),Bills in BNV,,,,,,"
@@ -87,12 +90,12 @@ def stock_row(file_name: str, line_no: int, *cells: str | None) -> dict:
 def _arrow_input(name: str, rows: Iterable[dict]) -> pa.Table:
     if name == "level_history":
         rows = ({"row_id": number, **row} for number, row in enumerate(rows, start=1))
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[name]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
 
 def input_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table from dicts; absent columns are null, and history rows number themselves."""
-    return spark.createDataFrame(_arrow_input(name, rows), INPUT_TABLES[name])
+    return spark.createDataFrame(_arrow_input(name, rows), TABLES[name])
 
 
 def write_input(path: Path, name: str, rows: Iterable[dict]) -> None:
@@ -102,7 +105,7 @@ def write_input(path: Path, name: str, rows: Iterable[dict]) -> None:
 
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     """A folder with all input tables; those not given are empty."""
-    for name in INPUT_TABLES:
+    for name in TABLES:
         write_input(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -147,7 +150,7 @@ def measured(df: DataFrame) -> Counter:
 def run_sql(folder: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
+    for name in TABLES:
         connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return pa.table(connection.sql(statement))
 

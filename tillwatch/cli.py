@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.fleet import BURN_RATE_DAYS, FleetSettings
+from tillwatch.models.callouts import Crews
 from tillwatch.plans import daily, feeds, fleet, history, issues, learning, scheduling, series
 from tillwatch.session import build_session
 from tillwatch.sinks.history_store import HistoryStore
@@ -80,6 +81,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.from_store:
         inputs = StoreInputs(inputs, HistoryStore(spark, args.output))
     offered = {"run_time": args.run_time, "output_dir": args.output, "settings": inputs.settings}
+    offered["crews"] = Crews(stops_per_day=args.stops_per_day)
     result = job(spark, inputs, **{name: offered[name] for name in offered.keys() & accepted})
     if args.result:
         result.write.parquet(args.result)
@@ -87,6 +89,11 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _differences(spark: SparkSession, args: argparse.Namespace) -> None:
+    rename = dict(pair.rsplit("=", 1) for pair in args.rename)
+    series.own_table_differences(spark, args.input, args.table, rename, dict(args.capacity)).write.parquet(args.result)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.name](_inputs(spark, args), f"{args.output}/streams/{args.name}")
     job.start(args.inbox, args.every).awaitTermination()
@@ -97,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     run_time = {"type": datetime.fromisoformat, "help": "such as 2022-02-07T08:00"}
+    per_container = {"action": "append", "type": _container_value, "metavar": "NAME=VALUE"}
 
     def command(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
@@ -106,7 +114,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--raw-files", action="store_true", help="the inputs are CSV files")
         sub.set_defaults(capacity=[], reserve=[], burn_rate_days=BURN_RATE_DAYS)
         if run in (_daily, _job):
-            per_container = {"action": "append", "type": _container_value, "metavar": "NAME=VALUE"}
             sub.add_argument("--capacity", help="such as qtr=1200; repeatable", **per_container)
             sub.add_argument("--reserve", help="such as lum9=150; repeatable", **per_container)
             sub.add_argument("--burn-rate-days", type=int, help="how far burn rates reach back")
@@ -121,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("job", _job, "run one job")
     sub.add_argument("name", choices=jobs(), metavar="NAME", help="a name from the list command")
     sub.add_argument("--run-time", **run_time)
+    sub.add_argument("--stops-per-day", type=int, help="the extra stops that callout_plan may use")
     sub.add_argument("--from-store", action="store_true", help="read the history that --output keeps")
     sub.add_argument("--result", help="a new folder for the result; otherwise its top is shown")
 
@@ -129,6 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--inbox", required=True, help="the folder that deliveries arrive in")
     sub.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
 
+    sub = commands.add_parser("differences", help="work out the changes in a long table of your own")
+    sub.set_defaults(run=_differences)
+    sub.add_argument("table", help="its name; the input folder holds <table>.parquet")
+    sub.add_argument("--input", required=True, help="the folder with the table")
+    sub.add_argument("--result", required=True, help="a new folder for the result")
+    sub.add_argument("--rename", action="append", default=[], metavar="OLD=NEW", help="repeatable")
+    sub.add_argument("--capacity", required=True, help="such as beans=1200; repeatable", **per_container)
+
     commands.add_parser("list", help="list the jobs")
     return parser
 

@@ -24,6 +24,26 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
+def exact_column(name: str) -> Column:
+    """The column of this name, even if the name holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def conform_columns(
+    df: DataFrame, rename: Mapping[str, str], keep: Sequence[str], source: str = "the table"
+) -> DataFrame:
+    """Rename columns from old name to new, all at once, and then select ``keep`` in that order.
+
+    A missing column is an error. A renamed column takes the place of one that already has its name.
+    """
+    require_columns(df.columns, rename, source)
+    if len(set(rename.values())) < len(rename):
+        raise ValueError("two columns can't get the same name")
+    origins = {name: name for name in df.columns if name not in rename} | {new: old for old, new in rename.items()}
+    require_columns(origins, keep, source)
+    return df.select(*(exact_column(origins[name]).alias(name) for name in keep))
+
+
 def cast_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the columns of ``schema`` in its types.
 

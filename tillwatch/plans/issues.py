@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import receipts, work_orders
+from tillwatch.operators import outages, receipts, work_orders
 from tillwatch.operators.layouts import RECEIPT_LAYOUT, WORK_ORDER_LAYOUT
 from tillwatch.plans import DEFAULT_RUN_TIME
+from tillwatch.plans.series import stored_series
 from tillwatch.session import checkpoint
 from tillwatch.sources.folders import scan_receipt_export, scan_work_orders
 from tillwatch.sources.inputs import Source, open_inputs, read_table
@@ -68,3 +69,9 @@ def levels_at_work_order(spark: SparkSession, source: Source) -> DataFrame:
     orders = checkpoint(lifetimes.select("device", "short_description", "first_seen"))
     history = read_table(spark, source, "level_history")
     return work_orders.readings_as_of(orders, history, "first_seen")
+
+
+def idle_machine_outages(spark: SparkSession, source: Source) -> DataFrame:
+    """When machines reported but sold nothing, whether their stations sold, and the orders raised."""
+    changes = stored_series(spark, source, outages.TELLING_CONTAINERS).changes()
+    return outages.with_order_counts(outages.idle_outages(changes), work_order_lifetimes(spark, source))

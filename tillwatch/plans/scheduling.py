@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.fleet import CUTOFF_HOUR
+from tillwatch.models.callouts import Crews, plan_stops, stop_values
 from tillwatch.models.day_balance import rebalance_days
 from tillwatch.models.schedule_design import design_schedule
 from tillwatch.operators import audits, machines, schedule, service_review, supply
@@ -69,6 +70,16 @@ def supply_plan(
     return supply.plan_supplies(*tables, period, settings_of(source).containers)
 
 
+def callout_plan(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME, crews: Crews = Crews()
+) -> DataFrame:
+    """The stations to serve off schedule this week, and when, to prevent the most time empty or full."""
+    machines, calendar = _schedule_and_calendar(spark, source)
+    tables = days_until_exhausted(spark, source), machines, schedule.next_service_dates(calendar, run_time)
+    today = run_time.date()
+    return plan_stops(stop_values(*tables, today, crews, settings_of(source).containers), today, crews)
+
+
 def schedule_adherence(spark: SparkSession, source: Source) -> DataFrame:
     """How many of the planned cash collections took place, per label and visit."""
     history = read_table(spark, source, "level_history")

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.filesystem import literal_path
 from tillwatch.fleet import CONTAINERS, SERIES_KEY, STOCK_CONTAINERS, Container
 from tillwatch.models import series_fits
 from tillwatch.operators import burn, events, growth, levels
+from tillwatch.operators.differences import LONG_READING_COLUMNS, level_differences
 from tillwatch.operators.history import first_readings
+from tillwatch.operators.rows import conform_columns
 from tillwatch.operators.series import LevelSeries
 from tillwatch.sources.inputs import Source, open_inputs, read_table, settings_of
 
+# Unless told otherwise, a table of one's own is taken to be an event log with these names and limits.
+EVENT_COLUMNS = {
+    "user_id": "device",
+    "event_type": "container",
+    "ts": "read_at",
+    "event_id": "reading_id",
+    "value": "level",
+}
+EVENT_CAPACITIES = {"click": 1000, "view": 1400, "error": 1200, "purchase": 350, "signup": 325}
+
 
 def stored_series(
     spark: SparkSession, source: Source, containers: Sequence[Container] = CONTAINERS
@@ -34,6 +47,22 @@ def level_changes(spark: SparkSession, source: Source) -> DataFrame:
     return stored_series(spark, source).changes()
 
 
+def own_table_differences(
+    spark: SparkSession,
+    source: Source,
+    table: str = "events",
+    rename: Mapping[str, str] = EVENT_COLUMNS,
+    capacities: Mapping[str, float] = EVENT_CAPACITIES,
+) -> DataFrame:
+    """The changes in units and percent of a long table of one's own, without the wide history.
+
+    ``<table>.parquet`` lies beside the inputs, and ``rename`` gives its columns the names ``device``,
+    ``container``, ``read_at``, ``reading_id`` and ``level``.
+    """
+    rows = spark.read.parquet(literal_path(f"{open_inputs(spark, source).folder}/{table}.parquet"))
+    return level_differences(conform_columns(rows, rename, LONG_READING_COLUMNS, f"table {table}"), capacities)
+
+
 def masked_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The stalls and glitches that the burn rates leave out, to check the cleaning rules by."""
     return events.masked_changes(level_changes(spark, source), settings_of(source).containers)

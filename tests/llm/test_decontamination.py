@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -17,6 +19,7 @@ from tillwatch.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     split_items,
+    unjudged_items,
 )
 
 ITEMS = "item_id long, question string, answer string"
@@ -68,14 +71,14 @@ def test_leaks_are_found_anywhere_and_clean_documents_stay(spark):
 
 
 def test_the_score_is_the_share_of_the_items_own_bm25_score(spark):
-    items = frame(spark, ITEMS, (1, "a b c d a", "e"), (2, "e", "f"))
-    docs = frame(spark, "doc_id long, text string", *[(None, "a b c d a")] * 2)
+    items = frame(spark, ITEMS, (1, "a b c a b", "e"), (2, "b", "e"))
+    docs = frame(spark, "doc_id long, text string", *[(None, "a b c a b")] * 2)
     rare, common = math.log(1 + 1.5 / 1.5), math.log(1 + 0.5 / 2.5)
     once, twice = (count * 2.2 / (count + 1.2 * (0.25 + 0.75 * 6 / 4)) for count in (1, 2))
-    held = rare * (twice + 3 * once)
+    held = rare * (twice + 2 * once)
     leaks = find_leaks(docs, items, method=Decontamination(min_words_alone=5))
     score = pytest.approx(held / (held + common * once), abs=1e-5)
-    assert rows_of(leaks) == [(None, 1, score, 1, 0, hashlib.md5(b"a b c d a").hexdigest())] * 2
+    assert rows_of(leaks) == [(None, 1, score, 1, 0, hashlib.md5(b"a b c a b").hexdigest())] * 2
 
 
 @pytest.mark.parametrize("route", [{}, NO_BROADCASTS], ids=["broadcast", "join"])
@@ -103,3 +106,79 @@ def test_an_answer_alone_and_any_long_enough_excerpt_are_leaks(spark):
     docs = documents(spark, [f"{prose(at, at)} from {case[0]} to {prose(-at)}" for at, case in enumerate(cases)])
     report = by_id(contamination_report(docs, find_leaks(docs, frame(spark, ITEMS, *listed))))
     assert [row["item_id"] for row in report] == [item_id for _, item_id in cases]
+
+
+def runs_of(words: list[str], size: int) -> list[tuple]:
+    return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+
+
+def plain_leaks(texts: list[str], items: list[tuple]) -> list[tuple]:
+    """Verify every item against every text, and score it against every passage, without an index."""
+    split = [(question + " " + answer).split() for _, question, answer in items]
+    holders = Counter(gram for words in split for size in (2, 4) for gram in set(runs_of(words, size)))
+    in_corpus, leaks = Counter(" ".join(texts).split()), []
+    for (item_id, question, _), item in zip(items, split, strict=True):
+        size = min(4, len(item))
+        spans = {at: range(at, at + size) for at in range(len(item) - size + 1)}
+        shared = {at for start, run in enumerate(runs_of(item, 4)) if holders[run] > 5 for at in spans[start]}
+        own = [at for at in range(len(item)) if at not in shared]
+        parts = [[at for at in own if (at < len(question.split())) == asks] for asks in (True, False)]
+        damping = 1.2 * (0.25 + 0.75 * len(item) * len(split) / sum(map(len, split)))
+        terms = Counter(pair for at, pair in enumerate(runs_of(item, 2)) if not {at, at + 1} <= shared)
+        weights = {
+            pair: math.log1p((len(split) - holders[pair] + 0.5) / (holders[pair] + 0.5)) * n / (n + damping)
+            for pair, n in terms.items()
+        }
+        for doc_id, text in enumerate(texts):
+            held, pairs = set(runs_of(text.split(), size)), runs_of(text.split(), 2)
+            covered = {at for start, run in enumerate(runs_of(item, size)) if run in held for at in spans[start]} - shared
+            overlaps = [len(covered & set(part)) / len(part) if part else None for part in parts]
+            found = [part for part, overlap in zip(parts, overlaps, strict=True) if not part or overlap >= 0.6]
+            bits = sum(math.log2(in_corpus.total() / in_corpus[item[at]]) for at in covered)
+            excerpts = (" ".join(item[first : last + 1]) for first, last in zip(own, own[12:], strict=False))
+            if (
+                (len(found) == 2 and (len(own) >= 13 or bits >= 30))
+                or any(len(covered & set(part)) >= 13 for part in found)
+                or any(f" {excerpt} " in f" {text} " for excerpt in excerpts)
+            ):
+                passages = (set(pairs[at : at + 64]) for at in range(0, len(pairs), 32))
+                best = max(sum(weights.get(pair, 0) for pair in passage) for passage in passages)
+                leaks.append((doc_id, item_id, pytest.approx(best / sum(weights.values()), abs=1e-4), *overlaps))
+    return leaks
+
+
+def test_the_search_equals_that_of_all_passages_for_all_items(spark):
+    chance, instruction = random.Random(4), prose("instruction", 9, 300)
+    items = [
+        (at, f"{instruction * (at % 3 == 0)} {prose(at, chance.randint(1, 70), 300)}", prose(-at, at % 7 + 1, 300))
+        for at in range(1, 40)
+    ]
+
+    def damaged_copy() -> str:
+        rate, words = chance.choice([0, 0.05, 0.1, 0.2, 0.4]), " ".join(chance.choice(items)[1:]).split()
+        gap = prose(chance.random(), chance.choice([1, 1, 90]), 300)
+        return " ".join(gap if chance.random() < rate else word for word in words)
+
+    texts = [f"{prose((at, 0), at % 90, 300)} {damaged_copy()} {prose((at, 1), 30, 300)}".strip() for at in range(300)]
+    expected = plain_leaks(texts, items)
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, *items)).drop("text_md5")
+    assert 100 < len(expected) < 250
+    assert sorted(rows_of(leaks)) == sorted(expected, key=lambda leak: leak[:2])
+
+
+def test_a_common_word_and_a_shared_instruction_flag_nothing(spark):
+    instruction = "read the following question with care and then choose the one answer that fits best"
+    listed = [(at, f"{instruction} {prose(at, 20)}", prose(-at, 3)) for at in range(1, 41)]
+    listed += [(-1, "the", None), (-2, "and then", ""), (-3, instruction, None)]
+    texts = [f"{prose((at, 0))} {instruction} {prose((at, 1))}" for at in range(40)]
+    docs, items = documents(spark, [*texts, f"{prose(7, 20)} {prose(-7, 3)}"]), frame(spark, ITEMS, *listed)
+    assert_rows(find_leaks(docs, items).select("doc_id", "item_id", "question_overlap"), [(40, 7, 1)])
+    assert_rows(unjudged_items(docs, items).select("item_id"), zip([-1, -2, -3]))
+
+
+def test_equal_leaks_go_to_the_larger_item_and_empty_tables_give_none(spark):
+    listed = [(item_id, prose("q", 20), prose("a", 4)) for item_id in range(8)]
+    docs, items = documents(spark, [" ".join(listed[0][1:])]), frame(spark, ITEMS, *listed)
+    report = contamination_report(docs, find_leaks(docs, items))
+    assert_rows(report.select("n_items", "item_id", "score"), [(8, 7, 1)])
+    assert find_leaks(docs, items.limit(0)).isEmpty()

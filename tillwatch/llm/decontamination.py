@@ -2,51 +2,23 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cache, reduce
+import logging
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import bounds_of, distinct_pairs, hash_rows, owners_of, ranges, run_bounds, run_sums
 from tillwatch.llm.batches import column, flat_map, whole_text, with_results
-from tillwatch.llm.block_max_wand import BlockMaxIndex
+from tillwatch.llm.leak_search import Decontamination, LeakSearcher
 from tillwatch.llm.tables import Scratch, look_up, ranked, share, store
-from tillwatch.llm.words import number_words, places_in, plain_words
+from tillwatch.llm.words import plain_words
+from tillwatch.session import literal_table
 
-# BM25's saturation and length normalisation, at their customary values.
-K1 = 1.2
-B = 0.75
-
-# The impacts of an entry's terms add up to this number.
-FULL_SCORE = 1_000_000
-
-
-@dataclass(frozen=True)
-class Decontamination:
-    """What counts as a leak.
-
-    The overlap of a question or answer is the share of its words that lie in a run of ``run_words``
-    which the document holds too. A leak is confirmed if both reach ``min_overlap``, if one does with
-    at least ``min_words_alone`` words, or if the document holds that many of the item's words in a
-    row. Retrieval asks of each item only the BM25 score that the least such overlap must reach, so
-    it loses no leak. ``index_words`` bounds one broadcast part of the index.
-
-    Items are weighted in entries of at most ``entry_words`` words. Passages are twice as long and
-    overlap by half, so every copy of an entry lies within one passage. A leak's score is the largest
-    share that a passage reaches of the BM25 score that an entry would give itself.
-    """
-
-    entry_words: int = 64
-    run_words: int = 4
-    min_overlap: float = 0.6
-    min_words_alone: int = 13
-    index_words: int = 1_000_000
+logger = logging.getLogger(__name__)
 
 
 def split_items(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> DataFrame:
@@ -73,33 +45,49 @@ def find_leaks(
     """One row per document and confirmed item of ``items`` (item_id, question, answer).
 
     Gives the two ids, ``score``, ``question_overlap`` and ``answer_overlap``, which is null for a
-    part without words, and ``text_md5``, which tells apart documents that share an id. Case and
-    punctuation are ignored. The corpus is never shuffled: the index is broadcast in parts of bounded
-    size, and the corpus is read once per part.
-
-    Null texts are empty, and a text without words matches nothing. An item shorter than a run must
-    occur whole. Repeated items count once; repeated documents give repeated rows. Ids may be null.
-    Other columns are ignored.
+    part without own words, and ``text_md5``, which tells apart documents that share an id. The score
+    is the best passage's share of the BM25 score that the item would give itself. Case and punctuation
+    are ignored. The corpus is never shuffled: the index is broadcast in parts of bounded size, and
+    the corpus is read once per part.
+
+    Null texts are empty, a text without words matches nothing, and one of any length is searched
+    whole. An item shorter than a run must occur whole, and ``unjudged_items`` are left out with a
+    warning. Repeated items count once; repeated documents give repeated rows. Ids may be null. An
+    empty table on either side gives no rows. Other columns are ignored.
     """
     texts = docs.select(whole_text(text).alias("text"), column(doc_id).alias("id"))
+    fields = (
+        f"id {texts.schema['id'].dataType.simpleString()}, item long, score double, "
+        "question_overlap double, answer_overlap double, text_md5 string"
+    )
     with Scratch(docs.sparkSession, "benchmark-index") as scratch:
-        items = scratch.store(_item_words(items))
-        words = items.agg(F.sum(F.size("words"))).first()[0] or 1
-        parts = -(-words // method.index_words)
-        # Dealt out longest first, no part exceeds its share by more than one item.
-        items = ranked(items, [F.desc(F.size("words")), "words", "question_words"], scratch)
-        items = items.withColumnRenamed("rank", "item")
-        postings = _postings(items, method.entry_words, scratch)
-        leaks = []
+        items, words = _described(texts, items, method, scratch)
+        unjudged = F.count_if(F.expr("NOT is_judged AND at = 0"))
+        n_words, n_unjudged = words.agg(F.count("*"), unjudged).first()
+        if n_unjudged:
+            logger.warning("%d item(s) are too short to tell a leak from chance; see unjudged_items", n_unjudged)
+        # Items are numbered longest first, so no part exceeds its share by more than one item.
+        parts, leaks = -(-n_words // method.index_words), [literal_table(docs.sparkSession, [], fields)]
         for part in range(parts):
-            in_part = F.col("item") % parts == part
-            tables = items.where(in_part).toArrow(), postings.where(in_part).toArrow()
-            leaks.append(_search(texts, _Searcher(*tables, method), scratch))
+            indexed = words.where(f"is_judged AND item % {parts} = {part}").toArrow()
+            if len(indexed):
+                searcher = LeakSearcher(indexed.sort_by([("item", "ascending"), ("at", "ascending")]), method)
+                leaks.append(_search(texts, searcher, fields, scratch))
         named = look_up(reduce(DataFrame.union, leaks), items.select("item", "item_id"), "item")
         evidence = ["score", "question_overlap", "answer_overlap", "text_md5"]
         return store(named.select(F.col("id").alias(doc_id), "item_id", *evidence), "leaks")
 
 
+def unjudged_items(
+    docs: DataFrame, items: DataFrame, text: str = "text", method: Decontamination = Decontamination()
+) -> DataFrame:
+    """The ``item_id`` and ``words`` of the items whose own words are too few and too common to judge."""
+    with Scratch(docs.sparkSession, "benchmark-index") as scratch:
+        items, words = _described(docs.select(whole_text(text).alias("text")), items, method, scratch)
+        unjudged = items.join(words.where("NOT is_judged"), "item", "left_semi")
+        return store(unjudged.select("item_id", "words"), "unjudged-items")
+
+
 def contamination_report(
     docs: DataFrame, leaks: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -142,146 +130,67 @@ def _item_words(items: DataFrame) -> DataFrame:
     return split_up.select("item_id", "words", "question_words").where("size(words) > 0").distinct()
 
 
-def _postings(items: DataFrame, entry_words: int, scratch: Scratch) -> DataFrame:
-    """Each ``term``'s share of its entry's BM25 score, with statistics over all entries."""
-    entries = (
-        items.selectExpr("item", "words", f"int(ceil(size(words) / {entry_words})) AS pieces")
-        .selectExpr("*", "int(ceil(size(words) / pieces)) AS length")
-        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-        .withColumn("start", F.expr("least(piece * length, size(words) - length)"))
+def _described(
+    texts: DataFrame, items: DataFrame, method: Decontamination, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered items, and their words as ``LeakSearcher`` needs them, with whether each ``is_judged``.
+
+    The statistics cover all items, and those with the same words count once.
+    """
+    items = ranked(scratch.store(_item_words(items)), [F.desc(F.size("words")), "words", "question_words"], scratch)
+    items = items.withColumnRenamed("rank", "item")
+    n_texts, mean_length = items.select("words").distinct().agg(F.count("*"), F.avg(F.size("words"))).first()
+
+    def gram(size: int) -> str:
+        return " || ' ' || ".join(f"get(words, at + {step})" for step in range(size))
+
+    described = f"(word AS word, at AS at, {gram(2)} AS pair, {gram(method.run_words)} AS run)"
+    columns = ["item", "question_words", "size(words) AS length", "xxhash64(words) AS content"]
+    words = scratch.store(items.selectExpr(*columns, f"inline(transform(words, (word, at) -> {described}))"))
+    for name in ("pair", "run"):
+        holders = words.dropna(subset=name).groupBy(name).agg(F.count_distinct("content").alias(f"{name}_items"))
+        words = look_up(words, scratch.store(holders.where(f"{name}_items > 1")), name, "left")
+
+    in_item = "PARTITION BY item"
+    nearby = f"{in_item} ORDER BY at ROWS {method.run_words - 1} PRECEDING"
+    words = scratch.store(
+        words.fillna(1, ["pair_items", "run_items"])
+        .selectExpr(
+            *("item", "at", "word", "length", "at < question_words AS asks"),
+            f"max(run_items) OVER ({nearby}) <= {method.max_run_items} AS own",
+            f"log1p(({n_texts} - pair_items + 0.5D) / (pair_items + 0.5D)) AS rarity",
+            f"length / {mean_length or 1}D AS relative_length",
+        )
+        .selectExpr("*", f"count_if(own) OVER ({in_item}) < {method.min_words_alone} AS is_short")
     )
-    n_entries, mean_length = entries.agg(F.count("*"), F.avg("length")).first()
-    terms = entries.selectExpr("item", "piece", "length", "explode(slice(words, start + 1, length))")
-    counts = terms.groupBy("item", "piece", "length", F.col("col").alias("term")).count()
-    counts = scratch.store(counts)
-    spread = counts.groupBy("term").agg(F.count("*").alias("entries"))
-    rarity = F.log1p((n_entries - F.col("entries") + 0.5) / (F.col("entries") + 0.5))
-    damping = K1 * (1 - B + B * F.col("length") / F.lit(mean_length))
-    weight = rarity * F.col("count") * (K1 + 1) / (F.col("count") + damping)
-    impact = f"ceil({FULL_SCORE} * weight / sum(weight) OVER (PARTITION BY item, piece)) AS impact"
-    weighted = look_up(counts, spread, "term").withColumn("weight", weight)
-    return weighted.selectExpr("item", "piece", "term", impact)
-
-
-def _search(texts: DataFrame, searcher: _Searcher, scratch: Scratch) -> DataFrame:
+    enough = f"length > 1 AND sum(IF(own, bits, 0)) OVER ({in_item}) >= {method.min_bits}"
+    judged = _with_bits(words, texts, scratch).selectExpr("*", f"{enough} AND any(own) OVER ({in_item}) AS is_judged")
+    return items, scratch.store(judged)
+
+
+def _with_bits(words: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the information in each word of a short item. Only for these is the corpus counted."""
+    unlimited = F.lit(float("inf"))
+    if words.where("is_short").isEmpty():
+        return words.withColumn("bits", unlimited)
+    counts = flat_map(texts.select("text"), _count_words, "word string, n long")
+    counts = scratch.store(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    bits = F.log2((counts.agg(F.sum("n")).first()[0] or 1) / F.coalesce("n", F.lit(1)))
+    counted = look_up(words, counts, "word", "left")
+    return counted.withColumn("bits", F.when(F.col("is_short"), bits).otherwise(unlimited))
+
+
+def _count_words(texts: pa.Array) -> Sequence:
+    return pc.value_counts(plain_words(texts)[0]).flatten()
+
+
+def _search(texts: DataFrame, searcher: LeakSearcher, fields: str, scratch: Scratch) -> DataFrame:
     shared = share(texts.sparkSession, searcher)
 
     def leaks(values: pa.Array, ids: pa.Array) -> Sequence:
         found = list(zip(*shared.value.leaks(values), strict=True))
         return found and [ids.take(pa.array(found[0])), *found[1:]]
 
-    fields = (
-        f"id {texts.schema['id'].dataType.simpleString()}, item long, score double, "
-        "question_overlap double, answer_overlap double, text_md5 string"
-    )
     stored = scratch.store(flat_map(texts, leaks, fields))
     shared.destroy()
     return stored
-
-
-class _Searcher:
-    """One part of the index, with the words of its items."""
-
-    def __init__(self, items: pa.Table, postings: pa.Table, method: Decontamination) -> None:
-        self._method = method
-        self._words = items["words"].combine_chunks()
-        self._question_words = items["question_words"].to_numpy()
-        self._items = items["item"].to_numpy()
-        self._terms, words = number_words(self._words.flatten())
-        lengths = self._words.value_lengths().to_numpy().astype(np.int64)
-        bounds = bounds_of(lengths)
-
-        self._run_sizes = np.minimum(lengths, min(method.run_words, method.min_words_alone))
-        self._run_hashes = {}
-        for size in np.unique(self._run_sizes).tolist():
-            sized = self._run_sizes == size
-            starts = ranges(bounds[:-1][sized], lengths[sized] - size + 1)
-            self._run_hashes[size] = pa.array(np.unique(_hash_runs(words, size)[starts]))
-
-        places = places_in(postings["item"].combine_chunks(), pa.array(self._items)).astype(np.int64)
-        terms = places_in(postings["term"].combine_chunks(), self._terms)
-        columns = np.stack([terms, postings["piece"].to_numpy(), postings["impact"].to_numpy()])
-        self._postings = columns[:, np.lexsort((columns[1], places))]
-        self._posting_bounds = bounds_of(np.bincount(places, minlength=len(lengths)))
-        self._index = self._scaled_index(words, bounds, places << 32 | terms, columns[2])
-
-    def _scaled_index(
-        self, words: np.ndarray, bounds: np.ndarray, keys: np.ndarray, impacts: np.ndarray
-    ) -> BlockMaxIndex:
-        """An index of whole items in which every overlap that can be confirmed reaches ``FULL_SCORE``.
-
-        ``keys`` packs each posting's item and term. A term's impact is split among its occurrences,
-        so any n words of an item score at least the sum of its n lightest.
-        """
-        owners = owners_of(bounds)
-        pairs, pair_of, counts = np.unique(owners << 32 | words, return_inverse=True, return_counts=True)
-        totals = np.bincount(np.searchsorted(pairs, keys), impacts, len(pairs)).astype(np.int64)
-        weights = (totals // counts)[pair_of]
-        fewest = (self._method.min_overlap * np.diff(bounds)).astype(np.int64)
-        needed = np.arange(len(words)) - bounds[owners] < fewest.clip(1, self._method.min_words_alone)[owners]
-        least = np.maximum(run_sums(weights[np.lexsort((weights, owners))] * needed, bounds), 1)
-        scaled = np.minimum(-(-FULL_SCORE * totals // least[pairs >> 32]), FULL_SCORE)
-        return BlockMaxIndex(pairs & 0xFFFFFFFF, pairs >> 32, scaled)
-
-    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
-        """Row, item, score, the two overlaps and the text's digest for each confirmed leak."""
-        words, bounds = plain_words(texts)
-        terms = places_in(words, self._terms).astype(np.int64)
-        alone = self._method.min_words_alone
-        for row, places in self._retrieve(terms, bounds).items():
-            document = words[bounds[row] : bounds[row + 1]].to_pylist()
-            runs_of = cache(lambda size, document=document: set(_runs(document, size)))
-            digest = hashlib.md5(texts[row].as_buffer(), usedforsecurity=False).hexdigest()
-            for place in places:
-                item, size = self._words[place].as_py(), int(self._run_sizes[place])
-                runs = runs_of(size)
-                covered = np.convolve([run in runs for run in _runs(item, size)], np.ones(size)) > 0
-                parts = np.split(covered, [self._question_words[place]])
-                if self._confirms(parts) or not runs_of(alone).isdisjoint(_runs(item, alone)):
-                    overlaps = [part.mean() if len(part) else None for part in parts]
-                    score = self._score(terms[bounds[row] : bounds[row + 1]], place)
-                    yield row, self._items[place], score, *overlaps, digest
-
-    def _retrieve(self, terms: np.ndarray, bounds: np.ndarray) -> dict[int, list[int]]:
-        """For each text, the items that it may leak.
-
-        Overlap is counted over the whole text, and only in runs that an item holds too, so the
-        words of those runs are the text's query.
-        """
-        shared = np.zeros(len(terms), bool)
-        for size, hashes in self._run_hashes.items():
-            starts = np.flatnonzero(places_in(pa.array(_hash_runs(terms, size)), hashes) >= 0)
-            shared[starts[:, None] + np.arange(size)] = True
-        at = np.flatnonzero(shared & (terms >= 0))
-        queries = distinct_pairs(np.searchsorted(bounds, at, "right") - 1, terms[at])
-        found = defaultdict(list)
-        for row, place, _ in self._index.search(*queries, FULL_SCORE):
-            found[row].append(place)
-        return found
-
-    def _score(self, document: np.ndarray, place: int) -> float:
-        """The best score of any passage of the document's terms for any entry of an item."""
-        terms, pieces, impacts = self._postings[:, self._posting_bounds[place] : self._posting_bounds[place + 1]]
-        stride, best = self._method.entry_words, 0
-        for entry in np.split(np.arange(len(terms)), run_bounds(pieces)[1:-1]):
-            at, posting = np.nonzero(document[:, None] == terms[entry])
-            halves = np.zeros((len(document) // stride + 2, len(entry)), bool)
-            halves[at // stride, posting] = True
-            best = max(best, int(((halves[:-1] | halves[1:]) @ impacts[entry]).max()))
-        return min(best / FULL_SCORE, 1.0)
-
-    def _confirms(self, parts: list[np.ndarray]) -> bool:
-        parts = [part for part in parts if len(part)]
-        found = [part for part in parts if part.mean() >= self._method.min_overlap]
-        enough_alone = any(part.sum() >= self._method.min_words_alone for part in found)
-        return enough_alone or len(found) == len(parts)
-
-
-def _hash_runs(terms: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` terms, by its start."""
-    count = max(len(terms) - size + 1, 0)
-    return hash_rows(terms[at : at + count] for at in range(size))
-
-
-def _runs(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
-    return zip(*(words[at:] for at in range(size)), strict=False)

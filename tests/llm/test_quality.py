@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -92,3 +93,33 @@ def test_a_large_host_loses_shared_passages_but_not_short_lines_or_near_copies(s
     with settings(spark, route):
         rows = by_id(remove_frequent_lines(docs))
     assert [(row["text"], row["clean_text"], row["depleted"]) for row in rows] == cases
+
+
+def test_near_copies_survive_on_hosts_of_any_size_and_so_do_tables(spark):
+    article, rows = "\n".join(prose(("article", at), 60) for at in range(5)), []
+    for size in (4, 100, 1000):
+        texts = [f"{article}\n{prose((size, at), 3)}" for at in range(4)] + [prose(at, 25) for at in range(4, size)]
+        rows += [(str(size), text) for text in texts]
+    tables = ("\n".join(f"row {at:02} | {1000 + 37 * at + seed} | {seed}.{at:02}" for at in range(20)) for seed in range(4))
+    rows += [("figures", table) for table in tables]
+    result = remove_frequent_lines(frame(spark, "source string, text string", *rows))
+    assert_rows(result.select("removed_lines", "depleted").distinct(), [(0, False)])
+
+
+def test_removal_equals_a_plain_count_of_each_hosts_lines(spark):
+    chance = random.Random(8)
+    shared = [prose(("shared", at), 2 + at % 4) for at in range(40)]
+    rows = [
+        (at, chance.choice("aab"), "\n".join([prose(at, 30), *chance.choices(shared, range(1, 41), k=at % 4)]))
+        for at in range(300)
+    ]
+    sizes = Counter(host for _, host, _ in rows)
+    counts = Counter((host, line) for _, host, text in rows for line in set(text.split("\n")))
+
+    def stays(host: str, line: str) -> bool:
+        count = counts[host, line]
+        return count <= 3 or (count <= 0.07 * sizes[host] and (count <= 9 or len(line.split()) < 4))
+
+    expected = ["\n".join(line for line in text.split("\n") if stays(host, line)) for _, host, text in rows]
+    result = remove_frequent_lines(frame(spark, COLUMNS, *rows), limits=LineLimits(max_host_share=0.07))
+    assert [row["clean_text"] for row in by_id(result)] == expected

@@ -7,12 +7,12 @@ from collections.abc import Container, Sequence
 from dataclasses import dataclass
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import Computation, column, row_by_row, whole_text, with_results
 from tillwatch.llm.simhash import fingerprint
-from tillwatch.llm.tables import Scratch, join_salted, look_up, share, store
+from tillwatch.llm.tables import Scratch, look_up, share, store
 from tillwatch.session import MAX_BROADCAST_BYTES
 
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
@@ -31,8 +31,9 @@ class LineLimits:
 
     Any line goes if it is above both ``max_documents`` and ``max_host_share``. A passage, which is
     a line of at least ``passage_words`` words, needs no share once it is also in more than
-    ``max_passage_documents``, so a large host can't hide it. Towards that limit, the texts within
-    ``near_copy_bits`` of its documents' majority fingerprint count as one.
+    ``max_passage_documents``, so a large host can't hide it. Towards every limit, the texts within
+    ``near_copy_bits`` of the majority fingerprint of the line's documents count as one, so that near
+    copies don't erase each other.
     """
 
     max_documents: int = 3
@@ -42,13 +43,22 @@ class LineLimits:
     max_passage_documents: int = 9
     near_copy_bits: int = 12
 
+    def exceeded_by(self, count: str) -> Column:
+        """Whether a count of texts is too high for a line, given ``passage`` and ``host_documents``."""
+        texts = F.col(count)
+        is_common = texts > self.max_host_share * F.col("host_documents")
+        return (texts > self.max_documents) & (is_common | F.col("passage") & (texts > self.max_passage_documents))
+
 
 def line_keys(text: str, host: int) -> list[int | None]:
     """A signed 64-bit hash of the host and each line, or None for a line without content.
 
-    Case, the values of digits, ASCII punctuation and white space make no difference.
+    Case, ASCII punctuation and white space make no difference. Nor do the values of digits, unless
+    they are at least half of what is left, as in the rows of a table.
     """
-    lines = text.casefold().encode().translate(_DIGITS_TO_ZERO, _IGNORED).split(b"\n")
+    plain = text.casefold().encode().translate(None, _IGNORED)
+    forms = zip(plain.split(b"\n"), plain.translate(_DIGITS_TO_ZERO).split(b"\n"), strict=True)
+    lines = (shape if 2 * shape.count(b"0") < len(shape) else line for line, shape in forms)
     return [xxhash.xxh3_64_intdigest(line, host) - 2**63 if line else None for line in lines]
 
 
@@ -73,21 +83,19 @@ def _keyed_lines(
     return keyed.withColumn("content", F.xxhash64("host", "text")).drop("text")
 
 
-def _beyond_near_copies(
-    docs: DataFrame, text: str, host: str, limits: LineLimits, passages: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """The ``passages`` that are still above their limit when near copies count as one text."""
-    compute = row_by_row(lambda value: (fingerprint(value, _SHINGLE_WORDS),))
-    keyed = _keyed_lines(docs, text, host, limits, [Computation(["text"], compute, "fingerprint long")])
-    holders = scratch.store(keyed.selectExpr("content", "fingerprint", "explode(lines) AS line"))
-    holders = scratch.store(look_up(holders, passages, "line", "left_semi").distinct())
-    bits = (f"shiftleft(bigint(2 * sum(getbit(fingerprint, {at})) > count(*)), {at})" for at in range(64))
-    majorities = scratch.store(holders.groupBy("line").agg(F.expr(" | ".join(bits)).alias("majority")))
-    is_near = F.expr("bit_count(fingerprint ^ majority)") <= limits.near_copy_bits
-    texts = F.count_if(~is_near) + F.max(is_near.cast("long"))
-    counts = look_up(holders, majorities, "line").groupBy("line")
-    counts = counts.agg(F.count("*").alias("documents"), texts.alias("texts"))
-    return counts.where(F.col("texts") > limits.max_passage_documents).drop("texts")
+def _majority_distances(holders: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``distance`` of each holder of a ``line`` from the majority of its holders' fingerprints.
+
+    A bit that a single vote decides counts against all, or a few unrelated texts would seem alike.
+    """
+
+    def bits_where(test: str) -> Column:
+        leads = (test.format(f"2 * sum(getbit(fingerprint, {at})) - count(*)") for at in range(64))
+        return F.expr(" | ".join(f"shiftleft(bigint({lead}), {at})" for at, lead in enumerate(leads)))
+
+    votes = holders.groupBy("line").agg(bits_where("{} > 0").alias("won"), bits_where("abs({}) <= 1").alias("open"))
+    compared = look_up(holders, scratch.store(votes), "line")
+    return compared.selectExpr("line", "bit_count((fingerprint ^ won) | open) AS distance")
 
 
 def frequent_lines(
@@ -95,27 +103,29 @@ def frequent_lines(
 ) -> DataFrame:
     """The hash of each ``line`` that is above the limits, with its number of ``documents``.
 
-    Documents of a host with the same text count once, so copies don't erase each other. Pairs of
-    line and text are made distinct first, which spreads a hot line or host over all tasks. The
-    texts are read again, for their fingerprints, only if a passage's fate depends on them.
+    Documents of a host with the same text count once. Pairs of line and text are made distinct first,
+    which spreads a hot line or host over all tasks. The lines that are then above the limits are
+    counted again with near copies as one. The texts are read once.
     """
-    # Every document also holds the null line, whose count is thus the size of the host.
-    lines = _keyed_lines(docs, text, host, limits).selectExpr(
-        "host", "content", "inline(arrays_zip(array_append(lines, NULL), passages)) AS (line, passage)"
-    )
-    counts = lines.distinct().groupBy("host", "line")
-    counts = counts.agg(F.count("*").alias("documents"), F.max("passage").alias("passage"))
+    compute = row_by_row(lambda value: (fingerprint(value, _SHINGLE_WORDS),))
+    keyed = _keyed_lines(docs, text, host, limits, [Computation(["text"], compute, "fingerprint long")])
     with Scratch(docs.sparkSession, "line-counts") as scratch:
+        # Every document also holds the null line, whose count is thus the size of the host.
+        each_line = "inline(arrays_zip(array_append(lines, NULL), passages)) AS (line, passage)"
+        lines = scratch.store(keyed).selectExpr("host", "content", "fingerprint", each_line)
+        counts = lines.drop("fingerprint").distinct().groupBy("host", "line")
+        counts = counts.agg(F.count("*").alias("documents"), F.max("passage").alias("passage"))
         counts = scratch.store(counts.where(F.col("documents") > limits.max_documents))
         hosts = counts.where("line IS NULL").selectExpr("host", "documents AS host_documents")
         shares = look_up(counts.where("line IS NOT NULL"), hosts, "host")
-        above = F.col("documents") > limits.max_host_share * F.col("host_documents")
-        frequent = shares.where(above).select("line", "documents")
-        common = F.col("passage") & (F.col("documents") > limits.max_passage_documents)
-        passages = scratch.store(shares.where(common & ~above).select("line"))
-        if not passages.isEmpty():
-            frequent = frequent.union(_beyond_near_copies(docs, text, host, limits, passages, scratch))
-        return store(frequent, "frequent-lines")
+        suspects = scratch.store(shares.where(limits.exceeded_by("documents")))
+
+        holders = look_up(lines.select("line", "content", "fingerprint"), suspects.select("line"), "line", "left_semi")
+        is_near = F.col("distance") <= limits.near_copy_bits
+        texts = (F.count_if(~is_near) + F.max(is_near.cast("long"))).alias("texts")
+        recounted = _majority_distances(scratch.store(holders.distinct()), scratch).groupBy("line").agg(texts)
+        frequent = look_up(recounted, suspects, "line").where(limits.exceeded_by("texts"))
+        return store(frequent.select("line", "documents"), "frequent-lines")
 
 
 def remove_frequent_lines(
@@ -132,8 +142,9 @@ def remove_frequent_lines(
     otherwise each document is joined to the list of its own frequent lines. The computations
     ``along_with`` this one are done in the same pass.
 
-    A null text is empty, and so depleted. Null hosts form one host. Repeated rows count once and
-    each get the same result. Other columns stay, unless one of these four replaces them.
+    A null text is empty, and so depleted. Texts and lines may have any length. Null hosts form one
+    host. Repeated rows count once and each get the same result. An empty table stays empty. Other
+    columns stay, unless one of these four replaces them.
     """
     spark = docs.sparkSession
     frequent = frequent_lines(docs, text, host, limits).select("line")
@@ -157,10 +168,11 @@ def remove_frequent_lines(
         return with_results(docs, inputs, by_shared_keys, fields, along_with)
 
     lines = _keyed_lines(docs, text, host, limits).selectExpr("content", "explode(lines) AS line")
-    found = join_salted(store(lines, "lines"), frequent, "line", "left_semi")
-    lists = found.groupBy("content").agg(F.collect_set("line").alias("lines"))
+    with Scratch(spark, "lines") as scratch:
+        found = look_up(scratch.store(lines), frequent, "line", "left_semi")
+        lists = store(found.groupBy("content").agg(F.collect_set("line").alias("lines")), "unwanted-lines")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(*reversed(inputs)).alias("content"))
     # The list travels under the name of the result that replaces it.
     listed = F.col("row").withField("removed_lines", F.coalesce("lines", F.array()))
-    joined = join_salted(rows, lists, "content", "left").select(listed.alias("row")).select("row.*")
+    joined = look_up(rows, lists, "content", "left").select(listed.alias("row")).select("row.*")
     return with_results(joined, [*inputs, "removed_lines"], row_by_row(strip), fields, along_with)

@@ -20,10 +20,10 @@ def sentences(seed: int, count: int) -> str:
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark):
-    model = ToxicityModel(pa.array(["grub ", "snar"]), np.array([math.log(6), math.log(81)]), math.log(1 / 9))
+    model = ToxicityModel(pa.array(["grub ", "snar"]), np.array([math.log(6), math.log(81)]), math.log(1 / 9), 0.1)
     texts = ["Fine. You GRUB, grub! A grub?\ngrubby", "é🚉 ok.\nSnarfing. ", None, ""]
     rows = by_id(with_toxicity(documents(spark, texts).withColumnRenamed("n", "score"), model))
-    assert [row["score"] for row in rows] == pytest.approx([1 - 0.9 * 0.6 * 0.6 * 0.9, 1 - 0.9 * 0.1, 0, 0])
+    assert [row["score"] for row in rows] == pytest.approx([1 - 0.9 * 0.6 * 0.6, 1 - 0.9 * 0.1, 0, 0])
     assert [row["predicted"] for row in rows] == [1, 1, 0, 0]
     assert [[(s["start"], s["end"]) for s in row["offending"]] for row in rows] == [[(6, 22)], [(7, 17)], [], []]
 
@@ -67,3 +67,11 @@ def test_held_out_documents_are_classified_well(spark):
     folder = data_folder("sf0.1")
     scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     assert scored.agg(F.expr("2 * sum(predicted * toxic) / sum(predicted + toxic)")).first()[0] > 0.9
+
+
+def test_length_alone_is_not_toxic_even_with_few_labels(spark):
+    folder = data_folder("sf0.01")
+    model = train_toxicity(labelled_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+    harmless = "We had a picnic by a lake. "
+    scores = [row["score"] for row in by_id(with_toxicity(documents(spark, [harmless, harmless * 5000, "\n" * 1000]), model))]
+    assert len(set(scores)) == 1 and scores[0] < 0.1

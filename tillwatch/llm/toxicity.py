@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: only documents are labelled, yet sentences are scored.
 
-A sentence offends with probability sigmoid(bias + the weights of its cues). A document is toxic if
-any of its sentences offends (noisy-or), so length doesn't dilute one bad sentence. A cue is a word
-or the beginning of a word, which carries what is learned over to other forms of it.
+A sentence with cues offends with probability sigmoid(bias + their weights), and one without doesn't.
+A document is toxic if any of its sentences offends (noisy-or), or by a leak that stands for whatever
+no cue explains. So length neither dilutes one bad sentence nor makes a harmless text toxic. A cue is
+a word or the beginning of a word, which carries what is learned over to other forms of it.
 """
 
 from __future__ import annotations
@@ -23,13 +24,17 @@ from tillwatch.llm.words import number_words, places_in, plain_words, split_sent
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
+# The log odds at which the bias and the leak start, and towards which they are drawn.
+BIAS_PRIOR = -8.0
+LEAK_PRIOR = -5.0
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """Cues are chosen from counts over all labelled rows; their weights are fitted on a sample.
 
     A cue must be ``min_lift`` times as common in toxic documents, with a likelihood ratio statistic
-    of ``min_evidence``. The best ``max_cues`` bound the model. The sample has about
+    of ``min_evidence``. Every such cue that the sample holds enters the model. The sample has about
     ``sample_bytes`` of text and at most ``sample_documents`` documents. From the cues that reach
     ``sure_evidence``, each step hides a share ``dropout`` of the toxic documents' sentences.
     """
@@ -37,7 +42,6 @@ class ToxicityTraining:
     min_lift: float = 3.0
     min_evidence: float = 10.83
     sure_evidence: float = 24.0
-    max_cues: int = 50_000
     sample_documents: int = 20_000
     sample_bytes: int = 100_000_000
     sparsity: float = 0.3
@@ -47,11 +51,12 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A cue that ends in a space is a whole word."""
+    """A cue that ends in a space is a whole word. ``leak`` is the score of a text without cues."""
 
     cues: pa.Array
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def _cues_of(words: pa.Array) -> pa.Array:
@@ -95,7 +100,7 @@ def train_toxicity(
     """Learn from documents with the label 1 or 0; rows with any other label, or null, are ignored.
 
     Null texts are empty and teach nothing. Copies of a text with one label enter the fit once.
-    Without both labels no cue is found, and documents then differ only by their length.
+    Without both labels no cue is found, and all texts then score alike.
 
     Training takes three passes. The rows are stored first, so a join behind them runs only once.
     """
@@ -108,6 +113,8 @@ def _train(rows: DataFrame, training: ToxicityTraining) -> ToxicityModel:
     toxic, documents, size = rows.selectExpr(
         "count_if(label = 1)", "count(*)", "coalesce(sum(octet_length(text)), 0)"
     ).first()
+    fraction = min(training.sample_documents / max(documents, 1), training.sample_bytes / max(size, 1))
+    rows = rows.withColumn("is_drawn", F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < fraction * (1 << 52))
     cues, evidence = _choose_cues(rows, toxic, documents - toxic, training)
     shared = share(rows.sparkSession, cues)
 
@@ -116,23 +123,21 @@ def _train(rows: DataFrame, training: ToxicityTraining) -> ToxicityModel:
         holders, found = _find_cues(sentences, shared.value)
         offsets = np.searchsorted(holders, bounds)
         lists = [holders - bounds[owners_of(offsets)], found]
-        return [np.diff(bounds), *(pa.LargeListArray.from_arrays(offsets, part) for part in lists)]
+        return [pa.LargeListArray.from_arrays(offsets, part) for part in lists]
 
-    fraction = min(training.sample_documents / max(documents, 1), training.sample_bytes / max(size, 1))
-    drawn = rows.withColumn("content", F.xxhash64("text"))
-    drawn = drawn.where(F.pmod("content", F.lit(1 << 52)) < fraction * (1 << 52))
-    drawn = with_results(drawn, ["text"], bags, "n long, sentences array<int>, cues array<int>")
+    drawn = rows.where("is_drawn").withColumn("content", F.xxhash64("text"))
+    drawn = with_results(drawn, ["text"], bags, "sentences array<int>, cues array<int>")
     sample = drawn.drop("text").distinct().orderBy("content", "label").limit(training.sample_documents)
-    weights, bias = fit_noisy_or(sample.toArrow(), evidence >= training.sure_evidence, training)
-    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
+    weights, bias, leak = fit_noisy_or(sample.toArrow(), evidence >= training.sure_evidence, training)
+    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias, leak)
 
 
 def _choose_cues(
     rows: DataFrame, toxic: int, clean: int, training: ToxicityTraining
 ) -> tuple[pa.Array, np.ndarray]:
-    """The cues, and the evidence for each."""
+    """The cues, and the evidence for each. One that no drawn document holds could get no weight."""
 
-    def count_documents(texts: pa.Array, labels: pa.Array) -> Sequence:
+    def count_documents(texts: pa.Array, labels: pa.Array, is_drawn: pa.Array) -> Sequence:
         words, bounds = plain_words(texts)
         distinct, words = number_words(words)
         owners, words = distinct_pairs(owners_of(bounds), words)
@@ -140,7 +145,8 @@ def _choose_cues(
         places = places.reshape(len(STEM_LENGTHS) + 1, -1)[:, words]
         owners, places = distinct_pairs(np.tile(owners, len(places)), places.ravel())
         counts = np.bincount(2 * places + labels.to_numpy()[owners], minlength=2 * len(cues))
-        return [cues, counts[1::2], counts[::2]]
+        drawn = np.bincount(places, is_drawn.to_numpy(zero_copy_only=False)[owners], len(cues)) > 0
+        return [cues, counts[1::2], counts[::2], drawn]
 
     def surprise(seen: Column, documents: int) -> Column:
         expected = (F.col("toxic") + F.col("clean")) * documents / (toxic + clean)
@@ -148,55 +154,56 @@ def _choose_cues(
 
     if not toxic or not clean:
         return pa.array([], pa.string()), np.zeros(0)
-    counts = flat_map(rows, count_documents, "cue string, toxic long, clean long")
-    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = flat_map(rows, count_documents, "cue string, toxic long, clean long, drawn boolean")
+    totals = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bool_or("drawn").alias("drawn")
+    counts = counts.groupBy("cue").agg(*totals).where("drawn")
     evidence = surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean)
     lifted = counts.where(F.col("toxic") / toxic >= training.min_lift * F.col("clean") / clean)
     best = lifted.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "cue")
-    cues, evidences = best.limit(training.max_cues).select("cue", evidence).toArrow().columns
+    cues, evidences = best.select("cue", evidence).toArrow().columns
     return cues.combine_chunks(), evidences.to_numpy()
 
 
-def fit_noisy_or(bags: pa.Table, is_sure: np.ndarray, training: ToxicityTraining) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the labels by Adam, with sparse weights that are never negative.
+def fit_noisy_or(
+    bags: pa.Table, is_sure: np.ndarray, training: ToxicityTraining
+) -> tuple[np.ndarray, float, float]:
+    """The weights, bias and leak that make the labels likeliest, by Adam. Weights are sparse and not negative.
 
-    Sentences without a cue all have the same score, so they enter as a count per document. One
-    insult is enough to explain a label, so without dropout those that come with it would stay weak.
-    The bias, and cues that may have been chosen by chance, learn from whole documents, or they would
-    rise to explain what was hidden.
+    One insult is enough to explain a label, so without dropout those that come with it would stay
+    weak. Bias, leak and the cues that may have been chosen by chance learn from whole documents, or
+    they would rise to explain what was hidden.
     """
-    labels, sizes = bags["label"].to_numpy(), bags["n"].to_numpy()
+    labels = bags["label"].to_numpy()
     holders, cues = (pc.list_flatten(bags[name]).to_numpy() for name in ("sentences", "cues"))
     owners = owners_of(bounds_of(pc.list_value_length(bags["cues"]).to_numpy()))
     keys, holders = np.unique(owners << 32 | holders, return_inverse=True)
     owners = keys >> 32
-    plain = sizes - np.bincount(owners, minlength=len(sizes))
 
-    def pulls(logits: np.ndarray, bias: float) -> np.ndarray:
-        """The loss's slope in each sentence's logit, and last in that of all plain sentences."""
+    def pulls(logits: np.ndarray, leak: float) -> np.ndarray:
+        """The loss's slope in each sentence's logit, and last in that of the leak."""
         # A document is clean with probability exp(-hazard), and hazards add over its sentences.
-        each = np.logaddexp(0, bias + np.append(logits, 0))
-        hazards = np.bincount(owners, each[:-1], len(sizes)) + plain * each[-1]
+        each = np.logaddexp(0, np.append(logits, leak))
+        hazards = np.bincount(owners, each[:-1], len(labels)) + each[-1]
         slopes = np.where(labels == 1, -1 / np.expm1(np.minimum(hazards, 50)), 1)
-        return -np.expm1(-each) * np.append(slopes[owners], (slopes * plain).sum())
+        return -np.expm1(-each) * np.append(slopes[owners], slopes.sum())
 
-    start = -8.0
-    values = np.append(np.zeros(len(is_sure)), start)
+    priors = np.array([BIAS_PRIOR, LEAK_PRIOR])
+    values = np.append(np.zeros(len(is_sure)), priors)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     random, shares = np.random.default_rng(0), 1 - training.dropout * labels[owners]
     for step in range(1, training.steps + 1):
-        logits, bias = np.bincount(holders, values[cues], len(owners)), values[-1]
+        logits, (bias, leak) = np.bincount(holders, values[cues], len(owners)), values[-2:]
         shown = random.random(len(owners)) < shares
-        whole, thinned = pulls(logits, bias), shown / shares * pulls(shown * logits, bias)[:-1]
+        whole, thinned = pulls(bias + logits, leak), shown / shares * pulls(bias + shown * logits, leak)[:-1]
         own = np.where(is_sure[cues], thinned[holders], whole[holders])
         gradient = np.bincount(cues, own, len(values)) + training.sparsity
-        gradient[-1] = whole.sum() + (bias - start)
+        gradient[-2:] = [whole[:-1].sum(), whole[-1]] + (values[-2:] - priors)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scaled = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values -= 0.3 * (1 - step / (training.steps + 1)) * scaled
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+        values[:-2] = np.maximum(values[:-2], 0)
+    return values[:-2], float(values[-2]), float(1 / (1 + np.exp(-values[-1])))
 
 
 def with_toxicity(
@@ -206,21 +213,24 @@ def with_toxicity(
 
     ``offending`` lists start, end (code points, end exclusive) and score of the sentences that
     reach the threshold. A document that reaches it only by several weaker sentences lists its
-    strongest, the first among equals. A null or empty text scores 0. Rows are scored one by one.
+    strongest, the first among equals. A null or empty text scores 0, and one of any length is read whole.
+    Rows are scored one by one, so repeated rows stay repeated and an empty table stays empty.
     Other columns stay, unless one of these three replaces them.
     """
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> Sequence:
-        cues, weights, bias = shared.value.cues, shared.value.weights, shared.value.bias
+        known = shared.value
         sentences, bounds = split_sentences(texts)
-        holders, found = _find_cues(sentences, cues)
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[found], len(sentences)))
+        holders, found = _find_cues(sentences, known.cues)
+        logits = np.bincount(holders, known.weights[found], len(sentences))
+        hazards = np.logaddexp(0, known.bias + logits) * (logits > 0)
         owners, chances = owners_of(bounds), -np.expm1(-hazards)
-        scores = 1 - np.exp(-np.bincount(owners, hazards, len(texts)))
+        totals = np.bincount(owners, hazards, len(texts))
+        scores = 1 - np.exp(-totals) * (1 - known.leak * (np.diff(bounds) > 0))
 
         offends = chances >= threshold
-        for row in np.flatnonzero((scores >= threshold) & (np.diff(bounds) > 0)):
+        for row in np.flatnonzero((scores >= threshold) & (totals > 0)):
             offends[bounds[row] + chances[bounds[row] : bounds[row + 1]].argmax()] = True
         at = np.flatnonzero(offends)
         chars = bounds_of(pc.utf8_length(sentences).to_numpy())

@@ -11,17 +11,20 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import SLICE_BYTES, arrow_schema, record_batch, row_by_row, whole_text, with_results
 from tillwatch.llm.chat_template import parse_turns, render_turn, unescape
-from tillwatch.llm.tables import share
+from tillwatch.llm.tables import look_up, share, store
 from tillwatch.llm.tokenizer import TextEncoder
-from tillwatch.operators.groups import Groups, find_crowded, over_groups
+from tillwatch.operators.groups import Groups, find_crowded, over_groups, route
 
 ROWS_AT_ONCE = 256
 
+TURN_ORDER = ("turn", "role", "text")
+
 WINDOW_FIELDS = (
     "first_turn long, repeated_turns int, new_turns int, n_tokens long, over_budget boolean, "
     "text string, loss_spans array<struct<start: long, end: long>>"
@@ -32,8 +35,8 @@ WINDOW_FIELDS = (
 class WindowBudget:
     """The size of a window, and of the history that it may repeat beside the system turn.
 
-    A window also ends at every multiple of ``section_turns``, so that the sections of a long
-    conversation can be cut by different tasks.
+    A conversation of more than ``section_turns`` is formatted by several tasks, in sections of about
+    that size. They begin where windows do, so this setting never changes the result.
     """
 
     max_tokens: int = 2048
@@ -53,16 +56,15 @@ def chat_windows(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
     the system turn gets a window of its own, marked ``over_budget``.
 
     Null texts and roles are empty. Turns go by number, null last, and then by role and text;
-    repeated rows are repeated turns. Null ids form one conversation. Other columns are ignored.
+    repeated rows are repeated turns. Null ids form one conversation. An empty table gives no windows.
+    Other columns are ignored.
     """
-    if budget.history_turns > budget.section_turns:
-        raise ValueError("the history can't be longer than a section")
     encoder = share(turns.sparkSession, TextEncoder(budget.tokenizer_path))
     fields = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, {WINDOW_FIELDS}"
     schema = arrow_schema(fields)
 
     def cut(sections: Sequence[dict]) -> Iterator[tuple]:
-        own = [(row["conv_id"], *_with_system_turn(row, budget)) for row in sections]
+        own = [(row["conv_id"], *_with_system_turn(row)) for row in sections]
         _measure([turn for _, turns, _ in own for turn in turns], encoder.value)
         for conv_id, turns, start in own:
             yield from ((conv_id, *window) for window in _cut_section(turns, start, budget))
@@ -71,7 +73,7 @@ def chat_windows(turns: DataFrame, budget: WindowBudget = WindowBudget()) -> Dat
         groups = map(cut, _row_groups(batches))
         return _batches(itertools.chain.from_iterable(groups), schema)
 
-    return _sections(turns, budget).mapInArrow(cut_all, fields)
+    return _sections(turns, budget, encoder).mapInArrow(cut_all, fields)
 
 
 def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
@@ -89,34 +91,83 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield record_batch(list(zip(*some, strict=True)), schema)
 
 
-def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Each section's turns, after the last ones of the section before.
+def _sections(turns: DataFrame, budget: WindowBudget, encoder: Broadcast) -> DataFrame:
+    """Each section's turns from place ``first`` on, after the last ones of the section before.
 
     A section's first own turn carries the latest ``system`` turn before it.
     """
-    size, history = budget.section_turns, budget.history_turns
 
     def number(rows: DataFrame, groups: Groups) -> DataFrame:
-        rows = groups.running_sum(rows, "count", "1L")
+        rows = groups.running_sum(rows, "count", "1L").withColumn("place", F.col("count") - 1)
         return groups.previous(rows, "system", "IF(role = 'system', text, NULL)")
 
+    def whole(rows: DataFrame) -> DataFrame:
+        return over_groups(rows, ["conv_id"], TURN_ORDER, number, None).withColumn("first", F.lit(0).cast("long"))
+
+    def divided(rows: DataFrame) -> DataFrame:
+        rows = over_groups(rows, ["conv_id"], TURN_ORDER, number, find_crowded(rows, ["conv_id"]))
+        block = F.struct("conv_id", F.expr(f"place DIV {budget.section_turns} AS number"))
+        rows = rows.withColumn("block", block)
+        dealt = look_up(rows, store(_section_ranges(rows, budget, encoder), "chat-sections"), "block")
+        return dealt.where(f"place >= first - {budget.history_turns} AND place < end").drop("block", "end")
+
     texts = [whole_text(name).alias(name) for name in ("role", "text")]
     turns = turns.select("conv_id", "turn", *texts)
-    crowded = find_crowded(turns, ["conv_id"])
-    numbered = over_groups(turns, ["conv_id"], ["turn", "role", "text"], number, crowded)
-    dealt = numbered.withColumn("place", F.col("count") - 1).selectExpr(
-        "conv_id",
-        f"explode(sequence(place DIV {size}, (place + {history}) DIV {size})) AS section",
-        f"struct(place, role, text, IF(place % {size} = 0, system, NULL) AS system) AS turn",
-    )
-    return dealt.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    dealt = route(turns, find_crowded(turns, ["conv_id"], budget.section_turns), whole, divided)
+    turn = F.expr("struct(place, role, text, IF(place = first, system, NULL) AS system)")
+    return dealt.groupBy("conv_id", "first").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
 
+def _section_ranges(turns: DataFrame, budget: WindowBudget, encoder: Broadcast) -> DataFrame:
+    """The places ``first`` to ``end`` of each section, once for every ``block`` that it needs turns of.
 
-def _with_system_turn(section: dict, budget: WindowBudget) -> tuple[list[dict], int]:
+    A window starts where the one before it ends, so a conversation's windows are found in order. For
+    that only its token counts are brought together, a block to a row, and are read in constant memory.
+    """
+    fields = f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, first long, end long"
+    schema = arrow_schema(fields)
+
+    def count_tokens(texts: pa.Array, roles: pa.Array) -> Sequence:
+        some = pa.table({"text": texts, "role": roles}).to_pylist()
+        _measure(some, encoder.value)
+        return [[turn["tokens"] for turn in some]]
+
+    def find_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = itertools.groupby(itertools.chain.from_iterable(_row_groups(batches)), itemgetter("conv_id"))
+        found = ((conv_id, *places) for conv_id, own in conversations for places in _between_windows(own, budget))
+        return _batches(found, schema)
+
+    counts = F.sort_array(F.collect_list(F.expr("struct(place, tokens, IF(role = 'system', role, '') AS role)")))
+    measured = with_results(turns, ["text", "role"], count_tokens, "tokens long")
+    blocks = measured.groupBy("block").agg(counts.alias("turns")).select("block.*", "turns")
+    in_order = blocks.repartition("conv_id").sortWithinPartitions("conv_id", "number")
+    size, history = budget.section_turns, budget.history_turns
+    needed = f"explode(sequence(greatest(first - {history}, 0) DIV {size}, (end - 1) DIV {size})) AS number"
+    ranges = in_order.mapInArrow(find_ranges, fields).selectExpr("*", needed)
+    return ranges.select(F.struct("conv_id", "number").alias("block"), "first", "end")
+
+
+def _between_windows(blocks: Iterable[dict], budget: WindowBudget) -> Iterator[tuple[int, int]]:
+    """Cut a conversation at the start of the last window of each of its blocks."""
+    turns, start, first = [], 0, 0
+    for block in blocks:
+        turns += block["turns"]
+        tokens, roles = ([turn[name] for turn in turns] for name in ("tokens", "role"))
+        *_, (_, last_window) = choose_spans(tokens, roles, start, budget)
+        if (place := turns[last_window.start]["place"]) > first:
+            yield first, place
+            first = place
+        forgotten = max(last_window.start - budget.history_turns, 0)
+        in_force = [turn for turn in turns[:forgotten] if turn["role"] == "system"][-1:]
+        turns, start = in_force + turns[forgotten:], len(in_force) + last_window.start - forgotten
+    yield first, turns[-1]["place"] + 1
+
+
+def _with_system_turn(section: dict) -> tuple[list[dict], int]:
     """A section's turns after the system turn that it carries, and where its own turns start."""
     turns = section["turns"]
-    start = section["section"] * budget.section_turns - turns[0]["place"]
-    carried = turns[start]["system"] if start < len(turns) else None
+    start = section["first"] - turns[0]["place"]
+    carried = turns[start]["system"]
     if carried is None or any(turn["role"] == "system" for turn in turns[:start]):
         return turns, start
     return [{"role": "system", "text": carried}, *turns], start + 1

@@ -42,6 +42,20 @@ PAGES = {
     ),
     "only furniture": (f"<nav>{MENU}</nav><footer>{FIRST}</footer>", ""),
     "plain text": ("just words", "just words"),
+    "a state among the names": (f"<article class='post comments-open'><p>{FIRST}</p></article>", FIRST),
+    "a wrapper named for both columns": (
+        f"<div class='content-sidebar-wrap'><div class=post><p>{FIRST}</p></div><div class=sidebar>{MENU}</div></div>",
+        FIRST,
+    ),
+    "a form around the page": (f"<form><nav>{MENU}</nav><div class=content><p>{FIRST}</p></div></form>", FIRST),
+    "sections named for their subjects": (
+        f"<article><section id='related-work'><h2>Work</h2><p>{FIRST}</p></section><p title='a hidden gem'>Gem</p>"
+        f"<div class='share-buttons'>Tell your friends</div><p hidden>No</p><p style='display: none'>No</p>"
+        f"<section id='market-share'><p>{SECOND}</p></section><div class='related-posts'>{MENU}</div>"
+        f"<div class='promo-carousel'>{MENU}</div><ol class='acme-comments'><li><p>{CHATTER}</p></ol></article>",
+        f"Work\n{FIRST}\nGem\n{SECOND}",
+    ),
+    "a very long attribute": (f"<article><p data-x=\"{'x' * 9000}> leaked\">{FIRST}</p></article>", FIRST),
 }
 
 
@@ -62,7 +76,7 @@ def test_hand_written_pages(name):
     assert extract(markup, default_weights()) == expected
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a b='", "<!--", "<script>", "</i>", "<", "<p><b>", "&#99999"])
+@pytest.mark.parametrize("piece", ["<div>", "<a b='", "<!--", "<script>", "</i>", "<", "<p><b>", "&#99999", "<a b=\"'"])
 def test_broken_markup_takes_linear_time(piece):
     assert extract(f"<article><p>{FIRST}</p></article>{piece * 30_000}", default_weights()) == FIRST
 

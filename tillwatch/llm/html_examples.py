@@ -10,9 +10,13 @@ ELEMENTS = {
     "menu": "nav", "masthead": "header", "sidebar": "aside", "footer": "footer", "post": "article",
     "content": "main", "subscribe": "form",
 }
-STYLES = ("elements", "names", "furniture names", "bare")
+STYLES = ("elements", "names", "area names", "furniture names", "bare")
 WORDLESS = ["<p></p>", "<figure><img></figure>", "<img>", '<a id="top"></a>', "<hr>", "<br>"]
 
+# Wrappers that merely look like furniture, and a name that also has a word of its own.
+WRAPPERS = ['<form><input>{}</form>', '<div class="content-ad-row">{}</div>', '<div class="sidebar-left">{}</div>']
+VAGUE_NAME = '<div class="{}-w">{}</div>'
+
 
 class _PageMaker:
     def __init__(self, chance: random.Random) -> None:
@@ -25,12 +29,14 @@ class _PageMaker:
 
     def part(self, name: str, inner: str, hinted: bool = False) -> str:
         style = self._style
-        if style == "furniture names" and name in ("post", "content"):
+        if (style, name) in {("furniture names", "post"), ("furniture names", "content"), ("area names", "post")}:
             style = "bare"
         if not hinted and (style == "bare" or name != "post" and self._chance.random() < 0.15):
             return f"<div>{inner}</div>"
         if style == "elements" and name in ELEMENTS:
             return f"<{ELEMENTS[name]}>{inner}</{ELEMENTS[name]}>"
+        if self._chance.random() < 0.1:
+            return VAGUE_NAME.format(f"{name} share" if name in ("post", "content") else name, inner)
         return f'<div class="{name}">{inner}</div>'
 
     def links(self) -> str:
@@ -69,7 +75,11 @@ class _PageMaker:
             texts = [self.words(1, chance.choice([1, 6, 30, 60])) for _ in range(chance.randint(1, 3))]
             blocks.append(" ".join(texts))
             inline = ["{}"] * 6 + ["<b>{}</b>", "<em>{}</em>", '<a href="#">{}</a>']
-            markup += form.format(" ".join(chance.choice(inline).format(text) for text in texts))
+            block = form.format(" ".join(chance.choice(inline).format(text) for text in texts))
+            if form == paragraph and len(blocks[-1].split()) > 12 and chance.random() < 0.15:
+                blocks.insert(-1, self.words(1, 4))
+                block = VAGUE_NAME.format("social", f"<h2>{blocks[-2]}</h2>{block}")
+            markup += block
         return self.part("post", markup), "\n".join(blocks)
 
     def some(self, **parts: str) -> str:
@@ -90,7 +100,10 @@ class _PageMaker:
             footer=self._chance.choice(["", self.links()]) + self.words(3, 20),
         )
         middle = self.part("content", article + self.some(related=self.links(), comments=self.comments()))
-        return f"<html><body>{above}{middle}{below}</body></html>", text
+        is_named = self._style in ("elements", "names")
+        wrapper = self._chance.choice(WRAPPERS[: 3 if is_named else 2]) if self._chance.random() < 0.2 else "{}"
+        body = self._chance.choice([wrapper.format(above + middle + below), above + wrapper.format(middle) + below])
+        return f"<html><body>{body}</body></html>", text
 
 
 def made_up_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:

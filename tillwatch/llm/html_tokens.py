@@ -2,6 +2,8 @@
 
 Each token has one feature: its class within its zone. The zone is what the enclosing markup says of
 the place: the article, the main area, page furniture, furniture set into the article, or nothing.
+Within an element that hints at furniture, a token has a second feature, by which that hint is judged:
+its class under the hint and under any mark of content in between.
 """
 
 from __future__ import annotations
@@ -9,16 +11,19 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 import numpy as np
 
+from tillwatch.llm.html_hints import APART, ARTICLE_MARK, BULK_MARK, HINTS, MARKS, UNMARKED, suggestion
+
 PLAIN, MAIN, ARTICLE, BESIDE_ARTICLE, FURNITURE, INSET = ZONES = range(6)
 
 # The classes of tags, and after them the classes of the words within each of these tags.
 INLINE, LINK, PARAGRAPH, HEADING, ITEM, CONTAINER = TAG_CLASSES = range(6)
 N_CLASSES = 2 * len(TAG_CLASSES)
-N_FEATURES = len(ZONES) * N_CLASSES
+N_FEATURES = (len(ZONES) + len(HINTS) * len(MARKS)) * N_CLASSES
 
 # HTML elements by class. All others are inline, and only inline elements and links end no block.
 _ELEMENTS = {
@@ -31,65 +36,52 @@ _ELEMENTS = {
 }
 _CLASS_OF = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_FURNITURE_ELEMENTS = frozenset("nav aside footer menu dialog button select label svg".split())
-
-# Words of class, id and role values that name furniture, the article and the main area.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
-_MAIN_WORDS = frozenset("content main".split())
 
 _MARKUP = re.compile(
     r"""<(?:
         (script|style|title|textarea|noscript|template|iframe)(?![^\s/>])(?:[^>]*+(?<=/)>|.*?(?:</\1\s*>|\Z))
-      | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]{0,8192}+"|=\s*+'[^']{0,8192}+'|[^>=]++|=)*+)>?
+      | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
-_HIDDEN = re.compile(r"\shidden(?:[\s=/]|$)|display:\s*none")
-# Names such as has-sidebar or tag-social describe a page, not the element.
-_DESCRIPTION = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*")
 _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*(?<=[0-9]{9})")
 
 
 class Page(NamedTuple):
-    """Per token: its feature, its number of words (1 for a tag) and its text (None for a tag)."""
+    """Per token: its feature, its number of words (1 for a tag) and its text (None for a tag).
+
+    ``suspects`` numbers the innermost element around it with a hint, from 1, and ``evidence`` is its
+    feature there. Both are 0 outside such elements.
+    """
 
     features: np.ndarray
     sizes: np.ndarray
     texts: list[str | None]
+    suspects: np.ndarray
+    evidence: np.ndarray
+
+
+class _Place(NamedTuple):
+    """What the open elements say of the tokens within them."""
 
+    zone: int = PLAIN
+    suspect: int = 0
+    hint: int | None = None
+    mark: int = UNMARKED
 
-def _zone_within(name: str, attributes: str, outer: int, firm: bool) -> tuple[int, bool]:
-    """An element's zone, and whether that is furniture so surely that no article can be inside."""
-    words = set()
-    if attributes:
-        attributes = attributes.lower()
-        names = _DESCRIPTION.sub("", " ".join(_NAMING.findall(attributes)))
-        words = set(re.findall("[a-z]+", names))
-        firm = firm or bool(words & {"comment", "comments", "related"} or _HIDDEN.search(attributes))
-    furniture = INSET if outer in (ARTICLE, INSET) else FURNITURE
-    if name in ("html", "body"):
-        return outer, False
-    if firm or name in _FURNITURE_ELEMENTS:
-        return furniture, True
-    if name == "article":
-        return ARTICLE, False
-    if name == "main":
-        return (ARTICLE if outer == ARTICLE else MAIN), False
-    is_page_header = (name == "header" or "header" in words) and outer not in (ARTICLE, MAIN)
-    if name == "form" or words & _FURNITURE_WORDS or is_page_header and not words & _ARTICLE_WORDS:
-        return furniture, False
-    if outer in (PLAIN, MAIN) and words & _ARTICLE_WORDS:
-        return ARTICLE, False
-    return (MAIN if outer == PLAIN and words & _MAIN_WORDS else outer), False
+    def within(self, element: str, attributes: str, number: int, is_cleared: bool) -> _Place:
+        hint, mark = suggestion(element, attributes, self.zone in (ARTICLE, MAIN))
+        if hint is not None and not is_cleared:
+            return _Place(INSET if self.zone in (ARTICLE, INSET) else FURNITURE, number, hint, mark)
+        if element in ("article", "main") or mark and (is_cleared or self.zone in (PLAIN, MAIN)):
+            return _Place(ARTICLE if mark == ARTICLE_MARK or self.zone == ARTICLE else MAIN)
+        return self._replace(mark=mark) if mark > self.mark else self
+
+    def token(self, kind: int, size: int, text: str | None) -> tuple:
+        row = len(ZONES) + self.hint * len(MARKS) + self.mark if self.suspect else 0
+        return self.zone * N_CLASSES + kind, size, self.suspect, row and row * N_CLASSES + kind, text
 
 
 def _decode(text: str) -> str:
@@ -98,16 +90,18 @@ def _decode(text: str) -> str:
     return html.unescape(_LONG_REFERENCE.sub(lambda match: f"&#{match[1] or 0}", text))
 
 
-def read_page(markup: str) -> Page:
-    """Scripts, styles and comments give no token. An end tag also closes what is open inside it."""
-    tokens: list[tuple[int, int, str | None]] = []
-    stack = [("", PLAIN, False, CONTAINER)]
+def read_page(markup: str, cleared: Container[int] = ()) -> Page:
+    """Scripts, styles and comments give no token. An end tag also closes what is open inside it.
+
+    The hints of the suspects that are ``cleared`` are ignored.
+    """
+    tokens, stack = [], [("", _Place(), CONTAINER)]
     is_open: Counter[str] = Counter()
     parts = _MARKUP.split(markup)
     for at in range(0, len(parts), 5):
-        _, zone, firm, around = stack[-1]
+        _, place, around = stack[-1]
         if text := _decode(parts[at]):
-            tokens.append((zone * N_CLASSES + len(TAG_CLASSES) + around, len(text.split()), text))
+            tokens.append(place.token(len(TAG_CLASSES) + around, len(text.split()), text))
         if at + 3 >= len(parts) or parts[at + 3] is None:
             continue
         closes, name, attributes = parts[at + 2], parts[at + 3].lower(), parts[at + 4]
@@ -116,19 +110,28 @@ def read_page(markup: str) -> Page:
         if is_open[name] and (closes or name in ("p", "a") or kind == ITEM and stack[-1][0] == name):
             closed = None
             while closed != name:
-                closed, zone, *_ = stack.pop()
+                closed, place, _ = stack.pop()
                 is_open[closed] -= 1
         if not closes and name not in _VOID and not attributes.endswith(("/", "/ ")):
-            _, zone, firm, around = stack[-1]
-            if not firm and (attributes or kind in (INLINE, CONTAINER)):
-                zone, firm = _zone_within(name, attributes, zone, firm)
-            stack.append((name, zone, firm, around if kind == INLINE or around == LINK else kind))
+            _, place, around = stack[-1]
+            may_tell = (attributes or kind in (INLINE, CONTAINER)) and name not in ("html", "body")
+            if may_tell and place.hint != APART:
+                place = place.within(name, attributes, at + 1, at + 1 in cleared)
+            stack.append((name, place, around if kind == INLINE or around == LINK else kind))
             is_open[name] += 1
-        tokens.append((zone * N_CLASSES + kind, 1, None))
+        tokens.append(place.token(kind, 1, None))
+
+    *numbers, texts = zip(*tokens, strict=True) if tokens else [()] * 5
+    features, sizes, suspects, evidence = np.array(numbers, np.int64)
+    evidence = _mark_bulk(evidence, sizes * (features % N_CLASSES >= len(TAG_CLASSES)), suspects)
+    return Page(_mark_surroundings(features, sizes), sizes, list(texts), suspects, evidence)
+
 
-    features, sizes, texts = zip(*tokens, strict=True) if tokens else ((), (), ())
-    features, sizes = np.array(features, np.int64), np.array(sizes, np.int64)
-    return Page(_mark_surroundings(features, sizes), sizes, list(texts))
+def _mark_bulk(evidence: np.ndarray, words: np.ndarray, suspects: np.ndarray) -> np.ndarray:
+    """Mark the suspect that has more words than any other, and than the page has outside them."""
+    largest = np.bincount(suspects, words, 1).argmax()
+    is_unmarked = (evidence // N_CLASSES - len(ZONES)) % len(MARKS) == UNMARKED
+    return evidence + BULK_MARK * N_CLASSES * ((suspects > 0) & (suspects == largest) & is_unmarked)
 
 
 def _mark_surroundings(features: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -1,13 +1,15 @@
 """The main text of web pages, as the maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Every word scores above zero and every tag below, by weights learned from labelled pages. The best
-contiguous run of tokens is the content. Furniture that the markup sets into it is then left out.
+contiguous run of tokens is the content. An element that hints at furniture is first scored by itself,
+with weights learned for that hint. If it scores above zero it is read like any other; if not, it is
+left out even where it lies within the run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,19 +17,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import row_by_row, whole_text, with_results
 from tillwatch.llm.html_examples import made_up_pages
-from tillwatch.llm.html_tokens import (
-    FURNITURE,
-    N_CLASSES,
-    N_FEATURES,
-    TAG_CLASSES,
-    Page,
-    read_page,
-    text_of,
-)
+from tillwatch.llm.html_tokens import N_CLASSES, N_FEATURES, TAG_CLASSES, ZONES, Page, read_page, text_of
 from tillwatch.llm.tables import sample_by_content
 
 SIGNS = np.where(np.arange(N_FEATURES) % N_CLASSES < len(TAG_CLASSES), -1.0, 1.0)
-LEAST_WEIGHT = 1e-4
+LEAST_WEIGHT = 1e-9
 
 
 def best_run(scores: np.ndarray) -> tuple[int, int]:
@@ -37,32 +31,66 @@ def best_run(scores: np.ndarray) -> tuple[int, int]:
     return end - int(sums[end::-1].argmin()), end
 
 
-def _labelled_run(page: Page, main_text: str) -> tuple[int, int]:
-    """The run of tokens that agrees best with a known main text."""
+def _agreement(page: Page, main_text: str) -> np.ndarray:
+    """Each token's number of words, which is negative unless a known main text holds them."""
     wanted = " ".join(main_text.split())
     agrees = [text is not None and " ".join(text.split()) in wanted for text in page.texts]
-    counts = (SIGNS[page.features] > 0) & (page.features // N_CLASSES < FURNITURE)
-    return best_run(np.where(agrees, 1, -1) * page.sizes * counts)
+    return np.where(agrees, 1, -1) * page.sizes * (SIGNS[page.features] > 0)
+
+
+def _read_twice(markup: str, score: Callable[[Page], np.ndarray]) -> tuple[Page, Page]:
+    """The page as it is marked up, and without the hints of the suspects whose tokens ``score`` above 0."""
+    page = read_page(markup)
+    cleared = np.flatnonzero(np.bincount(page.suspects, score(page))[1:] > 0) + 1
+    return page, read_page(markup, set(cleared.tolist())) if len(cleared) else page
+
+
+def _run_slope(weights: np.ndarray, page: Page, start: int, end: int) -> np.ndarray:
+    """A run from word to word is as likely as the exponential of its score."""
+    after = np.cumsum(scores := weights[page.features] * page.sizes)
+    is_word = (SIGNS[page.features] > 0) & (page.sizes > 0)
+    as_start = np.logaddexp.accumulate(np.where(is_word, scores - after, -np.inf))
+    ends = np.where(is_word, after, -np.inf)
+    as_end = np.logaddexp.accumulate(ends[::-1])[::-1]
+    missing = -np.exp(as_start + as_end - np.logaddexp.reduce(as_start + ends))
+    missing[start:end] += 1
+    return np.bincount(page.features, missing * page.sizes, N_FEATURES)
+
+
+def _suspect_slope(weights: np.ndarray, page: Page, is_content: np.ndarray) -> np.ndarray:
+    """A suspect's score for ten tokens is the log odds that it is content, so all sizes teach alike."""
+    shares = 10 * page.sizes / np.maximum(np.bincount(page.suspects, page.sizes), 1)[page.suspects]
+    chances = (1 + np.tanh(np.bincount(page.suspects, weights[page.evidence] * shares) / 2)) / 2
+    missing = (is_content - chances)[page.suspects] * (page.suspects > 0)
+    return np.bincount(page.evidence, missing * shares, N_FEATURES)
+
+
+def _lessons(markup: str, main_text: str) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+    """For each thing that a labelled page teaches, the slope of its log likelihood in the weights."""
+
+    def worth(page: Page) -> np.ndarray:
+        # Clutter in a cleared suspect still has to get past the scan, while content in another is lost.
+        words = _agreement(page, main_text)
+        return np.where(words > 0, 4 * words, words)
+
+    as_marked, page = _read_twice(markup, worth)
+    is_content = np.bincount(as_marked.suspects, worth(as_marked)) > 0
+    yield partial(_suspect_slope, page=as_marked, is_content=is_content)
+    start, end = best_run(_agreement(page, main_text) * (page.suspects == 0))
+    if start < end:
+        yield partial(_run_slope, page=page, start=start, end=end)
 
 
 def fit_weights(labelled: Iterable[tuple[str, str]], epochs: int = 8) -> np.ndarray:
-    """Weights under which the labelled run of each (markup, main text) is the likeliest.
+    """Weights under which the content of each (markup, main text) is the likeliest.
 
-    A run from word to word is as likely as the exponential of its score. The likelihood is raised
-    by Adagrad, and each weight is held to its sign.
+    The likelihood is raised by Adagrad, and each weight is held to its sign.
     """
-    pages = [(read_page(markup), main_text) for markup, main_text in labelled]
-    runs = [(page, *_labelled_run(page, main_text)) for page, main_text in pages]
     weights, squares = 0.1 * SIGNS, np.ones(N_FEATURES)
-    for page, start, end in [run for run in runs if run[1] < run[2]] * epochs:
-        after = np.cumsum(scores := weights[page.features] * page.sizes)
-        is_word = (SIGNS[page.features] > 0) & (page.sizes > 0)
-        as_start = np.logaddexp.accumulate(np.where(is_word, scores - after, -np.inf))
-        ends = np.where(is_word, after, -np.inf)
-        as_end = np.logaddexp.accumulate(ends[::-1])[::-1]
-        missing = -np.exp(as_start + as_end - np.logaddexp.reduce(as_start + ends))
-        missing[start:end] += 1
-        slope = np.bincount(page.features, missing * page.sizes, N_FEATURES)
+    # A hint is believed until some page shows it to be wrong.
+    weights[len(ZONES) * N_CLASSES :] = np.minimum(weights[len(ZONES) * N_CLASSES :], LEAST_WEIGHT)
+    for lesson in [lesson for page in labelled for lesson in _lessons(*page)] * epochs:
+        slope = lesson(weights)
         squares += slope**2
         weights = SIGNS * np.maximum(SIGNS * (weights + 0.5 * slope / np.sqrt(squares)), LEAST_WEIGHT)
     return weights
@@ -85,7 +113,7 @@ def default_weights() -> np.ndarray:
 
 
 def extract(markup: str, weights: np.ndarray) -> str:
-    page = read_page(markup)
+    _, page = _read_twice(markup, lambda as_marked: weights[as_marked.evidence] * as_marked.sizes)
     return text_of(page, *best_run(weights[page.features] * page.sizes))
 
 
@@ -94,8 +122,9 @@ def with_main_text(pages: DataFrame, html: str = "html", weights: np.ndarray | N
 
     Character references are decoded, white space within a block becomes one space, and blocks,
     which ``<br>`` also ends, are joined by line feeds. A null page, or one without content, gives
-    the empty text. Of two equally good regions the first wins. Repeated rows stay repeated. Other
-    columns stay, unless one of these two replaces them.
+    the empty text, and one of any length is read whole. Of two equally good regions the first wins.
+    Repeated rows stay repeated, and an empty table stays empty. Other columns stay, unless one of
+    these two replaces them.
     """
     weights = default_weights() if weights is None else weights
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame
 from tillwatch.llm import pii
-from tillwatch.llm.bilstm_crf import Tagger
+from tillwatch.llm.bilstm_crf import Tagger, character_codes
 from tillwatch.llm.pii_examples import made_up_examples
 from tillwatch.llm.pii_patterns import pattern_spans
 
@@ -139,3 +139,28 @@ def test_a_plain_word_with_stray_secret_tags_is_dropped_by_its_margin():
     tags = np.repeat([0, 1 + pii.KINDS.index("secret"), 0], [15, 2, len(text) - 17])
     assert pii.reconcile(text, tags, []) == [(14, 21, "secret")]
     assert pii.reconcile(text, tags, [], pii.default_tagger()) == []
+
+
+def test_harmless_numbers_stay():
+    texts = [
+        "buffer sizes of 1024 2048 4096 8192 were tried",
+        "a population of 1,402,112,000 or 331449281 people",
+        "pi is 3.14159265358979 or so",
+        "ISBN 978-0-306-40615-7 is out of print",
+        "logged at 2021-03-14T12:30:45Z by the server",
+    ]
+    assert learned_spans(pii.default_tagger(), texts) == [[]] * len(texts)
+
+
+def test_a_span_may_be_very_short_or_very_long():
+    text = f"dial 5550123 with K{'x' * 300}"
+    tags = np.zeros(len(text), np.uint8)
+    tags[5:12], tags[[18, 200]] = (1 + pii.KINDS.index(kind) for kind in ("phone", "secret"))
+    assert pii.reconcile(text, tags, []) == [(5, 12, "phone"), (18, len(text), "secret")]
+
+
+def test_windows_give_nearly_the_tags_of_decoding_whole_texts():
+    tagger, texts = pii.default_tagger(), [text for text, _ in made_up_examples(60, seed=2)]
+    whole = np.concatenate([tagger.decode(character_codes(f" {text} ")[:, None])[1:-1, 0] for text in texts])
+    windowed = np.concatenate(list(pii.tag_texts(tagger, texts)))
+    assert (whole != windowed).sum() < 0.02 * np.count_nonzero(whole)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import bounds_of, owners_of, run_bounds
 from tillwatch.llm.batches import whole_text, with_results
-from tillwatch.llm.bilstm_crf import OUTSIDE, Tagger, character_codes, fit
+from tillwatch.llm.bilstm_crf import N_CODES, OUTSIDE, Tagger, character_codes, fit
 from tillwatch.llm.pii_examples import made_up_examples
 from tillwatch.llm.pii_patterns import Span, pattern_spans
 from tillwatch.llm.tables import sample_by_content, share
@@ -30,18 +29,16 @@ CORE_CHARS = 224
 MARGIN_CHARS = 16
 WINDOWS_AT_ONCE = 1024
 
-MIN_SPAN_CHARS = 8
-_NOT_JUST_WORDS = re.compile(r"[0-9@\[]|^[A-Z]{20}$")
-_GLUED = re.compile(r"[A-Za-z0-9]{0,64}")
+_IS_LETTER_OR_DIGIT = np.array([code < 128 and chr(code).isalnum() for code in range(N_CODES)])
 
 
 @dataclass(frozen=True)
 class TaggerTraining:
     """The tagger's size and training. At most ``sample_rows`` labelled rows are collected."""
 
-    inputs: int = 7
-    hidden: int = 10
-    steps: int = 500
+    inputs: int = 9
+    hidden: int = 14
+    steps: int = 1000
     sample_rows: int = 20_000
     sample_bytes: int = 20_000_000
     seed: int = 0
@@ -92,7 +89,7 @@ def train_tagger(labelled: DataFrame, training: TaggerTraining = TaggerTraining(
 @cache
 def default_tagger() -> Tagger:
     """A tagger for corpora without labelled spans, trained on made-up ones in a few seconds."""
-    return fit_tagger(made_up_examples(4000))
+    return fit_tagger(made_up_examples(6000))
 
 
 def tag_texts(tagger: Tagger, texts: Sequence[str]) -> Iterator[np.ndarray]:
@@ -135,17 +132,18 @@ def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span], tagger: Tagg
 
     Tagged stretches are widened to whole runs of letters and digits, and are joined across windows.
     Each takes the kind of most of its characters. Of a stretch that lies mostly within certain
-    spans, only the rest counts. One of a formal kind is dropped if it is very short or plain words,
-    except a secret, which can be either: it stays unless the ``tagger``'s margin is against it.
+    spans, only the rest counts. Whatever its kind and length, a span stays unless the ``tagger``'s
+    margin for the whole of it is against it.
     """
     if not tags.any():
         return []
     stretches: list[list[int]] = []
     bounds = run_bounds(tags != OUTSIDE).tolist()
-    for start, end in zip(bounds, bounds[1:], strict=False):
+    glued = _IS_LETTER_OR_DIGIT[character_codes(text)]
+    edges = np.flatnonzero(np.concatenate([[True], ~(glued[:-1] & glued[1:]), [True]]))
+    for start, end in itertools.pairwise(bounds):
         if tags[start] != OUTSIDE:
-            start -= max(_GLUED.match(text[max(start - 63, 0) : start + 1][::-1]).end() - 1, 0)
-            end = max(end, _GLUED.match(text, end - 1).end())
+            start, end = edges[[edges.searchsorted(start, "right") - 1, edges.searchsorted(end)]].tolist()
             if stretches and start <= stretches[-1][1]:
                 start = stretches.pop()[0]
             stretches.append([start, end])
@@ -159,13 +157,8 @@ def reconcile(text: str, tags: np.ndarray, certain: Sequence[Span], tagger: Tagg
         start = text.index(value, start)
         end = start + len(value)
         votes = np.bincount(tags[start:end], minlength=len(KINDS) + 1)[1:]
-        kind = KINDS[votes.argmax()]
-        has_form = len(value) >= MIN_SPAN_CHARS and _NOT_JUST_WORDS.search(value)
-        span = start, end, kind
-        stays = has_form or kind in WORD_KINDS
-        if kind == "secret" and not stays:
-            stays = tagger is None or span_margin(tagger, text, span) > 0
-        if votes.any() and stays:
+        span = start, end, KINDS[votes.argmax()]
+        if votes.any() and (tagger is None or span_margin(tagger, text, span) > 0):
             added.append(span)
     return added
 
@@ -197,8 +190,9 @@ def with_personal_data(docs: DataFrame, text: str = "text", tagger: Tagger | Non
     for a pattern's match. Spans go by start and then in the order of ``KINDS``. The tagger reads
     every character and only ever adds spans. Nothing is shuffled.
 
-    A null text is empty and has no spans. Rows are handled one by one, so repeated rows stay
-    repeated. Other columns stay, unless one of these two replaces them.
+    A null text is empty and has no spans, and texts and spans may have any length. Rows are handled
+    one by one, so repeated rows stay repeated and an empty table stays empty. Other columns stay,
+    unless one of these two replaces them.
     """
     shared = share(docs.sparkSession, tagger or default_tagger())
 

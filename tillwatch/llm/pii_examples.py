@@ -29,10 +29,10 @@ FORMS = {
         "{w}_{w}{d2}@{w}-{w}.{l2}", "{w}[at]{w}.{l2-3}", "{w}.{w}[at]{w}[dot]{l3}",
     ],
     "ip": ["{n1}{d0-2}.{d1-3}.{d1-3}.{d1-3}"],
-    "card": ["{n1}{d15}", "{n1}{d12-18}", "{d4} {d4} {d4} {d4}", "{d4}-{d4}-{d4}-{d4}"],
+    "card": ["{n1}{d15}", "{n1}{d14-15}", "{d4}-{d4}-{d4}-{d4}", "card: «{d4} {d4} {d4} {d4}»"],
     "phone": [
         "+{n1} ({d3}) {d3}-{d4}", "({d3}) {d3}-{d4}", "{d3}-{d3}-{d4}", "+{n2} {d2-3} {d3-4} {d4}",
-        "+{n1}{d9-11}", "+{n1}-{d3}-{d3}-{d4}",
+        "+{n1}{d9-11}", "+{n1}-{d3}-{d3}-{d4}", "tel: «{d3}-{d4}»",
     ],
     "ssn": ["{d3}-{d2}-{d4}"],
     "secret": [
@@ -51,6 +51,15 @@ HARMLESS = [
     "{r3-30}", "{r30-200}",
 ]
 
+# Long numbers that identify nobody either: lists, amounts, decimals, books, times and versions.
+HARMLESS_NUMBERS = [
+    "{d3-4} {d4} {d4} {d4}", "{d1-4} {d1-4} {d1-5}", "{d2-4}, {d2-4}, {d3-4}", "{n1}{d4-10}", "#{d5-9}",
+    "{n1}{d0-2},{d3},{d3}", "{n1},{d3},{d3},{d3}", "{n1}{d0-2} {d3} {d3}", "{n1} {d3} {d3} {d3}",
+    "{d1-3}.{d4-9}", "{d1}.{d10-17}", "-{d1-3}.{d4-7}", "{d1}.{d2-5}e-{d1-2}", "{d1}.{d1-2}.{d1-5}",
+    "978-{d1}-{d2}-{d6}-{d1}", "978-{d1}-{d3}-{d5}-{d1}", "979-{d1}-{d4}-{d4}-{d1}", "{d1}-{d3}-{d5}-{d1}",
+    "20{d2}-0{n1}-{d2}T{d2}:{d2}:{d2}Z", "19{d2}-1{d1}-{d2} {d2}:{d2}:{d2}", "{d2}.{d2}.20{d2}", "{d3}-{d3}",
+]
+
 _PLACEHOLDER = re.compile(r"\{(\w)(\d*)-?(\d*)\}")
 _VOWELS, _CONSONANTS = "aaeeeiiou", "bccddffghhjkllmnnpqrrssttvwxyz"
 
@@ -87,6 +96,8 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
                 word = _fill(chance.choice(FORMS[kind]), chance)
             elif draw < 0.2:
                 word = _fill(chance.choice(HARMLESS), chance)
+            elif draw < 0.26:
+                word = _fill(chance.choice(HARMLESS_NUMBERS), chance)
             else:
                 word = _word(chance, accents)
                 word = chance.choices([word, word.capitalize(), word.upper()], [30, 8, 1])[0]

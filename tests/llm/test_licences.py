@@ -56,3 +56,27 @@ def test_the_report_merges_rows_of_one_id_and_prefers_the_first_of_equal_notices
     report = licence_report(classify_paragraphs(frame(spark, "doc_id long, text string", *rows), model))
     names = ["doc_id", "families", "paragraph", "n_paragraphs", "n_notices"]
     assert_rows(report.select(*names), [(1, "mit", 1, 3, 2), (None, "isc,proprietary", 0, 2, 2)])
+
+
+def test_mentions_and_denials_are_no_licence_and_a_choice_gives_both(spark, model):
+    long_text = (
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n"
+        "You may combine it with a work licensed under the GNU Affero General Public License.\n\n"
+        "You should have received a copy of the GNU General Public License\nalong with this program.\n\n"
+        "For a library, the GNU Lesser General Public License may be more useful."
+    )
+    reserved = (
+        "Copyright (c) Example University.\nAll rights reserved.\n\nRedistribution and use in source and binary forms, "
+        "with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    )
+    cases = {
+        long_text: "agpl,gpl",
+        reserved: "bsd",
+        "This file is not licensed under the MIT License.": "",
+        "Yesterday we talked about the Mozilla Public License.": "",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache,mit",
+        "SPDX-License-Identifier: ISC": "isc",
+    }
+    rows = by_id(licence_report(classify_paragraphs(documents(spark, list(cases)), model)))
+    assert [row["families"] for row in rows] == list(cases.values())
+    assert rows[0]["licence"] == "gpl"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
@@ -18,16 +19,21 @@ NAMES = {
     "cc-by-sa": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License"],
     "epl": ["the Eclipse Public License", "EPL-2.0"],
     "gpl": ["the GNU General Public License", "the GNU GPL", "GPL-2.0", "GPL-3.0"],
-    "isc": ["the ISC License"],
-    "lgpl": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
-    "mit": ["the MIT License"],
+    "isc": ["the ISC License", "ISC"],
+    "lgpl": ["the GNU Lesser General Public License", "the GNU Library General Public License", "the LGPL", "LGPL-2.1"],
+    "mit": ["the MIT License", "MIT"],
     "mpl": ["the Mozilla Public License", "MPL-2.0"],
     "public-domain": ["CC0 1.0", "the Unlicense"],
 }
 
 # Characteristic sentences of each family's standard text or file header.
 NOTICES = {
+    "agpl": [
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "specifically designed to ensure cooperation with the community in the case of network server software",
+    ],
     "apache": [
+        "Apache License Version 2.0, January 2004",
         "Unless required by applicable law or agreed to in writing, software distributed under the "
         'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
     ],
@@ -35,17 +41,27 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ],
+    "epl": ["THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"],
+    "gpl": [
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "You should have received a copy of the GNU General Public License along with this program",
+    ],
     "isc": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ],
+    "lgpl": [
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3",
+        "You should have received a copy of the GNU Lesser General Public License along with this library",
+    ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
-        "Licensed under MIT",
-        "License: MIT",
     ],
+    "mpl": ["If a copy of the MPL was not distributed with this file, You can obtain one at"],
     "proprietary": [
         "All rights reserved",
         "Proprietary and confidential",
@@ -55,6 +71,7 @@ NOTICES = {
     "public-domain": [
         "This is free and unencumbered software released into the public domain",
         "This work is dedicated to the public domain",
+        "CC0 1.0 Universal",
     ],
 }
 
@@ -72,8 +89,26 @@ FRAMES = [
     "Copyright (c) 2020 The Authors. All rights reserved. Licensed under {}.",
     "SPDX-License-Identifier: {}",
     "License: {}",
+    "The library is offered under {}.",
+    "These files are covered by version 2 of {}.",
+]
+
+# Sentences that name a licence without putting anything under it.
+MENTIONS = [
+    "This work is not licensed under {}.",
+    "It was never released under {}.",
+    "The data is no longer available under {}.",
+    "Critics compared {} with earlier ones.",
+    "If you prefer, use {} instead.",
 ]
 
+# The words that lead up to a licence's name in a notice, unless they are negated.
+GRANTS = (
+    r"(?<!(?:not|never|n't|no longer)\s{1,3}(?:be\s|been\s)?)\b(?:"
+    r"(?:licen[sc]ed|released|distributed|available|offered|published|provided|it)[\s#*/]+under"
+    r"|subject\s+to|(?:governed|covered)\s+by|licen[sc]e(?:-identifier)?:)"
+)
+
 # Licences of no known family, and sentences that use the words of notices without being one.
 OTHER_NAMES = [
     "the Artistic License 2.0", "the Open Font License", "a commercial license", "the same terms",
@@ -95,9 +130,16 @@ LOOKALIKES = [
 ]
 
 
-def templates() -> dict[str, list[str]]:
-    """Each family's wordings, one of which a paragraph must hold for a prediction to stand."""
-    return {family: NAMES.get(family, []) + NOTICES.get(family, []) for family in sorted(NAMES | NOTICES)}
+class Templates(NamedTuple):
+    """A prediction stands if the paragraph holds a notice, or puts something under one of the names."""
+
+    names: list
+    notices: list
+
+
+def templates() -> dict[str, Templates]:
+    """The wordings of each family."""
+    return {family: Templates(NAMES.get(family, []), NOTICES.get(family, [])) for family in sorted(NAMES | NOTICES)}
 
 
 def labelled_paragraphs(
@@ -106,19 +148,22 @@ def labelled_paragraphs(
     """Examples as (wording, surrounding prose, family), some with words missing."""
     chance = random.Random(seed)
 
-    def example(names: list[str], sentences: list[str], family: str) -> tuple[str, str, str]:
-        wording = chance.choice(names + sentences)
+    def example(names: list[str], sentences: list[str], family: str, frames: list[str]) -> tuple[str, str, str]:
+        wording, loss = chance.choice(names + sentences), 0.05 * (family != UNKNOWN)
         if wording in names:
-            words = [word for word in chance.choice(FRAMES).split() if "{" in word or chance.random() > 0.05]
+            words = [word for word in chance.choice(frames).split() if "{" in word or chance.random() > loss]
             wording = " ".join(words).format(wording)
         elif len(words := wording.split()) > 8:
             words = words[: chance.randint(8, 2 * len(words))]
             wording = " ".join(word for word in words if chance.random() > 0.1)
+            wording = "All rights reserved. " * (family != UNKNOWN and chance.random() < 0.3) + wording
         return wording, chance.choice(prose) if prose and chance.random() < 0.4 else "", family
 
     for family in templates():
         for _ in range(per_family):
-            yield example(NAMES.get(family, []), NOTICES.get(family, []), family)
+            yield example(NAMES.get(family, []), NOTICES.get(family, []), family, FRAMES)
     for _ in range(3 * per_family):
-        yield example(OTHER_NAMES, LOOKALIKES, UNKNOWN)
+        yield example(OTHER_NAMES, LOOKALIKES, UNKNOWN, FRAMES)
+    for _ in range(per_family):
+        yield example(chance.choice(list(NAMES.values())), [], UNKNOWN, MENTIONS)
     yield from (("", paragraph, UNKNOWN) for paragraph in [*prose, *[""] * per_family])

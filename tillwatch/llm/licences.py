@@ -2,8 +2,8 @@
 
 A multinomial logistic regression over words and word pairs names a family or ``unknown``. Its
 probabilities are calibrated on held-out examples. A prediction stands only if the paragraph also
-holds most of one of the family's templates. The model is a literal in the plan, so the scan is one
-narrow stage without Python.
+holds most of one of the family's notices, or grants rights under one of its names. The model is a
+literal in the plan, so the scan is one narrow stage without Python.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import column, whole_text
-from tillwatch.llm.licence_templates import UNKNOWN, labelled_paragraphs, templates
+from tillwatch.llm.licence_templates import GRANTS, UNKNOWN, Templates, labelled_paragraphs, templates
 from tillwatch.llm.tables import Scratch, sample_by_content
 
 # A line feed ends a paragraph after a sentence or before a blank line; otherwise it wraps a line.
-PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
+# A reservation of rights heads the notice that follows it, which may well give them away.
+PARAGRAPH_BREAK = r"\n(?<!(?i:rights reserved)\.?\s{1,4})(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
+
+# What something is put under: the rest of the sentence after a grant.
+_GRANTED = rf"(?is){GRANTS}(.*?)(?:[.;](?:\s|\z)|\z)"
 
 # Paragraphs with these words might be notices, so they aren't used as examples of plain prose.
 _LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permission|proprietary|public domain|redistribut"
@@ -29,10 +33,9 @@ _LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permission|proprietary|public do
 
 @dataclass(frozen=True)
 class LicenceTraining:
-    """``sample_rows`` bounds the labelled examples, and ``max_grams`` the model."""
+    """``sample_rows`` bounds the labelled examples. Every n-gram of their wordings is a feature."""
 
     sample_rows: int = 20_000
-    max_grams: int = 5_000
     penalty: float = 2e-4
     iterations: int = 40
 
@@ -44,7 +47,7 @@ class LicenceModel:
     families: list[str]
     intercepts: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    templates: dict[str, Templates]
     temperature: float = 1.0
 
 
@@ -74,19 +77,24 @@ def _paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(column(doc_id).alias("id"), parts)
 
 
-def example_paragraphs(docs: DataFrame, text: str = "text", sample_rows: int = 1000) -> DataFrame:
-    """Labelled examples: the known wordings, set into a bounded sample of the corpus's prose."""
+def example_paragraphs(
+    docs: DataFrame, text: str = "text", sample_rows: int = 1000, sample_chars: int = 1000
+) -> DataFrame:
+    """Labelled examples: the known wordings, set into a bounded sample of the corpus's prose.
+
+    The sample has at most ``sample_rows`` paragraphs of up to ``sample_chars`` characters each.
+    """
     texts = docs.select(whole_text(text).alias("text"))
     some = texts.where(F.pmod(F.xxhash64("text"), F.lit(docs.count() // sample_rows + 1)) == 0)
     prose = _paragraphs(some, "text", "text").select("text")
-    prose = prose.where(F.length("text").between(1, 1000) & ~F.col("text").rlike(_LEGAL_WORDS))
+    prose = prose.where(F.length("text").between(1, sample_chars) & ~F.col("text").rlike(_LEGAL_WORDS))
     sample = [row.text for row in sample_by_content(prose, "text", 1.0, sample_rows).collect()]
     return _rows(docs.sparkSession, list(labelled_paragraphs(sample)), "wording", "prose", "family")
 
 
 def train_licence_model(
     examples: DataFrame,
-    wordings: dict[str, list[str]] | None = None,
+    wordings: dict[str, Templates] | None = None,
     training: LicenceTraining = LicenceTraining(),
 ) -> LicenceModel:
     """Fit on four fifths of ``examples`` (wording, prose, family), and calibrate on the rest.
@@ -96,11 +104,9 @@ def train_licence_model(
     """
     spark, wordings = examples.sparkSession, wordings or templates()
     families = [UNKNOWN, *wordings]
-    listed = [(family, wording) for family, own in wordings.items() for wording in own]
-    split = _rows(spark, listed, "family", "text").select("family", _distinct_grams("text"))
-    by_family: dict[str, list[list[str]]] = {family: [] for family in wordings}
-    for family, grams in split.collect():
-        by_family[family].append(grams)
+    listed = [(wording,) for own in wordings.values() for wording in own.names + own.notices]
+    split = dict(_rows(spark, listed, "text").select("text", _distinct_grams("text")).collect())
+    by_family = {family: Templates(*([split[text] for text in kind] for kind in own)) for family, own in wordings.items()}
 
     place = F.array_position(_constant(families, "array<string>"), F.col("family"))
     rows = examples.select(
@@ -118,7 +124,7 @@ def train_licence_model(
     )
     with Scratch(spark, "licence-examples") as scratch:
         rows = scratch.store(rows).coalesce(1)
-        counter = CountVectorizer(inputCol="own", outputCol="features", vocabSize=training.max_grams)
+        counter = CountVectorizer(inputCol="own", outputCol="features", vocabSize=2**31 - 1)
         counter = counter.fit(rows).setInputCol("grams")
         fitted = LogisticRegression(
             family="multinomial",
@@ -128,7 +134,7 @@ def train_licence_model(
             maxIter=training.iterations,
         ).fit(counter.transform(rows.where("NOT held_out")))
         weights = fitted.coefficientMatrix.toArray().T.round(3).tolist()
-        in_templates = {gram for own in by_family.values() for grams in own for gram in grams}
+        in_templates = {gram for grams in split.values() for gram in grams}
         by_gram = {g: w for g, w in zip(counter.vocabulary, weights, strict=True) if any(w)}
         by_gram |= dict.fromkeys(sorted(in_templates - by_gram.keys()), [0.0] * fitted.numClasses)
         intercepts = fitted.interceptVector.toArray().round(3).tolist()
@@ -176,48 +182,69 @@ def classify_paragraphs(
     """One row per paragraph of every whole text: the id, ``paragraph`` from 0, and the verdict.
 
     ``predicted`` is the likeliest family, the first among equals, with its ``probability``.
-    ``similarity`` is the largest share of one of its templates' n-grams that the paragraph holds.
-    ``family`` is the prediction if both reach their minimum, and otherwise ``unknown``.
+    ``similarity`` is the largest share of the n-grams of one of its notices that the paragraph holds,
+    or of one of its names that a grant holds. ``family`` is the prediction if both reach their
+    minimum, and otherwise ``unknown``. Each licence of a grant that lists several is judged by itself
+    too, and if it is confirmed gets one more row, whose ``option`` counts from 1.
 
-    A null or empty text is one unknown paragraph. Repeated rows stay repeated, ids may be null, and
-    other columns are ignored.
+    A null or empty text is one unknown paragraph, and one of any length is read whole. Repeated rows
+    stay repeated, ids may be null, an empty table gives no rows, and other columns are ignored.
     """
-    scored = _with_logits(_paragraphs(docs, doc_id, text), model)
+    granted = F.regexp_extract_all("text", F.lit(_GRANTED))
+    lists = F.filter(F.transform(granted, lambda names: F.split(names, r"(?i)\s(?:or|and)\s")), lambda n: F.size(n) > 1)
+    options = F.transform(F.flatten(lists), lambda name: F.concat(F.lit("Licensed under "), name))
+    units = F.posexplode(F.concat(F.array("text"), options)).alias("option", "text")
+    scored = _with_logits(_paragraphs(docs, doc_id, text).select("id", "paragraph", units), model)
     top = F.array_max("logits")
     odds = F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp((x - top) / model.temperature))
     predicted = F.get(_constant(model.families, "array<string>"), F.array_position("logits", top) - 1)
-    own = F.try_element_at(_constant(model.templates, "map<string, array<array<string>>>"), "predicted")
-    shares = F.transform(own, lambda grams: F.size(F.array_intersect(grams, "known")) / F.size(grams))
+    own = F.try_element_at(_constant(model.templates, "map<string, array<array<array<string>>>>"), "predicted")
+
+    def best_share(wordings: Column, held: Column) -> Column:
+        return F.array_max(F.transform(wordings, lambda grams: F.size(F.array_intersect(grams, held)) / F.size(grams)))
+
+    similarity = F.greatest(best_share(own[0], _distinct_grams("granted")), best_share(own[1], F.col("known")))
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
     return (
         scored.withColumns({"predicted": predicted, "probability": 1 / odds})
-        .withColumn("similarity", F.array_max(shares))
+        .withColumn("granted", F.when(F.col("predicted") != UNKNOWN, F.array_join(granted, " ")))
+        .withColumn("similarity", similarity)
         .withColumn("family", F.when(confirmed, F.col("predicted")).otherwise(UNKNOWN))
-        .select(F.col("id").alias(doc_id), "paragraph", "family", "predicted", "probability", "similarity")
+        .where(f"option = 0 OR family != '{UNKNOWN}'")
+        .select(F.col("id").alias(doc_id), "paragraph", "option", "family", "predicted", "probability", "similarity")
     )
 
 
 def licence_report(paragraphs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """One row per id, from ``classify_paragraphs``; rows that share an id, or null, are merged.
 
-    ``licence`` is the family of the most probable confirmed notice, the first among equals, or
-    ``unknown``, with that notice's paragraph and figures. ``families`` joins all confirmed families
-    with commas, and ``n_unconfirmed`` counts the predictions that didn't stand.
+    ``licence`` is the family with the most evidence, which is probability times similarity summed over
+    its confirmed notices; among equals the one that comes first; or ``unknown``. The paragraph and
+    figures are those of its most probable notice. ``families`` joins all confirmed families with
+    commas, and ``n_unconfirmed`` counts the paragraphs whose prediction didn't stand.
     """
-    stands = F.col("family") != UNKNOWN
+    stands, is_paragraph = F.col("family") != UNKNOWN, F.col("option") == 0
+    counts = {
+        "n_paragraphs": is_paragraph,
+        "n_notices": is_paragraph & stands,
+        "n_unconfirmed": is_paragraph & ~stands & (F.col("predicted") != UNKNOWN),
+    }
     notice = F.struct("family", "paragraph", "probability", "similarity")
-    merit = F.when(stands, F.struct("probability", -F.col("paragraph"), "family"))
-    summary = paragraphs.groupBy(column(doc_id)).agg(
-        F.max_by(notice, merit).alias("best"),
-        F.sort_array(F.collect_set(F.when(stands, F.col("family")))).alias("families"),
-        F.count("*").alias("n_paragraphs"),
-        F.count_if(stands).alias("n_notices"),
-        F.count_if(~stands & (F.col("predicted") != UNKNOWN)).alias("n_unconfirmed"),
+    by_family = paragraphs.groupBy(column(doc_id), "family").agg(
+        F.max_by(notice, F.struct("probability", -F.col("paragraph"), "similarity")).alias("notice"),
+        F.sum((F.col("probability") * F.col("similarity")).cast("decimal(18, 9)")).alias("evidence"),
+        *(F.count_if(test).alias(name) for name, test in counts.items()),
+    )
+    merit = F.when(stands, F.struct("evidence", -F.col("notice.paragraph"), "family"))
+    summary = by_family.groupBy(column(doc_id)).agg(
+        F.max_by("notice", merit).alias("best"),
+        F.sort_array(F.collect_list(F.when(stands, F.col("family")))).alias("families"),
+        *(F.sum(name).alias(name) for name in counts),
     )
     return summary.select(
         column(doc_id),
         F.coalesce("best.family", F.lit(UNKNOWN)).alias("licence"),
         F.array_join("families", ",").alias("families"),
         *(f"best.{name}" for name in ("paragraph", "probability", "similarity")),
-        *("n_paragraphs", "n_notices", "n_unconfirmed"),
+        *counts,
     )

@@ -12,8 +12,8 @@ import pytest
 from tests.llm.support import assert_matches_sql, with_clashes
 from tests.support import assert_rows, data_folder, frame, rows_of
 from tillwatch.llm import jobs, jobs_sql
-from tillwatch.llm.centroid_clustering import KMeans, cluster_vectors
-from tillwatch.llm.zone_maps import candidate_centroids, hilbert_keys
+from tillwatch.llm.centroid_clustering import KMeans, assign_vectors, cluster_vectors
+from tillwatch.llm.zone_maps import candidate_centroids, hilbert_keys, nearest_centroids
 
 COLUMNS = "vec_id long, embedding array<double>"
 
@@ -94,6 +94,28 @@ def test_edge_cases_equal_brute_force(spark, vectors):
     assert_like_brute_force(spark, list(enumerate(vectors)), KMeans(2, clusters=3))
 
 
+@pytest.mark.parametrize("size", [2**23, 2**24, 2**27])
+def test_a_difference_of_one_decides_on_both_sides_of_what_doubles_can_hold(size):
+    vector = size - np.arange(1, 65)[None]
+    centroids = np.repeat(vector, 3, axis=0)
+    centroids[0, :2] += 1
+    centroids[1:, 5] -= 1
+    assert [values.tolist() for values in nearest_centroids(vector, centroids, np.arange(3))] == [[1], [1]]
+
+
+def test_further_vectors_go_to_the_nearest_stored_centroid(spark):
+    vectors, method = np.random.default_rng(7).integers(-9, 9, (300, 3)), KMeans(3, clusters=5, scale=1, block_rows=8)
+    table = frame(spark, COLUMNS, *enumerate(vectors.astype(float).tolist()), (300, None))
+    found = cluster_vectors(table.where("vec_id < 100"), method=method)
+    further = assign_vectors(table, found.centroids, method=method)
+    centroids = np.array([row[1] for row in sorted(rows_of(found.centroids))])
+    distances = ((vectors[:, None] - centroids) ** 2).sum(axis=2)
+    assert_rows(further.assignments, zip(range(300), distances.argmin(axis=1), distances.min(axis=1), strict=True))
+    assert assign_vectors(table, found.centroids.limit(0), method=method).assignments.isEmpty()
+    with pytest.raises(ValueError, match="other settings"):
+        assign_vectors(table, found.centroids)
+
+
 def test_the_job_matches_its_statement(spark):
     folder = data_folder("sf0.1")
     assert_matches_sql(jobs.embedding_clusters(spark, folder), folder, jobs_sql.EMBEDDING_CLUSTERS)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, assert_matches_sql, lower_ascii, prose, with_clashes
-from tests.support import assert_rows, data_folder, frame, settings
+from tests.support import assert_rows, data_folder, frame, measured, settings
 from tillwatch.llm import jobs, jobs_sql, varints
 from tillwatch.llm.arrays import bounds_of
 from tillwatch.llm.length_strata import Bm25, Segment, invert
@@ -107,6 +107,14 @@ def test_nothing_is_found_without_a_score_above_zero(spark, docs, queries):
     assert search(index, frame(spark, "query_id long, text string", *queries)).isEmpty()
 
 
+def test_the_rows_of_a_few_terms_are_found_without_reading_most_of_the_index(spark):
+    rows = [(at, " ".join(f"t{at + 100 * step}" for step in range(3000))) for at in range(100)]
+    index = build_index(frame(spark, "doc_id long, text string", *rows).coalesce(1))
+    assert measured(index.where("term IN ('', 't1234')"))["Scan", "numOutputRows"] < index.count() / 4
+    found = search(index, frame(spark, "query_id long, text string", (1, "T1234 it's \\")))
+    assert_rows(found.select("rank", "doc_id"), [(1, 34)])
+
+
 def test_the_job_matches_its_statement(spark):
     folder = data_folder("sf0.01")
     assert_matches_sql(jobs.benchmark_search(spark, folder), folder, jobs_sql.BENCHMARK_SEARCH)

@@ -10,7 +10,7 @@ import pytest
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, assert_matches_sql, lower_ascii, prose, with_clashes
 from tests.support import assert_rows, data_folder, frame, rows_of, settings
 from tillwatch.llm import jobs, jobs_sql
-from tillwatch.llm.line_dedup import LineDedup, remove_repeated_lines
+from tillwatch.llm.line_dedup import LineDedup, list_repeated_lines, remove_repeated_lines
 from tillwatch.llm.repeat_filter import suspected_repeats
 
 COLUMNS = "doc_id long, text string"
@@ -99,6 +99,13 @@ def test_a_limit_that_the_filters_cannot_serve_is_refused():
         LineDedup(min_documents=1)
 
 
+def test_each_repeated_line_is_listed_once_as_it_first_occurs(spark):
+    rows = [(None, "menu\nbye"), (4, "own\n MENU\r\nmenu\nbye"), (9, "Menu"), *[(2, "copy\n\nme")] * 2, (3, None)]
+    listed = list_repeated_lines(with_clashes(frame(spark, COLUMNS, *rows), "found"), method=LineDedup(min_chars=3))
+    assert listed.columns == ["doc_id", "n_documents", "line_no", "line"]
+    assert_rows(listed, [(4, 3, 1, " MENU\r"), (4, 2, 3, "bye"), (2, 2, 0, "copy")])
+
+
 def test_the_job_matches_its_statement(spark):
     folder = data_folder("sf0.01")
     result = jobs.repeated_lines(spark, folder)

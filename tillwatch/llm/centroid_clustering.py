@@ -91,8 +91,32 @@ def cluster_vectors(
             if np.array_equal(moved, centroids):
                 break
             centroids = moved
-        assignments = store(_assignments(blocks, centroids), "assignments")
-    listed = literal_table(spark, enumerate(centroids.tolist()), "cluster int, centroid array<long>")
+        return _clustering(blocks, centroids)
+
+
+def assign_vectors(
+    rows: DataFrame, centroids: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", method: KMeans = KMeans()
+) -> Clustering:
+    """Put further vectors into the clusters that ``cluster_vectors`` found by the same ``method``.
+
+    The centroids stay, and their sizes and inertias are those of the new vectors. Odd rows are
+    treated as there. Without any centroid no vector gets a row.
+    """
+    spark = rows.sparkSession
+    use_small_batches(spark)
+    listed = centroids.orderBy("cluster").select("centroid").take(method.clusters + 1)
+    if len(listed) > method.clusters or any(len(row.centroid) != method.dimensions for row in listed):
+        raise ValueError("the centroids were found with other settings")
+    known = np.array([row.centroid for row in listed], np.int64).reshape(-1, method.dimensions)
+    with Scratch(spark, "clustering") as scratch:
+        points = scratch.store(_quantised(rows if listed else rows.limit(0), vec_id, vector, method))
+        sample = _first_by_hash(points, method.grid_sample, method)
+        return _clustering(_zone_blocks(points, sample, method), known)
+
+
+def _clustering(blocks: DataFrame, centroids: np.ndarray) -> Clustering:
+    assignments = store(_assignments(blocks, centroids), "assignments")
+    listed = literal_table(blocks.sparkSession, enumerate(centroids.tolist()), "cluster int, centroid array<long>")
     totals = assignments.groupBy("cluster").agg(
         F.count("*").alias("size"), F.expr("sum(CAST(distance AS decimal(38, 0))) AS inertia")
     )

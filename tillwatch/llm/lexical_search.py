@@ -2,7 +2,8 @@
 
 The index is a table with one row per segment and term. A segment is a few megabytes of adjacent
 documents, so building it shuffles nothing, and no term's postings gather in one place. A search
-reads the rows of its terms, finds each segment's best documents, and merges these short lists.
+reads the rows of its terms, finds each segment's best documents, and merges these short lists. A
+segment's rows are in term order, so a search for few terms skips most pages of the files.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ SEGMENT_BYTES = 8 * 1024 * 1024
 # Each segment also has a row under this impossible term, with its ids and its count of documents.
 DIRECTORY = ""
 
+# More terms than this would meet nearly every page, so they aren't handed to the scan.
+MAX_LISTED_TERMS = 200
+
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of ASCII letters, digits and non-ASCII characters, with only A to Z lowered."""
@@ -88,7 +92,12 @@ def search(
     asked = queries.select(whole_text(text).alias("text"), column(query_id).alias("query_id"))
     with Scratch(index.sparkSession, "search") as scratch:
         asked = scratch.store(asked.distinct().withColumn("query", F.monotonically_increasing_id()))
-        wanted = scratch.store(_wanted_terms(index, asked, block_terms, scratch))
+        terms = flat_map(asked.select("text", "query"), _query_terms, "query long, term string")
+        terms = scratch.store(terms.groupBy("query", "term").count())
+        listed = [row.term for row in terms.select("term").distinct().take(MAX_LISTED_TERMS + 1)]
+        if len(listed) <= MAX_LISTED_TERMS:
+            index = index.where(F.col("term").isin(DIRECTORY, *listed))
+        wanted = scratch.store(_wanted_terms(index, terms, block_terms, scratch))
         found = (
             look_up(index.drop("df"), wanted, "term")
             .groupBy("segment", "block")
@@ -118,16 +127,16 @@ def _index_segment(
     if not len(words):
         return []
     vocabulary, terms = number_words(words)
-    lengths = np.diff(bounds)
-    lists = invert(terms, bounds, scoring.normalisers(lengths, n_documents, n_terms))
+    in_order, lengths = pc.sort_indices(vocabulary).to_numpy(), np.diff(bounds)
+    lists = invert(np.argsort(in_order)[terms], bounds, scoring.normalisers(lengths, n_documents, n_terms))
     nothing = pa.nulls(1, pa.binary())
-    id_bounds = np.append(np.zeros(len(vocabulary) + 1, np.int32), np.int32(len(ids)))
+    id_bounds = np.append(np.int32(0), np.full(len(vocabulary) + 1, len(ids), np.int32))
     return [
         np.full(len(vocabulary) + 1, places[0].as_py()),
-        pa.concat_arrays([vocabulary, pa.array([DIRECTORY], vocabulary.type)]),
-        np.append(lists.sizes, np.count_nonzero(lengths)),
-        pa.concat_arrays([lists.runs, nothing]),
-        pa.concat_arrays([lists.documents, nothing]),
+        pa.concat_arrays([pa.array([DIRECTORY], vocabulary.type), vocabulary.take(in_order)]),
+        np.append(np.count_nonzero(lengths), lists.sizes),
+        pa.concat_arrays([nothing, lists.runs]),
+        pa.concat_arrays([nothing, lists.documents]),
         pa.ListArray.from_arrays(id_bounds, ids.take(by_id)),
     ]
 
@@ -137,10 +146,8 @@ def _query_terms(texts: pa.Array, queries: pa.Array) -> Sequence:
     return [queries.take(owners_of(bounds)), words]
 
 
-def _wanted_terms(index: DataFrame, asked: DataFrame, block_terms: int, scratch: Scratch) -> DataFrame:
+def _wanted_terms(index: DataFrame, terms: DataFrame, block_terms: int, scratch: Scratch) -> DataFrame:
     """Per ``block`` and ``term``: the ``queries`` that hold it, and its ``weights`` in them."""
-    terms = flat_map(asked.select("text", "query"), _query_terms, "query long, term string")
-    terms = scratch.store(terms.groupBy("query", "term").count())
     n_blocks = -(-terms.count() // block_terms)
     n_documents = index.where(F.col("term") == DIRECTORY).agg(F.sum("df")).first()[0] or 0
 
@@ -150,7 +157,7 @@ def _wanted_terms(index: DataFrame, asked: DataFrame, block_terms: int, scratch:
     askers = F.collect_list(F.struct("query", F.expr("rarity * count AS weight"))).alias("askers")
     lists = weighted.groupBy(F.pmod(F.xxhash64("query"), F.lit(n_blocks)).alias("block"), "term").agg(askers)
     lists = lists.selectExpr("block", "term", "askers.query AS queries", "askers.weight AS weights")
-    directories = asked.sparkSession.range(n_blocks).select("id", F.lit(DIRECTORY), F.array(), F.array())
+    directories = terms.sparkSession.range(n_blocks).select("id", F.lit(DIRECTORY), F.array(), F.array())
     return lists.union(directories)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import column, flat_map, row_by_row, use_small_batches, whole_text, with_results
 from tillwatch.llm.repeat_filter import BITS_PER_VALUE, suspected_repeats
 from tillwatch.llm.tables import Scratch, look_up, store
+from tillwatch.operators.rows import dedup_keep_first
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,25 @@ def remove_repeated_lines(
     return with_results(joined, inputs, row_by_row(_rewrite), "kept_text string, n_lines long, n_dropped long")
 
 
+def list_repeated_lines(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", method: LineDedup = LineDedup()
+) -> DataFrame:
+    """What ``remove_repeated_lines`` would take out, to be looked at before choosing its limits.
+
+    One row per repeated key: its ``n_documents``, and the id, ``line_no`` from 0 and ``line`` of its
+    first occurrence. Odd rows are treated as there.
+    """
+    with Scratch(docs.sparkSession, "line-dedup") as scratch:
+        firsts = _repeats(docs, doc_id, text, method, scratch)[1].groupBy("first.document")
+        firsts = scratch.store(firsts.agg(F.collect_list(F.struct("n_documents", "first.line")).alias("found")))
+        rows = docs.select(column(doc_id), whole_text(text), _document_key(doc_id, text)).toDF("id", "text", "document")
+        holders = dedup_keep_first(look_up(rows, firsts, "document"), ["document"], ["document"])
+        # A generator splits each text once, however many of its lines are listed.
+        split = holders.select("id", "found", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+        listed = F.expr("inline(transform(found, f -> (f.n_documents, f.line AS line_no, lines[f.line] AS line)))")
+        return store(split.select(F.col("id").alias(doc_id), listed), "repeated-lines")
+
+
 def _document_key(doc_id: str, text: str) -> Column:
     """Tells documents apart even where ids are null or shared, and is the same in every scan."""
     named = F.to_json(F.struct(column(doc_id).alias("id")))
@@ -82,22 +102,29 @@ def _distinct_lines(min_chars: int, texts: pa.Array, ids: pa.Array, documents: p
     return rows and [ids.take(rows), documents.take(rows), numbers, digests]
 
 
-def _losses(docs: DataFrame, doc_id: str, text: str, method: LineDedup) -> DataFrame:
-    """Per ``document`` that has any: the first line of each ``repeated`` key, and the ``firsts``.
+def _repeats(docs: DataFrame, doc_id: str, text: str, method: LineDedup, scratch: Scratch) -> list[DataFrame]:
+    """The suspected lines, and per confirmed ``digest`` its ``n_documents`` and its ``first`` occurrence.
 
-    The firsts are the lines that stay. Counts and choices are combined before the shuffle, so a line
-    that all documents share costs one row per task.
+    Counts and choices are combined before the shuffle, so a line that all documents share costs one
+    row per task.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.select(whole_text(text), column(doc_id).alias("id"), _document_key(doc_id, text))
     texts = texts.toDF("text", "id", "document")
     fields = f"id {texts.schema['id'].dataType.simpleString()}, document binary, line int, digest binary"
-    keeper = "min_by(document, (id IS NULL, id, document))" if method.keep_first else "binary(NULL)"
+    lines = scratch.store(flat_map(texts, partial(_distinct_lines, method.min_chars), fields))
+    suspects = scratch.store(suspected_repeats(lines, "digest", method.filter_bits))
+    first = F.expr("min_by(struct(document, line), (id IS NULL, id, document)) AS first")
+    counted = suspects.groupBy("digest").agg(F.count("*").alias("n_documents"), first)
+    return [suspects, counted.where(F.col("n_documents") >= method.min_documents)]
+
+
+def _losses(docs: DataFrame, doc_id: str, text: str, method: LineDedup) -> DataFrame:
+    """Per ``document`` that has any: the first line of each ``repeated`` key, and the ``firsts``, which stay."""
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        lines = scratch.store(flat_map(texts, partial(_distinct_lines, method.min_chars), fields))
-        suspects = scratch.store(suspected_repeats(lines, "digest", method.filter_bits))
-        counted = suspects.groupBy("digest").agg(F.count("*").alias("n"), F.expr(keeper).alias("keeper"))
-        confirmed = scratch.store(counted.where(F.col("n") >= method.min_documents).drop("n"))
+        suspects, confirmed = _repeats(docs, doc_id, text, method, scratch)
+        keeper = "first.document" if method.keep_first else "binary(NULL)"
+        confirmed = scratch.store(confirmed.selectExpr("digest", f"{keeper} AS keeper"))
         losses = look_up(suspects, confirmed, "digest").groupBy("document").agg(
             F.expr("collect_set(line) AS repeated"),
             F.expr("collect_set(IF(document = keeper, line, NULL)) AS firsts"),

@@ -44,9 +44,16 @@ def nearest_centroids(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest candidate, the first among equals, and its exact squared distance."""
     chosen = centroids[candidates]
-    relative = _squared(chosen) - 2 * (vectors @ chosen.T)
+    relative = _squared(chosen) - 2 * _products(vectors, chosen)
     return candidates[relative.argmin(axis=1)], relative.min(axis=1) + _squared(vectors)
 
 
+def _products(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """All dot products. Doubles are many times faster, and are exact while no sum can pass 2 ** 53."""
+    if int(abs(vectors).max()) * int(abs(centroids).max()) * vectors.shape[1] <= 2**53:
+        return (vectors.astype(float) @ centroids.astype(float).T).astype(np.int64)
+    return vectors @ centroids.T
+
+
 def _squared(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

@@ -16,6 +16,7 @@ from tests.support import assert_rows, assert_same, data_folder, frame
 from tillwatch.llm import elias_fano, varints
 from tillwatch.llm.jobs import trigram_scores
 from tillwatch.llm.language_model import Training, TrigramModel, train_and_score
+from tillwatch.llm.ngram_trie import Trie
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**20) | st.integers(0, 2**56), max_size=80)
 END = ""
@@ -122,3 +123,9 @@ def test_without_training_rows_every_score_is_zero(spark):
 def test_the_model_beats_the_unigram_on_held_out_documents(spark):
     held_out = trigram_scores(spark, data_folder("sf0.01")).where("held_out")
     assert held_out.agg(F.median(F.expr("(score - base_score) / n_tokens"))).first()[0] > 0.05
+
+
+@pytest.mark.parametrize("path", ["/user/me/model/0.arrow", "hdfs:/user/me/model/0.arrow"])
+def test_a_task_never_takes_an_incomplete_path_for_its_own_disk(path):
+    with pytest.raises(ValueError, match="file system"):
+        Trie(path)

@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.filesystem import FileSystem
 from tillwatch.llm.arrays import bounds_of, hash_rows, owners_of, run_bounds, run_sums, stable_order
 from tillwatch.llm.batches import (
     arrow_schema,
@@ -72,6 +73,7 @@ class TrigramModel:
         )
         strength, shards = settings.first()
         smoothing = Smoothing(WordCounts.of(vocabulary), strength)
+        folder = FileSystem(spark, folder).absolute(folder)
         return cls(folder, vocabulary, tries, smoothing, _sharding(shards, heavy))
 
     def score(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -97,10 +99,12 @@ def train_and_score(
 
     A null text is empty, and has one token, its end. A row for which ``is_training`` is null is
     held out. Repeated rows are each counted and scored, and ids may be null. Without training rows
-    every score is 0. Other columns are ignored.
+    every score is 0, and an empty table gives no rows. Texts of any length are scored whole. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "trigram-model")
+    folder = FileSystem(spark, folder).absolute(folder)
     with Scratch(spark, "tokens") as scratch:
         with Scratch(spark, "words") as early:
             chunks = chunk_texts(_texts(docs, doc_id, text, is_training), early)

@@ -30,8 +30,13 @@ class Nodes:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """A mounted folder is mapped into memory; a file in a remote store has to be fetched."""
-    if path.startswith("file:") or "://" not in path:
+    """A mounted folder is mapped into memory; a file in a remote store has to be fetched.
+
+    The path must be complete with its scheme, since a task doesn't know the cluster's default.
+    """
+    if not re.match(r"file:/|\w+://", path):
+        raise ValueError(f"{path} doesn't name its file system")
+    if path.startswith("file:"):
         return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", path)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 

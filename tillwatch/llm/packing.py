@@ -33,7 +33,8 @@ def cut_into_pieces(
 
     ``ids`` holds little-endian unsigned 32-bit numbers. A document longer than the capacity is cut
     into full pieces after a first one with the remainder. A null or empty text is one piece with
-    just the end id. Repeated rows give repeated pieces, ids may be null, other columns are ignored.
+    just the end id. Repeated rows give repeated pieces, ids may be null, an empty table gives no rows,
+    and other columns are ignored.
     """
     encoder = share(docs.sparkSession, TextEncoder(packing.tokenizer_path))
 

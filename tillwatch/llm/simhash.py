@@ -92,7 +92,7 @@ def near_duplicate_groups(
     A component holds all documents that are connected by steps of at most ``max_distance`` bits,
     and is named by its smallest id. Null and wordless texts have the fingerprint 0 and link like
     any other. Repeated rows stay repeated. A null id names only a component without other ids.
-    Other columns are ignored.
+    Texts of any length count whole, an empty table gives no rows, and other columns are ignored.
     """
     members = _members(docs, doc_id, text, method)
     return look_up(members, group_fingerprints(members, method), "fingerprint", "left").select(

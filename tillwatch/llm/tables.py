@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ HOT_KEY_SHARE = 0.001
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 ROW_BITS = 33
 
+_keeper: ContextVar[Scratch | None] = ContextVar("keeper", default=None)
+
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back. The shuffle files behind it are released."""
@@ -38,7 +42,8 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
-    return write_and_read(df, scratch_folder(df.sparkSession, label))
+    keeper = _keeper.get()
+    return keeper.store(df) if keeper else write_and_read(df, scratch_folder(df.sparkSession, label))
 
 
 class Scratch:
@@ -64,6 +69,20 @@ class Scratch:
         folder.getFileSystem(settings).delete(folder, True)
 
 
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the tables that operators have stored behind their results in it.
+
+    These results must therefore be written or collected within the block.
+    """
+    with Scratch(spark, "results") as scratch:
+        outer = _keeper.set(scratch)
+        try:
+            yield
+        finally:
+            _keeper.reset(outer)
+
+
 class _ByValue:
     """Unpickles as the wrapped object, together with the code of its classes."""
 

@@ -19,7 +19,7 @@ from tillwatch.llm.jobs import judge_quality, read_table
 from tillwatch.llm.packing import cut_into_pieces, pack_pieces
 from tillwatch.llm.pii import with_personal_data
 from tillwatch.llm.simhash import SimHash, drop_near_duplicates
-from tillwatch.llm.tables import write_and_read
+from tillwatch.llm.tables import releasing_tables, write_and_read
 from tillwatch.session import build_session, scratch_folder
 
 
@@ -42,12 +42,18 @@ def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id, null last, of each group of near copies.
+
+    Null and wordless texts form one group, one of repeated rows stays, and long texts count whole.
+    """
     return drop_near_duplicates(docs, method=SimHash(shingle_words=3, max_distance=2))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove the documents that hold an item of the folder's ``benchmark`` table."""
+    """Remove the documents that hold, anywhere, an item of the folder's ``benchmark`` table.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     items = split_items(read_table(spark, folder, "benchmark"))
     return drop_contaminated(docs, find_leaks(docs, items))
 
@@ -58,7 +64,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is one end token, a long one several pieces, and repeated rows are each packed.
+    """
     return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -83,7 +92,8 @@ def run(
     """Apply the stages to the ``documents`` of a folder, and return the last one's result.
 
     Each result is written as Parquet to a new subfolder of ``output``, by default in the shared
-    checkpoint folder, and is read back as the next stage's input.
+    checkpoint folder, and is read back as the next stage's input. A stage's intermediate tables are
+    removed once its result is written.
 
     ``resume_from`` is the output of a stopped run over the same tables. The work goes on after the
     last stage that is complete there, and nothing there is changed.
@@ -95,7 +105,8 @@ def run(
     else:
         docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[done:]:
-        docs = write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}")
+        with releasing_tables(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 

@@ -159,8 +159,8 @@ def _choose_cues(
     counts = counts.groupBy("cue").agg(*totals).where("drawn")
     evidence = surprise(F.col("toxic"), toxic) + surprise(F.col("clean"), clean)
     lifted = counts.where(F.col("toxic") / toxic >= training.min_lift * F.col("clean") / clean)
-    best = lifted.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "cue")
-    cues, evidences = best.select("cue", evidence).toArrow().columns
+    chosen = lifted.where(evidence >= training.min_evidence).select("cue", evidence)
+    cues, evidences = chosen.toArrow().sort_by("cue").columns
     return cues.combine_chunks(), evidences.to_numpy()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.fleet import BURN_RATE_DAYS, FleetSettings
 from tillwatch.models.callouts import Crews
-from tillwatch.plans import daily, feeds, fleet, history, issues, learning, scheduling, series
+from tillwatch.plans import daily, feeds, fleet, history, incremental, issues, learning, scheduling, series
 from tillwatch.session import build_session
 from tillwatch.sinks.history_store import HistoryStore
 from tillwatch.sources.inputs import FileInputs, Inputs, TableInputs
@@ -42,7 +42,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``tillwatch.plans`` that work on a source of inputs, by name."""
     return {
         name: function
-        for module in (daily, history, feeds, issues, series, fleet, scheduling, learning)
+        for module in (daily, incremental, history, feeds, issues, series, fleet, scheduling, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -62,7 +62,8 @@ def _container_value(text: str) -> tuple[str, float]:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    daily.DailyRun(_inputs(spark, args), args.run_time, args.output).run().show(truncate=False)
+    kind = incremental.IncrementalRun if args.incremental else daily.DailyRun
+    kind(_inputs(spark, args), args.run_time, args.output).run().show(truncate=False)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("daily", _daily, "merge one day's feeds and publish all reports")
     sub.add_argument("--run-time", required=True, **run_time)
+    sub.add_argument("--incremental", action="store_true", help="work from summaries; skip the all-time CSVs")
 
     sub = command("backfill", _backfill, "merge all waiting days of feeds into the history")
     sub.add_argument("--days-per-load", type=int, default=history.DAYS_PER_LOAD)

@@ -41,10 +41,16 @@ def service_outlook(series: LevelSeries, schedule: DataFrame, next_dates: DataFr
         recent = attach_burn_rates(changes.where(is_recent(anchor, reach)), groups, anchor, reach)
         return latest_snapshot(recent, anchor)
 
-    latest = attach_schedule(series.apply(latest_with_rates), schedule)
+    return with_thresholds(series.apply(latest_with_rates), schedule, next_dates, series.containers)
+
+
+def with_thresholds(
+    latest: DataFrame, schedule: DataFrame, next_dates: DataFrame, containers: Sequence[Container] = CONTAINERS
+) -> DataFrame:
+    """The outlook of levels that come with their ``daily_mean_level``."""
     days = days_to_service("next_service_date", "reading_date")
-    threshold = service_threshold(days, F.col("daily_mean_level"), series.containers)
-    return attach_next_service(latest, next_dates).select(
+    threshold = service_threshold(days, F.col("daily_mean_level"), containers)
+    return attach_next_service(attach_schedule(latest, schedule), next_dates).select(
         "station",
         *SERIES_KEY,
         "reading_date",

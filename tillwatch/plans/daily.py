@@ -87,10 +87,13 @@ class RunDay:
         """Left as a plan, so that a report joins only the texts and machines that it shows."""
         return open_issues(self.inputs, self.run_time)
 
+    @property
+    def next_dates(self) -> DataFrame:
+        return next_service_dates(self.inputs.table("service_calendar"), self.run_time)
+
     @cached_property
     def outlook(self) -> DataFrame:
-        next_dates = next_service_dates(self.inputs.table("service_calendar"), self.run_time)
-        return forecast.service_outlook(self.series, self.schedule, next_dates)
+        return forecast.service_outlook(self.series, self.schedule, self.next_dates)
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -155,40 +158,38 @@ class DailyRun(RunDay):
 
     def run(self) -> DataFrame:
         """Merge the day, publish the reports, and count the rows of each as they are written."""
-        spark, output = self.inputs.spark, self.output
+        spark = self.inputs.spark
         self._check_inputs()
         merge = partial(merge_days, self.inputs, self.store, [self.date])
         side_by_side(spark, [merge, lambda: self.issues])
+        return literal_table(spark, self._publish_all(), "output_name string, row_count long, dated_rows long")
 
-        def publish(name: str, report: Report, rows: Callable[[], DataFrame]) -> list[tuple]:
-            return [_publish_and_count(name, report, rows())]
-
-        def together(*steps: Callable[[], list[tuple]]) -> list[tuple]:
-            return [count for counts in side_by_side(spark, steps) for count in counts]
-
-        def daily_reports() -> list[tuple]:
-            each = [
-                (f"daily_report_{c.name}", output.daily_report(c), self.daily_report(c))
-                for c in DEVICE_CLASSES
-            ]
-            return side_by_side(spark, (partial(_publish_and_count, *report) for report in each))
+    def _publish_all(self) -> list[tuple]:
+        output = self.output
 
         def from_series() -> list[tuple]:
             with self.series.kept():
-                return together(
-                    partial(
-                        publish, "dashboard_extract", output.dashboard_extract, self.dashboard_extract
-                    ),
-                    partial(publish, "growth_report", output.growth_report, self.growth_report),
-                    daily_reports,
+                return self._together(
+                    partial(self._publish, "dashboard_extract", output.dashboard_extract, self.dashboard_extract),
+                    partial(self._publish, "growth_report", output.growth_report, self.growth_report),
+                    self._publish_daily_reports,
                 )
 
-        counts = together(
+        return self._together(
             from_series,
-            partial(publish, "history_export", output.history_export, self.history_export),
-            partial(publish, "monthly_report", output.monthly_report, self.monthly_report),
+            partial(self._publish, "history_export", output.history_export, self.history_export),
+            partial(self._publish, "monthly_report", output.monthly_report, self.monthly_report),
         )
-        return literal_table(spark, counts, "output_name string, row_count long, dated_rows long")
+
+    def _publish(self, name: str, report: Report, rows: Callable[[], DataFrame]) -> list[tuple]:
+        return [_publish_and_count(name, report, rows())]
+
+    def _publish_daily_reports(self) -> list[tuple]:
+        each = [(f"daily_report_{c.name}", self.output.daily_report(c), self.daily_report(c)) for c in DEVICE_CLASSES]
+        return side_by_side(self.inputs.spark, (partial(_publish_and_count, *report) for report in each))
+
+    def _together(self, *steps: Callable[[], list[tuple]]) -> list[tuple]:
+        return [count for counts in side_by_side(self.inputs.spark, steps) for count in counts]
 
     def _check_inputs(self) -> None:
         is_first_run = not self.store.loads()

@@ -24,7 +24,8 @@ ANY_FILE_NAME = {
 }
 
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-_DEPTH = "regexp_count(regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', ''), '/')"
+_SLASHES = "octet_length(_metadata.file_path) - octet_length(replace(_metadata.file_path, '/'))"
+_DEPTH = f"{_SLASHES} - IF(contains(_metadata.file_path, '://'), 2, 0)"
 
 
 @dataclass(frozen=True)

@@ -131,7 +131,8 @@ def plain_leaks(texts: list[str], items: list[tuple]) -> list[tuple]:
         }
         for doc_id, text in enumerate(texts):
             held, pairs = set(runs_of(text.split(), size)), runs_of(text.split(), 2)
-            covered = {at for start, run in enumerate(runs_of(item, size)) if run in held for at in spans[start]} - shared
+            covered = {at for start, run in enumerate(runs_of(item, size)) if run in held for at in spans[start]}
+            covered -= shared
             overlaps = [len(covered & set(part)) / len(part) if part else None for part in parts]
             found = [part for part, overlap in zip(parts, overlaps, strict=True) if not part or overlap >= 0.6]
             bits = sum(math.log2(in_corpus.total() / in_corpus[item[at]]) for at in covered)

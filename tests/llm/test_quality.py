@@ -100,7 +100,7 @@ def test_near_copies_survive_on_hosts_of_any_size_and_so_do_tables(spark):
     for size in (4, 100, 1000):
         texts = [f"{article}\n{prose((size, at), 3)}" for at in range(4)] + [prose(at, 25) for at in range(4, size)]
         rows += [(str(size), text) for text in texts]
-    tables = ("\n".join(f"row {at:02} | {1000 + 37 * at + seed} | {seed}.{at:02}" for at in range(20)) for seed in range(4))
+    tables = ("\n".join(f"row {at:02} | {1000 + 37 * at + n} | {n}.{at:02}" for at in range(20)) for n in range(4))
     rows += [("figures", table) for table in tables]
     result = remove_frequent_lines(frame(spark, "source string, text string", *rows))
     assert_rows(result.select("removed_lines", "depleted").distinct(), [(0, False)])

@@ -73,5 +73,6 @@ def test_length_alone_is_not_toxic_even_with_few_labels(spark):
     folder = data_folder("sf0.01")
     model = train_toxicity(labelled_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
     harmless = "We had a picnic by a lake. "
-    scores = [row["score"] for row in by_id(with_toxicity(documents(spark, [harmless, harmless * 5000, "\n" * 1000]), model))]
+    docs = documents(spark, [harmless, harmless * 5000, "\n" * 1000])
+    scores = [row["score"] for row in by_id(with_toxicity(docs, model))]
     assert len(set(scores)) == 1 and scores[0] < 0.1

@@ -25,7 +25,8 @@ _FURNITURE_WORDS = frozenset(
     subscribe toolbar widget widgets""".split()
 )
 _EVERYDAY_FURNITURE_WORDS = frozenset(
-    "banner consent cookie cookies menu navigation notice related replies share sharing social sponsor sponsored".split()
+    """banner consent cookie cookies menu navigation notice related replies share sharing social
+    sponsor sponsored""".split()
 )
 _LAYOUT_WORDS = frozenset(
     """area articles bar block body bottom box button buttons container form icons inline inner item

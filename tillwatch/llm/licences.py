@@ -106,7 +106,7 @@ def train_licence_model(
     families = [UNKNOWN, *wordings]
     listed = [(wording,) for own in wordings.values() for wording in own.names + own.notices]
     split = dict(_rows(spark, listed, "text").select("text", _distinct_grams("text")).collect())
-    by_family = {family: Templates(*([split[text] for text in kind] for kind in own)) for family, own in wordings.items()}
+    by_family = {name: Templates(*([split[text] for text in kind] for kind in own)) for name, own in wordings.items()}
 
     place = F.array_position(_constant(families, "array<string>"), F.col("family"))
     rows = examples.select(

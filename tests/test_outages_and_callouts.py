@@ -40,6 +40,7 @@ def test_the_station_that_runs_out_later_waits_for_its_stop(spark, tmp_path):
     def hopper(device: str, station: str | None, left: float, daily: float) -> list[dict]:
         return [reading(device, at, station, qtr=left - daily * (at + 1)) for at in (-2, -1)]
 
+    labels = ["Thur", "Fri"]
     inputs = write_inputs(
         tmp_path,
         level_history=[
@@ -48,8 +49,8 @@ def test_the_station_that_runs_out_later_waits_for_its_stop(spark, tmp_path):
             *hopper("fine", "Mole", 900, 1),
             *hopper("lost", None, 0, 9),
         ],
-        device_schedule=[{"device": "fast", "service_day": label} for label in ("Thur", "Fri")],
-        service_calendar=[{"calendar_date": "2/10/22", "weekly": "Thur"}, {"calendar_date": "2/11/22", "weekly": "Fri"}],
+        device_schedule=[{"device": "fast", "service_day": label} for label in labels],
+        service_calendar=[{"calendar_date": f"2/{at}/22", "weekly": label} for at, label in enumerate(labels, 10)],
     )
     plan = callout_plan(spark, inputs, crews=Crews(days=2, stops_per_day=1))
     assert_rows(plan, [("Quay", 3, day(0), 3), ("Pier", 12, day(1), 12), ("Mole", 0, None, 0)])

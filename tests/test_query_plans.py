@@ -110,3 +110,8 @@ def test_no_filter_repeats_the_loops_over_a_series(spark, odd_fleet, plan_of, jo
     _, details = plan_of(job(spark, odd_fleet))
     conditions = re.findall(r"^Condition : .*", details, re.MULTILINE)
     assert conditions and not any("lambdafunction" in condition for condition in conditions)
+
+
+def test_a_table_of_ones_own_is_cleaned_and_compared_in_one_shuffle(spark, odd_fleet, plan_of):
+    operators, _ = plan_of(series.own_table_differences(spark, odd_fleet))
+    assert operators.count("Exchange") == 1

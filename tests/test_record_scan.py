@@ -72,7 +72,7 @@ def test_a_fault_is_numbered_across_splits(spark, tmp_path, bad):
 
 
 def test_a_history_is_kept_once_and_only_its_edges_are_shuffled(spark, tmp_path, monkeypatch):
-    stations = ["A name so long that many splits end within it, on two\nlines" if at % 2 else "Quay" for at in range(6000)]
+    stations = ["Quay", "A name so long that many splits end within it, on two\nlines"] * 3000
     rows = (csv_line("NA", station, day(0), "a", at, *["NA"] * 11) for at, station in enumerate(stations))
     (tmp_path / "history.csv").write_text("\n".join([HISTORY_HEADER, *rows]))
     kept = []

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import SERIES_KEY
-from tillwatch.operators.groups import Groups, find_crowded, over_groups
+from tillwatch.operators.groups import Groups, find_crowded, over_groups, route
 from tillwatch.operators.levels import pct_remaining, within_capacity
-from tillwatch.operators.rows import dedup_keep_first, exact_column, require_columns
+from tillwatch.operators.rows import dedup_keep_first, exact_column, quoted_name, require_columns
 
 LONG_READING_COLUMNS = (*SERIES_KEY, "read_at", "reading_id", "level")
 
@@ -22,34 +22,43 @@ def with_differences(
     order: Sequence[str],
     differences: Mapping[str, str],
     previous: Mapping[str, str] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Compare each row with the one before it in its series, whatever the gap between them.
 
     A series is the rows with equal ``keys``, null equal to null, ascending by ``order`` with nulls
     last. Rows that tie go by the compared values. ``differences`` and ``previous`` map new names to
     the columns whose change, or whose previous value, they get; both are null on a series' first
-    row. A series of any size is spread over several tasks.
+    row. ``prepare`` may first clean up each series, in the same shuffle. A series that is too large
+    for one task is spread over several.
     """
-    previous = previous or {}
+    previous, quoted = previous or {}, [quoted_name(name) for name in keys] or ["true"]
     compared = list(dict.fromkeys([*previous.values(), *differences.values()]))
-    require_columns(df.columns, [*keys, *order, *compared], "the table")
     # The user's names stay inside structs, where they need no quoting and can't clash with these.
-    parts = {"series": [F.lit(True), *map(exact_column, keys)], "now": map(exact_column, compared), "row": ["*"]}
+    series = {f"key_{at}": F.expr(key) for at, key in enumerate(quoted)}
     places = {f"place_{at}": exact_column(name) for at, name in enumerate(order)}
-    rows = df.select(
-        *(F.struct(*columns).alias(name) for name, columns in parts.items()),
-        *(column.alias(name) for name, column in places.items()),
-    )
+    inner = {**series, **places, "now": F.struct(*map(exact_column, compared)), "row": F.struct("*")}
+
+    def look_back(rows: DataFrame, groups: Groups) -> DataFrame:
+        return groups.previous(rows, "before", "now")
 
-    def look_back(rows: DataFrame, series: Groups) -> DataFrame:
-        return series.previous(rows, "before", "now")
+    def compare(rows: DataFrame, crowded: Column | None) -> DataFrame:
+        require_columns(rows.columns, [*order, *compared], "the table")
+        packed = rows.select(*(value.alias(name) for name, value in inner.items()))
+        paired = over_groups(packed, list(series), [*places, "now"], look_back, crowded)
+        row, now, before = map(F.col, ["row", "now", "before"])
+        result = {name: row[name] for name in rows.columns}
+        result |= {new: before[name] for new, name in previous.items()}
+        result |= {new: now[name] - before[name] for new, name in differences.items()}
+        return paired.select(*(value.alias(name) for name, value in result.items()))
 
-    paired = over_groups(rows, ["series"], [*places, "now"], look_back, find_crowded(rows, ["series"]))
-    row, now, before = map(F.col, ["row", "now", "before"])
-    result = {name: row[name] for name in df.columns}
-    result |= {new: before[name] for new, name in previous.items()}
-    result |= {new: now[name] - before[name] for new, name in differences.items()}
-    return paired.select(*(value.alias(name) for name, value in result.items()))
+    require_columns(df.columns, keys, "the table")
+    return route(
+        df,
+        find_crowded(df, quoted),
+        lambda ordinary: compare(prepare(ordinary.repartition(*series.values())), None),
+        lambda crowded: compare(prepare(crowded), F.lit(True)),
+    )
 
 
 def level_differences(readings: DataFrame, capacities: Mapping[str, float]) -> DataFrame:
@@ -63,12 +72,15 @@ def level_differences(readings: DataFrame, capacities: Mapping[str, float]) -> D
     pairs = chain.from_iterable((F.lit(name), F.lit(float(value))) for name, value in capacities.items())
     by_container = F.create_map(*pairs).cast("map<string, double>")
     precedence = [F.asc_nulls_last("reading_id"), F.asc_nulls_last("level")]
-    readings = readings.withColumn("level", F.col("level").cast("double"))
-    levels = (
-        dedup_keep_first(readings, [*SERIES_KEY, "read_at"], precedence)
-        .withColumn("capacity", F.try_element_at(by_container, F.col("container").cast("string")))
-        .where(within_capacity("level"))
-        .selectExpr(*LONG_READING_COLUMNS, f"{pct_remaining('level')} AS pct_remaining")
-    )
+
+    def possible_levels(rows: DataFrame) -> DataFrame:
+        return (
+            dedup_keep_first(rows, [*SERIES_KEY, "read_at"], precedence)
+            .withColumn("capacity", F.try_element_at(by_container, F.col("container").cast("string")))
+            .where(within_capacity("level"))
+            .selectExpr(*LONG_READING_COLUMNS, f"{pct_remaining('level')} AS pct_remaining")
+        )
+
+    typed = readings.withColumn("level", F.col("level").cast("double"))
     changes = {"level_diff": "level", "pct_diff": "pct_remaining"}
-    return with_differences(levels, SERIES_KEY, ["read_at"], changes, {"previous_at": "read_at"})
+    return with_differences(typed, SERIES_KEY, ["read_at"], changes, {"previous_at": "read_at"}, possible_levels)

@@ -24,9 +24,14 @@ def require_columns(found: Iterable[str], needed: Iterable[str], source: str) ->
         raise MissingColumnError(f"{source} lacks the column(s) {', '.join(missing)}")
 
 
+def quoted_name(name: str) -> str:
+    """A column's name as SQL, even if it holds dots or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def exact_column(name: str) -> Column:
-    """The column of this name, even if the name holds dots or backticks."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    """The column of exactly this name."""
+    return F.col(quoted_name(name))
 
 
 def conform_columns(

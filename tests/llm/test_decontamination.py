@@ -132,13 +132,13 @@ def plain_leaks(texts: list[str], items: list[tuple]) -> list[tuple]:
         for doc_id, text in enumerate(texts):
             held, pairs = set(runs_of(text.split(), size)), runs_of(text.split(), 2)
             covered = {at for start, run in enumerate(runs_of(item, size)) if run in held for at in spans[start]}
-            covered -= shared
+            covered, is_copy = covered - shared, len(covered) == len(item) >= 13
             overlaps = [len(covered & set(part)) / len(part) if part else None for part in parts]
             found = [part for part, overlap in zip(parts, overlaps, strict=True) if not part or overlap >= 0.6]
             bits = sum(math.log2(in_corpus.total() / in_corpus[item[at]]) for at in covered)
             excerpts = (" ".join(item[first : last + 1]) for first, last in zip(own, own[12:], strict=False))
             if (
-                (len(found) == 2 and (len(own) >= 13 or bits >= 30))
+                (len(found) == 2 and (len(own) >= 13 or bits >= 30 or is_copy))
                 or any(len(covered & set(part)) >= 13 for part in found)
                 or any(f" {excerpt} " in f" {text} " for excerpt in excerpts)
             ):
@@ -170,10 +170,11 @@ def test_the_search_equals_that_of_all_passages_for_all_items(spark):
 def test_a_common_word_and_a_shared_instruction_flag_nothing(spark):
     instruction = "read the following question with care and then choose the one answer that fits best"
     listed = [(at, f"{instruction} {prose(at, 20)}", prose(-at, 3)) for at in range(1, 41)]
-    listed += [(-1, "the", None), (-2, "and then", ""), (-3, instruction, None)]
+    listed += [(-1, "the", None), (-2, "and then", ""), (-3, instruction, None), (41, instruction, "yes")]
     texts = [f"{prose((at, 0))} {instruction} {prose((at, 1))}" for at in range(40)]
-    docs, items = documents(spark, [*texts, f"{prose(7, 20)} {prose(-7, 3)}"]), frame(spark, ITEMS, *listed)
-    assert_rows(find_leaks(docs, items).select("doc_id", "item_id", "question_overlap"), [(40, 7, 1)])
+    texts += [f"{prose(7, 20)} {prose(-7, 3)}", f"{instruction}: yes"]
+    docs, items = documents(spark, texts), frame(spark, ITEMS, *listed)
+    assert_rows(find_leaks(docs, items).select("doc_id", "item_id", "question_overlap"), [(40, 7, 1), (41, 41, None)])
     assert_rows(unjudged_items(docs, items).select("item_id"), zip([-1, -2, -3]))
 
 

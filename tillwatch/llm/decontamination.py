@@ -163,7 +163,8 @@ def _described(
         )
         .selectExpr("*", f"count_if(own) OVER ({in_item}) < {method.min_words_alone} AS is_short")
     )
-    enough = f"length > 1 AND sum(IF(own, bits, 0)) OVER ({in_item}) >= {method.min_bits}"
+    is_rare = f"length > 1 AND sum(IF(own, bits, 0)) OVER ({in_item}) >= {method.min_bits}"
+    enough = f"(length >= {method.min_words_alone} OR {is_rare})"
     judged = _with_bits(words, texts, scratch).selectExpr("*", f"{enough} AND any(own) OVER ({in_item}) AS is_judged")
     return items, scratch.store(judged)
 

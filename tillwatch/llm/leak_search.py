@@ -39,7 +39,8 @@ class Decontamination:
     document holds too. A leak is confirmed if both reach ``min_overlap``, if one does with at least
     ``min_words_alone`` words, or if the document holds that many own words in a row. An item with
     fewer own words could be met by chance, so the words found must also carry ``min_bits`` of
-    information, by their inverse frequencies in the corpus.
+    information, by their inverse frequencies in the corpus, unless the item has that many words with
+    its templates and all of them are found.
 
     Passages have ``passage_words`` words and overlap by half. An item's threshold is the least BM25
     score that some passage of any confirmable document must reach, so retrieval loses no leak.
@@ -160,7 +161,8 @@ class LeakSearcher:
 
         parts = covered[own & asks], covered[own & ~asks]
         found = [part for part in parts if not len(part) or part.mean() >= method.min_overlap]
-        is_whole = len(found) == len(parts) and self._bits[span][own & covered].sum() >= method.min_bits
+        is_copy = covered.all() and len(item) >= method.min_words_alone
+        is_whole = is_copy or len(found) == len(parts) and self._bits[span][own & covered].sum() >= method.min_bits
         has_part = any(part.sum() >= method.min_words_alone for part in found)
         if is_whole or has_part or _holds_excerpt(text, item, np.flatnonzero(own), method.min_words_alone):
             return [part.mean() if len(part) else None for part in parts]

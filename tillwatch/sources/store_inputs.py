@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,9 @@ class StoreInputs(Inputs):
     def has_merged(self, day: date) -> bool:
         return not self.store.waiting_days(self.feed_files([day]))
 
+    def check(self, names: Iterable[str]) -> None:
+        self.delivered.check(set(names) - {"level_history"})
+
     def current(self, name: str) -> DataFrame:
         is_export = "modified_at" in INPUT_TABLES[name].names
         return self.delivered.current(name) if is_export else self.table(name)

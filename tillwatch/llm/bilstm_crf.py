@@ -7,7 +7,7 @@ is what makes it affordable to read every character of a corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +21,10 @@ def character_codes(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), N_CODES - 1).astype(np.uint8)
 
 
-def _softsign(values: np.ndarray) -> np.ndarray:
-    scale = np.abs(values)
-    scale += 1
-    return np.divide(values, scale, out=scale)
+def _softsign(values: np.ndarray, out: np.ndarray) -> None:
+    np.abs(values, out=out)
+    out += 1
+    np.divide(values, out, out=out)
 
 
 @dataclass
@@ -56,30 +56,38 @@ class Tagger:
     def hidden(self) -> int:
         return self.cells.shape[1] // 4
 
-    def _read(self, codes: np.ndarray, record: Callable | None = None) -> np.ndarray:
-        """Both directions' outputs at every step. ``record`` gets what training must remember."""
-        (steps, windows), n, inputs = codes.shape, self.hidden, len(self.embedding)
-        outputs = np.empty((steps, 2, n, windows), self.cells.dtype)
+    def _read(self, codes: np.ndarray, record: Callable | None = None) -> Iterator[np.ndarray]:
+        """Both directions' outputs after each of their steps. ``record`` gets what training must remember.
+
+        Every step works in the same few arrays, the yielded one included, which so stay in the cache.
+        """
+        windows, n, inputs = codes.shape[1], self.hidden, len(self.embedding)
         seen = np.zeros((2, inputs + n + 1, windows), self.cells.dtype)
         seen[:, -1] = 1
-        memory = np.zeros((2, n, windows), self.cells.dtype)
-        embedded = self.embedding.take(codes, axis=1)
-        for step in range(steps):
-            seen[0, :inputs], seen[1, :inputs] = embedded[:, step], embedded[:, -1 - step]
-            sums = self.cells @ seen
-            gates, fresh = sums[:, : 3 * n].clip(0, 1), _softsign(sums[:, 3 * n :])
-            before, memory = memory, gates[:, n : 2 * n] * memory
-            memory += gates[:, :n] * fresh
-            squashed = _softsign(memory)
+        sums = np.empty((2, 4 * n, windows), self.cells.dtype)
+        gates, (memory, fresh, squashed) = sums[:, : 3 * n], np.zeros((3, 2, n, windows), self.cells.dtype)
+        for both_ends in zip(codes, codes[::-1], strict=True):
+            for direction, characters in zip(seen, both_ends, strict=True):
+                self.embedding.take(characters, axis=1, out=direction[:inputs], mode="clip")
+            np.matmul(self.cells, seen, out=sums)
+            gates.clip(0, 1, out=gates)
+            _softsign(sums[:, 3 * n :], out=fresh)
+            remembered = [values.copy() for values in (seen, gates, fresh, memory)] if record else None
+            memory *= gates[:, n : 2 * n]
+            fresh *= gates[:, :n]
+            memory += fresh
+            _softsign(memory, out=squashed)
             if record:
-                record((seen.copy(), gates, fresh, before, squashed))
-            np.multiply(gates[:, 2 * n :], squashed, out=seen[:, inputs:-1])
-            outputs[step, 0], outputs[-1 - step, 1] = seen[:, inputs:-1]
-        return outputs.reshape(steps, 2 * n, windows)
+                record((*remembered, squashed.copy()))
+            yield np.multiply(gates[:, 2 * n :], squashed, out=seen[:, inputs:-1])
 
     def emissions(self, codes: np.ndarray) -> np.ndarray:
-        scores = self.output @ self._read(codes)
-        scores += self.output_bias
+        scores = np.tile(self.output_bias, (len(codes), 1, codes.shape[1]))
+        by_direction = np.stack(np.split(self.output, 2, axis=1))
+        for step, outputs in enumerate(self._read(codes)):
+            forward, backward = by_direction @ outputs
+            scores[step] += forward
+            scores[-1 - step] += backward
         return scores
 
     def decode(self, codes: np.ndarray) -> np.ndarray:
@@ -101,7 +109,8 @@ class Tagger:
     def gradient(self, codes: np.ndarray, tags: np.ndarray) -> tuple[float, Tagger]:
         """The negative log likelihood of ``tags``, and its slope in every parameter."""
         history: list[tuple] = []
-        outputs = self._read(codes, history.append)
+        by_step = np.stack([outputs.copy() for outputs in self._read(codes, history.append)])
+        outputs = np.concatenate([by_step[:, 0], by_step[::-1, 1]], axis=1)
         emissions = self.output @ outputs + self.output_bias
         loss, d_emissions, d_transitions = _crf_gradient(emissions, self.transitions, tags)
 

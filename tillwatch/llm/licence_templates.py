@@ -102,12 +102,12 @@ MENTIONS = [
     "If you prefer, use {} instead.",
 ]
 
-# The words that lead up to a licence's name in a notice, unless they are negated.
+# The words that lead up to a licence's name in a notice, and those that deny it right before them.
 GRANTS = (
-    r"(?<!(?:not|never|n't|no longer)\s{1,3}(?:be\s|been\s)?)\b(?:"
-    r"(?:licen[sc]ed|released|distributed|available|offered|published|provided|it)[\s#*/]+under"
-    r"|subject\s+to|(?:governed|covered)\s+by|licen[sc]e(?:-identifier)?:)"
+    r"(?:(?:licen[sc]ed|released|distributed|available|offered|published|provided|it)[\s#*/]++under"
+    r"|subject\s++to|(?:governed|covered)\s++by|licen[sc]e(?:-identifier)?:)"
 )
+DENIALS = r"(?:not|never|n't|no longer)\s{1,3}(?:be\s|been\s)?"
 
 # Licences of no known family, and sentences that use the words of notices without being one.
 OTHER_NAMES = [

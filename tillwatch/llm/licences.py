@@ -17,15 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import column, whole_text
-from tillwatch.llm.licence_templates import GRANTS, UNKNOWN, Templates, labelled_paragraphs, templates
+from tillwatch.llm.licence_templates import DENIALS, GRANTS, UNKNOWN, Templates, labelled_paragraphs, templates
 from tillwatch.llm.tables import Scratch, sample_by_content
 
 # A line feed ends a paragraph after a sentence or before a blank line; otherwise it wraps a line.
 # A reservation of rights heads the notice that follows it, which may well give them away.
 PARAGRAPH_BREAK = r"\n(?<!(?i:rights reserved)\.?\s{1,4})(?:(?<=[.!?]\r?\n)|[ \t\r]*+\n)"
 
-# What something is put under: the rest of the sentence after a grant.
-_GRANTED = rf"(?is){GRANTS}(.*?)(?:[.;](?:\s|\z)|\z)"
+# What something is put under: the rest of the sentence after a grant. Looking back for a denial is
+# slow, so it is done only where a grant begins.
+_GRANTED = rf"(?is)(?<![a-z])(?={GRANTS})(?<!{DENIALS}){GRANTS}(.*?)(?:[.;](?:\s|\z)|\z)"
 
 # Paragraphs with these words might be notices, so they aren't used as examples of plain prose.
 _LEGAL_WORDS = r"(?i)licen[sc]|copyright|rights|permission|proprietary|public domain|redistribut"

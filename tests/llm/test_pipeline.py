@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -11,7 +12,6 @@ import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import frame, rows_of
 from tillwatch.llm import jobs
-from tillwatch.session import scratch_folder
 
 ITEM, STORY = prose("item", 40), prose("story", 900)
 TABLES = {
@@ -40,16 +40,15 @@ def write_corpus(spark, folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
+def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path, monkeypatch):
     texts = {at: f"Subscribe to our letter\n{prose(at)}" for at in range(5)}
     texts |= {5: "too short", 6: "spam " * 99, 7: None, 9: STORY.upper(), 8: STORY}
     texts |= {10: f"{prose(10)} {ITEM}", 11: f"{prose(11)} ann@example.org", None: prose(12, 20_000)}
     rows = [(doc_id, text, None, "a", 0) for doc_id, text in [*texts.items(), (8, STORY)]]
     folder = write_corpus(spark, tmp_path / "in", documents=rows, benchmark=[(1, ITEM), (2, None)])
-    shared = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
-    before = set(shared.rglob("*.parquet"))
+    monkeypatch.setattr("tillwatch.llm.tables.scratch_folder", lambda *_: f"{tmp_path}/shared/{uuid.uuid4().hex}")
     packed = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
-    assert set(shared.rglob("*.parquet")) == before
+    assert not list((tmp_path / "shared").iterdir())
 
     clean = [0, 1, 2, 3, 4, 11, None]
     survivors = [[*clean, 8, 8, 9, 10], [*clean, 8, 10], [*clean, 8], [*clean, 8]]

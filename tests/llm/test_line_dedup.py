@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.support import NO_BROADCASTS, ODD_TEXTS, assert_matches_sql, lower_ascii, prose, with_clashes
-from tests.support import assert_rows, data_folder, frame, rows_of, settings
-from tillwatch.llm import jobs, jobs_sql
+from tests.support import assert_rows, data_folder, frame, measured, rows_of, settings
+from tillwatch.llm import jobs, jobs_sql, repeat_filter
 from tillwatch.llm.line_dedup import LineDedup, list_repeated_lines, remove_repeated_lines
 from tillwatch.llm.repeat_filter import suspected_repeats
 
@@ -76,6 +76,23 @@ def test_the_filters_pass_all_repeats_across_tasks_and_few_unique_values(spark,
     assert suspects[0] == 100_000 + 2 * 2000 and suspects[1] - suspects[0] < 2000
 
 
+def test_filters_too_large_to_broadcast_name_the_same_suspects_and_shuffle_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(repeat_filter, "BLOCK_ROWS", 1 << 15)
+    rows = spark.range(0, 200_000, 1, 4).selectExpr("id", "IF(id % 3 = 0, -1, id % 190000) AS value")
+    by_broadcast = sorted(rows_of(suspected_repeats(rows, "value")))
+    with settings(spark, NO_BROADCASTS):
+        by_block = suspected_repeats(rows, "value")
+        n_blocks, n_shards = 8, 3
+        assert measured(by_block)["Exchange", "shuffleRecordsWritten"] == 2 * n_blocks * n_shards
+        assert sorted(rows_of(by_block)) == by_broadcast
+
+
+@pytest.mark.parametrize("size", [0, 5])
+def test_blocks_that_get_no_answer_have_no_suspects(spark, size):
+    with settings(spark, NO_BROADCASTS):
+        assert rows_of(suspected_repeats(spark.range(size), "id")) == []
+
+
 def test_an_overfull_filter_changes_no_result(spark):
     own = "array_join(transform(sequence(1, 3000), n -> id || '-' || n), '\\n')"
     docs = spark.range(100).selectExpr("id AS doc_id", f"'shared\\n' || {own} AS text")

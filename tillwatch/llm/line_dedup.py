@@ -113,7 +113,7 @@ def _repeats(docs: DataFrame, doc_id: str, text: str, method: LineDedup, scratch
     texts = texts.toDF("text", "id", "document")
     fields = f"id {texts.schema['id'].dataType.simpleString()}, document binary, line int, digest binary"
     lines = scratch.store(flat_map(texts, partial(_distinct_lines, method.min_chars), fields))
-    suspects = scratch.store(suspected_repeats(lines, "digest", method.filter_bits))
+    suspects = scratch.store(suspected_repeats(lines, "digest", method.filter_bits, scratch.new_path()))
     first = F.expr("min_by(struct(document, line), (id IS NULL, id, document)) AS first")
     counted = suspects.groupBy("digest").agg(F.count("*").alias("n_documents"), first)
     return [suspects, counted.where(F.col("n_documents") >= method.min_documents)]

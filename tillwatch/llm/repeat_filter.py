@@ -6,13 +6,14 @@ collision on each of them. Two such pairs merge by ``twice = twice | twice' | (o
 which lets every task fill a pair of its own.
 
 The filters grow with the table. They are cut into shards of a fixed size, each value's bits lie in
-one shard, and a task passes on only the positions of its set bits.
+one shard, and a task passes on only the positions of its set bits. If *twice* is too large to
+broadcast, each shard tells each block of rows which of that block's bits are set in it.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import varints
 from tillwatch.llm.arrays import bounds_of, run_bounds
-from tillwatch.llm.tables import join_salted
-from tillwatch.session import MAX_BROADCAST_BYTES
+from tillwatch.llm.tables import store_in_blocks
+from tillwatch.session import MAX_BROADCAST_BYTES, scratch_folder
 
 SHARD_BITS = 1 << 20
 
@@ -33,49 +34,101 @@ HASHES = 4
 # A task fills its pair from this many Arrow batches at a time, which bounds its memory.
 BATCHES_AT_ONCE = 50
 
+# Without a broadcast, a task fills a pair from this many rows, and later tests them together.
+BLOCK_ROWS = 1 << 19
 
-def suspected_repeats(rows: DataFrame, value: str, bits_per_value: float = BITS_PER_VALUE) -> DataFrame:
+_BITS = [f"_bit{seed}" for seed in range(HASHES)]
+_PAIR = "_shard long, once binary, twice binary"
+
+
+def suspected_repeats(
+    rows: DataFrame, value: str, bits_per_value: float = BITS_PER_VALUE, path: str | None = None
+) -> DataFrame:
     """All rows of a stored table whose ``value`` another row has too, and a few others.
 
-    While the filter of repeats is small enough to broadcast, the rows are tested where they lie.
-    Beyond that they travel to their shards.
+    The rows are tested where they lie, and the suspects are the same at any size of the filters.
+    With one that is too large to broadcast, the rows are first copied in blocks to the new folder
+    ``path``, by default in the shared one.
     """
-    n_shards = int(rows.count() * bits_per_value // SHARD_BITS) + 1
-    located = rows.withColumn("_shard", F.expr(f"pmod(xxhash64({value}), {n_shards})"))
-    bits = [f"int(pmod(xxhash64({seed}, {value}), {SHARD_BITS}))" for seed in range(HASHES)]
-    twice = (
-        located.selectExpr("_shard", *bits)
-        .mapInArrow(_fill_pairs, "_shard long, once binary, twice binary")
-        .groupBy("_shard")
-        .applyInArrow(_merge_pairs, "_shard long, _words array<long>")
-    )
-    if n_shards * SHARD_BITS // 8 <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
-        probed = located.join(F.broadcast(twice), "_shard")
-    else:
-        probed = join_salted(located, twice, "_shard")
-    is_set = (f"getbit(_words[shiftright({bit}, 6)], {bit} & 63) = 1" for bit in bits)
-    return probed.where(" AND ".join(is_set)).select(*rows.columns)
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_shards = int(n_rows * bits_per_value // SHARD_BITS) + 1
+    places = {"_shard": F.expr(f"pmod(xxhash64({value}), {n_shards})")}
+    places |= {bit: F.expr(f"int(pmod(xxhash64({seed}, {value}), {SHARD_BITS}))") for seed, bit in enumerate(_BITS)}
+    if n_shards * SHARD_BITS // 8 <= MAX_BROADCAST_BYTES.get(spark):
+        return _tested_by_broadcast(rows.withColumns(places)).select(*rows.columns)
+    blocks = store_in_blocks(rows, n_rows, BLOCK_ROWS, path or scratch_folder(spark, "blocks"))
+    return _tested_by_block(blocks.withColumns(places)).select(*rows.columns)
+
+
+def _tested_by_broadcast(rows: DataFrame) -> DataFrame:
+    pairs = rows.select("_shard", *_BITS).mapInArrow(_fill_pairs, _PAIR)
+    twice = pairs.groupBy("_shard").applyInArrow(_filter_words, "_shard long, _words array<long>")
+    is_set = (f"getbit(_words[shiftright({bit}, 6)], {bit} & 63) = 1" for bit in _BITS)
+    return rows.join(F.broadcast(twice), "_shard").where(" AND ".join(is_set))
+
+
+def _tested_by_block(rows: DataFrame) -> DataFrame:
+    by_block = rows.select("_block", "_shard", *_BITS).groupBy("_block")
+    pairs = by_block.applyInArrow(_pair_of_block, f"{_PAIR}, _block long")
+    answers = pairs.groupBy("_shard").applyInArrow(_answer_blocks, "_block long, positions array<long>")
+    return rows.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(_suspects_of_block, rows.schema)
+
+
+def _positions(rows: pa.Table) -> np.ndarray:
+    """Where each row's bits lie in the whole filter, as one column per row."""
+    return rows["_shard"].to_numpy() * SHARD_BITS + np.stack([rows[bit].to_numpy() for bit in _BITS])
+
+
+def _pair_of(rows: pa.Table) -> pa.Table:
+    once, hits = np.unique(_positions(rows), return_counts=True)
+    shards = np.unique(rows["_shard"].to_numpy())
+    pair = [_pack_positions(positions, shards) for positions in (once, once[hits > 1])]
+    return pa.table([shards, *pair], ["_shard", "once", "twice"])
 
 
 def _fill_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while some := list(itertools.islice(batches, BATCHES_AT_ONCE)):
-        shards, *bits = (values.to_numpy() for values in pa.Table.from_batches(some).columns)
-        once, hits = np.unique(shards * SHARD_BITS + np.stack(bits), return_counts=True)
-        shards = np.unique(shards)
-        pair = [_pack_positions(positions, shards) for positions in (once, once[hits > 1])]
-        yield pa.record_batch([shards, *pair], ["_shard", "once", "twice"])
+        yield from _pair_of(pa.Table.from_batches(some)).to_batches()
 
 
-def _merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter *twice* of one shard, from any number of its partial pairs."""
+def _pair_of_block(rows: pa.Table) -> pa.Table:
+    pair = _pair_of(rows)
+    return pair.append_column("_block", pa.repeat(rows["_block"][0], len(pair)))
+
+
+def _merge_pairs(batches: Iterable[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+    """The number of a shard and its filter *twice*, from any number of its partial pairs."""
     once, twice = np.zeros((2, SHARD_BITS), bool)
     for batch in batches:
-        shard = batch["_shard"][:1]
-        hits = np.bincount(_unpack_positions(batch["once"]), minlength=SHARD_BITS) + once
+        shard = batch["_shard"][0].as_py()
+        hits = np.bincount(_unpack_positions(batch["once"])[0], minlength=SHARD_BITS) + once
         once, twice = hits > 0, twice | (hits > 1)
-        twice[_unpack_positions(batch["twice"])] = True
+        twice[_unpack_positions(batch["twice"])[0]] = True
+    return shard, twice
+
+
+def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard, twice = _merge_pairs(batches)
     words = np.packbits(twice, bitorder="little").view("<i8")
-    yield pa.record_batch([shard, pa.ListArray.from_arrays([0, len(words)], words)], ["_shard", "_words"])
+    yield pa.record_batch({"_shard": [shard], "_words": pa.ListArray.from_arrays([0, len(words)], words)})
+
+
+def _answer_blocks(pairs: pa.Table) -> pa.Table:
+    """Those of each block's bits in one shard that are set in *twice*, if it has any.
+
+    A block names a bit once, so even a value that fills the table costs only a row per block.
+    """
+    shard, twice = _merge_pairs(pairs.to_batches())
+    asked, bounds = _unpack_positions(pairs["once"].combine_chunks())
+    is_set = twice[asked]
+    bounds = bounds_of(is_set)[bounds].astype(np.int32)
+    positions = pa.ListArray.from_arrays(bounds, shard * SHARD_BITS + asked[is_set])
+    return pa.table({"_block": pairs["_block"], "positions": positions}).filter(np.diff(bounds) > 0)
+
+
+def _suspects_of_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    twice = answers["positions"].combine_chunks().flatten().to_numpy()
+    return rows.filter(np.isin(_positions(rows), twice, kind="sort").all(axis=0))
 
 
 def _pack_positions(positions: np.ndarray, shards: np.ndarray) -> pa.Array:
@@ -86,7 +139,8 @@ def _pack_positions(positions: np.ndarray, shards: np.ndarray) -> pa.Array:
     return varints.pack(gaps, np.append(np.searchsorted(owners, shards), len(owners)))
 
 
-def _unpack_positions(packed: pa.Array) -> np.ndarray:
+def _unpack_positions(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The positions within their shard of all packed values, and the bounds of each value's."""
     gaps, bounds = varints.unpack(packed)
     totals = bounds_of(gaps)
-    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), bounds

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import pickle
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,6 +14,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.filesystem import FileSystem
 from tillwatch.operators.bloom import BloomFilter
 from tillwatch.operators.rows import join_null_safe, total_bytes
 from tillwatch.session import MAX_BROADCAST_BYTES, scratch_folder
@@ -139,6 +141,24 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") ->
     return joined.unionByName(strangers, allowMissingColumns=True)
 
 
+def store_in_blocks(rows: DataFrame, n_rows: int, block_rows: int, path: str) -> DataFrame:
+    """Write about ``n_rows`` rows to a new folder, as a table bucketed by ``_block``, without a shuffle.
+
+    A block is up to ``block_rows`` rows that lie side by side. Whatever is later grouped or cogrouped
+    with them by ``_block`` travels to the rows, which stay where they are.
+    """
+    spark, name = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    buckets = max(n_rows // block_rows + 1, spark.sparkContext.defaultParallelism)
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    numbered = rows.withColumn("_block", F.expr(f"monotonically_increasing_id() DIV {block_rows}"))
+    folder = FileSystem(spark, path).absolute(path)
+    numbered.write.bucketBy(buckets, "_block").saveAsTable(name, "parquet", path=folder)
+    # The table is external and resolved by now, so its files and buckets outlive the catalog entry.
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return blocks
+
+
 def range_sorted(df: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Sort in parallel and store, with a ``position`` made of range and place in the range."""
     return scratch.store(df.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))

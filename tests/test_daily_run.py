@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -185,3 +186,14 @@ def test_the_command_line_lists_and_runs_single_jobs(
     assert_rows(spark.read.parquet(str(tmp_path / "gaps")).select("missing_days"), [(17,)])
     with pytest.raises(SystemExit, match="--run-time"):
         cli.main(["job", "service_forecast", "--input", small_fleet])
+
+
+def test_a_long_dashboard_is_compressed_and_keeps_its_records(spark, small_fleet, tmp_path):
+    daily.dashboard_extract(spark, small_fleet, output_dir=str(tmp_path / "plain"))
+    with settings(spark, {"spark.tillwatch.maxPlainCsvRows": 5}):
+        daily.daily_run(spark, small_fleet, output_dir=str(tmp_path / "long"))
+    records = []
+    for part in sorted(tmp_path.glob("long/dashboard_extract/part-*")):
+        with gzip.open(part, "rt", newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    assert len(records) == 9 and records == csv_records(tmp_path / "plain/dashboard_extract")

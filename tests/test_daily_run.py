@@ -197,3 +197,14 @@ def test_a_long_dashboard_is_compressed_and_keeps_its_records(spark, small_fleet
         with gzip.open(part, "rt", newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     assert len(records) == 9 and records == csv_records(tmp_path / "plain/dashboard_extract")
+
+
+def test_a_long_extract_is_stored_only_in_its_compressed_files(spark, small_fleet, tmp_path, monkeypatch):
+    copied, checkpoint = [], daily.checkpoint
+    monkeypatch.setattr(daily, "checkpoint", lambda rows: copied.append(rows.columns) or checkpoint(rows))
+    with settings(spark, {"spark.tillwatch.maxPlainCsvRows": 5}):
+        rows = daily.dashboard_extract(spark, small_fleet, output_dir=str(tmp_path))
+    assert rows.columns not in copied
+    assert {part.suffix for part in tmp_path.glob("dashboard_extract/part-*")} == {".gz"}
+    report = daily.output_folder(spark, str(tmp_path), datetime(2022, 2, 7)).dashboard_extract
+    assert_rows(report.read(spark, rows.schema), rows.collect())

@@ -45,3 +45,10 @@ def test_a_join_by_machine_tells_the_null_machine_from_unlisted_ones(spark):
     floors = frame(spark, f"{series}, floor double", ("a", "qtr", -1.0), (None, "qtr", -2.0))
     expected = [("a", "qtr", -1.0), ("a", "cv", None), ("", "qtr", None), (None, "qtr", -2.0), (None, "cv", None)]
     assert_rows(revisions.join_by_machine(rows, floors), expected)
+
+
+def test_new_weeks_are_summed_without_moving_their_drops(spark, tmp_path, monkeypatch):
+    job = usage.UsageGrowth(spark, str(tmp_path))
+    counts = shuffled_by_writes(monkeypatch, job.weeks, "upsert")
+    job.handle(batch_of(spark, range(-100, 0)), 0)
+    assert job.bins.read().count() == 297 and counts[0] < 30

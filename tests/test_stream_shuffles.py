@@ -52,3 +52,10 @@ def test_new_weeks_are_summed_without_moving_their_drops(spark, tmp_path, monkey
     counts = shuffled_by_writes(monkeypatch, job.weeks, "upsert")
     job.handle(batch_of(spark, range(-100, 0)), 0)
     assert job.bins.read().count() == 297 and counts[0] < 30
+
+
+def test_the_changes_of_new_days_are_kept_without_being_moved(spark, tmp_path, monkeypatch):
+    job = burn_rates.BurnRates(spark, str(tmp_path))
+    counts = shuffled_by_writes(monkeypatch, job.recent, "replace")
+    job.handle(batch_of(spark, range(-30, 0)), 0)
+    assert job.recent.read().count() == 66 and counts == [0]

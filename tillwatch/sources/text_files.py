@@ -93,7 +93,10 @@ class RecordScan:
         if self._has_fragments:
             stitched = F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY split, block)")
             records = records.union(pieces.where("is_fragment").groupBy("file_name", "line_no").agg(stitched))
-        return with_sql(records, {"line_text": r"regexp_replace(line_text, '\r\\z', '')"})
+        # Every filter on the text repeats this step, so the regular expression sees only the lines that it
+        # changes: those with a carriage return, and those whose invalid bytes it replaces.
+        is_clean = r"is_valid_utf8(line_text) AND NOT endswith(line_text, '\r')"
+        return with_sql(records, {"line_text": rf"IF({is_clean}, line_text, regexp_replace(line_text, '\r\\z', ''))"})
 
 
 def _placed_splits(blocks: DataFrame) -> DataFrame:

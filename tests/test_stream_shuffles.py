@@ -59,3 +59,17 @@ def test_the_changes_of_new_days_are_kept_without_being_moved(spark, tmp_path, m
     counts = shuffled_by_writes(monkeypatch, job.recent, "replace")
     job.handle(batch_of(spark, range(-30, 0)), 0)
     assert job.recent.read().count() == 66 and counts == [0]
+
+
+def test_weekly_stock_levels_look_up_only_the_keys_of_stored_days(spark, tmp_path, monkeypatch):
+    job, looked_up, look_up = readings.WeeklyStockLevels(spark, str(tmp_path)), [], readings.new_readings
+
+    def counted(batch, *rest):
+        looked_up.append(batch.count())
+        return look_up(batch, *rest)
+
+    monkeypatch.setattr(readings, "new_readings", counted)
+    job.handle(job.prepare(batch_of(spark, range(-20, -9))), 0)
+    job.handle(job.prepare(batch_of(spark, range(-10, 0))), 1)
+    assert looked_up == [0, 3]
+    assert_rows(job.result().selectExpr("sum(readings)"), [(60,)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import READING_KEY, STOCK_CONTAINERS
 from tillwatch.functions.containers import container_constant
 from tillwatch.functions.dates import week_of_year, week_start
-from tillwatch.operators.history import new_readings
+from tillwatch.operators.history import date_filter, first_readings_by_date, new_readings, on_dates_of
 from tillwatch.operators.levels import container_levels
 from tillwatch.schemas import DATE, DOUBLE, KEY_COLUMNS, LONG, STOCK_COLUMNS, TEXT, schema
 from tillwatch.streaming.job import StreamJob, fold_into
@@ -31,7 +31,9 @@ class WeeklyStockLevels(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.readings.read(before=batch_id)
-        self.readings.append(new_readings(batch, earlier, ["row_id"]), batch_id)
+        is_stored_day = date_filter(on_dates_of(earlier, batch))
+        late = new_readings(batch.where(is_stored_day), earlier, ["row_id"])
+        self.readings.append(late.unionByName(first_readings_by_date(batch.where(~is_stored_day))), batch_id)
         is_low = F.col("level") < container_constant(lambda slot: slot.reserve, STOCK_CONTAINERS)
         levels = container_levels(self.readings.written_by(batch_id), STOCK_CONTAINERS).select(
             "station",

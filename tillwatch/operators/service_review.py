@@ -11,6 +11,7 @@ from tillwatch.fleet import CONTAINERS, TOLERANCE, Container, containers_named
 from tillwatch.functions.containers import container_constant, expected_use, falls_short, reserve
 from tillwatch.functions.dates import days_to_service
 from tillwatch.operators.burn import with_rolling_rates
+from tillwatch.operators.groups import Groups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.operators.schedule import machine_labels, visit_gaps, visits
@@ -94,9 +95,13 @@ def replayed_cases(series: LevelSeries, schedule: DataFrame, calendar: DataFrame
     """Every past day of a series whose outcome by the next visit is known.
 
     Gives its ``level``, its ``expected_use``, whether it was ``flagged`` and whether it ``ran_out``.
+    The days meet their visits where they lie, so a schedule too large to broadcast moves none of them.
     """
-    days = series.apply(lambda changes, _: _days_with_hindsight(changes, series.burn_rate_days))
-    cases = attach_next_visit(days, schedule, calendar).where("next_read <= next_visit")
+
+    def days_with_visits(changes: DataFrame, _: Groups) -> DataFrame:
+        return attach_next_visit(_days_with_hindsight(changes, series.burn_rate_days), schedule, calendar)
+
+    cases = series.apply(days_with_visits).where("next_read <= next_visit")
     wait = days_to_service("next_visit", "reading_date")
     use = expected_use(wait, F.col("daily_mean_level"), series.containers)
     return cases.select(

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, measured, reading, settings, write_inputs
+from tests.support import assert_matches_sql, measured, reading, settings, write_input, write_inputs
 from tillwatch.fleet import names
 from tillwatch.plans import scheduling, scheduling_sql
+from tillwatch.sources.inputs import TableInputs
 
 SHUFFLED = "Exchange", "shuffleRecordsWritten"
 CALENDAR = [{"calendar_date": date, "weekly": "Tue"} for date in ("2/1/22", "2/8/22", "2/15/22")]
@@ -37,3 +39,18 @@ def test_the_backtest_brings_the_schedule_to_the_days(spark, crowded_fleet):
     outcomes = scheduling.forecast_backtest(spark, crowded_fleet)
     assert measured(outcomes)[SHUFFLED] < 2000
     assert_matches_sql(outcomes, crowded_fleet, scheduling_sql.FORECAST_BACKTEST)
+
+
+@pytest.mark.parametrize("n_files", [10, 40])
+def test_the_calibration_reads_a_longer_history_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, n_files):
+    for number in range(n_files):
+        rows = [reading(f"221{number:02}", at, qtr=9.0) for at in range(-10, 0)]
+        write_input(tmp_path / "level_history.parquet" / f"{number}.parquet", "level_history", rows)
+    for name in ("device_schedule", "service_calendar"):
+        write_input(tmp_path / f"{name}.parquet", name, [])
+    inputs = TableInputs(spark, str(tmp_path))
+    by_bytes = {"spark.sql.files.minPartitionNum": 2, "spark.sql.files.openCostInBytes": 1}
+    with settings(spark, {**by_bytes, "spark.tillwatch.readingsPerScan": 20}):
+        scheduling.reserve_calibration(spark, inputs)
+        tasks = inputs.table("level_history").groupBy(F.spark_partition_id()).count()
+        assert tasks.agg(F.max("count")).first()[0] <= 20

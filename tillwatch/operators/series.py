@@ -28,7 +28,7 @@ from tillwatch.operators.groups import (
 from tillwatch.operators.history import fill_missing_notes, first_readings
 from tillwatch.operators.levels import LEVEL_COLUMNS
 from tillwatch.operators.segments import OutlierRule
-from tillwatch.session import MAX_GROUP_ROWS, tasks_for
+from tillwatch.session import MAX_GROUP_ROWS, split_scans_for, tasks_for
 
 CHANGE_COLUMNS = ("previous_date", "level_diff", "level_diff_clean", "pct_diff_clean")
 STANDARD_OUTLIER_RULE = OutlierRule()
@@ -97,6 +97,7 @@ class LevelSeries:
 
     def _by_machine(self, is_ordinary: Column) -> DataFrame:
         """The readings of the ordinary machines, partitioned by machine."""
+        split_scans_for(self.history.sparkSession, self._overview.total)
         ordinary, tasks = self.history.where(is_ordinary), tasks_for(self.history.sparkSession, self.max_levels)
         if self.by_range:
             return ordinary.repartitionByRange(tasks, F.asc_nulls_last("device"))

@@ -35,6 +35,7 @@ MAX_BROADCAST_BYTES = Setting("spark.tillwatch.maxBroadcastBytes", 32 * 1024 * 1
 MAX_FILTER_BYTES = Setting("spark.tillwatch.maxFilterBytes", 32 * 1024 * 1024)
 ROWS_PER_BUCKET = Setting("spark.tillwatch.rowsPerBucket", 2_000_000)
 LEVELS_PER_TASK = Setting("spark.tillwatch.levelsPerTask", 600_000)
+READINGS_PER_SCAN = Setting("spark.tillwatch.readingsPerScan", 1_500_000)
 MAX_PLAIN_CSV_ROWS = Setting("spark.tillwatch.maxPlainCsvRows", 1_000_000)
 
 SESSION_DEFAULTS = {
@@ -75,6 +76,17 @@ def tasks_for(spark: SparkSession, n_levels: int) -> int:
     return max(2, min(cores * math.ceil(shares / cores), math.ceil(10 * shares)))
 
 
+def split_scans_for(spark: SparkSession, n_readings: int) -> None:
+    """Give the session's file scans enough tasks that each can shuffle its share of the readings from memory.
+
+    Spark cuts files by their bytes, and one split of Parquet can unpack to more than a gigabyte of rows,
+    which then go to disk twice. The number is only ever raised, as a scan reads it when it runs.
+    """
+    key, tasks = "spark.sql.files.minPartitionNum", math.ceil(n_readings / READINGS_PER_SCAN.get(spark))
+    if tasks > int(spark.conf.get(key, None) or spark.sparkContext.defaultParallelism):
+        spark.conf.set(key, str(tasks))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, registered for checkpoints."""
     context = spark.sparkContext

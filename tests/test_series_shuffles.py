@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, measured, reading, settings, write_input, write_inputs
 from tillwatch.fleet import names
-from tillwatch.plans import scheduling, scheduling_sql
+from tillwatch.plans import learning, scheduling, scheduling_sql
 from tillwatch.sources.inputs import TableInputs
 
 SHUFFLED = "Exchange", "shuffleRecordsWritten"
@@ -54,3 +54,9 @@ def test_the_calibration_reads_a_longer_history_in_more_tasks_and_not_in_larger_
         scheduling.reserve_calibration(spark, inputs)
         tasks = inputs.table("level_history").groupBy(F.spark_partition_id()).count()
         assert tasks.agg(F.max("count")).first()[0] <= 20
+
+
+def test_scoring_the_risk_does_not_shuffle_the_history_again(spark, tmp_path):
+    scored = learning.stockout_risk_model(spark, write_inputs(tmp_path, level_history=steady_readings(2, 30)))
+    assert measured(scored)[SHUFFLED] == 0
+    assert scored.where("risk BETWEEN 0 AND 1").count() == 2 * 12 * 13

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import SERIES_KEY, Kind
 from tillwatch.functions.containers import capacity, exhausted_at, is_kind
 from tillwatch.operators.groups import Groups
-from tillwatch.operators.history import dated_readings
-from tillwatch.operators.rows import named_sql
-from tillwatch.operators.series import LevelSeries
+from tillwatch.operators.series import LevelSeries, by_day, over_days
 from tillwatch.session import checkpoint
 
 HORIZON_DAYS = 3
@@ -32,31 +30,20 @@ FEATURES = (
 )
 
 
-def _days_in_context(changes: DataFrame) -> DataFrame:
+def _days_in_context(changes: DataFrame, series: Groups) -> DataFrame:
     """One row per series and day, with its recent use and what followed."""
     one_day = "datediff(reading_date, previous_date) = 1"
     plausible_use = f"{one_day} AND level_diff < 0 AND level_diff > -capacity / 2"
-    per_day = {
-        "level": "min(level)",
-        "used": f"max(IF({plausible_use}, -level_diff, NULL))",
-        "refilled": "bool_or(level_diff > 0)",
-    }
-    over = "OVER (PARTITION BY device, container ORDER BY reading_date RANGE {})".format
-    recently = over(f"{LOOKBACK_DAYS} PRECEDING")
-    ahead = over(f"BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING")
+    per_day = {"used": ("max", f"IF({plausible_use}, -level_diff, NULL)"), "refilled": ("bool_or", "level_diff > 0")}
     # Every cadence repeats within a fortnight, so these days foretell the next two.
-    fortnight_ago = over(f"BETWEEN {LOOKBACK_DAYS} PRECEDING AND {LOOKBACK_DAYS - 1} PRECEDING")
-    return (
-        dated_readings(changes)
-        .groupBy(*SERIES_KEY, "reading_date")
-        .agg(*named_sql(per_day))
-        .selectExpr(
-            "*",
-            f"avg(used) {recently} AS rate",
-            f"int(bool_or(refilled) {fortnight_ago} IS TRUE) AS visit_due",
-            f"min(level) {ahead} AS lowest_ahead",
-        )
-    )
+    fortnight_ago = f"RANGE BETWEEN {LOOKBACK_DAYS} PRECEDING AND {LOOKBACK_DAYS - 1} PRECEDING"
+    context = {
+        # Only a date's first row can follow the day before, so this is a mean over days.
+        "rate": by_day("avg(used)", f"RANGE {LOOKBACK_DAYS} PRECEDING"),
+        "visit_due": f"int({by_day('bool_or(refilled)', fortnight_ago)} IS TRUE)",
+        "lowest_ahead": by_day("min(level)", f"RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING"),
+    }
+    return over_days(changes, series, per_day, context)
 
 
 def risk_cases(series: LevelSeries, after: Column | None = None) -> DataFrame:
@@ -67,11 +54,11 @@ def risk_cases(series: LevelSeries, after: Column | None = None) -> DataFrame:
     ``after``, only the days after that date are worked out.
     """
 
-    def days(changes: DataFrame, _: Groups) -> DataFrame:
+    def days(changes: DataFrame, groups: Groups) -> DataFrame:
         if after is None:
-            return _days_in_context(changes)
+            return _days_in_context(changes, groups)
         needed = changes.where(F.col("reading_date") > F.date_sub(after, LOOKBACK_DAYS))
-        return _days_in_context(needed).where(F.col("reading_date") > after)
+        return _days_in_context(needed, groups).where(F.col("reading_date") > after)
 
     containers = series.containers
     usable = F.col("level") - exhausted_at(containers)

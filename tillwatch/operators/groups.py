@@ -30,6 +30,9 @@ SLICE_ROWS = 2048
 # With more crowded groups than this, all groups take the sliced route.
 MAX_LISTED_GROUPS = 1000
 
+# Per name: an aggregate function that can be applied again to its own results, and its argument.
+Figures = Mapping[str, tuple[str, str]]
+
 
 class Groups(Protocol):
     """Calculations over the ordered groups of a table."""
@@ -43,6 +46,9 @@ class Groups(Protocol):
     def totals(self, df: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
         """Add the result of each named aggregate call over the row's whole group."""
 
+    def condensed(self, df: DataFrame, by: str, figures: Figures) -> DataFrame:
+        """The keys, ``by`` and the figures' values, aggregated per ``by`` only where a group may be too large."""
+
 
 @dataclass(frozen=True)
 class WholeGroups(Groups):
@@ -61,6 +67,9 @@ class WholeGroups(Groups):
         over = f"OVER (PARTITION BY {', '.join(self.keys)})"
         return with_sql(df, {name: f"{call} {over}" for name, call in aggregates.items()})
 
+    def condensed(self, df: DataFrame, by: str, figures: Figures) -> DataFrame:
+        return df.select(*self.keys, by, *named_sql({name: value for name, (_, value) in figures.items()}))
+
     def _rows_through(self, end: str) -> str:
         order = ", ".join(f"{name} NULLS LAST" for name in self.order)
         frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
@@ -101,6 +110,10 @@ class SlicedGroups(Groups):
         totals = df.groupBy(*self.keys).agg(*named_sql(aggregates))
         return join_null_safe(df, broadcast_if_small(totals), self.keys, "left")
 
+    def condensed(self, df: DataFrame, by: str, figures: Figures) -> DataFrame:
+        calls = {name: f"{function}({value})" for name, (function, value) in figures.items()}
+        return df.groupBy(*self.keys, by).agg(*named_sql(calls))
+
     @property
     def _within_slices(self) -> WholeGroups:
         return WholeGroups([*self.keys, SLICE], [POSITION])

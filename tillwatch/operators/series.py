@@ -6,7 +6,7 @@ A series is one container of one machine, ordered by date and then station, null
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
 
@@ -18,6 +18,7 @@ from tillwatch.operators import segments
 from tillwatch.operators.groups import (
     POSITION,
     SLICE,
+    Figures,
     Groups,
     GroupStep,
     SlicedGroups,
@@ -25,8 +26,9 @@ from tillwatch.operators.groups import (
     cut_into_slices,
     find_crowded,
 )
-from tillwatch.operators.history import fill_missing_notes, first_readings
+from tillwatch.operators.history import dated_readings, fill_missing_notes, first_readings
 from tillwatch.operators.levels import LEVEL_COLUMNS
+from tillwatch.operators.rows import named_sql
 from tillwatch.operators.segments import OutlierRule
 from tillwatch.session import MAX_GROUP_ROWS, split_scans_for, tasks_for
 
@@ -175,6 +177,22 @@ def mask_low_outliers(
     return SlicedGroups(keys).totals(df, statistics).withColumn(column, masked).drop(*statistics)
 
 
+def by_day(call: str, frame: str = "") -> str:
+    """SQL for a window call over a series in date order."""
+    return f"{call} OVER (PARTITION BY device, container ORDER BY reading_date {frame})"
+
+
+def over_days(changes: DataFrame, series: Groups, figures: Figures, windows: Mapping[str, str]) -> DataFrame:
+    """Per series and date: the lowest ``level``, the date that is ``next_read``, and some ``by_day`` windows.
+
+    A window applies its figure's own function, so it needn't matter whether a date's rows were merged
+    first. Only a crowded series' are, which lets the calendar bound its window. A date's last row stays.
+    """
+    rows = series.condensed(dated_readings(changes), "reading_date", {"level": ("min", "level"), **figures})
+    calls = {"level": by_day("min(level)", "RANGE CURRENT ROW"), "next_read": by_day("lead(reading_date)"), **windows}
+    return rows.select(*SERIES_KEY, "reading_date", *named_sql(calls)).where("NOT next_read <=> reading_date")
+
+
 def latest_snapshot(df: DataFrame, anchor: Column) -> DataFrame:
     """The rows on the fleet's newest date. Machines that were silent then have none."""
     return df.where(F.col("reading_date") == anchor)

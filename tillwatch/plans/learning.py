@@ -16,6 +16,7 @@ from tillwatch.models.usage_forecast import UsageModel
 from tillwatch.operators.series import daily_use
 from tillwatch.plans.series import level_changes, stored_series
 from tillwatch.session import checkpoint, scratch_folder
+from tillwatch.sinks.reports import ParquetReport
 from tillwatch.sources.inputs import Source, read_table
 
 logger = logging.getLogger(__name__)
@@ -54,8 +55,11 @@ def stockout_risk_model(
     cutoff = F.date_sub(series.latest_date, HELD_OUT_DAYS)
     # The outcomes of later cases would reach into the held-out days.
     settled = F.col("reading_date") <= F.date_sub(cutoff, stockout_risk.HORIZON_DAYS)
-    stockout_risk.fit_risk(stockout_risk.risk_cases(series).where(settled)).save(model_dir)
-    held_out = stockout_risk.risk_cases(series, after=cutoff).where("ran_out IS NOT NULL")
+    # As Parquet, the cases' coarse inputs take far less room than a second shuffle or a checkpoint would.
+    known = stockout_risk.risk_cases(series).where("ran_out IS NOT NULL")
+    cases = ParquetReport(scratch_folder(spark, "risk-cases")).publish(known)
+    stockout_risk.fit_risk(cases.where(settled)).save(model_dir)
+    held_out = cases.where(F.col("reading_date") > cutoff)
     return stockout_risk.score_risk(LogisticRegressionModel.load(model_dir), held_out)
 
 

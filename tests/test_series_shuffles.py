@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, measured, reading, settings, write_input, write_inputs
+from tests.support import assert_matches_sql, assert_rows, day, measured, reading, settings, write_input, write_inputs
 from tillwatch.fleet import names
-from tillwatch.plans import learning, scheduling, scheduling_sql
+from tillwatch.plans import learning, scheduling, scheduling_sql, series
 from tillwatch.sources.inputs import TableInputs
 
 SHUFFLED = "Exchange", "shuffleRecordsWritten"
@@ -60,3 +60,12 @@ def test_scoring_the_risk_does_not_shuffle_the_history_again(spark, tmp_path):
     scored = learning.stockout_risk_model(spark, write_inputs(tmp_path, level_history=steady_readings(2, 30)))
     assert measured(scored)[SHUFFLED] == 0
     assert scored.where("risk BETWEEN 0 AND 1").count() == 2 * 12 * 13
+
+
+def test_rolling_rates_count_every_station_of_a_date_without_grouping_the_levels(spark, tmp_path):
+    levels = [(-23, "A", 100.0), (-22, "A", 96.0), (-22, "B", 94.0), (-1, "A", 91.0), (0, "A", 90.0), (0, "B", 85.0)]
+    history = [reading("9", at, station, qtr=level) for at, station, level in levels]
+    rates = series.rolling_burn_rates(spark, write_inputs(tmp_path, level_history=history))
+    expected = [(day(-23), 0, None), (day(-22), 2, 3), (day(-1), 3, 3), (day(0), 3, 3)]
+    assert_rows(rates.drop("device", "container"), expected)
+    assert measured(rates)["HashAggregate", "numOutputRows"] == 0

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY
-from tillwatch.operators.groups import Groups
+from tillwatch.operators.groups import Groups, SlicedGroups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import named_sql
-from tillwatch.operators.series import LevelSeries
+from tillwatch.operators.series import LevelSeries, by_day, over_days
+
+SERIES_OF_ANY_SIZE = SlicedGroups(SERIES_KEY)
 
 # The changes are never positive here, so the mean of their sizes is the size of their mean.
 RATE_STATISTICS = {
@@ -52,29 +54,33 @@ def attach_burn_rates(
     return series.totals(_with_recent_use(changes, anchor, days), RATE_STATISTICS)
 
 
-def with_rolling_rates(changes: DataFrame, days: int = BURN_RATE_DAYS) -> DataFrame:
+def with_rolling_rates(
+    changes: DataFrame, days: int = BURN_RATE_DAYS, series: Groups = SERIES_OF_ANY_SIZE
+) -> DataFrame:
     """Per series and date: the lowest ``level``, whether it is ``exhausted``, and the rate so far.
 
-    Rows are summed per date first, so the calendar bounds each series' window.
+    The same pass dates the series' next reading, ``next_read``, and its ``next_exhausted`` one.
     """
     use = "IF(pct_diff_clean <= 0, level_diff_clean, NULL)"
-    state = {"level": "min(level)", "exhausted": "bool_or(level <= exhausted_at)"}
-    per_day = {**state, "use": f"sum({use})", "samples": f"count({use})"}
-    over = f"OVER (PARTITION BY device, container ORDER BY reading_date RANGE {days} PRECEDING)"
-    day_key = [*SERIES_KEY, "reading_date"]
-    return (
-        dated_readings(changes)
-        .groupBy(*day_key)
-        .agg(*named_sql(per_day))
-        .selectExpr(*day_key, *state, f"sum(samples) {over} AS samples", f"sum(use) {over} AS use")
-        .selectExpr(*day_key, *state, "samples", "try_divide(abs(use), samples) daily_mean_level")
-    )
+    per_day = {
+        "exhausted": ("bool_or", "level <= exhausted_at"),
+        "use": ("sum", use),
+        "samples": ("sum", f"bigint({use} IS NOT NULL)"),
+    }
+    windows = {
+        "exhausted": by_day("bool_or(exhausted)", "RANGE CURRENT ROW"),
+        "next_exhausted": by_day("lead(IF(exhausted, reading_date, NULL)) IGNORE NULLS"),
+        "samples": by_day("sum(samples)", f"RANGE {days} PRECEDING"),
+        "use": by_day("sum(use)", f"RANGE {days} PRECEDING"),
+    }
+    sums = over_days(changes, series, per_day, windows)
+    return sums.selectExpr("*", "try_divide(abs(use), samples) AS daily_mean_level").drop("use")
 
 
 def rolling_burn_rates(series: LevelSeries) -> DataFrame:
     """Each series' burn rate as of every date on which it has a level."""
-    rates = series.apply(lambda changes, _: with_rolling_rates(changes, series.burn_rate_days))
-    return rates.drop("level", "exhausted")
+    rates = series.apply(lambda changes, groups: with_rolling_rates(changes, series.burn_rate_days, groups))
+    return rates.select(*SERIES_KEY, "reading_date", "samples", "daily_mean_level")
 
 
 def days_until_exhausted(series: LevelSeries) -> DataFrame:

@@ -81,16 +81,6 @@ def attach_next_visit(days: DataFrame, schedule: DataFrame, calendar: DataFrame)
     )
 
 
-def _days_with_hindsight(changes: DataFrame, days: int) -> DataFrame:
-    """Each series' days with their rolling rate, next reading and next exhausted reading."""
-    by_day = "OVER (PARTITION BY device, container ORDER BY reading_date)"
-    return with_rolling_rates(changes, days).selectExpr(
-        "*",
-        f"lead(reading_date) {by_day} AS next_read",
-        f"lead(IF(exhausted, reading_date, NULL)) IGNORE NULLS {by_day} AS next_exhausted",
-    )
-
-
 def replayed_cases(series: LevelSeries, schedule: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every past day of a series whose outcome by the next visit is known.
 
@@ -98,8 +88,8 @@ def replayed_cases(series: LevelSeries, schedule: DataFrame, calendar: DataFrame
     The days meet their visits where they lie, so a schedule too large to broadcast moves none of them.
     """
 
-    def days_with_visits(changes: DataFrame, _: Groups) -> DataFrame:
-        return attach_next_visit(_days_with_hindsight(changes, series.burn_rate_days), schedule, calendar)
+    def days_with_visits(changes: DataFrame, groups: Groups) -> DataFrame:
+        return attach_next_visit(with_rolling_rates(changes, series.burn_rate_days, groups), schedule, calendar)
 
     cases = series.apply(days_with_visits).where("next_read <= next_visit")
     wait = days_to_service("next_visit", "reading_date")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from py4j.java_gateway import GatewayClient
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_rows, csv_line, day, measured, rows_of, settings
 from tillwatch.fleet import names
@@ -87,6 +89,23 @@ def test_a_history_is_kept_once_and_only_its_edges_are_shuffled(spark, tmp_path,
     assert rows_of(history.orderBy("row_id").select("nickle", "station")) == list(enumerate(stations))
 
 
+def test_a_history_is_parsed_by_methods_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    row = csv_line('"A"', "Quay, West", day(0), "a", 1.5, *["NA"] * 10, "")
+    (tmp_path / "history.csv").write_text("\n".join([HISTORY_HEADER, row]))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        history = folders.scan_history(spark, str(tmp_path))
+        history.explain("codegen")
+    assert_rows(history, [(2, '"A"', "Quay, West", day(0), "a", 1.5, *[None] * 11)])
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_a_cell_of_the_wrong_type_is_named_with_its_record(spark, tmp_path):
+    rows = (csv_line("NA", "Quay", day(0), "a", cell, *["NA"] * 11) for cell in (1, "many"))
+    (tmp_path / "history.csv").write_text("\n".join([HISTORY_HEADER, *rows]))
+    with pytest.raises(SparkRuntimeException, match="record 3 of history.csv has a bad nickle"):
+        folders.scan_history(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("max_group_rows", [2, 1000])
 def test_history_rows_are_numbered_through_all_files_in_name_order(spark, tmp_path, max_group_rows):
     sizes = {"é.csv": 2, "a.csv": 3, "B.csv": 1, "c.csv": 0, "d.csv": 2}

@@ -64,9 +64,14 @@ def is_csv_record(line: Column | str) -> Column:
 
 
 def csv_cells(line: Column | str) -> Column:
-    """The cells of a correctly quoted CSV record, for ``cell_at`` to read."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_CELL_CONTENT), 1)
-    return F.when(_has_no_quotes(line), F.split(line, ",")).otherwise(quoted)
+    """The cells of a correctly quoted CSV record, for ``cell_at`` to read.
+
+    The cells after the last quote are simply split off.
+    """
+    head, tail = F.regexp_extract(line, r'(?s)\A.*"', 0), F.substring_index(line, '"', -1)
+    quoted = F.regexp_extract_all(F.concat(head, F.lit(",")), F.lit(CSV_CELL_CONTENT), 1)
+    plain = F.slice(F.split(tail, ","), 2, F.octet_length(tail))
+    return F.when(_has_no_quotes(line), F.split(line, ",")).otherwise(F.concat(quoted, plain))
 
 
 def cell_at(cells: str, index: str) -> Column:

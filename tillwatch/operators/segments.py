@@ -63,9 +63,11 @@ def gather(readings: DataFrame, containers: Sequence[Container], carried: Sequen
     order = ", ".join(f"{name} IS NULL, {name}" for name in (*READING_DETAILS, "row_id"))
     is_repeat = "r.reading_date <=> rs[at - 1].reading_date AND r.station <=> rs[at - 1].station"
     keys, values = ["device", SLICE], [*carried, *names(containers)]
+    # Within the aggregate, the struct would be built field by field by the interpreter.
     return (
-        readings.groupBy(*keys)
-        .agg(F.expr(f"collect_list(struct({order}, {', '.join(values)})) AS rs"))
+        readings.selectExpr(*keys, f"struct({order}, {', '.join(values)}) AS r")
+        .groupBy(*keys)
+        .agg(F.collect_list("r").alias("rs"))
         .selectExpr(*keys, "sort_array(rs) AS rs")
         .selectExpr(*keys, f"filter(rs, (r, at) -> at = 0 OR NOT ({is_repeat})) AS rs")
         .selectExpr(*keys, *(f"rs.{name}" for name in (*READING_DETAILS, *values)))

@@ -29,7 +29,7 @@ def _any_of(texts: Iterable[str]) -> str:
 
 
 def _columns(scan: RecordScan, layout: Layout) -> DataFrame:
-    return read_layout(scan.records(), layout, headers=scan.headers())
+    return read_layout(scan.records(), layout, headers=scan.headers(), all_records=True)
 
 
 def _existing(spark: SparkSession, path: str) -> FileSet:
@@ -89,9 +89,12 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def typed(name: str) -> str:
-        cell, data_type = f"nullif({name}, 'NA')", STATUS_TABLE[name].dataType.simpleString()
-        error = f"raise_error(format_string('record %d of %s has a bad {name}', line_no, file_name))"
-        return f"IF({cell} IS NULL, NULL, coalesce(try_cast({cell} AS {data_type}), {error}))"
+        data_type = STATUS_TABLE[name].dataType.simpleString()
+        # The lambda keeps the casts out of the scan's generated method. With them, that method is too
+        # long for the JVM to compile, and every record is parsed by its interpreter.
+        message = f"format_string('record %d of %s has a bad {name}', at, file_name)"
+        error = f"transform(array(line_no), at -> raise_error({message}))[0]"
+        return f"CASE WHEN {name} != 'NA' THEN coalesce(try_cast({name} AS {data_type}), {error}) END"
 
     scan = RecordScan(_existing(spark, path))
     rows = scan.numbered(_columns(scan, HISTORY_LAYOUT), "row_id")

@@ -69,3 +69,9 @@ def test_rolling_rates_count_every_station_of_a_date_without_grouping_the_levels
     expected = [(day(-23), 0, None), (day(-22), 2, 3), (day(-1), 3, 3), (day(0), 3, 3)]
     assert_rows(rates.drop("device", "container"), expected)
     assert measured(rates)["HashAggregate", "numOutputRows"] == 0
+
+
+def test_the_supply_plan_sums_up_each_series_where_it_lies(spark, crowded_fleet):
+    supplies = scheduling.supply_plan(spark, crowded_fleet)
+    assert measured(supplies)[SHUFFLED] < 4000
+    assert_matches_sql(supplies, crowded_fleet, scheduling_sql.SUPPLY_PLAN)

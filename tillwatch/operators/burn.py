@@ -91,11 +91,14 @@ def days_until_exhausted(series: LevelSeries) -> DataFrame:
         "latest": f"min_by({reading}, {latest_first})",
         "daily_mean_level": RATE_STATISTICS["daily_mean_level"],
     }
-    changes = series.apply(lambda rows, _: dated_readings(rows))
+    anchor, days = series.latest_date, series.burn_rate_days
+
+    def summarise(changes: DataFrame, _: Groups) -> DataFrame:
+        rows = dated_readings(changes)
+        return _with_recent_use(rows, anchor, days).groupBy(*SERIES_KEY).agg(*named_sql(summary))
+
     return (
-        _with_recent_use(changes, series.latest_date, series.burn_rate_days)
-        .groupBy(*SERIES_KEY)
-        .agg(*named_sql(summary))
+        series.apply(summarise)
         .select(*SERIES_KEY, "latest.*", "daily_mean_level")
         .selectExpr("*", "IF(usable = 0, 0D, try_divide(usable, daily_mean_level)) AS days_left")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, day, measured, reading, settings, write_input, write_inputs
 from tillwatch.fleet import names
-from tillwatch.plans import learning, scheduling, scheduling_sql, series
+from tillwatch.plans import learning, scheduling, scheduling_sql, series, series_sql
 from tillwatch.sources.inputs import TableInputs
 
 SHUFFLED = "Exchange", "shuffleRecordsWritten"
@@ -75,3 +75,12 @@ def test_the_supply_plan_sums_up_each_series_where_it_lies(spark, crowded_fleet)
     supplies = scheduling.supply_plan(spark, crowded_fleet)
     assert measured(supplies)[SHUFFLED] < 4000
     assert_matches_sql(supplies, crowded_fleet, scheduling_sql.SUPPLY_PLAN)
+
+
+def test_only_recent_and_latest_levels_are_sorted_to_find_the_days_left(spark, tmp_path):
+    silent = [reading("9", at, qtr=level) for at, level in [(-90, 9.0), (-80, 8.0), (-70, None), (None, 7.0)]]
+    folder = write_inputs(tmp_path, level_history=[*steady_readings(1, 200), *silent])
+    latest = series.days_until_exhausted(spark, folder)
+    assert_matches_sql(latest, folder, series_sql.DAYS_UNTIL_EXHAUSTED)
+    metrics = measured(latest)
+    assert metrics["Filter", "numOutputRows"] < metrics["Generate", "numOutputRows"] / 4

@@ -9,6 +9,7 @@ from tillwatch.fleet import BURN_RATE_DAYS, SERIES_KEY
 from tillwatch.operators.groups import Groups, SlicedGroups
 from tillwatch.operators.history import dated_readings
 from tillwatch.operators.rows import named_sql
+from tillwatch.operators.segments import LAST_DATE
 from tillwatch.operators.series import LevelSeries, by_day, over_days
 
 SERIES_OF_ANY_SIZE = SlicedGroups(SERIES_KEY)
@@ -94,7 +95,8 @@ def days_until_exhausted(series: LevelSeries) -> DataFrame:
     anchor, days = series.latest_date, series.burn_rate_days
 
     def summarise(changes: DataFrame, _: Groups) -> DataFrame:
-        rows = dated_readings(changes)
+        # Older changes have shaped the masks by now, and needn't be sorted for the summary.
+        rows = dated_readings(changes).where(is_recent(anchor, days) | F.expr(f"reading_date = {LAST_DATE}"))
         return _with_recent_use(rows, anchor, days).groupBy(*SERIES_KEY).agg(*named_sql(summary))
 
     return (

@@ -32,6 +32,9 @@ MOMENTS = ("changes", "unstalled_changes", "change_sum", "change_spread")
 # Columns of a reading, beside the containers, that its levels keep.
 READING_DETAILS = ("reading_date", "station")
 
+# The newest date on which a level's segment has any level.
+LAST_DATE = "_last_date"
+
 
 @dataclass(frozen=True)
 class OutlierRule:
@@ -179,11 +182,14 @@ def cleaned_changes() -> list[str]:
 
 
 def unpack(segments: DataFrame, rule: OutlierRule, carried: Sequence[str]) -> DataFrame:
-    """One row per level of completed segments, with its change and its ``POSITION``."""
-    constants = [*SERIES_KEY, "is_vault", "capacity", "exhausted_at", SLICE, POSITION]
+    """One row per level of completed segments, with its change, its ``POSITION`` and the ``LAST_DATE``."""
+    constants = [*SERIES_KEY, "is_vault", "capacity", "exhausted_at", SLICE, POSITION, LAST_DATE]
+    # The loop runs only if the last level has no date.
+    newest = "coalesce(reading_date[try_element_at(places, -1)], array_max(transform(places, at -> reading_date[at])))"
     # A plain explode would make Spark test the array for emptiness, and so compute it twice.
     return (
         with_floors(segments, rule)
+        .selectExpr("*", f"{newest} AS {LAST_DATE}")
         .selectExpr("*", f"posexplode_outer(levels) AS ({POSITION}, level)")
         .where("level IS NOT NULL")
         .selectExpr(

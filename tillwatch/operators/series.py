@@ -127,12 +127,12 @@ class LevelSeries:
     def apply(self, step: GroupStep) -> DataFrame:
         """Run ``step`` on the changes and their series, where each machine's rows already lie.
 
-        The step also sees ``previous_level``, ``is_vault``, ``capacity`` and ``exhausted_at``.
+        The step also sees ``previous_level``, ``is_vault``, ``capacity``, ``exhausted_at`` and ``LAST_DATE``.
         """
 
         def run(completed: DataFrame, groups: Groups) -> DataFrame:
             rows = segments.unpack(completed, self.outlier_rule, self.carried)
-            return step(rows, groups).drop(SLICE, POSITION)
+            return step(rows, groups).drop(SLICE, POSITION, segments.LAST_DATE)
 
         whole, *sliced = (segments.pack(machines, self.containers) for machines in self._machines)
         results = [run(segments.as_whole_series(whole), WholeGroups(SERIES_KEY, [POSITION]))]

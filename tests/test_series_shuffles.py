@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, day, measured, reading, settings, write_input, write_inputs
 from tillwatch.fleet import names
-from tillwatch.plans import learning, scheduling, scheduling_sql, series, series_sql
+from tillwatch.models.callouts import stop_values
+from tillwatch.operators.schedule import next_service_dates
+from tillwatch.plans import DEFAULT_RUN_TIME, learning, scheduling, scheduling_sql, series, series_sql
 from tillwatch.sources.inputs import TableInputs
 
 SHUFFLED = "Exchange", "shuffleRecordsWritten"
@@ -84,3 +86,12 @@ def test_only_recent_and_latest_levels_are_sorted_to_find_the_days_left(spark, t
     assert_matches_sql(latest, folder, series_sql.DAYS_UNTIL_EXHAUSTED)
     metrics = measured(latest)
     assert metrics["Filter", "numOutputRows"] < metrics["Generate", "numOutputRows"] / 4
+
+
+def test_valuing_the_stops_does_not_shuffle_the_schedule_by_its_few_labels(spark, crowded_fleet, capsys):
+    inputs = TableInputs(spark, crowded_fleet)
+    visits = next_service_dates(inputs.table("service_calendar"), DEFAULT_RUN_TIME)
+    values = stop_values(series.days_until_exhausted(spark, inputs), inputs.table("device_schedule"), visits, day(0))
+    values.explain()
+    assert "hashpartitioning(service_day" not in capsys.readouterr().out
+    assert measured(values)[SHUFFLED] < 5000

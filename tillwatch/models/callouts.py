@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillwatch.fleet import CONTAINERS, TOLERANCE, Container
 from tillwatch.functions.containers import capacity, exhausted_at
 from tillwatch.models import assignment
-from tillwatch.operators.rows import named_sql
+from tillwatch.operators.rows import broadcast_if_small, named_sql
 from tillwatch.operators.schedule import machine_labels
 from tillwatch.session import checkpoint, literal_table
 
@@ -65,7 +65,7 @@ def stop_values(
     ``latest`` comes from ``days_until_exhausted``. A stop serves all containers, which then last as
     long as their burn rates allow.
     """
-    visits = machine_labels(schedule).join(next_dates, "service_day")
+    visits = machine_labels(schedule).join(broadcast_if_small(next_dates), "service_day")
     visits = visits.groupBy("device").agg(F.datediff(F.min("next_service_date"), F.lit(today)).alias("visit"))
     lasts = F.try_divide(capacity(containers) - exhausted_at(containers), "daily_mean_level")
     times = {

@@ -95,3 +95,9 @@ def test_valuing_the_stops_does_not_shuffle_the_schedule_by_its_few_labels(spark
     values.explain()
     assert "hashpartitioning(service_day" not in capsys.readouterr().out
     assert measured(values)[SHUFFLED] < 5000
+
+
+def test_each_series_is_smoothed_where_it_lies(spark, crowded_fleet):
+    rates = series.smoothed_burn_rates(spark, crowded_fleet)
+    assert measured(rates)[SHUFFLED] < 1100
+    assert_matches_sql(rates, crowded_fleet, series_sql.SMOOTHED_BURN_RATES)

@@ -81,7 +81,7 @@ def rolling_burn_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def smoothed_burn_rates(spark: SparkSession, source: Source) -> DataFrame:
     """A burn rate per container that follows recent change, by exponential smoothing."""
-    return series_fits.smoothed_burn_rates(level_changes(spark, source))
+    return stored_series(spark, source).apply(lambda changes, _: series_fits.smoothed_burn_rates(changes))
 
 
 def converged_outlier_clipping(spark: SparkSession, source: Source) -> DataFrame:

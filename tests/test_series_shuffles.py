@@ -10,8 +10,19 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, day, measured, reading, settings, write_input, write_inputs
 from tillwatch.fleet import names
 from tillwatch.models.callouts import stop_values
+from tillwatch.operators import outages
 from tillwatch.operators.schedule import next_service_dates
-from tillwatch.plans import DEFAULT_RUN_TIME, learning, scheduling, scheduling_sql, series, series_sql
+from tillwatch.plans import (
+    DEFAULT_RUN_TIME,
+    issues,
+    issues_sql,
+    learning,
+    scheduling,
+    scheduling_sql,
+    series,
+    series_sql,
+)
+from tillwatch.session import checkpoint
 from tillwatch.sources.inputs import TableInputs
 
 SHUFFLED = "Exchange", "shuffleRecordsWritten"
@@ -101,3 +112,16 @@ def test_each_series_is_smoothed_where_it_lies(spark, crowded_fleet):
     rates = series.smoothed_burn_rates(spark, crowded_fleet)
     assert measured(rates)[SHUFFLED] < 1100
     assert_matches_sql(rates, crowded_fleet, series_sql.SMOOTHED_BURN_RATES)
+
+
+def test_idle_days_are_found_where_the_readings_lie(spark, crowded_fleet, monkeypatch):
+    shuffled = []
+
+    def measure_and_keep(days):
+        shuffled.append(measured(days)[SHUFFLED])
+        return checkpoint(days)
+
+    monkeypatch.setattr(outages, "checkpoint", measure_and_keep)
+    found = issues.idle_machine_outages(spark, crowded_fleet)
+    assert 1000 < sum(shuffled) < 1100
+    assert_matches_sql(found, crowded_fleet, issues_sql.IDLE_MACHINE_OUTAGES)

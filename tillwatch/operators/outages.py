@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.fleet import CONTAINERS
 from tillwatch.operators.rows import named_sql
+from tillwatch.operators.series import LevelSeries
 from tillwatch.session import checkpoint
 
 # A missing note count is stored as 0, so that container's changes can look like sales.
@@ -31,9 +32,15 @@ def machine_activity(changes: DataFrame) -> DataFrame:
     )
 
 
-def idle_outages(changes: DataFrame) -> DataFrame:
-    """Each longest run of a machine's days without sales, and on how many of them its station sold."""
-    days = checkpoint(machine_activity(changes))
+def idle_outages(changes: DataFrame | LevelSeries) -> DataFrame:
+    """Each longest run of a machine's days without sales, and on how many of them its station sold.
+
+    Given the series instead of their changes, each machine's days are found where its readings lie.
+    """
+    if isinstance(changes, LevelSeries):
+        days = checkpoint(changes.apply(lambda rows, _: machine_activity(rows)))
+    else:
+        days = checkpoint(machine_activity(changes))
     busy = days.where("sold").selectExpr("station", "reading_date", "true AS station_sold").distinct()
     summary = {
         "first_date": "min(reading_date)",

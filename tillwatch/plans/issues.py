@@ -73,5 +73,5 @@ def levels_at_work_order(spark: SparkSession, source: Source) -> DataFrame:
 
 def idle_machine_outages(spark: SparkSession, source: Source) -> DataFrame:
     """When machines reported but sold nothing, whether their stations sold, and the orders raised."""
-    changes = stored_series(spark, source, outages.TELLING_CONTAINERS).changes()
-    return outages.with_order_counts(outages.idle_outages(changes), work_order_lifetimes(spark, source))
+    series = stored_series(spark, source, outages.TELLING_CONTAINERS)
+    return outages.with_order_counts(outages.idle_outages(series), work_order_lifetimes(spark, source))
